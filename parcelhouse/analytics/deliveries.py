@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.features.routes import PERCENTILE_ACCURACY
 from parcelhouse.functions.measures import named, on_time_rate, or_zero
-from parcelhouse.operators.joins import look_up, renamed
+from parcelhouse.operators.joins import look_up
 
 LANE_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
@@ -48,9 +48,8 @@ def lane_quantiles(deliveries: DataFrame) -> DataFrame:
 def labelled_packages(packages: DataFrame, status_codes: DataFrame, state_codes: DataFrame) -> DataFrame:
     """Routed packages with the details of their status and origin state; null for a code that is not listed."""
     statuses = status_codes.withColumnRenamed("status_code", "status")
-    states = renamed(
-        state_codes,
-        {"state_code": "origin_state", "state_name": "state_name", "region": "state_region", "timezone": "state_timezone"},
+    states = state_codes.withColumnsRenamed(
+        {"state_code": "origin_state", "region": "state_region", "timezone": "state_timezone"}
     )
     labelled = look_up(look_up(packages, statuses, "status"), states, "origin_state")
     return labelled.select("package_id", *statuses.columns, *states.columns)

@@ -47,7 +47,8 @@ def dwell_times(scans: DataFrame, locations: DataFrame) -> DataFrame:
         "max_dwell_minutes": F.max(dwell),
     }
     months = waits.withColumn("covers_90_percent", covers_90_percent).groupBy(*hub_month).agg(*named(figures))
-    return look_up(months, locations.select("location_id", "region"), "location_id").select(*hub_month, "region", *figures)
+    regions = locations.select("location_id", "region")
+    return look_up(months, regions, "location_id").select(*hub_month, "region", *figures)
 
 
 def packages_per_location(events: DataFrame) -> DataFrame:
@@ -55,10 +56,12 @@ def packages_per_location(events: DataFrame) -> DataFrame:
 
     The scans are read once into monthly HyperLogLog sketches, which are then merged for the totals.
     """
+    # Ids are hashed first because the sketch would ignore an empty one.
+    sketch = F.hll_sketch_agg(F.xxhash64("package_id"), SKETCH_PRECISION)
     monthly = (
         events.where(F.col("location_id").isNotNull())
         .groupBy("location_id", F.trunc("event_timestamp", "month").alias("month"))
-        .agg(F.count("*").alias("scan_rows"), F.hll_sketch_agg(F.xxhash64("package_id"), SKETCH_PRECISION).alias("sketch"))
+        .agg(F.count("*").alias("scan_rows"), sketch.alias("sketch"))
     )
     periods = (
         monthly.withColumn("period", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))

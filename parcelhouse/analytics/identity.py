@@ -28,7 +28,8 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         .agg(F.min("source").alias("target"), F.count("*").alias("accounts"))
         .where(F.col("accounts") > 1)
     )
-    members = connected_components(contacts.join(splittable(shared), "contact")).withColumnRenamed("node", "customer_id")
+    links = contacts.join(splittable(shared), "contact")
+    members = connected_components(links).withColumnRenamed("node", "customer_id")
     groups = members.groupBy("component").agg(F.min("customer_id").alias("group_id"), F.count("*").alias("group_size"))
     return customers.join(look_up(members, groups, "component"), "customer_id", "left").select(
         "customer_id",

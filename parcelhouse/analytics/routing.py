@@ -94,7 +94,8 @@ def choose_transfer_hubs(routings: DataFrame, locations: DataFrame, costs: HaulC
     options = look_up(routings, flow_hours, FLOW)
     hubs = locations.withColumnRenamed("location_id", "hub_id")
     for stop in ("origin", "transfer", "destination"):
-        options = look_up(options, in_role(hubs, stop, "hub_id", "latitude", "longitude", "is_active"), f"{stop}_hub_id")
+        places = in_role(hubs, stop, "hub_id", "latitude", "longitude", "is_active")
+        options = look_up(options, places, f"{stop}_hub_id")
 
     prior = costs.prior_packages
     hours = F.try_divide(F.col("total_hours") + prior * F.col("flow_hours"), F.col("timed") + prior)

@@ -57,7 +57,8 @@ def volume_against_calendar(packages: DataFrame, first: date, last: date) -> Dat
     days = (
         calendar_days(packages.sparkSession, first, last, "created_date")
         .join(packages.groupBy("created_date").count(), "created_date", "left")
-        .select("created_date", or_zero("count").alias("packages"), calendar_weight("created_date").alias("calendar_weight"))
+        .select("created_date", or_zero("count").alias("packages"))
+        .withColumn("calendar_weight", calendar_weight("created_date"))
     )
     packages_per_weight = days.agg(F.sum("packages") / F.sum("calendar_weight")).scalar()
     days = days.withColumn("expected_packages", F.col("calendar_weight") * packages_per_weight)
@@ -66,8 +67,9 @@ def volume_against_calendar(packages: DataFrame, first: date, last: date) -> Dat
 
 def service_levels_by_month(packages: DataFrame, customers: DataFrame) -> DataFrame:
     """Volume, senders, revenue and punctuality by month, service and sender tier, with the year before."""
+    month = F.trunc("created_date", "month").alias("month")
     # Reducing to a row per sender first shrinks the join, and turns the distinct count into a plain one.
-    by_sender = packages.groupBy(F.trunc("created_date", "month").alias("month"), "service_type", "sender_customer_id").agg(
+    by_sender = packages.groupBy(month, "service_type", "sender_customer_id").agg(
         F.count("*").alias("packages"),
         F.sum("shipping_cost").alias("revenue"),
         F.count_if("is_on_time").alias("on_time"),
@@ -84,6 +86,7 @@ def service_levels_by_month(packages: DataFrame, customers: DataFrame) -> DataFr
             F.try_divide(F.sum("on_time"), F.sum("dated")).alias("on_time_rate"),
         )
     )
-    year_before = Window.partitionBy("service_type", "tier", F.month("month")).orderBy(F.year("month")).rangeBetween(-1, -1)
+    same_month = Window.partitionBy("service_type", "tier", F.month("month"))
+    year_before = same_month.orderBy(F.year("month")).rangeBetween(-1, -1)
     levels = levels.withColumn("prior_year_packages", or_zero(F.sum("packages").over(year_before)))
     return levels.withColumn("volume_vs_prior_year", F.try_divide("packages", "prior_year_packages"))

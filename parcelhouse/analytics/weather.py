@@ -14,7 +14,8 @@ from parcelhouse.sources.weather import DELAYS, RARE_CONDITIONS, condition_of, d
 def daily_weather(payloads: DataFrame, raw_locations: DataFrame) -> DataFrame:
     """One row per facility and date, from the usable reply that was fetched last."""
     values = ("weather_code", "condition", "temperature_f", "precipitation_in", "delay_probability")
-    rows = weather_rows(read_replies(payloads, raw_locations)).select("location_id", "date", "fetched_at", "body", *values)
+    usable = weather_rows(read_replies(payloads, raw_locations))
+    rows = usable.select("location_id", "date", "fetched_at", "body", *values)
     return last_row(rows, ["location_id", "date"], ["fetched_at", "body"]).drop("fetched_at", "body")
 
 
@@ -36,10 +37,11 @@ def seasonal_weather(weather: DataFrame, locations: DataFrame) -> DataFrame:
 def delays_by_weather(packages: DataFrame, scans: DataFrame, weather: DataFrame) -> DataFrame:
     """Predicted and observed delays, by the weather on the day a package first reached its origin hub."""
     arrived, delayed = (F.col("event_type") == name for name in ("ARRIVED_AT_ORIGIN_HUB", "WEATHER_DELAY"))
+    first_arrival = F.min(F.when(arrived, F.struct(*SCAN_ORDER, "location_id")))
     arrivals = (
         scans.where(arrived | delayed)
         .groupBy("package_id")
-        .agg(F.min(F.when(arrived, F.struct(*SCAN_ORDER, "location_id"))).alias("arrival"), F.bool_or(delayed).alias("delayed"))
+        .agg(first_arrival.alias("arrival"), F.bool_or(delayed).alias("delayed"))
         .where(F.col("arrival").isNotNull())
     )
     # Packages are counted per hub and day first, so the busiest hub joins its weather as one row a day.

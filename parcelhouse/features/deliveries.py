@@ -36,8 +36,8 @@ def delivery_prediction_features(deliveries: DataFrame, as_of: datetime) -> Data
     """
     route_features = {f"route_{name}_all": or_else(f"{name}_all", value) for name, value in _ROUTE_DEFAULTS.items()}
     for window in ("7d", "30d"):
-        for name in _ROUTE_DEFAULTS:
-            route_features[f"route_{name}_{window}"] = F.coalesce(f"{name}_{window}", route_features[f"route_{name}_all"])
+        for name, value in _ROUTE_DEFAULTS.items():
+            route_features[f"route_{name}_{window}"] = F.coalesce(f"{name}_{window}", f"{name}_all", F.lit(value))
         route_features[f"route_volume_{window}"] = or_zero(f"volume_{window}")
     del route_features["route_std_transit_hours_30d"]
 

@@ -11,6 +11,7 @@ from parcelhouse.functions.measures import first_match, named, on_time_rate, or_
 from parcelhouse.functions.text import surrogate_key
 from parcelhouse.functions.times import in_last_days, instant
 from parcelhouse.operators.joins import look_up
+from parcelhouse.plans.deliveries import is_plausible_delivery
 
 # The least on-time rate of each tier, best first.
 PERFORMANCE_TIERS = {"excellent": 0.95, "good": 0.9, "average": 0.8}
@@ -63,13 +64,14 @@ def point_in_time_route_features(packages: DataFrame, deliveries: DataFrame) ->
     Deliveries are first reduced to a row per route and day, and each such row is credited to the 30
     days after it. Packages then need only an equi-join on route and day, not a range join.
     """
-    hours = F.col("actual_transit_hours")
+    # A scanner clock that runs behind must not make a delivery known before its package exists.
+    known_from = F.greatest(F.to_date("delivered_at"), "created_date")
     daily = (
-        deliveries.where(F.col("delivered_at").isNotNull() & hours.between(0, codes.MAX_PLAUSIBLE_TRANSIT_HOURS))
-        .groupBy(*ROUTE, F.to_date("delivered_at").alias("delivered_on"))
+        deliveries.where(is_plausible_delivery())
+        .groupBy(*ROUTE, known_from.alias("delivered_on"))
         .agg(
             F.count("*").alias("packages"),
-            F.sum(hours).alias("hours"),
+            F.sum("actual_transit_hours").alias("hours"),
             F.count("is_on_time").alias("dated"),
             F.count_if("is_on_time").alias("on_time"),
         )

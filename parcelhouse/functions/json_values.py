@@ -1,39 +1,35 @@
-"""Strict reading of JSON text, which keeps absent fields, JSON nulls, numbers and text apart."""
+"""Strict reading of JSON text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_END = "end of text"
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 
 
-def json_value(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one complete JSON value.
+def json_object(text: Column, fields: str) -> Column:
+    """The text as a struct of `fields`; null unless it is exactly one JSON object whose values fit their types.
 
-    Spark's parser stops after the first value and ignores whatever follows. So the text is parsed
-    inside a list, and counts only if the list's second element is the end marker put behind it.
+    Spark's parser takes a list for its first object, and ignores whatever follows a complete value. So
+    the text is parsed as the only element of a list, and counts only if the marker behind it is reached.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-    checked = F.transform(
-        F.array(wrapped),
-        lambda values: F.when(
-            F.try_variant_get(values, "$[1]", "string") == _END, F.try_variant_get(values, "$[0]", "variant")
-        ),
-    )
-    return checked[0]
+    wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"complete":true}'))
+    parsed = F.from_json(wrapped, f"objects array<struct<{fields}>>, complete boolean, fault string", _STANDARD_JSON)
 
+    def only_object(found: Column) -> Column:
+        return F.when(found.complete & found.fault.isNull() & (F.size(found.objects) == 1), F.get(found.objects, 0))
 
-def json_fields(value: Column) -> Column:
-    """The fields of a JSON object as a map of variants; null for any other value."""
-    return value.try_cast("map<string,variant>")
+    # Passing through a one-element array lets the result be used four times but parsed once.
+    return F.transform(F.array(parsed), only_object)[0]
 
 
-def is_json_number(value: Column) -> Column:
-    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+def has_elements(list_text: Column) -> Column:
+    """Whether well-formed JSON text is a list that is not empty."""
+    return list_text.rlike(r"\A\[\s*[^\s\]]")
 
 
-def json_number(value: Column, data_type: str = "double") -> Column:
-    """A JSON number as `data_type`; null for anything else, even for text that spells a number."""
-    return F.when(is_json_number(value), value.try_cast(data_type))
+def first_number(list_text: Column) -> Column:
+    """The first element of a well-formed JSON list, digit for digit, if it is a number; else empty text."""
+    return F.regexp_extract(list_text, r"\A\[\s*(-?\d[\d.eE+-]*)", 1)
 
 
 def evaluated_once(column: Column) -> Column:

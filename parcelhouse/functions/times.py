@@ -20,6 +20,9 @@ FIXED_HOLIDAYS = ((1, 1), (7, 4), (12, 25))
 
 SEASONS = ("winter", "spring", "summer", "fall")
 
+# Spark's default format for writing a time as text cuts microseconds to milliseconds.
+EXACT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 _ISO_DATE = r"\d{4}-\d{2}-\d{2}"
 _ISO_TIME = _ISO_DATE + r"T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?"
 

@@ -14,6 +14,8 @@ from parcelhouse.sources.tables import Table
 
 CODE_LISTS = ("status_codes", "state_codes")
 
+_STRICT_CSV = {"header": True, "enforceSchema": False, "mode": "FAILFAST", "escape": '"', "multiLine": True}
+
 
 def back_up(rows: DataFrame, target_dir: str, file_formats: Collection[str] = tuple(formats.FORMATS)) -> dict[str, str]:
     """Export the rows to one new folder per format. Returns the folders by format."""
@@ -40,8 +42,7 @@ def load_code_lists(spark: SparkSession, csv_dir: str, raw_dir: str) -> None:
     """Replace the two code tables in `raw_dir` from `<csv_dir>/<name>.csv`, whose headers must match."""
 
     def load(name: str) -> None:
-        reader = spark.read.schema(ddl(RAW_TABLES[name]))
-        codes = reader.csv(f"{csv_dir}/{name}.csv", header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST")
+        codes = spark.read.schema(ddl(RAW_TABLES[name])).csv(f"{csv_dir}/{name}.csv", **_STRICT_CSV)
         Table(spark, f"{raw_dir}/{name}").replace(codes)
 
     run_together(spark, [partial(load, name) for name in CODE_LISTS])

@@ -31,7 +31,7 @@ def refresh_daily_features(
     spark: SparkSession, warehouse_dir: str, feature_dir: str, run_time: datetime
 ) -> dict[str, Table]:
     """Replace the daily feature tables. Regions come from the location dimension, which may be newer than a fact."""
-    facts = Table(spark, f"{warehouse_dir}/fact_deliveries").read().select(*FACT_COLUMNS)
+    facts = Table(spark, f"{warehouse_dir}/fact_deliveries").read().selectExpr(*FACT_COLUMNS)
     packages = with_endpoints(facts, Table(spark, f"{warehouse_dir}/dim_locations").read(), "state", "region")
 
     def refresh(name: str) -> Table:

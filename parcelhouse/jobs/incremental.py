@@ -89,7 +89,7 @@ def touched_packages(raw: RawTables, processed: Marks) -> DataFrame:
             return raw[source]
         return raw[source].where(F.col(LOADED_AT) > F.timestamp_micros(F.lit(processed[source])))
 
-    scanned = having_match(raw["tracking_events"].select("event_id", "package_id"), new_rows("tracking_events"), "event_id")
+    scanned = having_match(raw["tracking_events"], new_rows("tracking_events"), "event_id")
     return new_rows("packages").select("package_id").union(scanned.select("package_id")).distinct()
 
 
@@ -100,7 +100,7 @@ def narrowed_to(raw: RawTables, package_ids: DataFrame, keep: Keep) -> RawTables
     have moved the event to another package.
     """
     events = raw["tracking_events"]
-    event_ids = keep(having_match(events.select("event_id", "package_id"), package_ids, "package_id").select("event_id"))
+    event_ids = keep(having_match(events, package_ids, "package_id").select("event_id"))
     return raw.replacing(
         packages=having_match(raw["packages"], package_ids, "package_id"),
         tracking_events=having_match(events, event_ids, "event_id"),

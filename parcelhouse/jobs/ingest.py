@@ -2,6 +2,9 @@
 
 Every load changes its table in one step, so a stop never loses stored rows, and every load can be
 retried with the same run time. Rejected input goes to `<table>_rejected`.
+
+A package or event table that does not exist yet starts with the rows of `history`, which defaults to
+the plain Parquet data at `<table>.parquet`, because readers prefer the new table to that data.
 """
 
 from collections.abc import Collection
@@ -12,10 +15,11 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.measures import or_zero
 from parcelhouse.functions.times import in_utc, instant
-from parcelhouse.operators.current import last_row
-from parcelhouse.operators.joins import side_by_side, splittable, stacked
+from parcelhouse.operators.current import last_row, with_repeated_id
+from parcelhouse.operators.joins import side_by_side, stacked
 from parcelhouse.session import run_together
 from parcelhouse.sources import layouts, schemas
+from parcelhouse.sources.files import Folder
 from parcelhouse.sources.landing import (
     EVENT_FEED,
     PACKAGE_FEED,
@@ -27,6 +31,7 @@ from parcelhouse.sources.landing import (
     rejected_rows,
 )
 from parcelhouse.sources.schemas import LOADED_AT
+from parcelhouse.sources.scratch import cached
 from parcelhouse.sources.tables import Marks, Table, run_mark
 from parcelhouse.sources.weather import read_replies, weather_rows
 
@@ -52,15 +57,15 @@ def ingest_packages(
 ) -> Table:
     """Add the valid landed packages to the raw table, and keep only the newest row of each package.
 
-    Only the days that hold a repeated package are rewritten. If the table does not exist yet, it starts
-    with the rows of `history`. Stored rows without an id count as one package.
+    Only the days that hold a repeated package are rewritten. Stored rows without an id count as one package.
     """
     table = Table(spark, table_path, layouts.RAW_PACKAGES)
     base = table.version()
-    added = _rows_to_add(table, landing, PACKAGE_FEED, run_time, history)
+    added = _initial_rows(table, history, run_time) + _landed_rows(table, landing, PACKAGE_FEED, run_time)
     if not added:
         return table
-    days = _days_with_repeats(table, stacked([table.read(version=base), *added])) if base.folders else set()
+    everything = stacked([table.read(version=base), *added])
+    days = table.days_of(with_repeated_id(everything)) if base.folders else set()
     newest = last_row(stacked([table.read(days, base), *added]), ["package_id"], [LOADED_AT])
     return table.replace_days(newest, days, base=base)
 
@@ -68,12 +73,9 @@ def ingest_packages(
 def ingest_events(
     spark: SparkSession, landing: str, table_path: str, run_time: datetime, history: DataFrame | None = None
 ) -> Table:
-    """Append the valid landed scans to the raw table, at most once per landing folder and run time.
-
-    If the table does not exist yet, it starts with the rows of `history`.
-    """
+    """Append the valid landed scans to the raw table, at most once per landing folder and run time."""
     table = Table(spark, table_path, layouts.RAW_EVENTS)
-    added = _rows_to_add(table, landing, EVENT_FEED, run_time, history)
+    added = _initial_rows(table, history, run_time) + _landed_rows(table, landing, EVENT_FEED, run_time)
     return table.append(stacked(added), run_mark(landing, run_time)) if added else table
 
 
@@ -98,27 +100,31 @@ def ingest_weather(payloads: DataFrame, locations: DataFrame, table_path: str, r
     spark, marks = payloads.sparkSession, run_mark("weather", run_time)
     table = Table(spark, table_path, layouts.RAW_WEATHER)
     rejects = Table(spark, f"{table.path}_rejected", layouts.REJECTED_WEATHER)
-    replies = read_replies(payloads, locations)
-    unusable = stamped(replies.where(F.col("problem").isNotNull()).drop("readings"), run_time)
-    usable = weather_rows(replies).select(*schemas.WEATHER)
-    run_together(spark, [lambda: rejects.append(unusable, marks), lambda: table.append(usable, marks)])
-    return table
+    with cached(read_replies(payloads, locations)) as replies:
+        rejects.append(stamped(replies.where(F.col("problem").isNotNull()).drop("readings"), run_time), marks)
+        return table.append(weather_rows(replies).select(*schemas.WEATHER), marks)
 
 
 def backfill_packages(
-    spark: SparkSession, landing: str, table_path: str, first: date, last: date, run_time: datetime
+    spark: SparkSession,
+    landing: str,
+    table_path: str,
+    first: date,
+    last: date,
+    run_time: datetime,
+    history: DataFrame | None = None,
 ) -> set[str]:
     """Replace each day from `first` to `last` that has valid landed rows by those rows. Returns these days."""
     if first > last:
         raise ValueError(f"The first day, {first}, is after the last, {last}.")
-    table = Table(spark, table_path, layouts.RAW_PACKAGES)
-    added = _rows_to_add(table, landing, PACKAGE_FEED, run_time)
-    if not added:
-        return set()
-    rows = stacked(added).where(table.day().between(first, last))
-    days = table.days_of(rows)
-    table.replace_days(rows, days)
-    return days
+    table, restated = Table(spark, table_path, layouts.RAW_PACKAGES), set()
+    for rows in _initial_rows(table, history, run_time):
+        table.replace(rows)
+    for rows in _landed_rows(table, landing, PACKAGE_FEED, run_time):
+        in_range = rows.where(table.day().between(first, last))
+        restated = table.days_of(in_range)
+        table.replace_days(in_range, restated)
+    return restated
 
 
 def package_days(table: Table, restated: Collection[str] = ()) -> DataFrame:
@@ -149,18 +155,18 @@ def quarantine(spark: SparkSession, landing: str, feed: Feed, target_dir: str) -
     return counts.join(file_sizes, "file_name").select(F.lit(feed.name).alias("source_table"), "*")
 
 
-def _rows_to_add(
-    table: Table, landing: str, feed: Feed, run_time: datetime, history: DataFrame | None = None
-) -> list[DataFrame]:
-    """The history if the table is new, and the valid landed rows if there are files."""
-    added = [stamped(history, run_time)] if history is not None and not table.exists() else []
-    if has_landed_files(table.spark, landing):
-        landed = read_landed(table.spark, landing, feed)
-        added.append(admit(landed, feed, table.path, run_time, run_mark(landing, run_time)).drop("file_name"))
-    return added
+def _initial_rows(table: Table, history: DataFrame | None, run_time: datetime) -> list[DataFrame]:
+    """The rows that a new table starts with, if it is new and there are any."""
+    if table.exists():
+        return []
+    if history is None and Folder(table.spark, f"{table.path}.parquet").exists():
+        history = table.spark.read.schema(schemas.ddl(table.layout.columns)).parquet(f"{table.path}.parquet")
+    return [] if history is None else [stamped(history, run_time)]
 
 
-def _days_with_repeats(table: Table, rows: DataFrame) -> set[str]:
-    """The days that hold a row of any package with more than one row. Only ids and times are read."""
-    repeated = rows.groupBy(F.col("package_id").alias("repeated_id")).count().where(F.col("count") > 1)
-    return table.days_of(rows.join(splittable(repeated), F.col("package_id").eqNullSafe(F.col("repeated_id")), "left_semi"))
+def _landed_rows(table: Table, landing: str, feed: Feed, run_time: datetime) -> list[DataFrame]:
+    """The admitted rows of the landed files, if there are any files."""
+    if not has_landed_files(table.spark, landing):
+        return []
+    landed = read_landed(table.spark, landing, feed)
+    return [admit(landed, feed, table.path, run_time, run_mark(landing, run_time)).drop("file_name")]

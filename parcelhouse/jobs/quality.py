@@ -17,6 +17,8 @@ from parcelhouse.sources.raw import RawTables
 from parcelhouse.sources.scratch import materialize
 from parcelhouse.sources.tables import Table
 
+CHECKED_SOURCES = ("packages", "tracking_events", "customers")
+
 
 @dataclass(frozen=True)
 class CheckRun:
@@ -46,9 +48,7 @@ def validate_loads(tables: RawTables | Mapping[str, DataFrame], results_dir: str
 
 def check_staging(spark: SparkSession, staging_dir: str, alert_dir: str, run_time: datetime) -> CheckRun:
     """Check the staged tables, and publish one JSON report with every finding and the real outcome."""
-    packages, events, customers = (
-        Table(spark, f"{staging_dir}/stg_{source}").read() for source in ("packages", "tracking_events", "customers")
-    )
+    packages, events, customers = (Table(spark, f"{staging_dir}/stg_{source}").read() for source in CHECKED_SOURCES)
     results = materialize(staged_quality(packages, events, customers, run_time))
     findings = [finding.asDict() for finding in sorted(results.collect())]
     passed = all(finding["status"] != "FAIL" for finding in findings)

@@ -60,10 +60,9 @@ def backfill_package_days(
 ) -> DataFrame:
     """Restate a range of days of the raw package table from landed files, and describe every stored day."""
     table = Table(spark, f"{work_dir or scratch_path(spark, 'raw')}/packages", layouts.RAW_PACKAGES)
-    if not table.exists():
-        table.replace(RawTables(spark, data_dir)["packages"])
-    landing = snapshot_path(data_dir, PACKAGE_FEED.name)
-    return ingest.package_days(table, ingest.backfill_packages(spark, landing, table.path, first, last, run_time))
+    landing, history = snapshot_path(data_dir, PACKAGE_FEED.name), RawTables(spark, data_dir)["packages"]
+    restated = ingest.backfill_packages(spark, landing, table.path, first, last, run_time, history)
+    return ingest.package_days(table, restated)
 
 
 def quarantine_landed_rows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -99,7 +98,7 @@ def data_quality_checks(
 ) -> DataFrame:
     """Stage packages, scans and customers, check them, publish the report and return its findings."""
     root = work_dir or scratch_path(spark, "quality")
-    rebuild_staging(RawTables(spark, data_dir), f"{root}/staging", run_time, ("packages", "tracking_events", "customers"))
+    rebuild_staging(RawTables(spark, data_dir), f"{root}/staging", run_time, quality.CHECKED_SOURCES)
     return quality.check_staging(spark, f"{root}/staging", f"{root}/alerts", run_time).results
 
 
@@ -108,14 +107,17 @@ def raw_validation_checkpoint(
 ) -> DataFrame:
     """Hold the raw packages and scans against the load expectations, counting the rows that offend each."""
     run = quality.validate_loads(RawTables(spark, data_dir), work_dir or scratch_path(spark, "validations"), run_time)
-    return run.results.select(
-        F.col("model").alias("table_name"),
-        F.when(F.col("test") == "accepted_values", "in_set").otherwise(F.col("test")).alias("expectation"),
-        "column_name",
-        "total_rows",
-        F.col("offending_rows").alias("unexpected_count"),
-        (F.col("status") == "pass").alias("success"),
-    )
+    return _as_expectations(run.results)
+
+
+def staged_validation_checkpoint(
+    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, work_dir: str | None = None
+) -> DataFrame:
+    """Hold the staged packages and scans against the load expectations, to see what cleaning did not repair."""
+    views = Views.over(spark, data_dir, run_time)
+    staged = {"packages": views.packages, "tracking_events": views.scans()}
+    run = quality.validate_loads(staged, work_dir or scratch_path(spark, "validations"), run_time)
+    return _as_expectations(run.results)
 
 
 def compute_features(
@@ -124,7 +126,7 @@ def compute_features(
     """Store the part of the warehouse that the daily features need, compute them, and report their coverage."""
     views, root = Views.over(spark, data_dir, run_time), work_dir or scratch_path(spark, "features")
     inputs = {
-        "fact_deliveries": views.packages.select(*features.FACT_COLUMNS),
+        "fact_deliveries": views.packages.selectExpr(*features.FACT_COLUMNS),
         "dim_locations": location_dimension(views.locations),
     }
     run_together(spark, [partial(Table(spark, f"{root}/inputs/{name}").replace, rows) for name, rows in inputs.items()])
@@ -155,3 +157,14 @@ def export_event_replay(spark: SparkSession, data_dir: str, work_dir: str | None
     """Export all scans, numbered in one global time order, and return the export."""
     path = f"{work_dir or scratch_path(spark, 'export')}/replay"
     return exports.export_replay(RawTables(spark, data_dir)["tracking_events"], path)
+
+
+def _as_expectations(results: DataFrame) -> DataFrame:
+    return results.select(
+        F.col("model").alias("table_name"),
+        F.when(F.col("test") == "accepted_values", "in_set").otherwise(F.col("test")).alias("expectation"),
+        "column_name",
+        "total_rows",
+        F.col("offending_rows").alias("unexpected_count"),
+        (F.col("status") == "pass").alias("success"),
+    )

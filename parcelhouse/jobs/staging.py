@@ -36,6 +36,7 @@ def rebuild_staging(
     }
 
     def rebuild(source: str) -> Table:
-        return Table(raw.spark, f"{staging_dir}/stg_{source}").replace(transformed_at(plans[source](raw[source]), run_time))
+        staged = transformed_at(plans[source](raw[source]), run_time)
+        return Table(raw.spark, f"{staging_dir}/stg_{source}").replace(staged)
 
     return dict(zip(sources, run_together(raw.spark, [partial(rebuild, source) for source in sources]), strict=True))

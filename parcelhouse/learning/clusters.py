@@ -47,7 +47,8 @@ def fit_clusters(figures: DataFrame, model_dir: str, clusters: int = CLUSTERS) -
         points = keep(figures.groupBy(F.array(*_coordinates(scaling)).alias("point")).count())
         few = [row.point for row in points.take(clusters + 1)]
         centres = few if len(few) <= clusters else _best_centres(points, clusters)
-    if not Folder(spark, model_dir).publish_text(_MODEL_FILE, json.dumps({"scaling": scaling, "centres": sorted(centres)})):
+    model = {"scaling": scaling, "centres": sorted(centres)}
+    if not Folder(spark, model_dir).publish_text(_MODEL_FILE, json.dumps(model)):
         raise FileExistsError(f"{model_dir} already holds a model; every model needs a new folder.")
     return assign_clusters(figures, model_dir)
 

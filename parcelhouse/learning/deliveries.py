@@ -11,7 +11,7 @@ from parcelhouse.functions import times
 from parcelhouse.functions.measures import miles_between
 from parcelhouse.learning.regression import DECIMALS, area_under_roc, feature_array, predict, report_metrics, train
 from parcelhouse.operators.joins import look_up
-from parcelhouse.plans.deliveries import with_endpoints
+from parcelhouse.plans.deliveries import is_plausible_delivery, with_endpoints
 from parcelhouse.sources.scratch import materialize
 
 # No domestic trip is longer; a greater distance comes from wrong coordinates, and counts as unknown.
@@ -25,10 +25,8 @@ def fit_transit_hours(deliveries: DataFrame, locations: DataFrame, cut: datetime
     the logarithm of the hours. The baseline to beat is the training mean of the service.
     """
     hours = F.col("actual_transit_hours")
-    delivered = deliveries.where(F.col("delivered_at").isNotNull() & hours.between(0, codes.MAX_PLAUSIBLE_TRANSIT_HOURS))
-    past, later = _split(
-        _located(delivered, locations), cut, "package_id", "service_type", hours, feature_array(*_trip_inputs())
-    )
+    delivered = _located(deliveries.where(is_plausible_delivery()), locations)
+    past, later = _split(delivered, cut, "package_id", "service_type", hours, feature_array(*_trip_inputs()))
     train(past.withColumn("label", F.log1p(hours)), "gaussian", model_dir, math.log1p(codes.DEFAULT_TRANSIT_HOURS))
 
     service_means = past.groupBy("service_type").agg(F.avg(hours).alias("service_mean"))
@@ -54,11 +52,14 @@ def fit_lateness(packages: DataFrame, locations: DataFrame, cut: datetime, model
     """
     allowed_hours = times.whole_hours("created_at", F.date_add("estimated_delivery_date", 1).cast("timestamp"))
     features = feature_array(*_trip_inputs(), F.log1p(F.greatest(allowed_hours, F.lit(0))))
-    past, later = _split(_located(packages, locations), cut, "package_id", (~F.col("is_on_time")).alias("is_late"), features)
+    is_late = (~F.col("is_on_time")).alias("is_late")
+    past, later = _split(_located(packages, locations), cut, "package_id", is_late, features)
     train(past.where(F.col("is_late").isNotNull()).withColumnRenamed("is_late", "label"), "binomial", model_dir, 0.5)
 
-    scored = predict(later, model_dir).select("package_id", "is_late", F.round("prediction", DECIMALS).alias("late_probability"))
-    report_metrics(scored.sparkSession, model_dir, {"area_under_roc": area_under_roc(scored, "is_late", "late_probability")})
+    probability = F.round("prediction", DECIMALS).alias("late_probability")
+    scored = predict(later, model_dir).select("package_id", "is_late", probability)
+    metrics = {"area_under_roc": area_under_roc(scored, "is_late", "late_probability")}
+    report_metrics(scored.sparkSession, model_dir, metrics)
     return scored
 
 

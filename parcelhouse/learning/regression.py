@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.measures import is_finite
 from parcelhouse.sources.files import Folder
+from parcelhouse.sources.scratch import cached
 
 # A slight ridge penalty keeps the fit defined when inputs are collinear or the classes are separable.
 RIDGE_PENALTY = 1e-4
@@ -37,13 +38,11 @@ def train(examples: DataFrame, family: str, model_dir: str, fallback: float) ->
     folder = Folder(examples.sparkSession, model_dir)
     if folder.names():
         raise FileExistsError(f"{model_dir} is not empty; every model needs a new folder.")
-    vectors = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double")).persist()
-    try:
+    vectors = examples.select(array_to_vector("features").alias("features"), F.col("label").cast("double"))
+    with cached(vectors):
         count = vectors.count()
         if count:
             GeneralizedLinearRegression(family=family, regParam=RIDGE_PENALTY).fit(vectors).save(f"{model_dir}/model")
-    finally:
-        vectors.unpersist()
     folder.publish_text("training.json", json.dumps({"family": family, "examples": count, "fallback": fallback}))
 
 

@@ -1,10 +1,11 @@
 """Choosing one row per key."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelhouse.operators.joins import splittable
 from parcelhouse.sources.schemas import LOADED_AT
 
 
@@ -15,12 +16,12 @@ def last_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     on how the input is ordered or split. It is an aggregate, not a window: each task keeps one
     candidate per key before the shuffle, however many copies of a key there are.
     """
-    return _extreme_row(F.max, rows, keys, order)
+    return _extreme_row("max", rows, keys, order)
 
 
 def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the whole row that is least in `order`; the mirror image of `last_row`."""
-    return _extreme_row(F.min, rows, keys, order)
+    return _extreme_row("min", rows, keys, order)
 
 
 def current_rows(raw: DataFrame, through: str | None = None) -> DataFrame:
@@ -31,7 +32,7 @@ def current_rows(raw: DataFrame, through: str | None = None) -> DataFrame:
     """
     key = raw.columns[0]
     if through:
-        raw = raw.select(*raw.columns[: raw.columns.index(through) + 1], LOADED_AT)
+        raw = raw.drop(*(name for name in raw.columns[raw.columns.index(through) + 1 :] if name != LOADED_AT))
     return last_row(raw.where(F.col(key).isNotNull()), [key], [LOADED_AT])
 
 
@@ -41,10 +42,15 @@ def known_ids(raw: DataFrame) -> DataFrame:
     return raw.select(key).where(F.col(key).isNotNull()).distinct()
 
 
-def _extreme_row(
-    extreme: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], order: Sequence[str]
-) -> DataFrame:
+def with_repeated_id(raw: DataFrame) -> DataFrame:
+    """All rows of the ids that have more than one, null being one id. Those ids are found from their column alone."""
+    key = raw.columns[0]
+    repeated = raw.groupBy(F.col(key).alias("_id")).count().where(F.col("count") > 1)
+    return raw.join(splittable(repeated), F.col(key).eqNullSafe(F.col("_id")), "left_semi")
+
+
+def _extreme_row(extreme: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     columns = rows.columns
-    compared = [*order, *(name for name in columns if name not in (*keys, *order))]
-    chosen = rows.groupBy(*keys).agg(extreme(F.struct(*compared)).alias("_row"))
-    return chosen.select(*(name if name in keys else f"_row.{name}" for name in columns))
+    compared = ", ".join(f"`{name}`" for name in dict.fromkeys([*order, *columns]) if name not in keys)
+    chosen = rows.groupBy(*keys).agg(F.expr(f"{extreme}(struct({compared})) AS _row"))
+    return chosen.selectExpr(*(f"`{name}`" if name in keys else f"_row.`{name}`" for name in columns))

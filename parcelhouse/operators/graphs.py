@@ -17,6 +17,9 @@ from parcelhouse.sources.scratch import materialize, workspace
 
 ITERATIONS_PER_WRITE = 5
 
+# The extra node of `page_rank`. Real nodes get a prefix there, so that none can be mistaken for it.
+_POOL = ""
+
 
 def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     """For each `node` reachable from `start`: the least total `cost`, the fewest `hops` at that cost, and
@@ -64,7 +67,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
         passed_on = damping * F.col("score") + F.when(F.col("holder") == _POOL, 1 - damping).otherwise(0.0)
         received = F.sum(F.col("share") * passed_on).alias("score")
         for done in range(1, iterations + 1):
-            scores = transfers.join(splittable(scores), "holder").groupBy(F.col("receiver").alias("holder")).agg(received)
+            shares = transfers.join(splittable(scores), "holder")
+            scores = shares.groupBy(F.col("receiver").alias("holder")).agg(received)
             if done % ITERATIONS_PER_WRITE == 0:
                 scores = keep(scores)
         return materialize(nodes.join(scores, _holder(F.col("node")) == F.col("holder")).drop("holder"))
@@ -77,22 +81,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     neighbour, or itself, that comes first in a fresh pseudo-random order. The graph shrinks by a constant
     factor each time, so a chain of any length takes a logarithmic number of iterations.
     """
-    source, target = F.col("source"), F.col("target")
     with workspace(edges.sparkSession) as keep:
-        edges = keep(edges.select(source, target).where(source != target))
+        edges = keep(edges.select("source", "target").where(F.col("source") != F.col("target")))
         merges = []
         while not edges.isEmpty():
-            # The first order is that of the ids, in which stars around their least member collapse at once.
-            ends = [F.struct(F.xxhash64(end if merges else F.lit(0), F.lit(len(merges))), end.alias("id")) for end in (source, target)]
-            choices = edges.select(F.explode(F.array(source, target)).alias("node"), F.least(*ends).alias("choice"))
-            leaders = keep(choices.groupBy("node").agg(F.min("choice")["id"].alias("component")))
-            merges.append(leaders)
-            for end in ("source", "target"):
-                edges = look_up(edges, leaders.toDF(end, f"new_{end}"), end)
-            merged = edges.where(F.col("new_source") != F.col("new_target")).select(
-                F.least("new_source", "new_target").alias("source"), F.greatest("new_source", "new_target").alias("target")
-            )
-            edges = keep(merged.distinct())
+            merges.append(keep(_first_neighbours(edges, seed=len(merges))))
+            edges = keep(_contracted(edges, merges[-1]))
 
         labels = merges.pop() if merges else edges.toDF("node", "component")
         for leaders in reversed(merges):
@@ -101,8 +95,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return materialize(labels)
 
 
-# Real nodes get a prefix, so that none can be mistaken for the pool of dead ends.
-_POOL = ""
+def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each `node`, as `component`, the first among itself and its neighbours in the seed's order.
+
+    Seed 0 is the order of the ids, in which a star around its least member collapses at once.
+    """
+    ranks = {end: F.xxhash64(end, F.lit(seed)) if seed else F.lit(0) for end in edges.columns}
+    ends = (F.struct(rank.alias("rank"), F.col(end).alias("id")) for end, rank in ranks.items())
+    choices = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("choice"))
+    return choices.groupBy("node").agg(F.min("choice")["id"].alias("component"))
+
+
+def _contracted(edges: DataFrame, components: DataFrame) -> DataFrame:
+    """The distinct edges that are left between different components."""
+    for end in ("source", "target"):
+        edges = look_up(edges, components.toDF(end, f"new_{end}"), end)
+    ends = F.col("new_source"), F.col("new_target")
+    remaining = edges.where(ends[0] != ends[1])
+    return remaining.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
 
 
 def _holder(node: Column) -> Column:

@@ -17,13 +17,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from parcelhouse.functions.measures import named, or_zero
+from parcelhouse.functions.times import EXACT_TIME_FORMAT
 
 # The upper bound on the cuts, on the hot groups, and so on every summary that is broadcast.
 MAX_SLICES = 32_768
 MIN_SLICE_ROWS = 5_000
-SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
 
+# Slices of groups are hashed to shuffle partitions, which evens out only if each gets many.
+SLICES_PER_PARTITION = 16
+
 # Up to this many leading rows are cheaper to take as a top-k than by numbering the whole input.
 MAX_TOP_ROWS = 10_000
 
@@ -55,14 +58,16 @@ class SlicedOrder:
         if total == 0 or (group and total < 2 * min_slice_rows):
             return cls(tuple(order), group)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = max(2, min(total // min_slice_rows, SLICES_PER_PARTITION * partitions, MAX_SLICES // 2))
+        wanted = partitions * (SLICES_PER_PARTITION if group else 2)
+        slices = max(2, min(wanted, total // min_slice_rows, MAX_SLICES // 2))
         keys = [group, *order] if group else list(order)
+        as_json = F.to_json(F.struct(*keys), {"timestampFormat": EXACT_TIME_FORMAT})
         sample = (
             rows.select(*keys)
             .sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=0)
             .orderBy(*keys)
             .limit(2 * slices * SAMPLES_PER_SLICE)
-            .select(F.col(group) if group else F.lit(None), F.to_json(F.struct(*keys)))
+            .select(F.col(group) if group else F.lit(None), as_json)
             .collect()
         )
         step = min(SAMPLES_PER_SLICE, max(1, total // slices))
@@ -99,7 +104,8 @@ class SlicedOrder:
         elsewhere = {f"_{name}": F.sum(name).over(earlier) for name in running}
         elsewhere |= {f"_{name}": F.sum(name).over(self._across_slices()) - F.col(name) for name in overall}
         per_slice = {name: F.sum(or_zero(value)) for name, value in {**running, **overall}.items()}
-        rows = self._attach(rows, self._summary(rows, **per_slice), **elsewhere)
+        in_place = rows if self.group else rows.repartitionById(len(self.cuts) + 1, _SLICE)
+        rows = self._attach(in_place, self._summary(rows, **per_slice), **elsewhere)
         sums = {name: local + or_zero(f"_{name}") for name, local in sums.items()}
         return rows.withColumns(sums).drop(_SLICE, *elsewhere)
 
@@ -145,14 +151,14 @@ class SlicedOrder:
         if not self.cuts:
             return rows.withColumn(_SLICE, F.lit(0))
         keys = [*self._groups, *self.order]
-        cuts = F.sort_array(F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(rows.select(*keys).schema)))
-        strides = F.lit([2**power for power in reversed(range(len(self.cuts).bit_length()))])
-
-        def search(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(cuts, passed + stride - 1) <= F.struct(*keys), passed + stride).otherwise(passed)
-
-        rows = rows.withColumn(_SLICE, F.when(self._is_hot(), F.aggregate(strides, F.lit(0), search)).otherwise(0))
-        return rows if self.group else rows.repartitionById(len(self.cuts) + 1, _SLICE)
+        cut_list, row, passed = ArrayType(rows.select(*keys).schema), F.struct(*keys), F.col(_SLICE)
+        # A binary search, unrolled so that it compiles: each step compares with one cut and adds one bit.
+        rows = rows.withColumn(_SLICE, F.when(self._is_hot(), 0))
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            candidates = ",".join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            cut = F.get(F.from_json(F.lit(f"[{candidates}]"), cut_list), passed)
+            rows = rows.withColumn(_SLICE, 2 * passed + F.when(cut <= row, 1).otherwise(0))
+        return rows.withColumn(_SLICE, or_zero(passed))
 
     def _summary(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         per_slice = rows.where(self._is_hot()).groupBy(*self._groups, _SLICE)

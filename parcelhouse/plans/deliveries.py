@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelhouse.codes import MAX_PLAUSIBLE_TRANSIT_HOURS
 from parcelhouse.functions.measures import first_match, or_zero
 from parcelhouse.functions.times import days_between, whole_hours
 from parcelhouse.operators.joins import in_role, look_up
@@ -27,6 +28,11 @@ def is_exception_scan() -> Column:
     return F.col("event_type").contains("EXCEPTION") | F.col("event_type").contains("DELAY")
 
 
+def is_plausible_delivery() -> Column:
+    """Whether a package has a delivery scan whose time can be believed."""
+    return F.col("delivered_at").isNotNull() & F.col("actual_transit_hours").between(0, MAX_PLAUSIBLE_TRANSIT_HOURS)
+
+
 def route_type() -> Column:
     """Local within a region, else intrastate within a state, else interstate. Null equals nothing."""
     same_region = F.col("origin_region") == F.col("destination_region")

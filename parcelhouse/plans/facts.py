@@ -46,7 +46,7 @@ def delivery_facts(
         "delivery_date_key": date_key("actual_delivery_date"),
         "_updated_at": instant(as_of),
     }
-    return look_up(facts, driver_keys, "delivery_driver_id").withColumns(derived).select(*_DELIVERY_COLUMNS)
+    return look_up(facts, driver_keys, "delivery_driver_id").withColumns(derived).selectExpr(*_DELIVERY_COLUMNS)
 
 
 def event_facts(events: DataFrame, locations: DataFrame, drivers: DataFrame, as_of: datetime) -> DataFrame:
@@ -59,4 +59,4 @@ def event_facts(events: DataFrame, locations: DataFrame, drivers: DataFrame, as_
         "event_date_key": date_key("event_date"),
         "_updated_at": instant(as_of),
     }
-    return facts.withColumns(derived).select(*_EVENT_COLUMNS)
+    return facts.withColumns(derived).selectExpr(*_EVENT_COLUMNS)

@@ -51,7 +51,7 @@ def int_deliveries_enriched(spark: SparkSession, data_dir: str, as_of: datetime
     """Each package with its endpoints, scan summary, delivery scan, lateness and route type."""
     views = Views.over(spark, data_dir, as_of)
     deliveries = enrich_deliveries(views.packages, views.scans(through="vehicle_id"), views.locations)
-    return deliveries.select(*ENRICHED_COLUMNS)
+    return deliveries.selectExpr(*ENRICHED_COLUMNS)
 
 
 def int_customer_metrics(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:

@@ -113,7 +113,7 @@ def stage_packages(
             "transit_days": days_between("created_at", F.coalesce("actual_delivery_date", day_of(as_of))),
         }
     )
-    return staged.select(*sorted(staged.columns, key=_PACKAGE_COLUMNS.index))
+    return staged.selectExpr(*sorted(staged.columns, key=_PACKAGE_COLUMNS.index))
 
 
 def scan_order(events: DataFrame) -> SlicedOrder:
@@ -130,7 +130,7 @@ def stage_tracking_events(events: DataFrame) -> DataFrame:
             "event_hour": F.hour("event_timestamp").cast("bigint"),
             "hours_since_last_event": whole_hours("previous_at", "event_timestamp"),
         }
-    ).select(*_EVENT_COLUMNS)
+    ).selectExpr(*_EVENT_COLUMNS)
 
 
 def stage_customers(customers: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def stage_customers(customers: DataFrame) -> DataFrame:
         "phone_original": F.col("phone"),
         "created_date": F.to_date("created_at"),
     }
-    return cleaned_rows(customers, CUSTOMER_RULES).withColumns(derived).select(*_CUSTOMER_COLUMNS)
+    return cleaned_rows(customers, CUSTOMER_RULES).withColumns(derived).selectExpr(*_CUSTOMER_COLUMNS)
 
 
 def stage_locations(locations: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Profiles of a table as it was loaded. Each takes one scan of the columns that it looks at."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelhouse.codes import CUSTOMER_TYPES, FACILITY_TYPES
 from parcelhouse.functions.measures import is_finite, or_zero
 from parcelhouse.operators.distributions import frequencies
 from parcelhouse.operators.joins import side_by_side
@@ -74,15 +75,16 @@ def package_measures(packages: DataFrame, events: DataFrame) -> DataFrame:
 def overview(packages: DataFrame, customers: DataFrame, events: DataFrame, locations: DataFrame) -> DataFrame:
     """One row of counts over the four staged tables."""
 
-    def counts(rows: DataFrame, total: str, column: str | None = None, **values: str) -> DataFrame:
-        by_value = (F.count_if(F.col(column) == value).alias(name) for name, value in values.items())
+    def counts(rows: DataFrame, total: str, column: str, names: Mapping[str, str]) -> DataFrame:
+        by_value = (F.count_if(F.col(column) == value).alias(name) for value, name in names.items())
         return rows.agg(F.count("*").alias(total), *by_value)
 
+    statuses = {"delivered": "delivered", "in_transit": "in_transit", "exception": "exceptions"}
     summaries = (
-        counts(packages, "total_packages", "status", delivered="delivered", in_transit="in_transit", exceptions="exception"),
-        counts(customers, "total_customers", "customer_type", business_customers="business", residential_customers="residential"),
-        counts(events, "total_events"),
-        counts(locations, "total_locations", "location_type", hubs="hub", distribution_centers="distribution_center"),
+        counts(packages, "total_packages", "status", statuses),
+        counts(customers, "total_customers", "customer_type", {kind: f"{kind}_customers" for kind in CUSTOMER_TYPES}),
+        events.agg(F.count("*").alias("total_events")),
+        counts(locations, "total_locations", "location_type", {kind: f"{kind}s" for kind in FACILITY_TYPES}),
     )
     of_packages, of_customers, of_events, of_locations = (summary.columns for summary in summaries)
     return side_by_side(*summaries).select(

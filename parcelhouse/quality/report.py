@@ -46,19 +46,20 @@ def staged_quality(packages: DataFrame, events: DataFrame, customers: DataFrame,
 
 def freshness(raw: RawTables, as_of: datetime, limits: Mapping[str, tuple[int, int]] = FRESHNESS_LIMITS) -> DataFrame:
     """The age of each source's newest load against its limits. A source that is empty is in error."""
+    elapsed = F.unix_micros(instant(as_of)) - F.unix_micros(F.max(LOADED_AT))
     newest = stacked(
         raw[table].agg(
             F.lit(table).alias("table_name"),
             F.max(LOADED_AT).alias("last_loaded_at"),
-            ((F.unix_micros(instant(as_of)) - F.unix_micros(F.max(LOADED_AT))) / _MICROSECONDS_PER_HOUR).alias("age_hours"),
+            (elapsed / _MICROSECONDS_PER_HOUR).alias("age_hours"),
             F.lit(warn_after).cast("bigint").alias("warn_after_hours"),
             F.lit(error_after).cast("bigint").alias("error_after_hours"),
         )
         for table, (warn_after, error_after) in limits.items()
     )
     age = F.col("age_hours")
-    status = first_match([(age <= F.col("warn_after_hours"), "pass"), (age <= F.col("error_after_hours"), "warn")], "error")
-    return newest.withColumn("status", status)
+    within = [(age <= F.col("warn_after_hours"), "pass"), (age <= F.col("error_after_hours"), "warn")]
+    return newest.withColumn("status", first_match(within, "error"))
 
 
 def _finding(name: str, observed: Column, offends: Column, status: str) -> Column:

@@ -37,7 +37,10 @@ RAW_IDS = {
 
 SOURCE_TESTS = {f"raw_{table}": key(id_column) for table, id_column in RAW_IDS.items()}
 
-_CUSTOMER_CODES = [accepted_values("customer_type", codes.CUSTOMER_TYPES), accepted_values("tier", codes.CUSTOMER_TIERS)]
+_CUSTOMER_CODES = [
+    accepted_values("customer_type", codes.CUSTOMER_TYPES),
+    accepted_values("tier", codes.CUSTOMER_TIERS),
+]
 
 STAGING_TESTS = {
     "stg_packages": [

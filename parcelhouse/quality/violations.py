@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.codes import MAX_PLAUSIBLE_TRANSIT_HOURS
-from parcelhouse.operators.joins import lacking_match, splittable, stacked
+from parcelhouse.operators.current import with_repeated_id
+from parcelhouse.operators.joins import lacking_match, stacked
 from parcelhouse.sources.schemas import LOADED_AT
 
 # The form of an acceptable e-mail address.
@@ -20,7 +21,8 @@ def rule_violations(deliveries: DataFrame, customers: DataFrame, locations: Data
         ("transit_time_reasonable", "actual_transit_hours", ~hours.between(0, MAX_PLAUSIBLE_TRANSIT_HOURS)),
     ]
     broken = [
-        F.when(breaks, _violation(rule, "packages", "package_id", number=column)) for rule, column, breaks in package_rules
+        F.when(breaks, _violation(rule, "packages", "package_id", number=column))
+        for rule, column, breaks in package_rules
     ]
 
     def unknown_states(rows: DataFrame, table: str, id_column: str, column: str) -> DataFrame:
@@ -42,10 +44,8 @@ def repeated_ids(raw: DataFrame, table: str) -> DataFrame:
     """The ids with several rows, null being one id, and how many loads and different contents they span."""
     id_column, *others = raw.columns
     content = F.struct(*(name for name in others if name != LOADED_AT))
-    # Few ids repeat, so they are found from the id column alone before any whole row is compared.
-    repeated = raw.groupBy(F.col(id_column).alias("key_value")).count().where(F.col("count") > 1)
-    rows = raw.join(splittable(repeated), F.col(id_column).eqNullSafe(F.col("key_value")), "left_semi")
-    return rows.groupBy(F.lit(table).alias("table_name"), F.col(id_column).alias("key_value")).agg(
+    by_id = with_repeated_id(raw).groupBy(F.lit(table).alias("table_name"), F.col(id_column).alias("key_value"))
+    return by_id.agg(
         F.count("*").alias("row_count"),
         F.count_distinct(LOADED_AT).alias("load_count"),
         F.count_distinct(content).alias("distinct_contents"),
@@ -61,12 +61,9 @@ def packages_without_sender(packages: DataFrame, customers: DataFrame) -> DataFr
 def unknown_customers(packages: DataFrame, customers: DataFrame) -> DataFrame:
     """The ids that packages name but no customer has, with the rows that name them in each role."""
     roles = F.posexplode(F.array("sender_customer_id", "recipient_customer_id")).alias("role", "customer_id")
-    mentions = (
-        packages.select(roles)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.count_if(F.col("role") == 0).alias("sender_rows"), F.count_if(F.col("role") == 1).alias("recipient_rows"))
-    )
+    sends = F.col("role") == 0
+    counts = (F.count_if(sends).alias("sender_rows"), F.count_if(~sends).alias("recipient_rows"))
+    mentions = packages.select(roles).dropna().groupBy("customer_id").agg(*counts)
     return lacking_match(mentions, customers, "customer_id")
 
 

@@ -40,7 +40,7 @@ class DeliveryFilter:
 
 def find_delivery(facts: DataFrame, package_id: str) -> DataFrame:
     """The package's row, or no row."""
-    return facts.where(F.col("package_id") == package_id).select(*DELIVERY_COLUMNS)
+    return facts.where(F.col("package_id") == package_id).selectExpr(*DELIVERY_COLUMNS)
 
 
 def delivery_page(
@@ -51,7 +51,7 @@ def delivery_page(
         raise ValueError(f"The limit must be from 1 to {MAX_PAGE_SIZE}, not {limit}.")
     if offset < 0:
         raise ValueError(f"The offset must not be negative, but is {offset}.")
-    matches = facts.where(wanted.condition()).select(*DELIVERY_COLUMNS)
+    matches = facts.where(wanted.condition()).selectExpr(*DELIVERY_COLUMNS)
     rows = page(matches.withColumn("age", -F.unix_micros("created_at")), ["age", "package_id"], limit, offset)
     return rows.drop("age").withColumn("total_matches", matches.agg(F.count("*")).scalar())
 

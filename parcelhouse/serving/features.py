@@ -28,16 +28,16 @@ _ROUTE_COLUMNS = """
 
 
 def features_of_customer(segments: DataFrame, customer_id: str) -> DataFrame:
-    return segments.where(F.col("customer_id") == customer_id).select(*_CUSTOMER_COLUMNS)
+    return segments.where(F.col("customer_id") == customer_id).selectExpr(*_CUSTOMER_COLUMNS)
 
 
 def features_of_customers(segments: DataFrame, requests: DataFrame) -> DataFrame:
     """Features of the known customers among `requests.customer_id`. The list is a frame, so it can be any size."""
-    return having_match(segments, requests, "customer_id").select(*_CUSTOMER_COLUMNS)
+    return having_match(segments, requests, "customer_id").selectExpr(*_CUSTOMER_COLUMNS)
 
 
 def features_of_package(predictions: DataFrame, package_id: str) -> DataFrame:
-    return predictions.where(F.col("package_id") == package_id).select(*_PACKAGE_COLUMNS)
+    return predictions.where(F.col("package_id") == package_id).selectExpr(*_PACKAGE_COLUMNS)
 
 
 def features_of_route(routes: DataFrame, origin_region: str, destination_region: str, service_type: str) -> DataFrame:

@@ -9,7 +9,9 @@ from parcelhouse.operators.ordering import SlicedOrder
 from parcelhouse.plans.staging import SCAN_ORDER, scan_order
 
 _SCAN_COLUMNS = "event_id package_id event_type event_timestamp location_id driver_id notes latitude longitude".split()
-_DETAILS = "event_type event_timestamp location_id location_city location_state driver_id notes latitude longitude".split()
+_DETAILS = """
+    event_type event_timestamp location_id location_city location_state driver_id notes latitude longitude
+""".split()
 
 
 def scan_history(
@@ -19,7 +21,7 @@ def scan_history(
 
     Pass `order` when the scans are costly to compute and it can be planned from their raw table instead.
     """
-    scans = scans.select(*_SCAN_COLUMNS)
+    scans = scans.selectExpr(*_SCAN_COLUMNS)
     if package_id is not None:
         scans = scans.where(F.col("package_id") == package_id)
     numbered = (order or scan_order(scans)).with_position(scans, "position", size="total_events")
@@ -28,7 +30,7 @@ def scan_history(
 
 def latest_scans(scans: DataFrame, locations: DataFrame, package_id: str | None = None) -> DataFrame:
     """The newest scan of every package, or of one, with its city and state."""
-    scans = scans.select(*_SCAN_COLUMNS)
+    scans = scans.selectExpr(*_SCAN_COLUMNS)
     if package_id is not None:
         scans = scans.where(F.col("package_id") == package_id)
     latest = last_row(scans, ["package_id"], SCAN_ORDER)

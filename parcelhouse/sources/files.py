@@ -16,12 +16,15 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
     def holds(self, name: str) -> bool:
         return self._files.exists(self._new_path(self._path, name))
 
     def names(self) -> list[str]:
         """The sorted names of the entries, without the hidden ones. A missing folder has none."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))

@@ -4,16 +4,18 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parcelhouse.functions.times import EXACT_TIME_FORMAT
 from parcelhouse.session import configure
 from parcelhouse.sources.schemas import Columns, ddl
 
-# Spark's default time format would cut microseconds to milliseconds.
-_TEXT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST"}
+_TEXT = {"timestampFormat": EXACT_TIME_FORMAT, "mode": "FAILFAST"}
 
 # CSV as in RFC 4180, with white space kept. Null is an empty field, and empty text is a quoted one.
 _CSV = {
     "header": True,
     "escape": '"',
+    # Left at its default, NUL, the parser would swallow NUL characters that stand beside a quote.
+    "charToEscapeQuoteEscaping": '"',
     "multiLine": True,
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,

@@ -7,7 +7,9 @@ RAW_PACKAGES = Layout("created_date", "to_date(created_at)", ("status", "service
 RAW_EVENTS = Layout("event_date", "to_date(event_timestamp)", ("event_type", "package_id"), schemas.TRACKING_EVENTS)
 RAW_WEATHER = Layout("date", cluster_by=("location_id",), columns=schemas.WEATHER)
 REJECTED_WEATHER = Layout(
-    "load_date", "to_date(_loaded_at)", columns=schemas.WEATHER_PAYLOADS | {"problem": "string", "_loaded_at": "timestamp"}
+    "load_date",
+    "to_date(_loaded_at)",
+    columns=schemas.WEATHER_PAYLOADS | {"problem": "string", schemas.LOADED_AT: "timestamp"},
 )
 
 # Accounts are opened over many years and few on any one day, so a folder holds a month of them.

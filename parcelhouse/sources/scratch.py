@@ -30,16 +30,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def scratch_table(spark: SparkSession, name: str, layout: Layout = Layout()) -> Table:
-    """A new table in the shared folder, for results that were given no place of their own."""
-    return Table(spark, scratch_path(spark, name), layout)
-
-
 def published(rows: DataFrame, name: str, target_dir: str | None, layout: Layout = Layout()) -> DataFrame:
     """Replace the table `name` in `target_dir`, or make a scratch table without one, and read it back."""
     spark = rows.sparkSession
-    table = Table(spark, f"{target_dir}/{name}", layout) if target_dir else scratch_table(spark, name, layout)
-    return table.replace(rows).read()
+    path = f"{target_dir}/{name}" if target_dir else scratch_path(spark, name)
+    return Table(spark, path, layout).replace(rows).read()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -57,6 +52,15 @@ def workspace(spark: SparkSession) -> Iterator[Keep]:
         yield lambda rows: _written(rows, f"{folder}/{uuid4().hex}")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the actions of one block. Their lineage stays, so a lost partition is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

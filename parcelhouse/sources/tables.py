@@ -13,7 +13,7 @@ versions stay readable until the storage's own retention rule expires their fold
 import json
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from uuid import uuid4
 
@@ -28,6 +28,12 @@ from parcelhouse.sources.schemas import Columns, ddl
 # The folder name that Spark gives to a null partition value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# On mounted disks Hadoop would put a checksum file beside each day's file. Parquet has checksums of its own.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 # How far each writer has come. Marks are published with the rows, so a retry can tell that they are in.
 Marks = Mapping[str, int]
 
@@ -73,6 +79,9 @@ class Version:
     def has_reached(self, marks: Marks | None) -> bool:
         return bool(marks) and all(writer in self.marks and self.marks[writer] >= marks[writer] for writer in marks)
 
+    def followed_by(self, rows: DataFrame, folders: list[str], marks: Marks | None) -> "Version":
+        return Version(self.number + 1, dict(rows.dtypes), folders, {**self.marks, **(marks or {})})
+
 
 class Table:
     """A stored table. Days are named as YYYY-MM-DD text. A reader needs no layout."""
@@ -115,7 +124,7 @@ class Table:
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
         """Make the rows the table's whole content."""
         base = self.version()
-        return self._publish(base, rows, self._write(rows), marks)
+        return self._publish(base.followed_by(rows, self._write(rows), marks))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
         """Add the rows, unless the marks show that an earlier attempt already did."""
@@ -137,7 +146,11 @@ class Table:
             raise ValueError(f"The table at {self.path} has the columns {expected}, not {dict(rows.dtypes)}.")
         rows = rows.select(*expected)
         folders = [name for name in base.folders if _day(name) not in days] + self._write(rows)
-        return self if folders == base.folders else self._publish(base, rows, folders, marks)
+        return self if folders == base.folders else self._publish(base.followed_by(rows, folders, marks))
+
+    def roll_back(self, number: int) -> "Table":
+        """Make an earlier version, with its marks, the latest again. No data is copied."""
+        return self._publish(replace(self.version(number), number=self._latest_number() + 1))
 
     def superseded_folders(self, kept_versions: int = 1) -> list[str]:
         """The data folders that only older versions use, for a retention rule to expire."""
@@ -167,11 +180,10 @@ class Table:
             return [name]
         # Rebalancing gives a quiet day one file, and spreads a busy day over as many tasks as it needs.
         arranged = rows.withColumn(day, self.day()).hint("rebalance", day).sortWithinPartitions(day, *cluster_by)
-        arranged.write.partitionBy(day).parquet(path)
+        arranged.write.options(**_WITHOUT_CHECKSUM_FILES).partitionBy(day).parquet(path)
         return [f"{name}/{partition}" for partition in Folder(self.spark, path).names()]
 
-    def _publish(self, base: Version, rows: DataFrame, folders: list[str], marks: Marks | None) -> "Table":
-        version = Version(base.number + 1, dict(rows.dtypes), folders, {**base.marks, **(marks or {})})
+    def _publish(self, version: Version) -> "Table":
         if not self._versions.publish_text(_version_file(version.number), json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"Version {version.number} of {self.path} was published by another writer.")
         return self

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.codes import FACILITY_TYPES
-from parcelhouse.functions.json_values import evaluated_once, is_json_number, json_fields, json_number, json_value
-from parcelhouse.functions.measures import decode, first_match, named, or_else
+from parcelhouse.functions.json_values import evaluated_once, first_number, has_elements, json_object
+from parcelhouse.functions.measures import decode, first_match, or_else
 from parcelhouse.operators.joins import having_match
 from parcelhouse.sources.schemas import LOADED_AT, WEATHER, WEATHER_PAYLOADS
 
@@ -59,31 +59,32 @@ def active_facilities(locations: DataFrame) -> DataFrame:
 
 def read_replies(payloads: DataFrame, locations: DataFrame) -> DataFrame:
     """The replies for active facilities, each with its `readings`, and its `problem` if it is unusable."""
-    daily = json_fields(F.try_variant_get(json_value(F.col("body")), "$.daily", "variant"))
     replies = having_match(payloads, active_facilities(locations), "location_id")
+    # Each value stays JSON text, which keeps absent keys apart from nulls, and decimals exact.
+    daily = json_object(F.col("body"), "daily map<string,string>")["daily"]
     replies = replies.withColumn("daily", evaluated_once(daily))
-
-    def first_element(name: str, default: int) -> Column:
-        listed = F.try_variant_get(F.col("daily")[name], "$[0]", "variant")
-        return F.when(F.map_contains_key("daily", name), listed).otherwise(F.lit(default).cast("variant"))
-
-    readings = {name: first_element(name, default) for name, default in READING_DEFAULTS.items()}
-    code, *measurements = readings.values()
+    lists = {
+        name: F.when(F.map_contains_key("daily", name), F.col("daily")[name]).otherwise(f"[{default}]")
+        for name, default in READING_DEFAULTS.items()
+    }
+    readings = F.struct(*(first_number(text).alias(name) for name, text in lists.items()))
+    complete = has_elements(lists["weathercode"])
+    for measurement in sorted(lists.keys() - {"weathercode"}):
+        complete &= F.col(f"readings.{measurement}") != ""
     problem = first_match(
         [
             (~F.col("http_status").eqNullSafe(200), "failed_request"),
             (~or_else(F.size("daily") > 0, False), "no_daily_values"),
-            (code.isNull(), "bad_reading"),
-            *((~or_else(is_json_number(value), False), "bad_reading") for value in measurements),
+            (~or_else(complete, False), "bad_reading"),
         ]
     )
-    return replies.select(*WEATHER_PAYLOADS, F.struct(*named(readings)).alias("readings"), problem.alias("problem"))
+    replies = replies.withColumn("readings", evaluated_once(readings))
+    return replies.select(*WEATHER_PAYLOADS, "readings", problem.alias("problem"))
 
 
 def weather_rows(replies: DataFrame) -> DataFrame:
     """The usable replies with the columns of the raw weather table, and their `weather_code`."""
-    code = json_number(F.col("readings.weathercode"))
-    rows = replies.where(F.col("problem").isNull()).withColumn("weather_code", code)
+    rows = replies.where(F.col("problem").isNull()).withColumn("weather_code", _reading("weathercode", "double"))
     rows = rows.withColumn("condition", condition_of(F.col("weather_code"), LOAD_CONDITIONS, "clear"))
     by_code, by_condition = delay_columns("weather_code", CODE_DELAYS), delay_columns("condition", DELAYS)
     return rows.withColumns(

@@ -7,16 +7,14 @@ source can stand in for the file source by selecting these three columns.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.functions.json_values import evaluated_once, is_json_number, json_value
+from parcelhouse.functions.json_values import evaluated_once, json_object
 from parcelhouse.functions.measures import first_match, named
 from parcelhouse.functions.times import iso_timestamp
 from parcelhouse.sources.schemas import EVENT_FIELDS, REQUIRED_EVENT_FIELDS, TRACKING_MESSAGES, ddl
 from parcelhouse.streaming.runner import file_stream
 
-_COORDINATES = ("latitude", "longitude")
-
-# Coordinates stay variants until it is known that they are JSON numbers and not text.
-_PAYLOAD_FIELDS = {name: "variant" if name in _COORDINATES else "string" for name in EVENT_FIELDS}
+_EVENT = ddl(EVENT_FIELDS | {"event_timestamp": "string"})
+_REQUIRED_AS_TEXT = ddl(dict.fromkeys(REQUIRED_EVENT_FIELDS, "string"))
 
 
 def read_messages(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
@@ -24,22 +22,32 @@ def read_messages(spark: SparkSession, source: str, files_per_batch: int | None
     return file_stream(spark, source, TRACKING_MESSAGES, files_per_batch)
 
 
+def without_redeliveries(messages: DataFrame, retention: str = "24 hours") -> DataFrame:
+    """Each message of a stream once, keeping state only for as long as the broker can redeliver.
+
+    The watermark follows the broker's clock, which wrong scanner clocks cannot move. It does assume that
+    messages arrive in about the order of publishing: one that is more than `retention` behind is dropped.
+    """
+    return messages.withWatermark("publish_time", retention).dropDuplicatesWithinWatermark(["message_id"])
+
+
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the typed event fields, and the `reason` why a message is unusable, which is null if it is not."""
-    payload = json_value(F.col("payload")).try_cast(f"struct<{ddl(_PAYLOAD_FIELDS)}>")
-    given = {name: F.col(f"fields.{name}") for name in EVENT_FIELDS}
-    typed = given | {name: given[name].try_cast("double") for name in _COORDINATES}
-    typed["event_timestamp"] = iso_timestamp(given["event_timestamp"])
+    payload, unreadable = F.col("payload"), F.col("event").isNull()
+    parsed = messages.withColumn("event", evaluated_once(json_object(payload, _EVENT)))
+    # Only a payload that does not fit is read again, without its coordinates, to tell what is wrong with it.
+    parsed = parsed.withColumn("rest", evaluated_once(F.when(unreadable, json_object(payload, _REQUIRED_AS_TEXT))))
+    fields = {name: F.col(f"event.{name}") for name in EVENT_FIELDS}
+    fields["event_timestamp"] = iso_timestamp(fields["event_timestamp"])
+    required = [F.coalesce(f"event.{name}", f"rest.{name}") for name in REQUIRED_EVENT_FIELDS]
     reason = first_match(
         [
-            (F.col("fields").isNull(), "malformed"),
-            *((given[name].isNull(), "missing_field") for name in REQUIRED_EVENT_FIELDS),
-            (typed["event_timestamp"].isNull(), "bad_value"),
-            *((~(is_json_number(given[name]) | F.is_variant_null(given[name])), "bad_value") for name in _COORDINATES),
+            (unreadable & F.col("rest").isNull(), "malformed"),
+            *((value.isNull(), "missing_field") for value in required),
+            (fields["event_timestamp"].isNull(), "bad_value"),
         ]
     )
-    parsed = messages.withColumn("fields", evaluated_once(payload))
-    return parsed.select(*TRACKING_MESSAGES, *named(typed), reason.alias("reason"))
+    return parsed.select(*TRACKING_MESSAGES, *named(fields), reason.alias("reason"))
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:

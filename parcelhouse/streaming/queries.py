@@ -10,7 +10,7 @@ from parcelhouse.operators.current import current_rows
 from parcelhouse.sources.raw import RawTables, snapshot_path
 from parcelhouse.sources.scratch import scratch_path
 from parcelhouse.streaming import sinks
-from parcelhouse.streaming.messages import read_messages
+from parcelhouse.streaming.messages import read_messages, without_redeliveries
 from parcelhouse.streaming.runner import drain
 
 
@@ -19,6 +19,13 @@ def stream_ingest_tracking_events(spark: SparkSession, data_dir: str, work_dir:
     return _drained(sinks.StreamTable(spark, _path(spark, work_dir, "tracking_events_stream")), data_dir)
 
 
+def stream_distinct_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The stream table without the broker's redeliveries. Events that were sent again on purpose stay."""
+    sink = sinks.StreamTable(spark, _path(spark, work_dir, "distinct_messages"))
+    drain(without_redeliveries(_messages(spark, data_dir)), sink, sink.progress_dir)
+    return sink.read()
+
+
 def stream_dead_letters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Every unusable message, with the reason."""
     return _drained(sinks.DeadLetters(spark, _path(spark, work_dir, "dead_letters")), data_dir)
@@ -51,7 +58,10 @@ def _path(spark: SparkSession, work_dir: str | None, name: str) -> str:
     return f"{work_dir or scratch_path(spark, 'stream')}/{name}"
 
 
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_messages(spark, snapshot_path(data_dir, "tracking_messages"))
+
+
 def _drained(sink: sinks.TableSink, data_dir: str) -> DataFrame:
-    messages = read_messages(sink.table.spark, snapshot_path(data_dir, "tracking_messages"))
-    drain(messages, sink, f"{sink.table.path}_progress")
+    drain(_messages(sink.table.spark, data_dir), sink, sink.progress_dir)
     return sink.read()

@@ -22,7 +22,7 @@ from parcelhouse.operators.upsert import upsert
 from parcelhouse.plans.deliveries import is_delivery_scan, is_exception_scan
 from parcelhouse.sources import layouts, schemas
 from parcelhouse.sources.landing import EVENT_FEED
-from parcelhouse.sources.scratch import workspace
+from parcelhouse.sources.scratch import cached, workspace
 from parcelhouse.sources.tables import Layout, Marks, Table
 from parcelhouse.streaming.messages import dead_letters, parse_messages, valid_events
 
@@ -30,12 +30,13 @@ _MESSAGE = {"message_id": "bigint", "publish_time": "timestamp"}
 
 
 class TableSink(ABC):
-    """A sink that maintains the table at `path`."""
+    """A sink that maintains the table at `path`, and names a folder beside it for the stream's progress."""
 
     LAYOUT: Layout
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = Table(spark, path, self.LAYOUT)
+        self.progress_dir = f"{self.table.path}_progress"
 
     @abstractmethod
     def __call__(self, batch: DataFrame, marks: Marks, /) -> None:
@@ -66,12 +67,9 @@ class StreamTable(TableSink):
         self.dead_letters = DeadLetters(spark, dead_letter_path or f"{self.table.path}_dead_letters").table
 
     def __call__(self, messages: DataFrame, marks: Marks) -> None:
-        parsed = parse_messages(messages).persist()
-        try:
+        with cached(parse_messages(messages)) as parsed:
             self.table.append(valid_events(parsed).withColumn("event_date", F.to_date("event_timestamp")), marks)
             self.dead_letters.append(dead_letters(parsed), marks)
-        finally:
-            parsed.unpersist()
 
 
 class MainEvents(TableSink):
@@ -124,7 +122,8 @@ class PackageStatus(TableSink):
         upsert(self.table, statuses, "package_id", marks, resolve=self._combine)
 
     def read(self) -> DataFrame:
-        return self.table.read().select("package_id", "event_id", "event_type", "event_timestamp", "location_id", *self.TIMES)
+        scan = ("event_id", "event_type", "event_timestamp", "location_id")
+        return self.table.read().select("package_id", *scan, *self.TIMES)
 
     def _combine(self, statuses: DataFrame) -> DataFrame:
         combined = statuses.groupBy("package_id").agg(
@@ -141,9 +140,8 @@ class HourlyCounts(TableSink):
     """
 
     HOUR = {"location_id": "string", "hour_start": "timestamp"}
-    LAYOUT = Layout(
-        "day", "to_date(hour_start)", ("hour_start",), HOUR | dict.fromkeys(("scans", "deliveries", "exceptions"), "bigint")
-    )
+    COUNTS = {"scans": "bigint", "deliveries": "bigint", "exceptions": "bigint"}
+    LAYOUT = Layout("day", "to_date(hour_start)", ("hour_start",), HOUR | COUNTS)
     SEEN_LAYOUT = replace(LAYOUT, columns=HOUR | {"event_id": "string", "delivery": "boolean", "exception": "boolean"})
 
     def __init__(self, spark: SparkSession, path: str):
@@ -193,7 +191,7 @@ class LandedEvents(TableSink):
 
     def files(self) -> DataFrame:
         """Per landed file, its loaded and rejected rows and the span of its loaded events."""
-        rows = stacked([self.table.read().select("file_name", "event_timestamp"), self.rejects.read().select("file_name")])
+        rows = stacked([self.table.read(), self.rejects.read().select("file_name")])
         return rows.groupBy("file_name").agg(
             F.count("event_timestamp").alias("loaded_rows"),
             F.count_if(F.isnull("event_timestamp")).alias("rejected_rows"),
