@@ -15,8 +15,9 @@ def hub_visits(scans: DataFrame) -> DataFrame:
     """Per package and origin hub, the first arrival and the minutes until the next departure, if there is one."""
     visit, time = ["package_id", "location_id"], F.col("event_timestamp")
     arrived, departed = (F.col("event_type") == name for name in ("ARRIVED_AT_ORIGIN_HUB", "DEPARTED_ORIGIN_HUB"))
-    at_hub = scans.where(F.col("location_id").isNotNull() & (arrived | departed))
-    arrivals = at_hub.where(arrived).groupBy(*visit).agg(F.min(time).alias("arrived_at"))
+    # The join reads these rows twice, and reads them from this shuffle instead of from all scans.
+    at_hub = scans.where(arrived | departed).select(*visit, "event_type", time).dropna().distinct()
+    arrivals = at_hub.groupBy(*visit).agg(F.min(F.when(arrived, time)).alias("arrived_at")).dropna()
     departure = F.min(F.when(departed & (time >= F.col("arrived_at")), time))
     return (
         at_hub.join(splittable(arrivals), visit)

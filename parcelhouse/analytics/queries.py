@@ -9,11 +9,13 @@ from parcelhouse.analytics.conformance import sequence_conformance
 from parcelhouse.analytics.identity import identity_groups
 from parcelhouse.analytics.pricing import rate_audit
 from parcelhouse.analytics.routing import HaulCosts, plan_network
+from parcelhouse.operators.current import current_rows
 from parcelhouse.plans.deliveries import with_scan_summary
 from parcelhouse.plans.dimensions import driver_dimension
 from parcelhouse.plans.staging import stage_fleet
 from parcelhouse.plans.views import Views
 from parcelhouse.sources.raw import RawTables
+from parcelhouse.sources.weather import active_facilities
 
 MAIN_HUB = "LOC00000001"
 
@@ -25,6 +27,11 @@ def daily_volume_vs_expected(
     return volume.volume_against_calendar(Views.over(spark, data_dir).packages, first, last)
 
 
+def dim_date_with_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension with each day's shipped and delivered packages, for calendar dashboards."""
+    return volume.calendar_with_volume(Views.over(spark, data_dir).packages)
+
+
 def monthly_service_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, revenue and punctuality by month, service and customer tier, against the year before."""
     views = Views.over(spark, data_dir)
@@ -42,6 +49,12 @@ def event_sequence_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequence_conformance(views.packages, views.scans())
 
 
+def weather_fetch_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The active hubs and distribution centers, once each, with the coordinates to ask the weather service for."""
+    facility_rows = current_rows(active_facilities(RawTables(spark, data_dir)["locations"]), through="longitude")
+    return facility_rows.select("location_id", "latitude", "longitude", "city", "state")
+
+
 def weather_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facilities' weather by region and season."""
     views = Views.over(spark, data_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from parcelhouse.functions.measures import or_else, or_zero
 from parcelhouse.functions.times import is_weekend
 from parcelhouse.operators.joins import look_up, renamed
-from parcelhouse.plans.dimensions import calendar_days
+from parcelhouse.plans.dimensions import calendar_days, date_dimension
 
 # How each trait of a day scales its volume.
 WEEKDAY_WEIGHT = 1.3
@@ -65,6 +65,19 @@ def volume_against_calendar(packages: DataFrame, first: date, last: date) -> Dat
     return days.withColumn("volume_ratio", F.try_divide("packages", "expected_packages"))
 
 
+def calendar_with_volume(packages: DataFrame) -> DataFrame:
+    """Every row of the date dimension, with the packages that were created and delivered on that day."""
+    created = F.col("role") == 0
+    days = (
+        packages.select(F.posexplode(F.array("created_date", "actual_delivery_date")).alias("role", "full_date"))
+        .groupBy("full_date")
+        .agg(F.count_if(created).alias("packages_shipped"), F.count_if(~created).alias("packages_delivered"))
+    )
+    calendar = date_dimension(packages.sparkSession)
+    counts = (or_zero(name).alias(name) for name in days.columns[1:])
+    return calendar.join(days, "full_date", "left").select(*calendar.columns, *counts)
+
+
 def service_levels_by_month(packages: DataFrame, customers: DataFrame) -> DataFrame:
     """Volume, senders, revenue and punctuality by month, service and sender tier, with the year before."""
     month = F.trunc("created_date", "month").alias("month")

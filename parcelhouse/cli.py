@@ -10,12 +10,11 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 from parcelhouse.catalog import all_queries
-from parcelhouse.jobs import daily, exports, features, incremental, ingest, quality, staging, warehouse
-from parcelhouse.sources import formats
+from parcelhouse.jobs import daily, exports, features, incremental, ingest, maintenance, quality, staging, warehouse
+from parcelhouse.sources import formats, layouts
 from parcelhouse.sources.landing import EVENT_FEED, has_landed_files, read_landed
 from parcelhouse.sources.raw import RawTables
 from parcelhouse.sources.schemas import RAW_TABLES
-from parcelhouse.sources.tables import Table
 from parcelhouse.streaming import sinks
 from parcelhouse.streaming.messages import read_messages
 from parcelhouse.streaming.runner import landed_event_stream, start_stream
@@ -37,6 +36,14 @@ STREAMS = {
     "files": (landed_event_stream, sinks.LandedEvents),
 }
 
+# The tables that grow by small appends: the raw ones, and that of each stream.
+LAYOUTS = {
+    "packages": layouts.RAW_PACKAGES,
+    "events": layouts.RAW_EVENTS,
+    "weather": layouts.RAW_WEATHER,
+    **{kind: sink.LAYOUT for kind, (_, sink) in STREAMS.items()},
+}
+
 SHOWN_ROWS = 100
 
 
@@ -118,11 +125,6 @@ def replay(spark: SparkSession, args: Namespace) -> None:
     exports.export_replay(RawTables(spark, args.raw_dir)["tracking_events"], args.target_dir)
 
 
-def roll_back(spark: SparkSession, args: Namespace) -> None:
-    """Make an earlier version of a stored table the latest again."""
-    Table(spark, args.table).roll_back(args.version)
-
-
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a stream into its table until no input is left, or for ever with an interval."""
     read, sink_type = STREAMS[args.kind]
@@ -131,6 +133,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     start_stream(rows, sink, sink.progress_dir, args.interval).awaitTermination()
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the many small writes that a stream or frequent loads have made to each day of a table."""
+    print(f"Compacted {len(maintenance.compact(Table(spark, args.table, LAYOUTS[args.kind])))} days.")
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query on a snapshot, and show or export its rows."""
     rows = all_queries()[args.name](spark, args.data_dir)
@@ -165,7 +172,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(compute_features, "warehouse_dir", "feature_dir")
     add(run_day, "raw_dir", "package_landing", "event_landing", "root")
     add(replay, "raw_dir", "target_dir", timed=False)
-    add(roll_back, "table", timed=False).add_argument("version", type=int)
+    add(compact, "table", timed=False).add_argument("kind", choices=LAYOUTS)
     add(update_facts, "raw_dir", "table").add_argument("method", choices=FACT_UPDATES)
 
     options = add(backfill, "landing", "table")

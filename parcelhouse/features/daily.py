@@ -16,17 +16,19 @@ DAILY_VALUE_SCALE = ValueScale((30, 90), (10, 50), (200, 1000))
 DAILY_CHURN_SCALE = ChurnScale({180: 0.8, 90: 0.5, 60: 0.3}, active=0.1)
 
 
-def delivery_features(packages: DataFrame, as_of: datetime) -> DataFrame:
-    """Per routed package, its calendar and its route's last seven days. Open packages count up to today."""
-    hours = _hours_until(F.coalesce("actual_delivery_date", times.day_of(as_of)))
+def last_week_by_route(packages: DataFrame, as_of: datetime) -> DataFrame:
+    """Per route, the mean and spread of the transit hours, and the volume, of the last seven days."""
+    hours = _hours_so_far(as_of)
     # The date bound is implied by the time bound, and lets a stored table skip its older days.
-    last_week = times.in_last_days("created_at", 7, as_of) & _aged_at_most(7, as_of)
-    recent = (
-        packages.where(last_week)
-        .groupBy(*ROUTE)
-        .agg(F.avg(hours).alias("mean"), F.stddev_samp(hours).alias("spread"), F.count("*").alias("volume"))
+    recent = packages.where(times.in_last_days("created_at", 7, as_of) & _aged_at_most(7, as_of))
+    return recent.groupBy(*ROUTE).agg(
+        F.avg(hours).alias("mean"), F.stddev_samp(hours).alias("spread"), F.count("*").alias("volume")
     )
-    return look_up(packages, recent, ROUTE).select(
+
+
+def delivery_features(packages: DataFrame, last_week: DataFrame, as_of: datetime) -> DataFrame:
+    """Per routed package, its calendar, its transit hours and its row of `last_week_by_route`."""
+    return look_up(packages, last_week, ROUTE).select(
         "package_id",
         "weight_lbs",
         "volume_cubic_in",
@@ -42,7 +44,7 @@ def delivery_features(packages: DataFrame, as_of: datetime) -> DataFrame:
         or_else("mean", codes.DEFAULT_TRANSIT_HOURS).alias("route_avg_transit_hours_7d"),
         or_else("spread", codes.DEFAULT_TRANSIT_STD_HOURS).alias("route_std_transit_hours_7d"),
         or_zero("volume").alias("route_volume_7d"),
-        hours.alias("actual_transit_hours"),
+        _hours_so_far(as_of).alias("actual_transit_hours"),
         times.instant(as_of).alias("_computed_at"),
     )
 
@@ -89,6 +91,11 @@ def _hours_until(day: Column) -> Column:
     return times.whole_hours("created_at", day.cast("timestamp"))
 
 
+def _hours_so_far(as_of: datetime) -> Column:
+    """Hours until the day of delivery, or for an open package until today."""
+    return _hours_until(F.coalesce("actual_delivery_date", times.day_of(as_of)))
+
+
 def _age_in_days(as_of: datetime) -> Column:
     return times.days_between("created_date", times.day_of(as_of))
 

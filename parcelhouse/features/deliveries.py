@@ -29,10 +29,23 @@ _PACKAGE_FEATURES = """
 """.split()
 
 
-def delivery_prediction_features(deliveries: DataFrame, as_of: datetime) -> DataFrame:
+def route_history(deliveries: DataFrame, as_of: datetime) -> DataFrame:
+    """Per route, transit and punctuality figures over all time, 7 days and 30 days, from a single aggregate."""
+    windows = {"all": F.lit(True)} | {f"{days}d": times.in_last_days("created_at", days, as_of) for days in (7, 30)}
+    figures = {}
+    for window, inside in windows.items():
+        hours = F.when(inside, F.col("actual_transit_hours"))
+        figures[f"avg_transit_hours_{window}"] = F.avg(hours)
+        figures[f"std_transit_hours_{window}"] = F.stddev_samp(hours)
+        figures[f"on_time_rate_{window}"] = share(F.when(inside, F.col("is_on_time")))
+        figures[f"volume_{window}"] = F.count(hours)
+    return deliveries.where(F.col("actual_transit_hours").isNotNull()).groupBy(*ROUTE).agg(*named(figures))
+
+
+def delivery_prediction_features(deliveries: DataFrame, history: DataFrame, as_of: datetime) -> DataFrame:
     """Package, calendar and route features of every delivery, with the two prediction targets.
 
-    A route figure falls back from its window to all history, and from there to a constant.
+    Each figure of the `route_history` falls back from its window to all time, and from there to a constant.
     """
     route_features = {f"route_{name}_all": or_else(f"{name}_all", value) for name, value in _ROUTE_DEFAULTS.items()}
     for window in ("7d", "30d"):
@@ -41,7 +54,7 @@ def delivery_prediction_features(deliveries: DataFrame, as_of: datetime) -> Data
         route_features[f"route_volume_{window}"] = or_zero(f"volume_{window}")
     del route_features["route_std_transit_hours_30d"]
 
-    return look_up(deliveries, _route_history(deliveries, as_of), ROUTE).select(
+    return look_up(deliveries, history, ROUTE).select(
         *_PACKAGE_FEATURES,
         route_type().alias("route_type"),
         *named(_calendar_features("created_date")),
@@ -76,19 +89,6 @@ def predict_transit_hours(requests: DataFrame, deliveries: DataFrame) -> DataFra
     )
 
 
-def _route_history(deliveries: DataFrame, as_of: datetime) -> DataFrame:
-    """Per route, the figures of all three windows from a single aggregate."""
-    windows = {"all": F.lit(True)} | {f"{days}d": times.in_last_days("created_at", days, as_of) for days in (7, 30)}
-    figures = {}
-    for window, inside in windows.items():
-        hours = F.when(inside, F.col("actual_transit_hours"))
-        figures[f"avg_transit_hours_{window}"] = F.avg(hours)
-        figures[f"std_transit_hours_{window}"] = F.stddev_samp(hours)
-        figures[f"on_time_rate_{window}"] = share(F.when(inside, F.col("is_on_time")))
-        figures[f"volume_{window}"] = F.count(hours)
-    return deliveries.where(F.col("actual_transit_hours").isNotNull()).groupBy(*ROUTE).agg(*named(figures))
-
-
 def _calendar_features(day: str) -> dict[str, Column]:
     """What the date dimension says of the day, without joining it. A day that it lacks is no peak day."""
     listed = times.in_calendar(day)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from parcelhouse.codes import CLOSED_STATUSES, ROUTE
 from parcelhouse.features import daily
-from parcelhouse.features.customers import customer_segments
-from parcelhouse.features.deliveries import delivery_prediction_features, predict_transit_hours
+from parcelhouse.features.deliveries import predict_transit_hours
 from parcelhouse.features.registry import assemble_features
-from parcelhouse.features.routes import point_in_time_route_features, route_performance
+from parcelhouse.features.routes import point_in_time_route_features
+from parcelhouse.features.views import FeatureViews
 from parcelhouse.plans.views import Views
 from parcelhouse.sources import layouts
 from parcelhouse.sources.landing import EVENT_FEED, read_landed
@@ -26,7 +26,7 @@ def ftr_delivery_predictions(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, target_dir: str | None = None
 ) -> DataFrame:
     """Package, calendar and route-history features of every package, with the prediction targets."""
-    features = delivery_prediction_features(Views.over(spark, data_dir, as_of).deliveries, as_of)
+    features = FeatureViews.over(spark, data_dir, as_of).delivery_predictions
     return published(features, "ftr_delivery_predictions", target_dir, layouts.DELIVERY_PREDICTIONS)
 
 
@@ -34,7 +34,7 @@ def ftr_customer_segments(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, target_dir: str | None = None
 ) -> DataFrame:
     """Every customer's shipping habits, value score, churn risk and segment."""
-    features = customer_segments(Views.over(spark, data_dir, as_of).customer_metrics, as_of)
+    features = FeatureViews.over(spark, data_dir, as_of).customer_segments
     return published(features, "ftr_customer_segments", target_dir)
 
 
@@ -42,7 +42,7 @@ def ftr_route_performance(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, target_dir: str | None = None
 ) -> DataFrame:
     """How every route performs, with a tier. The stored table also carries the run time."""
-    routes = route_performance(Views.over(spark, data_dir, as_of).deliveries, as_of)
+    routes = FeatureViews.over(spark, data_dir, as_of).route_performance
     return published(routes, "ftr_route_performance", target_dir).drop("_computed_at")
 
 
@@ -50,7 +50,8 @@ def daily_delivery_features(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, target_dir: str | None = None
 ) -> DataFrame:
     """The daily per-package features, from dates alone."""
-    features = daily.delivery_features(Views.over(spark, data_dir, as_of).routed_packages, as_of)
+    packages = Views.over(spark, data_dir, as_of).routed_packages
+    features = daily.delivery_features(packages, daily.last_week_by_route(packages, as_of), as_of)
     return published(features, "daily_delivery_features", target_dir)
 
 
@@ -85,13 +86,13 @@ def route_features_point_in_time(spark: SparkSession, data_dir: str) -> DataFram
 
 def assemble_registered_features(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """All registered features for every package that occurs in the landed scan files."""
-    views = Views.over(spark, data_dir, as_of)
+    views = FeatureViews.over(spark, data_dir, as_of)
     landed = read_landed(spark, snapshot_path(data_dir, EVENT_FEED.name), EVENT_FEED)
     entities = views.routed_packages.select("package_id", F.col("sender_customer_id").alias("customer_id"), *ROUTE)
     requests = landed.select("package_id").dropna().distinct().join(entities, "package_id", "left")
     tables = {
-        "ftr_delivery_predictions": delivery_prediction_features(views.deliveries, as_of),
-        "ftr_customer_segments": customer_segments(views.customer_metrics, as_of),
-        "ftr_route_performance": route_performance(views.deliveries, as_of),
+        "ftr_delivery_predictions": views.delivery_predictions,
+        "ftr_customer_segments": views.customer_segments,
+        "ftr_route_performance": views.route_performance,
     }
     return assemble_features(requests, tables).drop("customer_id", *ROUTE)

@@ -1,6 +1,7 @@
 """The whole daily chain: load, build, check, compute features."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from parcelhouse.functions.times import instant
 from parcelhouse.jobs.features import refresh_daily_features
 from parcelhouse.jobs.ingest import ingest_events, ingest_packages
-from parcelhouse.jobs.models import PUBLISHED_MODELS
+from parcelhouse.jobs.models import PUBLISHED_MODELS, layer_of
 from parcelhouse.jobs.quality import check_staging, run_name
 from parcelhouse.jobs.warehouse import build_models, model_table
 from parcelhouse.session import run_together
@@ -38,15 +39,19 @@ def run_day(sources: RawTables, package_landing: str, event_landing: str, root:
         history = None if events.exists() else sources["tracking_events"]
         ingest_events(spark, event_landing, events.path, run_time, history)
 
-    def build() -> None:
+    def build(layer: str) -> None:
         raw = sources.replacing(packages=packages.read(), tracking_events=events.read())
-        build_models(raw, root, run_time, selection=PUBLISHED_MODELS)
+        build_models(raw, root, run_time, [name for name in PUBLISHED_MODELS if layer_of(name) == layer])
+
+    def compute_features() -> None:
+        daily_features = partial(refresh_daily_features, spark, f"{root}/warehouse", f"{root}/features", run_time)
+        run_together(spark, [partial(build, "features"), daily_features])
 
     stages = {
-        "load": lambda: run_together(spark, [load_packages, load_events]),
-        "build": build,
-        "check": lambda: check_staging(spark, f"{root}/staging", f"{root}/alerts", run_time),
-        "features": lambda: refresh_daily_features(spark, f"{root}/warehouse", f"{root}/features", run_time),
+        "load": partial(run_together, spark, [load_packages, load_events]),
+        "build": partial(build, "warehouse"),
+        "check": partial(check_staging, spark, f"{root}/staging", f"{root}/alerts", run_time),
+        "features": compute_features,
     }
     progress = Folder(spark, f"{root}/runs/{run_name('daily', run_time)}")
     unfinished = [name for name in stages if name not in progress.names()]

@@ -12,14 +12,9 @@ from parcelhouse.functions.times import instant
 from parcelhouse.operators.joins import stacked
 from parcelhouse.plans.deliveries import with_endpoints
 from parcelhouse.session import run_together
+from parcelhouse.sources.scratch import materialize
 from parcelhouse.sources.tables import Table
 
-DAILY_TABLES = {
-    "daily_delivery_features": daily.delivery_features,
-    "daily_customer_features": daily.customer_features,
-    "daily_route_features": daily.route_features,
-}
-
 # All that this job reads of the delivery facts.
 FACT_COLUMNS = """
     package_id sender_customer_id origin_location_id destination_location_id weight_lbs volume_cubic_in
@@ -33,11 +28,15 @@ def refresh_daily_features(
     """Replace the daily feature tables. Regions come from the location dimension, which may be newer than a fact."""
     facts = Table(spark, f"{warehouse_dir}/fact_deliveries").read().selectExpr(*FACT_COLUMNS)
     packages = with_endpoints(facts, Table(spark, f"{warehouse_dir}/dim_locations").read(), "state", "region")
-
-    def refresh(name: str) -> Table:
-        return Table(spark, f"{feature_dir}/{name}").replace(DAILY_TABLES[name](packages, run_time))
-
-    return dict(zip(DAILY_TABLES, run_together(spark, [partial(refresh, name) for name in DAILY_TABLES]), strict=True))
+    # Written, its size is known, so it is broadcast and the packages are never shuffled by route.
+    last_week = materialize(daily.last_week_by_route(packages, run_time))
+    plans = {
+        "daily_delivery_features": daily.delivery_features(packages, last_week, run_time),
+        "daily_customer_features": daily.customer_features(facts, run_time),
+        "daily_route_features": daily.route_features(packages, run_time),
+    }
+    writes = [partial(Table(spark, f"{feature_dir}/{name}").replace, rows) for name, rows in plans.items()]
+    return dict(zip(plans, run_together(spark, writes), strict=True))
 
 
 def feature_coverage(tables: dict[str, Table], run_time: datetime) -> DataFrame:

@@ -9,6 +9,7 @@ the plain Parquet data at `<table>.parquet`, because readers prefer the new tabl
 
 from collections.abc import Collection
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from parcelhouse.functions.measures import or_zero
 from parcelhouse.functions.times import in_utc, instant
 from parcelhouse.operators.current import last_row, with_repeated_id
 from parcelhouse.operators.joins import side_by_side, stacked
+from parcelhouse.operators.upsert import upsert
 from parcelhouse.session import run_together
 from parcelhouse.sources import layouts, schemas
 from parcelhouse.sources.files import Folder
@@ -35,6 +37,9 @@ from parcelhouse.sources.scratch import cached
 from parcelhouse.sources.tables import Marks, Table, run_mark
 from parcelhouse.sources.weather import read_replies, weather_rows
 
+# The mark that names the last version of a table in which no id repeats.
+_DEDUPLICATED = "deduplicated version"
+
 
 def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
     """Give the run time as load time to the rows that have none."""
@@ -61,13 +66,15 @@ def ingest_packages(
     """
     table = Table(spark, table_path, layouts.RAW_PACKAGES)
     base = table.version()
-    added = _initial_rows(table, history, run_time) + _landed_rows(table, landing, PACKAGE_FEED, run_time)
-    if not added:
+    added = _rows_to_add(table, landing, PACKAGE_FEED, run_time, history)
+    if added is None:
         return table
-    everything = stacked([table.read(version=base), *added])
-    days = table.days_of(with_repeated_id(everything)) if base.folders else set()
-    newest = last_row(stacked([table.read(days, base), *added]), ["package_id"], [LOADED_AT])
-    return table.replace_days(newest, days, base=base)
+    newest, marks = partial(last_row, keys=["package_id"], order=[LOADED_AT]), {_DEDUPLICATED: base.number + 1}
+    if base.marks.get(_DEDUPLICATED) == base.number:
+        # Nothing else has written since the last load, so only the landed ids can repeat.
+        return upsert(table, added, "package_id", marks, resolve=newest)
+    days = table.days_of(with_repeated_id(table.read(version=base).unionByName(added))) if base.folders else set()
+    return table.replace_days(newest(table.read(days, base).unionByName(added)), days, marks, base)
 
 
 def ingest_events(
@@ -75,8 +82,8 @@ def ingest_events(
 ) -> Table:
     """Append the valid landed scans to the raw table, at most once per landing folder and run time."""
     table = Table(spark, table_path, layouts.RAW_EVENTS)
-    added = _initial_rows(table, history, run_time) + _landed_rows(table, landing, EVENT_FEED, run_time)
-    return table.append(stacked(added), run_mark(landing, run_time)) if added else table
+    added = _rows_to_add(table, landing, EVENT_FEED, run_time, history)
+    return table if added is None else table.append(added, run_mark(landing, run_time))
 
 
 def validate_event_load(table: Table, landed: DataFrame, run_time: datetime) -> DataFrame:
@@ -117,13 +124,14 @@ def backfill_packages(
     """Replace each day from `first` to `last` that has valid landed rows by those rows. Returns these days."""
     if first > last:
         raise ValueError(f"The first day, {first}, is after the last, {last}.")
-    table, restated = Table(spark, table_path, layouts.RAW_PACKAGES), set()
-    for rows in _initial_rows(table, history, run_time):
-        table.replace(rows)
-    for rows in _landed_rows(table, landing, PACKAGE_FEED, run_time):
-        in_range = rows.where(table.day().between(first, last))
-        restated = table.days_of(in_range)
-        table.replace_days(in_range, restated)
+    table = Table(spark, table_path, layouts.RAW_PACKAGES)
+    if (initial := _initial_rows(table, history, run_time)) is not None:
+        table.replace(initial)
+    if (landed := _landed_rows(table, landing, PACKAGE_FEED, run_time)) is None:
+        return set()
+    in_range = landed.where(table.day().between(first, last))
+    restated = table.days_of(in_range)
+    table.replace_days(in_range, restated)
     return restated
 
 
@@ -155,18 +163,26 @@ def quarantine(spark: SparkSession, landing: str, feed: Feed, target_dir: str) -
     return counts.join(file_sizes, "file_name").select(F.lit(feed.name).alias("source_table"), "*")
 
 
-def _initial_rows(table: Table, history: DataFrame | None, run_time: datetime) -> list[DataFrame]:
-    """The rows that a new table starts with, if it is new and there are any."""
+def _rows_to_add(
+    table: Table, landing: str, feed: Feed, run_time: datetime, history: DataFrame | None
+) -> DataFrame | None:
+    parts = (_initial_rows(table, history, run_time), _landed_rows(table, landing, feed, run_time))
+    present = [rows for rows in parts if rows is not None]
+    return stacked(present) if present else None
+
+
+def _initial_rows(table: Table, history: DataFrame | None, run_time: datetime) -> DataFrame | None:
+    """The rows that the table starts with, if it is new and has a history."""
     if table.exists():
-        return []
+        return None
     if history is None and Folder(table.spark, f"{table.path}.parquet").exists():
         history = table.spark.read.schema(schemas.ddl(table.layout.columns)).parquet(f"{table.path}.parquet")
-    return [] if history is None else [stamped(history, run_time)]
+    return None if history is None else stamped(history, run_time)
 
 
-def _landed_rows(table: Table, landing: str, feed: Feed, run_time: datetime) -> list[DataFrame]:
+def _landed_rows(table: Table, landing: str, feed: Feed, run_time: datetime) -> DataFrame | None:
     """The admitted rows of the landed files, if there are any files."""
     if not has_landed_files(table.spark, landing):
-        return []
+        return None
     landed = read_landed(table.spark, landing, feed)
-    return [admit(landed, feed, table.path, run_time, run_mark(landing, run_time)).drop("file_name")]
+    return admit(landed, feed, table.path, run_time, run_mark(landing, run_time)).drop("file_name")

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelhouse.features.customers import customer_segments
-from parcelhouse.features.deliveries import delivery_prediction_features
+from parcelhouse.features.deliveries import delivery_prediction_features, route_history
 from parcelhouse.features.routes import route_performance
 from parcelhouse.plans import dimensions, facts, staging
 from parcelhouse.plans.customers import customer_metrics
@@ -75,8 +75,12 @@ def warehouse_models(spark: SparkSession, as_of: datetime) -> dict[str, Model]:
             layouts.FACT_TRACKING_EVENTS,
             increment=("event_id", "event_timestamp"),
         ),
+        # Stored, its size is known, so it is broadcast and the facts are never shuffled by route.
+        "int_route_history": Model(partial(route_history, as_of=as_of), ("fact_deliveries",)),
         "ftr_delivery_predictions": Model(
-            partial(delivery_prediction_features, as_of=as_of), ("fact_deliveries",), layouts.DELIVERY_PREDICTIONS
+            partial(delivery_prediction_features, as_of=as_of),
+            ("fact_deliveries", "int_route_history"),
+            layouts.DELIVERY_PREDICTIONS,
         ),
         "ftr_customer_segments": Model(partial(customer_segments, as_of=as_of), ("int_customer_metrics",)),
         "ftr_route_performance": Model(partial(route_performance, as_of=as_of), ("fact_deliveries",)),

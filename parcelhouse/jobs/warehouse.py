@@ -1,8 +1,8 @@
 """The daily build of staging, dimensions, facts and feature tables, followed by their tests."""
 
 from collections.abc import Collection
+from concurrent.futures import Future
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from parcelhouse.jobs.quality import CheckRun, record_checks
 from parcelhouse.jobs.staging import transformed_at
 from parcelhouse.operators.joins import stacked
 from parcelhouse.quality import suites
-from parcelhouse.session import run_together
+from parcelhouse.session import background
 from parcelhouse.sources.raw import RawTables
 from parcelhouse.sources.tables import Layout, Table, run_mark
 
@@ -33,20 +33,21 @@ def build_models(
 ) -> dict[str, DataFrame]:
     """Build all models, or a selection with its upstream models, and return the stored rows of each.
 
-    A table is published together with the run time, so after a failure the same call skips the finished
-    tables and goes on with the rest. With `incremental`, fact tables only take on rows that are newer
-    than their newest. `full_refresh` rebuilds everything from nothing, finished or not.
+    Each model starts as soon as its inputs are stored. A table is published together with the run time,
+    so after a failure the same call skips the finished tables and goes on with the rest. With
+    `incremental`, fact tables only take on rows that are newer than their newest. `full_refresh`
+    rebuilds everything from nothing, finished or not.
     """
     spark, marks = raw.spark, run_mark("build", run_time)
     models = warehouse_models(spark, run_time)
-    pending = with_upstream(models, selection or models)
-    built: dict[str, DataFrame] = {}
+    builds: dict[str, Future[DataFrame]] = {}
 
     def build(name: str) -> DataFrame:
         model = models[name]
         table = model_table(spark, root, name, model.layout)
+        inputs = [builds[source].result() if source in models else raw[source] for source in model.inputs]
         if full_refresh or not table.version().has_reached(marks):
-            rows = model.plan(*(built[source] if source in models else raw[source] for source in model.inputs))
+            rows = model.plan(*inputs)
             if layer_of(name) == "staging":
                 rows = transformed_at(rows, run_time)
             if incremental and model.increment and not full_refresh:
@@ -56,11 +57,10 @@ def build_models(
                 table.replace(rows, marks)
         return table.read()
 
-    while pending:
-        ready = [name for name, model in pending.items() if pending.keys().isdisjoint(model.inputs)]
-        built |= zip(ready, run_together(spark, [partial(build, name) for name in ready]), strict=True)
-        pending = {name: model for name, model in pending.items() if name not in built}
-    return built
+    with background(spark) as start:
+        for name in with_upstream(models, selection or models):
+            builds[name] = start(build, name)
+    return {name: finished.result() for name, finished in builds.items()}
 
 
 def check_models(raw: RawTables, built: dict[str, DataFrame], root: str, run_time: datetime) -> CheckRun:

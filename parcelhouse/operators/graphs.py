@@ -29,11 +29,12 @@ def shortest_paths(edges: DataFrame, start: str) -> DataFrame:
     the next iteration, and the search ends when there are none.
     """
     spark, zero = edges.sparkSession, F.lit(0).cast("bigint")
-    best = spark.range(1, numPartitions=1).select(
+    origin = spark.range(1, numPartitions=1).select(
         F.lit(start).alias("node"), zero.alias("cost"), zero.alias("hops"), F.lit(None).cast("string").alias("previous")
     )
     with workspace(spark) as keep:
         edges = keep(renamed(edges, {"source": "node", "target": "target", "cost": "edge_cost"}))
+        best = keep(origin)
         for hops in itertools.count():
             frontier = best.where(F.col("hops") == hops)
             if frontier.isEmpty():

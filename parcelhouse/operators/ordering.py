@@ -28,7 +28,7 @@ SAMPLES_PER_SLICE = 20
 SLICES_PER_PARTITION = 16
 
 # Up to this many leading rows are cheaper to take as a top-k than by numbering the whole input.
-MAX_TOP_ROWS = 10_000
+MAX_TOP_ROWS = 2_000
 
 _SLICE = "_slice"
 
@@ -65,14 +65,15 @@ class SlicedOrder:
         sample = (
             rows.select(*keys)
             .sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=0)
-            .orderBy(*keys)
             .limit(2 * slices * SAMPLES_PER_SLICE)
+            .orderBy(*keys)
             .select(F.col(group) if group else F.lit(None), as_json)
             .collect()
         )
         step = min(SAMPLES_PER_SLICE, max(1, total // slices))
-        sampled = Counter(value for value, _ in sample)
-        hot = {value for value, count in sampled.items() if group is None or count >= 2 * step}
+        # A group is worth the second pass if it spans two slices and would fill half a shuffle partition.
+        least_samples = max(2 * step, len(sample) / (2 * partitions)) if group else 1
+        hot = {value for value, count in Counter(value for value, _ in sample).items() if count >= least_samples}
         cuts = tuple(cut for value, cut in sample[step::step] if value in hot)
         return cls(tuple(order), group, cuts, tuple(hot))
 

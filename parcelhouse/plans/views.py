@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ class Views:
         self.as_of = as_of
 
     @classmethod
-    def over(cls, spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> "Views":
+    def over(cls, spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> Self:
         return cls(RawTables(spark, folder), as_of)
 
     def scans(self, through: str = "event_timestamp") -> DataFrame:

@@ -4,13 +4,14 @@ All row-level checks of a table, together with its first uniqueness check, share
 aggregate. Nulls offend only `not_null`.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.functions.measures import or_zero
+from parcelhouse.functions.measures import first_match, or_zero
 from parcelhouse.operators.joins import look_up, stacked
 
 
@@ -71,7 +72,26 @@ def run_checks(suites: Suites, tables: Mapping[str, DataFrame]) -> DataFrame:
         further_keys = [check for check in checks if check.test == "unique"][1:]
         passes = [[check for check in checks if check not in further_keys], *([check] for check in further_keys)]
         results += [_run_pass(model, together, tables) for together in passes]
-    return stacked(results)
+
+    test, total = F.col("test"), F.col("total_rows")
+    wrong_size = ~total.between(F.col("bounds")[0], F.col("bounds")[1])
+    of_table = [(test == "exists", F.col("missing")), (test == "row_count", wrong_size)]
+    offending_rows = F.coalesce(first_match(of_table).cast("bigint"), or_zero("rows"))
+    failures = F.when(test == "unique", F.col("groups")).otherwise(offending_rows)
+    return (
+        stacked(results)
+        .select(F.inline(F.arrays_zip("check", "offences")), total)
+        .select("check.*", "offences.*", total)
+        .select(
+            "model",
+            "column_name",
+            test,
+            failures.alias("failures"),
+            offending_rows.alias("offending_rows"),
+            total,
+            F.when(failures == 0, "pass").otherwise(F.col("severity")).alias("status"),
+        )
+    )
 
 
 def all_passed(results: DataFrame) -> bool:
@@ -80,64 +100,60 @@ def all_passed(results: DataFrame) -> bool:
 
 
 def _run_pass(model: str, checks: Sequence[Check], tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Evaluate checks of which at most one is for uniqueness."""
+    """One row that lists the checks, of which at most one is for uniqueness, and their offending rows and groups."""
     rows = tables[model]
     # A missing column reads as nulls, so that it cannot keep the other checks from being reported.
     missing = {check.column for check in checks} - {"*", *rows.columns}
     rows = rows.withColumns({name: F.lit(None).cast("string") for name in missing})
-
-    offences = {}
     for check in checks:
         if check.test == "relationships":
             parent_table, parent_column = check.arguments
             parents = tables[parent_table].select(F.col(parent_column).alias(check.column)).distinct()
-            flag = f"has_parent_{len(offences)}"
-            rows = look_up(rows, parents.withColumn(flag, F.lit(True)), check.column)
-            offences[check] = F.col(check.column).isNotNull() & F.col(flag).isNull()
-        elif check.test not in ("unique", "exists", "row_count"):
-            offences[check] = _offends(check)
-
-    names = {check: f"offences_{number}" for number, check in enumerate(offences)}
-    tallies = rows.groupBy(*(check.column for check in checks if check.test == "unique")).agg(
-        F.count("*").alias("group_rows"), *(F.count_if(offences[check]).alias(names[check]) for check in offences)
-    )
-    total = or_zero(F.sum("group_rows"))
+            rows = look_up(rows, parents.withColumn(_parent_flag(check), F.lit(True)), check.column)
 
-    def result(check: Check) -> Column:
-        if check.test == "unique":
-            repeats = F.col(check.column).isNotNull() & (F.col("group_rows") > 1)
-            return _result(model, check, F.count_if(repeats), F.sum(F.when(repeats, F.col("group_rows"))), total)
-        if check.test == "exists":
-            failures = F.lit(check.column in missing)
-        elif check.test == "row_count":
-            failures = ~total.between(*check.arguments)
-        else:
-            failures = F.sum(names[check])
-        return _result(model, check, failures, failures, total)
-
-    return tallies.agg(F.array(*map(result, checks)).alias("results")).select(F.inline("results"))
+    groups = rows.groupBy(*(check.column for check in checks if check.test == "unique")).agg(
+        F.count("*").alias("size"), *(_offending_rows(check).alias(f"_{index}") for index, check in enumerate(checks))
+    )
+    sums = (f"struct(sum(_{index}) AS rows, count_if(_{index} > 0) AS groups)" for index in range(len(checks)))
+    totals = groups.selectExpr(f"array({', '.join(sums)}) AS offences", "coalesce(sum(size), 0) AS total_rows")
+    return totals.withColumn("check", _described(model, checks, missing))
 
 
-def _offends(check: Check) -> Column:
+def _offending_rows(check: Check) -> Column:
+    """Aggregate: the rows of a group that offend the check. For `unique`, a group is a value of the column."""
     value = F.col(check.column)
     match check.test:
+        case "unique":
+            return F.nullif(F.count(value), F.lit(1))
         case "not_null":
-            return value.isNull()
+            return F.count_if(value.isNull())
         case "accepted_values":
-            return ~value.isin(*check.arguments)
+            return F.count_if(~value.isin(*check.arguments))
         case "between":
-            return ~value.between(*check.arguments)
+            return F.count_if(~value.between(*check.arguments))
+        case "relationships":
+            return F.count_if(value.isNotNull() & F.isnull(_parent_flag(check)))
+        case "exists" | "row_count":
+            return F.lit(0)
     raise ValueError(f"There is no check named {check.test!r}.")
 
 
-def _result(model: str, check: Check, failures: Column, offending_rows: Column, total: Column) -> Column:
-    failures = or_zero(failures.cast("bigint"))
-    return F.struct(
-        F.lit(model).alias("model"),
-        F.lit(check.column).alias("column_name"),
-        F.lit(check.test).alias("test"),
-        failures.alias("failures"),
-        or_zero(offending_rows.cast("bigint")).alias("offending_rows"),
-        total.alias("total_rows"),
-        F.when(failures == 0, "pass").otherwise(check.severity).alias("status"),
-    )
+def _parent_flag(check: Check) -> str:
+    return "_".join((check.column, "in", *check.arguments))
+
+
+def _described(model: str, checks: Sequence[Check], missing: set[str]) -> Column:
+    """The checks as one literal list."""
+    fields = "model string, column_name string, test string, severity string, missing boolean, bounds array<bigint>"
+    descriptions = [
+        {
+            "model": model,
+            "column_name": check.column,
+            "test": check.test,
+            "severity": check.severity,
+            "missing": check.column in missing,
+            "bounds": check.arguments if check.test == "row_count" else None,
+        }
+        for check in checks
+    ]
+    return F.from_json(F.lit(json.dumps(descriptions)), f"array<struct<{fields}>>")

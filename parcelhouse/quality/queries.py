@@ -5,9 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.features.customers import customer_segments
-from parcelhouse.features.deliveries import delivery_prediction_features
-from parcelhouse.features.routes import route_performance
+from parcelhouse.features.views import FeatureViews
 from parcelhouse.functions.measures import or_zero
 from parcelhouse.operators.current import known_ids
 from parcelhouse.operators.distributions import describe, histograms
@@ -52,7 +50,7 @@ def staging_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_model_tests(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The declared tests of the dimensions, facts and feature tables, computing only the tested columns."""
-    views = Views.over(spark, data_dir, as_of)
+    views = FeatureViews.over(spark, data_dir, as_of)
     models = {
         "dim_customers": dimensions.customer_dimension(views.customer_metrics),
         "dim_locations": dimensions.location_dimension(views.locations),
@@ -60,9 +58,9 @@ def warehouse_model_tests(spark: SparkSession, data_dir: str, as_of: datetime =
         "dim_date": dimensions.date_dimension(spark),
         "fact_deliveries": views.delivery_facts,
         "fact_tracking_events": views.event_facts,
-        "ftr_delivery_predictions": delivery_prediction_features(views.deliveries, as_of),
-        "ftr_customer_segments": customer_segments(views.customer_metrics, as_of),
-        "ftr_route_performance": route_performance(views.deliveries, as_of),
+        "ftr_delivery_predictions": views.delivery_predictions,
+        "ftr_customer_segments": views.customer_segments,
+        "ftr_route_performance": views.route_performance,
     }
     return run_checks(suites.WAREHOUSE_TESTS, models).drop("offending_rows")
 

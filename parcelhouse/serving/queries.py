@@ -8,9 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.features.customers import customer_segments
-from parcelhouse.features.deliveries import delivery_prediction_features
-from parcelhouse.features.routes import route_performance
+from parcelhouse.features.views import FeatureViews
 from parcelhouse.plans.staging import scan_order
 from parcelhouse.plans.views import Views
 from parcelhouse.serving import features
@@ -71,21 +69,24 @@ def customer_features_lookup(
     spark: SparkSession, data_dir: str, customer_id: str = EXAMPLE_CUSTOMER, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """One customer's features."""
-    return features.features_of_customer(_segments(spark, data_dir, as_of), customer_id)
+    segments = FeatureViews.over(spark, data_dir, as_of).customer_segments
+    return features.features_of_customer(segments, customer_id)
 
 
 def customer_features_batch(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """Features of every customer who sent one of the landed packages."""
     landed = read_landed(spark, snapshot_path(data_dir, PACKAGE_FEED.name), PACKAGE_FEED)
     requests = landed.select(F.col("sender_customer_id").alias("customer_id"))
-    return features.features_of_customers(_segments(spark, data_dir, as_of), requests)
+    segments = FeatureViews.over(spark, data_dir, as_of).customer_segments
+    return features.features_of_customers(segments, requests)
 
 
 def delivery_features_lookup(
     spark: SparkSession, data_dir: str, package_id: str = EXAMPLE_PACKAGE, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """One package's prediction features."""
-    return features.features_of_package(_predictions(spark, data_dir, as_of), package_id)
+    predictions = FeatureViews.over(spark, data_dir, as_of).delivery_predictions
+    return features.features_of_package(predictions, package_id)
 
 
 def delivery_training_set(
@@ -97,7 +98,8 @@ def delivery_training_set(
     as_of: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Labelled rows for training a delivery-time model."""
-    return features.training_rows(_predictions(spark, data_dir, as_of), first_date, last_date, limit)
+    predictions = FeatureViews.over(spark, data_dir, as_of).delivery_predictions
+    return features.training_rows(predictions, first_date, last_date, limit)
 
 
 def route_features_lookup(
@@ -109,30 +111,21 @@ def route_features_lookup(
     as_of: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """One route's performance features."""
-    return features.features_of_route(_routes(spark, data_dir, as_of), origin_region, destination_region, service_type)
+    routes = FeatureViews.over(spark, data_dir, as_of).route_performance
+    return features.features_of_route(routes, origin_region, destination_region, service_type)
 
 
 def busy_routes(
     spark: SparkSession, data_dir: str, min_packages: int = features.MIN_ROUTE_PACKAGES, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The routes that carry at least a given volume, busiest first."""
-    return features.routes_by_volume(_routes(spark, data_dir, as_of), min_packages)
+    routes = FeatureViews.over(spark, data_dir, as_of).route_performance
+    return features.routes_by_volume(routes, min_packages)
 
 
 def underperforming_routes(
     spark: SparkSession, data_dir: str, threshold: float = 0.8, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The busy routes that miss an on-time target, worst first."""
-    return features.routes_below_target(_routes(spark, data_dir, as_of), threshold)
-
-
-def _segments(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    return customer_segments(Views.over(spark, data_dir, as_of).customer_metrics, as_of)
-
-
-def _predictions(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    return delivery_prediction_features(Views.over(spark, data_dir, as_of).deliveries, as_of)
-
-
-def _routes(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
-    return route_performance(Views.over(spark, data_dir, as_of).deliveries, as_of)
+    routes = FeatureViews.over(spark, data_dir, as_of).route_performance
+    return features.routes_below_target(routes, threshold)

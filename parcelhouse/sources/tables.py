@@ -7,13 +7,13 @@ folder, and takes effect when a small version file that lists the table's folder
     <table>/versions/<number>.json
 
 Nothing is overwritten or removed, so a job can read the table that it is replacing, and earlier
-versions stay readable until the storage's own retention rule expires their folders.
+readers keep their files until the storage's own retention rule expires them.
 """
 
 import json
 from bisect import bisect_left
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from datetime import datetime
 from uuid import uuid4
 
@@ -71,10 +71,15 @@ class Version:
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def folder_days(self) -> list[str]:
+        """The day of each folder; a day occurs once for every write that added to it."""
+        return [_day(name) for name in self.folders]
+
     @property
     def days(self) -> list[str]:
         """The stored days of a partitioned table, earliest first."""
-        return sorted({_day(name) for name in self.folders} - {_NULL_DAY}, key=lambda day: (len(day), day))
+        return sorted(set(self.folder_days) - {_NULL_DAY}, key=lambda day: (len(day), day))
 
     def has_reached(self, marks: Marks | None) -> bool:
         return bool(marks) and all(writer in self.marks and self.marks[writer] >= marks[writer] for writer in marks)
@@ -148,10 +153,6 @@ class Table:
         folders = [name for name in base.folders if _day(name) not in days] + self._write(rows)
         return self if folders == base.folders else self._publish(base.followed_by(rows, folders, marks))
 
-    def roll_back(self, number: int) -> "Table":
-        """Make an earlier version, with its marks, the latest again. No data is copied."""
-        return self._publish(replace(self.version(number), number=self._latest_number() + 1))
-
     def superseded_folders(self, kept_versions: int = 1) -> list[str]:
         """The data folders that only older versions use, for a retention rule to expire."""
         if kept_versions < 1:

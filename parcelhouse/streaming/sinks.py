@@ -2,8 +2,8 @@
 
 Scans arrive days late and some are dated years ahead, so no watermark could expire state without
 losing events. State therefore lives in tables that are stored by day, not in the executors. A batch is
-reduced first and then merged into the days that it touches, in a way that does not depend on how the
-messages were ordered or batched.
+merged into the days that it touches, in a way that does not depend on how the messages were ordered
+or batched.
 """
 
 from abc import ABC, abstractmethod
@@ -136,41 +136,47 @@ class PackageStatus(TableSink):
 class HourlyCounts(TableSink):
     """Exact numbers of distinct scans, deliveries and exceptions per location and clock hour.
 
-    `<path>_seen` lists the events of every hour. The hours that a batch touches are recounted from it.
+    A location's hour is a cell. `<path>_seen` lists the events of every cell, and the cells that a batch
+    touches are recounted from it.
     """
 
-    HOUR = {"location_id": "string", "hour_start": "timestamp"}
+    CELL = {"cell": "string", "location_id": "string", "hour_start": "timestamp"}
     COUNTS = {"scans": "bigint", "deliveries": "bigint", "exceptions": "bigint"}
-    LAYOUT = Layout("day", "to_date(hour_start)", ("hour_start",), HOUR | COUNTS)
-    SEEN_LAYOUT = replace(LAYOUT, columns=HOUR | {"event_id": "string", "delivery": "boolean", "exception": "boolean"})
+    LAYOUT = Layout("day", "to_date(hour_start)", ("cell",), CELL | COUNTS)
+    SEEN_LAYOUT = replace(LAYOUT, columns=CELL | {"event_id": "string", "delivery": "boolean", "exception": "boolean"})
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.seen = Table(spark, f"{self.table.path}_seen", self.SEEN_LAYOUT)
 
     def __call__(self, messages: DataFrame, marks: Marks) -> None:
+        hour_start = F.date_trunc("hour", "event_timestamp")
         sightings = _cleaned_events(messages).select(
+            F.concat_ws(" ", hour_start.cast("string"), "location_id").alias("cell"),
             "location_id",
-            F.date_trunc("hour", "event_timestamp").alias("hour_start"),
+            hour_start.alias("hour_start"),
             "event_id",
             is_delivery_scan().alias("delivery"),
             is_exception_scan().alias("exception"),
         )
         with workspace(self.table.spark) as keep:
-            sightings = keep(sightings)
+            sightings = keep(sightings.distinct())
             of_touched_days = self.seen.append(sightings, marks).read(self.seen.days_of(sightings))
             counts = (
-                having_match(of_touched_days, sightings, "hour_start")
-                .groupBy(*self.HOUR, "event_id")
+                having_match(of_touched_days, sightings, "cell")
+                .groupBy(*self.CELL, "event_id")
                 .agg(F.bool_or("delivery").alias("delivery"), F.bool_or("exception").alias("exception"))
-                .groupBy(*self.HOUR)
+                .groupBy(*self.CELL)
                 .agg(
                     F.count("*").alias("scans"),
                     F.count_if("delivery").alias("deliveries"),
                     F.count_if("exception").alias("exceptions"),
                 )
             )
-            upsert(self.table, counts, "hour_start", marks)
+            upsert(self.table, counts, "cell", marks)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("cell")
 
 
 class LandedEvents(TableSink):

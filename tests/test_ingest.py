@@ -33,6 +33,14 @@ def test_a_package_load_survives_a_stop_and_a_repeat(spark, odd, packages):
     assert ingest.rejects_table(spark, packages.path, PACKAGE_FEED).read().count() == 4
 
 
+def test_the_next_load_also_removes_repeats_that_another_writer_added(spark, odd, packages):
+    landing = f"{odd.path}/package_drops.parquet"
+    ingest.ingest_packages(spark, landing, packages.path, SNAPSHOT_TIME)
+    packages.append(RawTables(spark, odd.path)["packages"])
+    ingest.ingest_packages(spark, landing, packages.path, SNAPSHOT_TIME)
+    assert_same_rows(packages.read(), odd.expected("ingest_raw_packages"))
+
+
 @pytest.mark.parametrize("load", [ingest.ingest_packages, ingest.ingest_events])
 def test_no_files_means_no_change(spark, tmp_path, packages, load):
     (tmp_path / "marker only").mkdir()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from parcelhouse.jobs import exports
+from parcelhouse.jobs.maintenance import compact
 from parcelhouse.operators.upsert import upsert
 from parcelhouse.sources import formats
 from parcelhouse.sources.raw import RawTables
@@ -59,6 +60,13 @@ def test_an_upsert_moves_rows_and_rewrites_only_their_old_days(spark, table):
     assert untouched < set(table.read().inputFiles())
 
 
+def test_compaction_merges_scattered_days_and_keeps_rows_and_marks(spark, table):
+    before = rows_of(table.append(entries(spark, ("a", 1, 1), ("z", None, 0)), {"stream": 7}).read())
+    assert len(compact(table)) == 2
+    assert_same_rows(table.read(), before)
+    assert (len(table.read().inputFiles()), table.version().marks, compact(table)) == (4, {"stream": 7}, set())
+
+
 def test_nothing_to_change_publishes_nothing(spark, table):
     upsert(table.append(entries(spark)), entries(spark), "id")
     assert table.version().number == 1
@@ -77,13 +85,11 @@ def test_rows_with_other_columns_are_refused(spark, table):
         table.append(entries(spark, ("a", 1, 1)).drop("value"))
 
 
-def test_earlier_versions_can_be_read_restored_and_expired(spark, table):
-    first = rows_of(table.read())
+def test_only_folders_that_no_kept_version_uses_may_expire(spark, table):
     for value in range(2, 7):
-        assert table.replace(entries(spark, ("z", 9, value))).version().number == value
-    assert_same_rows(table.read(version=table.version(3)), entries(spark, ("z", 9, 3)))
-    assert_same_rows(table.roll_back(1).read(), first)
-    assert [Path(folder).name for folder in table.superseded_folders(kept_versions=2)] == ["day=2024-01-09"] * 4
+        assert upsert(table, entries(spark, ("z", 9, value)), "id").version().number == value
+    assert_same_rows(table.read(["2024-01-09"], table.version(3)), entries(spark, ("z", 9, 3)))
+    assert [Path(folder).name for folder in table.superseded_folders(kept_versions=2)] == ["day=2024-01-09"] * 3
 
 
 def test_a_table_that_was_never_written(spark, tmp_path):
