@@ -60,9 +60,8 @@ def ingest_events(spark: SparkSession, args: Namespace) -> None:
 
 
 def ingest_weather(spark: SparkSession, args: Namespace) -> None:
-    """Turn weather replies into raw weather rows."""
-    raw = RawTables(spark, args.raw_dir)
-    ingest.ingest_weather(raw["weather_payloads"], raw["locations"], args.table, args.run_time)
+    """Turn landed weather replies into raw weather rows."""
+    ingest.ingest_weather(args.landing, RawTables(spark, args.raw_dir)["locations"], args.table, args.run_time)
 
 
 def load_codes(spark: SparkSession, args: Namespace) -> None:
@@ -164,7 +163,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(ingest_packages, "landing", "table")
     add(ingest_events, "landing", "table")
-    add(ingest_weather, "raw_dir", "table")
+    add(ingest_weather, "landing", "raw_dir", "table")
     add(load_codes, "csv_dir", "raw_dir", timed=False)
     add(stage, "raw_dir", "staging_dir")
     add(validate, "raw_dir", "results_dir")

@@ -10,7 +10,7 @@ from parcelhouse.plans.staging import EVENT_RULES, SCAN_ORDER, cleaned_rows
 from parcelhouse.session import run_together
 from parcelhouse.sources import formats
 from parcelhouse.sources.schemas import LOADED_AT, RAW_TABLES, ddl
-from parcelhouse.sources.tables import Table
+from parcelhouse.sources.tables import replace_tables
 
 CODE_LISTS = ("status_codes", "state_codes")
 
@@ -40,9 +40,8 @@ def export_replay(raw_events: DataFrame, path: str, min_slice_rows: int = MIN_SL
 
 def load_code_lists(spark: SparkSession, csv_dir: str, raw_dir: str) -> None:
     """Replace the two code tables in `raw_dir` from `<csv_dir>/<name>.csv`, whose headers must match."""
-
-    def load(name: str) -> None:
-        codes = spark.read.schema(ddl(RAW_TABLES[name])).csv(f"{csv_dir}/{name}.csv", **_STRICT_CSV)
-        Table(spark, f"{raw_dir}/{name}").replace(codes)
-
-    run_together(spark, [partial(load, name) for name in CODE_LISTS])
+    lists = {
+        name: spark.read.csv(f"{csv_dir}/{name}.csv", schema=ddl(RAW_TABLES[name]), **_STRICT_CSV)
+        for name in CODE_LISTS
+    }
+    replace_tables(raw_dir, lists)

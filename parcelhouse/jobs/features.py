@@ -1,7 +1,6 @@
 """The daily run that replaces the three daily feature tables from the stored warehouse."""
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +10,8 @@ from parcelhouse.functions.measures import or_zero
 from parcelhouse.functions.times import instant
 from parcelhouse.operators.joins import stacked
 from parcelhouse.plans.deliveries import with_endpoints
-from parcelhouse.session import run_together
 from parcelhouse.sources.scratch import materialize
-from parcelhouse.sources.tables import Table
+from parcelhouse.sources.tables import Table, replace_tables
 
 # All that this job reads of the delivery facts.
 FACT_COLUMNS = """
@@ -35,8 +33,7 @@ def refresh_daily_features(
         "daily_customer_features": daily.customer_features(facts, run_time),
         "daily_route_features": daily.route_features(packages, run_time),
     }
-    writes = [partial(Table(spark, f"{feature_dir}/{name}").replace, rows) for name, rows in plans.items()]
-    return dict(zip(plans, run_together(spark, writes), strict=True))
+    return replace_tables(feature_dir, plans)
 
 
 def feature_coverage(tables: dict[str, Table], run_time: datetime) -> DataFrame:

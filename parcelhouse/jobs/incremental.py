@@ -2,7 +2,8 @@
 
 There are two ways. Extending by time adds only what is later than the newest stored row; it is cheap
 but never sees late arrivals or changes. Applying changes recomputes every package that newly loaded
-rows touch, and so stays exact.
+rows touch, and so misses no package and no scan. With either, changed dimensions and the running
+transit days of untouched packages wait for the next rebuild.
 
 Both first narrow the raw tables to the packages concerned, so the deduplication and the joins work on
 the increment and not on the whole history. Each row records in `load_run` the run that last wrote it.
@@ -103,7 +104,7 @@ def narrowed_to(raw: RawTables, package_ids: DataFrame, keep: Keep) -> RawTables
     event_ids = keep(having_match(events, package_ids, "package_id").select("event_id"))
     return raw.replacing(
         packages=having_match(raw["packages"], package_ids, "package_id"),
-        tracking_events=having_match(events, event_ids, "event_id"),
+        tracking_events=keep(having_match(events, event_ids, "event_id")),
     )
 
 

@@ -102,10 +102,13 @@ def validate_event_load(table: Table, landed: DataFrame, run_time: datetime) ->
     )
 
 
-def ingest_weather(payloads: DataFrame, locations: DataFrame, table_path: str, run_time: datetime) -> Table:
-    """Append the usable replies for active facilities to the raw weather table, at most once per run time."""
-    spark, marks = payloads.sparkSession, run_mark("weather", run_time)
+def ingest_weather(landing: str, locations: DataFrame, table_path: str, run_time: datetime) -> Table:
+    """Append the usable replies for active facilities, at most once per landing folder and run time."""
+    spark, marks = locations.sparkSession, run_mark(landing, run_time)
     table = Table(spark, table_path, layouts.RAW_WEATHER)
+    if not has_landed_files(spark, landing):
+        return table
+    payloads = spark.read.schema(schemas.ddl(schemas.WEATHER_PAYLOADS)).parquet(landing)
     rejects = Table(spark, f"{table.path}_rejected", layouts.REJECTED_WEATHER)
     with cached(read_replies(payloads, locations)) as replies:
         rejects.append(stamped(replies.where(F.col("problem").isNotNull()).drop("readings"), run_time), marks)

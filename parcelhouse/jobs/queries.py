@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.jobs import daily, exports, features, ingest, quality, warehouse
-from parcelhouse.jobs.staging import rebuild_staging
+from parcelhouse.jobs.staging import rebuild_staging, transformed_at
 from parcelhouse.operators.joins import stacked
 from parcelhouse.plans.dimensions import location_dimension
 from parcelhouse.plans.views import Views
@@ -20,7 +20,7 @@ from parcelhouse.sources import formats, layouts, schemas
 from parcelhouse.sources.landing import EVENT_FEED, PACKAGE_FEED, read_landed
 from parcelhouse.sources.raw import SNAPSHOT_TIME, RawTables, snapshot_path
 from parcelhouse.sources.scratch import scratch_path
-from parcelhouse.sources.tables import Table
+from parcelhouse.sources.tables import Table, replace_tables
 
 
 def ingest_raw_packages(
@@ -46,8 +46,9 @@ def ingest_weather_data(
     spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, work_dir: str | None = None
 ) -> DataFrame:
     """The raw weather table, loaded from the replies for active hubs and distribution centers."""
-    raw, path = RawTables(spark, data_dir), f"{work_dir or scratch_path(spark, 'raw')}/weather"
-    return ingest.ingest_weather(raw["weather_payloads"], raw["locations"], path, run_time).read()
+    path = f"{work_dir or scratch_path(spark, 'raw')}/weather"
+    landing, locations = snapshot_path(data_dir, "weather_payloads"), RawTables(spark, data_dir)["locations"]
+    return ingest.ingest_weather(landing, locations, path, run_time).read()
 
 
 def backfill_package_days(
@@ -80,7 +81,7 @@ def raw_to_staging(
 ) -> DataFrame:
     """Rebuild the four staging tables, and return the staged packages."""
     staged = rebuild_staging(RawTables(spark, data_dir), work_dir or scratch_path(spark, "staging"), run_time)
-    return staged["packages"].read()
+    return staged["stg_packages"].read()
 
 
 def build_warehouse(
@@ -96,10 +97,11 @@ def build_warehouse(
 def data_quality_checks(
     spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, work_dir: str | None = None
 ) -> DataFrame:
-    """Stage packages, scans and customers, check them, publish the report and return its findings."""
-    root = work_dir or scratch_path(spark, "quality")
-    rebuild_staging(RawTables(spark, data_dir), f"{root}/staging", run_time, quality.CHECKED_SOURCES)
-    return quality.check_staging(spark, f"{root}/staging", f"{root}/alerts", run_time).results
+    """Stage the checked columns of packages, scans and customers, check them, and publish and return the findings."""
+    views, root = Views.over(spark, data_dir, run_time), work_dir or scratch_path(spark, "quality")
+    staged = {"stg_packages": views.packages, "stg_tracking_events": views.scans(), "stg_customers": views.customers}
+    replace_tables(f"{root}/inputs", {name: transformed_at(rows, run_time) for name, rows in staged.items()})
+    return quality.check_staging(spark, f"{root}/inputs", f"{root}/alerts", run_time).results
 
 
 def raw_validation_checkpoint(
@@ -129,7 +131,7 @@ def compute_features(
         "fact_deliveries": views.packages.selectExpr(*features.FACT_COLUMNS),
         "dim_locations": location_dimension(views.locations),
     }
-    run_together(spark, [partial(Table(spark, f"{root}/inputs/{name}").replace, rows) for name, rows in inputs.items()])
+    replace_tables(f"{root}/inputs", inputs)
     tables = features.refresh_daily_features(spark, f"{root}/inputs", f"{root}/features", run_time)
     return features.feature_coverage(tables, run_time)
 

@@ -1,8 +1,6 @@
 """The frequent rebuild of the four main staging tables, for readers who cannot wait for the daily build."""
 
-from collections.abc import Sequence
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,33 +8,23 @@ from pyspark.sql import functions as F
 from parcelhouse.functions.measures import or_zero
 from parcelhouse.functions.times import instant
 from parcelhouse.plans import staging
-from parcelhouse.session import run_together
 from parcelhouse.sources.raw import RawTables
-from parcelhouse.sources.tables import Table
+from parcelhouse.sources.tables import Table, replace_tables
 
 # This job stays closer to the source than the warehouse does: it derives no volume and leaves the status alone.
 LIGHT_PACKAGE_RULES = staging.PACKAGE_RULES | {"volume_cubic_in": or_zero, "status": F.col}
 
-STAGED_SOURCES = ("packages", "tracking_events", "customers", "locations")
-
 
 def transformed_at(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn("_transformed_at", instant(run_time))
 
 
-def rebuild_staging(
-    raw: RawTables, staging_dir: str, run_time: datetime, sources: Sequence[str] = STAGED_SOURCES
-) -> dict[str, Table]:
-    """Replace the table `stg_<source>` of each source, all at the same time. Returns the tables by source."""
-    plans = {
-        "packages": partial(staging.stage_packages, as_of=run_time, rules=LIGHT_PACKAGE_RULES),
-        "tracking_events": staging.stage_tracking_events,
-        "customers": staging.stage_customers,
-        "locations": staging.stage_locations,
+def rebuild_staging(raw: RawTables, staging_dir: str, run_time: datetime) -> dict[str, Table]:
+    """Replace the four tables, stamped with the run time, and return them by name."""
+    staged = {
+        "stg_packages": staging.stage_packages(raw["packages"], run_time, rules=LIGHT_PACKAGE_RULES),
+        "stg_tracking_events": staging.stage_tracking_events(raw["tracking_events"]),
+        "stg_customers": staging.stage_customers(raw["customers"]),
+        "stg_locations": staging.stage_locations(raw["locations"]),
     }
-
-    def rebuild(source: str) -> Table:
-        staged = transformed_at(plans[source](raw[source]), run_time)
-        return Table(raw.spark, f"{staging_dir}/stg_{source}").replace(staged)
-
-    return dict(zip(sources, run_together(raw.spark, [partial(rebuild, source) for source in sources]), strict=True))
+    return replace_tables(staging_dir, {name: transformed_at(rows, run_time) for name, rows in staged.items()})

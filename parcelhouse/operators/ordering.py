@@ -93,9 +93,9 @@ class SlicedOrder:
         Without a group, the rows come out in order, partition after partition.
         """
         overall = overall or {}
-        rows, whole = self._sliced(rows), self._within_slice().orderBy(*self.order)
-        so_far = whole.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole = whole.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        rows, window = self._sliced(rows), self._within_slice().orderBy(*self.order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         sums = {name: F.sum(or_zero(value)).over(so_far) for name, value in running.items()}
         sums |= {name: F.sum(or_zero(value)).over(whole) for name, value in overall.items()}
         if not self.cuts:
@@ -144,8 +144,8 @@ class SlicedOrder:
     def _is_hot(self) -> Column:
         if self.group is None:
             return F.lit(True)
-        named = [value for value in self.hot_groups if value is not None]
-        return F.when(F.col(self.group).isNull(), None in self.hot_groups).otherwise(F.col(self.group).isin(named))
+        listed = [value for value in self.hot_groups if value is not None]
+        return F.when(F.col(self.group).isNull(), None in self.hot_groups).otherwise(F.col(self.group).isin(listed))
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         """Add the slice: for rows of hot groups the number of cuts at or before the row, else 0."""
@@ -162,10 +162,12 @@ class SlicedOrder:
         return rows.withColumn(_SLICE, or_zero(passed))
 
     def _summary(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """One row per slice of a hot group: at most one for each cut and one for each hot group."""
         per_slice = rows.where(self._is_hot()).groupBy(*self._groups, _SLICE)
         return per_slice.agg(*named(aggregates))
 
     def _attach(self, rows: DataFrame, summary: DataFrame, **carried: Column) -> DataFrame:
+        """Give each row the `carried` values of its slice's summary row; null outside hot groups."""
         # As a struct, the key also matches where the group is null.
         key = F.struct(*self._groups, _SLICE)
         summary = summary.select(key.alias("_key"), *named(carried))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.operators.joins import having_match, lacking_match
+from parcelhouse.operators.joins import having_match, lacking_match, stacked
 from parcelhouse.sources.scratch import workspace
 from parcelhouse.sources.tables import Marks, Table
 
@@ -37,8 +37,8 @@ def upsert(
         days = table.days_of(having_match(candidates, rows, key))
 
         stored = table.read(days, base)
-        winners = resolve(having_match(stored, rows, key).unionByName(rows)) if resolve else rows
-        return table.replace_days(lacking_match(stored, rows, key).unionByName(winners), days, marks, base)
+        winners = resolve(stacked([having_match(stored, rows, key), rows])) if resolve else rows
+        return table.replace_days(stacked([lacking_match(stored, rows, key), winners]), days, marks, base)
 
 
 def within_range_of(rows: DataFrame, key: str) -> Column:

@@ -15,19 +15,23 @@ from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.times import in_utc
-from parcelhouse.session import configure
+from parcelhouse.session import configure, run_together
 from parcelhouse.sources.files import Folder
 from parcelhouse.sources.schemas import Columns, ddl
 
 # The folder name that Spark gives to a null partition value.
 _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# Enough shuffle partitions that few days share one, for adaptive execution to merge and split by size.
+_DAY_PARTITIONS = 1_024
+
 # On mounted disks Hadoop would put a checksum file beside each day's file. Parquet has checksums of its own.
 _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -84,8 +88,8 @@ class Version:
     def has_reached(self, marks: Marks | None) -> bool:
         return bool(marks) and all(writer in self.marks and self.marks[writer] >= marks[writer] for writer in marks)
 
-    def followed_by(self, rows: DataFrame, folders: list[str], marks: Marks | None) -> "Version":
-        return Version(self.number + 1, dict(rows.dtypes), folders, {**self.marks, **(marks or {})})
+    def followed_by(self, columns: Columns, folders: list[str], marks: Marks | None) -> "Version":
+        return Version(self.number + 1, dict(columns), folders, {**self.marks, **(marks or {})})
 
 
 class Table:
@@ -129,7 +133,7 @@ class Table:
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
         """Make the rows the table's whole content."""
         base = self.version()
-        return self._publish(base.followed_by(rows, self._write(rows), marks))
+        return self._publish(base.followed_by(dict(rows.dtypes), self._write(rows), marks))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
         """Add the rows, unless the marks show that an earlier attempt already did."""
@@ -146,12 +150,9 @@ class Table:
         base = base or self.version()
         if base.has_reached(marks):
             return self
-        expected = base.columns or self.layout.columns or dict(rows.dtypes)
-        if dict(rows.dtypes) != expected:
-            raise ValueError(f"The table at {self.path} has the columns {expected}, not {dict(rows.dtypes)}.")
-        rows = rows.select(*expected)
+        columns = self._columns_with(rows, base)
         folders = [name for name in base.folders if _day(name) not in days] + self._write(rows)
-        return self if folders == base.folders else self._publish(base.followed_by(rows, folders, marks))
+        return self if folders == base.folders else self._publish(base.followed_by(columns, folders, marks))
 
     def superseded_folders(self, kept_versions: int = 1) -> list[str]:
         """The data folders that only older versions use, for a retention rule to expire."""
@@ -162,6 +163,14 @@ class Table:
         ever_used = {name for version in versions for name in version.folders}
         return [f"{self.path}/data/{name}" for name in sorted(ever_used - used)]
 
+    def _columns_with(self, rows: DataFrame, base: Version) -> Columns:
+        """The table's columns once the rows are in. An undeclared one is null in the rows that lack it."""
+        given, declared = dict(rows.dtypes), self.layout.columns or {}
+        known = {**declared, **base.columns}
+        if declared.keys() - given.keys() or any(known.get(name, kind) != kind for name, kind in given.items()):
+            raise ValueError(f"The table at {self.path} has the columns {known}, not {given}.")
+        return known | given
+
     def _has_version(self, number: int) -> bool:
         return self._versions.holds(_version_file(number))
 
@@ -180,7 +189,9 @@ class Table:
             (rows.sortWithinPartitions(*cluster_by) if cluster_by else rows).write.parquet(path)
             return [name]
         # Rebalancing gives a quiet day one file, and spreads a busy day over as many tasks as it needs.
-        arranged = rows.withColumn(day, self.day()).hint("rebalance", day).sortWithinPartitions(day, *cluster_by)
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        by_day = rows.withColumn(day, self.day()).hint("rebalance", *([_DAY_PARTITIONS, day] if adaptive else [day]))
+        arranged = by_day.sortWithinPartitions(day, *cluster_by)
         arranged.write.options(**_WITHOUT_CHECKSUM_FILES).partitionBy(day).parquet(path)
         return [f"{name}/{partition}" for partition in Folder(self.spark, path).names()]
 
@@ -190,6 +201,13 @@ class Table:
         return self
 
 
+def replace_tables(folder: str, contents: Mapping[str, DataFrame]) -> dict[str, Table]:
+    """Replace several unpartitioned tables of a folder at the same time, each in a step of its own."""
+    spark = next(iter(contents.values())).sparkSession
+    writes = [partial(Table(spark, f"{folder}/{name}").replace, rows) for name, rows in contents.items()]
+    return dict(zip(contents, run_together(spark, writes), strict=True))
+
+
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 

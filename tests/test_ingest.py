@@ -75,10 +75,15 @@ def test_an_event_load_appends_once_per_run(spark, odd, tmp_path):
     assert events.read().count() == len(awkward.TRACKING_EVENTS) + 2 * 4
 
 
+def load_weather(spark, odd, folder, replies: list[dict]) -> Table:
+    land(folder / "landing" / "replies.parquet", "weather_payloads", replies)
+    locations = RawTables(spark, odd.path)["locations"]
+    return ingest.ingest_weather(f"{folder}/landing", locations, f"{folder}/weather", SNAPSHOT_TIME)
+
+
 def test_bad_weather_replies_are_kept_with_their_problem(spark, odd, tmp_path):
-    raw = RawTables(spark, odd.path)
     for _ in range(2):
-        table = ingest.ingest_weather(raw["weather_payloads"], raw["locations"], f"{tmp_path}/weather", SNAPSHOT_TIME)
+        table = load_weather(spark, odd, tmp_path, awkward.WEATHER_PAYLOADS)
     assert_same_rows(table.read(), odd.expected("ingest_weather_data"))
     problems = Counter(row.problem for row in Table(spark, f"{tmp_path}/weather_rejected").read().collect())
     assert problems == {"failed_request": 2, "no_daily_values": 6, "bad_reading": 6}
@@ -86,15 +91,12 @@ def test_bad_weather_replies_are_kept_with_their_problem(spark, odd, tmp_path):
 
 def test_exact_halves_of_weather_readings_go_away_from_zero(spark, odd, tmp_path):
     readings = {"temperature_2m_max": [10.3], "temperature_2m_min": [-50.8], "precipitation_sum": [0.127]}
-    payloads = frame(spark, [weather_reply("L1", "2024-12-01", readings)], "weather_payloads")
-    table = ingest.ingest_weather(payloads, RawTables(spark, odd.path)["locations"], str(tmp_path), SNAPSHOT_TIME)
+    table = load_weather(spark, odd, tmp_path, [weather_reply("L1", "2024-12-01", readings)])
     assert table.read().select("temperature_f", "precipitation_in").collect() == [(-4.5, 0.01)]
 
 
 def test_no_usable_weather_reply_means_no_table(spark, odd, tmp_path):
-    payloads = frame(spark, [weather_reply("L1", "2024-12-01", http_status=429)], "weather_payloads")
-    locations = RawTables(spark, odd.path)["locations"]
-    assert not ingest.ingest_weather(payloads, locations, f"{tmp_path}/weather", SNAPSHOT_TIME).exists()
+    assert not load_weather(spark, odd, tmp_path, [weather_reply("L1", "2024-12-01", http_status=429)]).exists()
 
 
 def test_a_backfill_can_be_repeated_and_leaves_other_days_alone(spark, odd, packages):

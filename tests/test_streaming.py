@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from parcelhouse.operators.current import current_rows
 from parcelhouse.sources.raw import SNAPSHOT_TIME, RawTables
@@ -10,7 +11,7 @@ from parcelhouse.streaming import sinks
 from parcelhouse.streaming.messages import read_messages, without_redeliveries
 from parcelhouse.streaming.runner import drain, landed_event_stream, start_stream
 from tests import awkward
-from tests.support import assert_same_rows, by_key, land, message, scan, stopping_before
+from tests.support import Stopped, assert_same_rows, by_key, land, message, scan, stopping_before
 
 SINKS = {
     "stream_ingest_tracking_events": sinks.StreamTable,
@@ -74,6 +75,23 @@ def test_redeliveries_are_dropped_across_restarts_whatever_the_scanner_clocks(sp
     assert set(by_key(sink.read(), "event_id")) == {"future", "past"}
 
 
+def test_a_stateful_stream_recovers_from_a_stop_after_its_batch_was_stored(spark, tmp_path):
+    sink = sinks.StreamTable(spark, f"{tmp_path}/events")
+    first, second = (message(n, "2024-12-30T00:00:00", scan(f"E{n}", "P", "x", "2024-12-30T00:00:00")) for n in (1, 2))
+
+    def store_then_stop(batch, marks) -> None:
+        sink(batch, marks)
+        raise Stopped("killed after storing")
+
+    land(tmp_path / "topic" / "1.parquet", "tracking_messages", [first])
+    messages = without_redeliveries(read_messages(spark, f"{tmp_path}/topic"))
+    with pytest.raises(StreamingQueryException, match="killed after storing"):
+        drain(messages, store_then_stop, sink.progress_dir)
+    land(tmp_path / "topic" / "2.parquet", "tracking_messages", [first, second])
+    drain(messages, sink, sink.progress_dir)
+    assert set(by_key(sink.read(), "event_id")) == {"E1", "E2"}
+
+
 def test_landed_files_are_loaded_exactly_once(spark, tmp_path):
     sink = sinks.LandedEvents(spark, f"{tmp_path}/tracking_events", SNAPSHOT_TIME)
 

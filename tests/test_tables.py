@@ -29,7 +29,7 @@ def entries(spark, *rows: tuple[str, int | None, int]):
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    stored = Table(spark, f"{tmp_path}/entries", Layout("day", cluster_by=("id",)))
+    stored = Table(spark, f"{tmp_path}/entries", Layout("day", cluster_by=("id",), columns=COLUMNS))
     return stored.replace(entries(spark, ("a", 1, 1), ("b", 1, 1), ("c", 2, 1), ("d", 3, 1), ("e", None, 1)))
 
 
@@ -80,9 +80,13 @@ def test_a_writer_cannot_undo_a_change_that_it_never_saw(spark, table):
     assert table.read().count() == 6
 
 
-def test_rows_with_other_columns_are_refused(spark, table):
-    with pytest.raises(ValueError, match="has the columns"):
-        table.append(entries(spark, ("a", 1, 1)).drop("value"))
+def test_columns_can_be_added_but_not_dropped_or_retyped(spark, table):
+    row = entries(spark, ("a", 1, 2))
+    for unfit in (row.drop("value"), row.selectExpr("id", "day", "'two' AS value")):
+        with pytest.raises(ValueError, match="has the columns"):
+            table.append(unfit)
+    upsert(table, row.selectExpr("*", "'checked' AS remark"), "id")
+    assert dict(table.read().select("id", "remark").collect()) == dict.fromkeys("bcde") | {"a": "checked"}
 
 
 def test_only_folders_that_no_kept_version_uses_may_expire(spark, table):

@@ -29,9 +29,8 @@ def after_loading(snapshot, name: str) -> list[dict]:
 
 def test_the_frequent_staging_job_writes_the_staged_models(spark, odd, tmp_path):
     staged = rebuild_staging(RawTables(spark, odd.path), str(tmp_path), SNAPSHOT_TIME)
-    for source in ("tracking_events", "customers", "locations"):
-        expected = [row | {"_transformed_at": SNAPSHOT_TIME} for row in odd.expected(f"stg_{source}")]
-        assert_same_rows(staged[source].read(), expected)
+    for name in ("stg_tracking_events", "stg_customers", "stg_locations"):
+        assert_same_rows(staged[name].read(), [row | {"_transformed_at": SNAPSHOT_TIME} for row in odd.expected(name)])
 
 
 def test_a_broken_build_resumes_and_every_table_is_right(spark, odd, tmp_path):
@@ -139,6 +138,17 @@ def test_applying_changes_equals_a_rebuild(spark, odd, tmp_path):
     assert {row.change_kind for row in repeated.collect()} == {"kept"}
 
 
+def test_changes_can_be_applied_to_the_table_that_the_build_wrote(spark, odd, tmp_path):
+    build_models(raw_with(spark, odd, [package("built")], []), str(tmp_path), SNAPSHOT_TIME, ["fact_deliveries"])
+    path, packages = model_table(spark, str(tmp_path), "fact_deliveries").path, [package("built")]
+    for day in (21, 22):
+        packages.append(package(f"loaded on {day}", _loaded_at=f"2024-12-{day}T06:00:00"))
+        facts = incremental.apply_delivery_changes(raw_with(spark, odd, packages, []), path, SNAPSHOT_TIME)
+    rebuilt = odd.expected("fact_deliveries", packages=packages, tracking_events=[])
+    assert_same_rows(facts.drop("change_kind", "load_run"), rebuilt)
+    assert sorted(row.change_kind for row in facts.collect()) == ["inserted", "kept", "kept"]
+
+
 def test_the_daily_chain(spark, sample):
     assert_same_rows(daily_batch_run(spark, sample.path), after_loading(sample, "day_summary"))
 
