@@ -89,7 +89,10 @@ def observed_routings(packages: DataFrame, scans: DataFrame) -> DataFrame:
 
 
 def choose_transfer_hubs(routings: DataFrame, locations: DataFrame, costs: HaulCosts = HaulCosts()) -> DataFrame:
-    """Per flow, the open transfer hub of least cost, with hours, miles and cost per package before and after."""
+    """Per flow, the open transfer hub of least cost, with hours, miles and cost per package before and after.
+
+    `daily_lbs` is the flow's weight per day between its first and last package, in whole pounds.
+    """
     flow_hours = routings.groupBy(*FLOW).agg(F.try_divide(F.sum("total_hours"), F.sum("timed")).alias("flow_hours"))
     options = look_up(routings, flow_hours, FLOW)
     hubs = locations.withColumnRenamed("location_id", "hub_id")

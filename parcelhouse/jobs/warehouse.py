@@ -77,13 +77,14 @@ def table_inventory(built: dict[str, DataFrame]) -> DataFrame:
     def count(name: str, day: str | None) -> DataFrame:
         rows = built[name]
         key = rows.columns[0]
+        # Counted apart, because a second distinct count would multiply the rows that the first one shuffles.
+        stored_days = rows.agg(F.count_distinct(day)).scalar() if day else F.lit(None).cast("bigint")
         return rows.agg(
             F.lit(name).alias("table_name"),
             F.lit(layer_of(name)).alias("layer"),
             F.count("*").alias("row_count"),
             F.count_distinct(key).alias("distinct_keys"),
             F.count_if(F.isnull(key)).alias("null_keys"),
-            (F.count_distinct(day) if day else F.lit(None).cast("bigint")).alias("stored_days"),
-        )
+        ).withColumn("stored_days", stored_days)
 
     return stacked(count(name, day) for name, day in PUBLISHED_MODELS.items() if name in built)

@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -20,7 +20,7 @@ from parcelhouse.functions.measures import named, or_zero
 from parcelhouse.functions.times import EXACT_TIME_FORMAT
 
 # The upper bound on the cuts, on the hot groups, and so on every summary that is broadcast.
-MAX_SLICES = 32_768
+MAX_SLICES = 16_384
 MIN_SLICE_ROWS = 5_000
 SAMPLES_PER_SLICE = 20
 
@@ -59,23 +59,12 @@ class SlicedOrder:
             return cls(tuple(order), group)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = partitions * (SLICES_PER_PARTITION if group else 2)
-        slices = max(2, min(wanted, total // min_slice_rows, MAX_SLICES // 2))
-        keys = [group, *order] if group else list(order)
-        as_json = F.to_json(F.struct(*keys), {"timestampFormat": EXACT_TIME_FORMAT})
-        sample = (
-            rows.select(*keys)
-            .sample(min(1.0, slices * SAMPLES_PER_SLICE / total), seed=0)
-            .limit(2 * slices * SAMPLES_PER_SLICE)
-            .orderBy(*keys)
-            .select(F.col(group) if group else F.lit(None), as_json)
-            .collect()
-        )
-        step = min(SAMPLES_PER_SLICE, max(1, total // slices))
-        # A group is worth the second pass if it spans two slices and would fill half a shuffle partition.
-        least_samples = max(2 * step, len(sample) / (2 * partitions)) if group else 1
-        hot = {value for value, count in Counter(value for value, _ in sample).items() if count >= least_samples}
-        cuts = tuple(cut for value, cut in sample[step::step] if value in hot)
-        return cls(tuple(order), group, cuts, tuple(hot))
+        slices = max(2, min(wanted, total // min_slice_rows, MAX_SLICES))
+        starts = _slice_starts(rows, group, order, slices, min(1.0, slices * SAMPLES_PER_SLICE / total))
+        # A group is worth the second pass if it spans two cuts and would fill half a shuffle partition.
+        least_cuts = max(2, slices / (2 * partitions)) if group else 1
+        hot = {value for value, cuts in Counter(value for value, _ in starts).items() if cuts >= least_cuts}
+        return cls(tuple(order), group, tuple(cut for value, cut in starts[1:] if value in hot), tuple(hot))
 
     def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         """Add `value` as it is in the preceding row of the group; null in a group's first row."""
@@ -182,3 +171,13 @@ def page(rows: DataFrame, order: Sequence[str], limit: int, offset: int = 0) ->
     else:
         numbered = SlicedOrder.plan(rows, order).with_position(rows, "position")
     return numbered.where(F.col("position").between(offset + 1, offset + limit))
+
+
+def _slice_starts(rows: DataFrame, group: str | None, order: Sequence[str], slices: int, fraction: float) -> list[Row]:
+    """Split a bounded sample into equal runs, and return the group and the first key, as JSON, of each."""
+    keys = [group, *order] if group else order
+    sample = rows.select(*keys).sample(fraction, seed=0).limit(2 * slices * SAMPLES_PER_SLICE)
+    runs = sample.withColumn(_SLICE, F.ntile(slices).over(Window.orderBy(*keys)))
+    starts = runs.groupBy(_SLICE).agg(F.min(F.struct(*keys)).alias("start")).orderBy(_SLICE)
+    as_json = F.to_json("start", {"timestampFormat": EXACT_TIME_FORMAT})
+    return starts.select(F.col("start")[group] if group else F.lit(None), as_json).collect()

@@ -12,17 +12,13 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 16
 
-# Results depend on these, so they are always set.
-REQUIRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # A JSON object that repeats a key is still an object; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
-}
-
 # These only affect speed, and give way to any value that the session already has.
 DEFAULT_SETTINGS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # By default a partition is split only above 256 MB and five times the median, which leaves stragglers.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # A small write that spans many days is bound by opening files, so it should keep all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     # Day folders hold small files, which the default would pack into too many tasks.
@@ -39,8 +35,8 @@ def configure(spark: SparkSession) -> SparkSession:
     for key, value in (DEFAULT_SETTINGS | listing).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
-    for key, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(key, value)
+    # Dates, hours and months are taken in UTC, so this one is not the session's to choose.
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark
 
 

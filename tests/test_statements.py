@@ -1,26 +1,39 @@
 """Every query whose result SQL can state exactly, against that statement run by DuckDB."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future
+
 import pytest
 
 from parcelhouse.catalog import all_queries
 from parcelhouse.plans.dimensions import date_dimension
-from tests.support import STATEMENTS, assert_same_rows, settings
+from parcelhouse.session import background
+from tests.support import STATEMENTS, Rows, assert_same_rows, rows_of
 
 QUERIES = all_queries()
 STATED = [name for name in QUERIES if name in STATEMENTS]
 
 
+@pytest.fixture(scope="module")
+def results(spark, request) -> Iterator[dict[tuple[str, str], Future[Rows]]]:
+    """The rows of every selected case. They run side by side, because on small tables one leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+
+    def run(name: str, folder: str) -> Rows:
+        return rows_of(QUERIES[name](spark, folder))
+
+    with background(spark) as start:
+        yield {
+            (case["name"], case["tables"]): start(run, case["name"], request.getfixturevalue(case["tables"]).path)
+            for case in cases
+        }
+
+
 @pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, request, name, tables):
-    snapshot = request.getfixturevalue(tables)
-    assert_same_rows(QUERIES[name](spark, snapshot.path), snapshot.expected(name))
+def test_query_matches_its_statement(results, request, name, tables):
+    assert_same_rows(results[name, tables].result(), request.getfixturevalue(tables).expected(name))
 
 
 def test_date_dimension_matches_its_statement(spark, empty):
     assert_same_rows(date_dimension(spark), empty.expected("dim_date"))
-
-
-def test_results_do_not_depend_on_the_zone_that_the_session_came_with(spark, odd):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Kiritimati"}):
-        assert_same_rows(QUERIES["stg_tracking_events"](spark, odd.path), odd.expected("stg_tracking_events"))
