@@ -11,7 +11,7 @@ LANE_QUANTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
 
 def driver_results(deliveries: DataFrame, drivers: DataFrame) -> DataFrame:
-    """For every member of the driver dimension, the packages whose latest delivery scan names them."""
+    """For every delivery driver, the packages whose latest delivery scan names them."""
     figures = {
         "deliveries": F.count("*"),
         "late_deliveries": F.count_if(~F.col("is_on_time")),

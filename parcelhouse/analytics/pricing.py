@@ -19,6 +19,7 @@ WEIGHT_BANDS = ((0, 3.0, 0.0), (1, 5.0, 0.0), (5, 8.0, 0.5), (20, 15.0, 0.3))
 
 
 def weight_cost(weight: Column) -> Column:
+    """The part of the price that the weight band sets; null unless the weight is above 0."""
     return first_match((weight > above, flat + rate * (weight - above)) for above, flat, rate in reversed(WEIGHT_BANDS))
 
 

@@ -200,6 +200,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     args = build_parser().parse_args(argv)
     settings = SparkConf().setIfMissing("spark.ui.enabled", "false")
     spark = SparkSession.builder.config(conf=settings).appName(f"parcelhouse {args.command.__name__}").getOrCreate()

@@ -21,6 +21,7 @@ class ValueScale:
     spend_at_least: tuple[int, ...]
 
     def score(self, idle_days: Column, packages: Column, spend: Column) -> Column:
+        """The mean of the three scores. A customer who never ordered meets no recency bound."""
         met = count_met(
             [
                 *(idle_days <= bound for bound in self.idle_days_at_most),

@@ -9,6 +9,7 @@ EARTH_RADIUS_MILES = 3958.8
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each aliased to its key."""
     return [column.alias(name) for name, column in columns.items()]
 
 

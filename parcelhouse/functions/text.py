@@ -9,14 +9,17 @@ WHITE_SPACE = "".join(map(chr, _SPACES))
 
 
 def trimmed(text: Column | str) -> Column:
+    """The text without Unicode white space at either end."""
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def upper_code(text: Column | str) -> Column:
+    """The cleaned spelling of services, event types, states and countries."""
     return F.upper(trimmed(text))
 
 
 def lower_code(text: Column | str) -> Column:
+    """The cleaned spelling of statuses, regions, types, tiers and e-mail addresses."""
     return F.lower(trimmed(text))
 
 

@@ -33,10 +33,12 @@ def in_utc(moment: datetime) -> datetime:
 
 
 def instant(moment: datetime) -> Column:
+    """A moment as a timestamp literal."""
     return F.lit(in_utc(moment))
 
 
 def day_of(moment: datetime) -> Column:
+    """The UTC date of a moment as a literal."""
     return F.lit(in_utc(moment).date())
 
 
@@ -78,6 +80,7 @@ def iso_date(text: Column) -> Column:
 
 
 def in_calendar(day: str) -> Column:
+    """Whether the date dimension has the day."""
     return in_date_range(day, CALENDAR_START, CALENDAR_END)
 
 
@@ -91,6 +94,7 @@ def is_weekend(day: str) -> Column:
 
 
 def is_peak_season(day: str) -> Column:
+    """November and December."""
     return F.month(day) >= 11
 
 

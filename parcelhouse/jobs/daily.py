@@ -23,7 +23,7 @@ from parcelhouse.sources.tables import Table
 def run_day(sources: RawTables, package_landing: str, event_landing: str, root: str, run_time: datetime) -> list[str]:
     """Run the stages of one day that have not finished yet, and return their names.
 
-    Packages and events are kept in `<root>/raw`, and start from those of `sources` on the first run ever.
+    Packages and events are kept in `<root>/raw`, and the first run starts them from any in `sources`.
     The other raw tables are always read from `sources`. A stage that raises an error stops the later
     ones, and the same call then resumes at that stage. Failed checks are reported, but stop nothing.
     """
@@ -31,13 +31,15 @@ def run_day(sources: RawTables, package_landing: str, event_landing: str, root:
     packages = Table(spark, f"{root}/raw/packages", layouts.RAW_PACKAGES)
     events = Table(spark, f"{root}/raw/tracking_events", layouts.RAW_EVENTS)
 
-    def load_packages() -> None:
-        history = None if packages.exists() else sources["packages"]
-        ingest_packages(spark, package_landing, packages.path, run_time, history)
+    def history(name: str, table: Table) -> DataFrame | None:
+        return sources[name] if not table.exists() and name in sources else None
 
-    def load_events() -> None:
-        history = None if events.exists() else sources["tracking_events"]
-        ingest_events(spark, event_landing, events.path, run_time, history)
+    def load() -> None:
+        loads = [
+            partial(ingest_packages, spark, package_landing, packages.path, run_time, history("packages", packages)),
+            partial(ingest_events, spark, event_landing, events.path, run_time, history("tracking_events", events)),
+        ]
+        run_together(spark, loads)
 
     def build(layer: str) -> None:
         raw = sources.replacing(packages=packages.read(), tracking_events=events.read())
@@ -48,7 +50,7 @@ def run_day(sources: RawTables, package_landing: str, event_landing: str, root:
         run_together(spark, [partial(build, "features"), daily_features])
 
     stages = {
-        "load": partial(run_together, spark, [load_packages, load_events]),
+        "load": load,
         "build": partial(build, "warehouse"),
         "check": partial(check_staging, spark, f"{root}/staging", f"{root}/alerts", run_time),
         "features": compute_features,

@@ -10,7 +10,7 @@ from parcelhouse.functions.measures import or_zero
 from parcelhouse.functions.times import instant
 from parcelhouse.operators.joins import stacked
 from parcelhouse.plans.deliveries import with_endpoints
-from parcelhouse.sources.scratch import materialize
+from parcelhouse.sources.scratch import workspace
 from parcelhouse.sources.tables import Table, replace_tables
 
 # All that this job reads of the delivery facts.
@@ -26,14 +26,15 @@ def refresh_daily_features(
     """Replace the daily feature tables. Regions come from the location dimension, which may be newer than a fact."""
     facts = Table(spark, f"{warehouse_dir}/fact_deliveries").read().selectExpr(*FACT_COLUMNS)
     packages = with_endpoints(facts, Table(spark, f"{warehouse_dir}/dim_locations").read(), "state", "region")
-    # Written, its size is known, so it is broadcast and the packages are never shuffled by route.
-    last_week = materialize(daily.last_week_by_route(packages, run_time))
-    plans = {
-        "daily_delivery_features": daily.delivery_features(packages, last_week, run_time),
-        "daily_customer_features": daily.customer_features(facts, run_time),
-        "daily_route_features": daily.route_features(packages, run_time),
-    }
-    return replace_tables(feature_dir, plans)
+    with workspace(spark) as keep:
+        # Written, its size is known, so it is broadcast and the packages are never shuffled by route.
+        last_week = keep(daily.last_week_by_route(packages, run_time))
+        plans = {
+            "daily_delivery_features": daily.delivery_features(packages, last_week, run_time),
+            "daily_customer_features": daily.customer_features(facts, run_time),
+            "daily_route_features": daily.route_features(packages, run_time),
+        }
+        return replace_tables(feature_dir, plans)
 
 
 def feature_coverage(tables: dict[str, Table], run_time: datetime) -> DataFrame:

@@ -12,7 +12,7 @@ the increment and not on the whole history. Each row records in `load_run` the r
 from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.operators.joins import having_match, side_by_side
@@ -68,6 +68,13 @@ def apply_delivery_changes(raw: RawTables, table_path: str, as_of: datetime) ->
     table = Table(raw.spark, table_path, layouts.FACT_DELIVERIES)
     before = table.version()
     run, loaded_until = before.number + 1, _load_marks(raw)
+
+    def new_rows_by_kind(stored_and_new: DataFrame) -> DataFrame:
+        # A package has at most two rows here: the stored one and the new one.
+        was_stored = F.count("*").over(Window.partitionBy("package_id")) > 1
+        kinds = stored_and_new.withColumn("change_kind", F.when(was_stored, "updated").otherwise("inserted"))
+        return kinds.where(F.col("load_run") == run)
+
     if not before.folders:
         facts = Views(raw, as_of).delivery_facts.withColumn("change_kind", F.lit("inserted"))
         table.replace(_numbered(facts, run), loaded_until)
@@ -75,9 +82,7 @@ def apply_delivery_changes(raw: RawTables, table_path: str, as_of: datetime) ->
         with workspace(raw.spark) as keep:
             touched = keep(touched_packages(raw, before.marks))
             facts = Views(narrowed_to(raw, touched, keep), as_of).delivery_facts
-            known = having_match(table.read().select("package_id"), touched, "package_id")
-            facts = facts.join(known.withColumn("change_kind", F.lit("updated")), "package_id", "left")
-            upsert(table, _numbered(facts.fillna({"change_kind": "inserted"}), run), "package_id", loaded_until)
+            upsert(table, _numbered(facts, run), "package_id", loaded_until, resolve=new_rows_by_kind)
     change_kind = F.when(F.col("load_run") == run, F.col("change_kind")).otherwise("kept")
     return table.read().withColumn("change_kind", change_kind)
 

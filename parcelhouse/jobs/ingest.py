@@ -48,6 +48,7 @@ def stamped(rows: DataFrame, run_time: datetime) -> DataFrame:
 
 
 def rejects_table(spark: SparkSession, table_path: str, feed: Feed) -> Table:
+    """Where the rows that a table turned away are kept."""
     return Table(spark, f"{table_path.rstrip('/')}_rejected", feed.rejects_layout)
 
 

@@ -29,6 +29,7 @@ class CheckRun:
 
 
 def run_name(job: str, run_time: datetime) -> str:
+    """A name for one run of a job that is safe in paths and sorts by time."""
     return f"{job}-{in_utc(run_time):%Y%m%dT%H%M%SZ}"
 
 

@@ -16,6 +16,7 @@ LIGHT_PACKAGE_RULES = staging.PACKAGE_RULES | {"volume_cubic_in": or_zero, "stat
 
 
 def transformed_at(rows: DataFrame, run_time: datetime) -> DataFrame:
+    """Stamp staged rows with the run time, from which the quality run tells their age."""
     return rows.withColumn("_transformed_at", instant(run_time))
 
 

@@ -46,7 +46,8 @@ def build_models(
         model = models[name]
         table = model_table(spark, root, name, model.layout)
         inputs = [builds[source].result() if source in models else raw[source] for source in model.inputs]
-        if full_refresh or not table.version().has_reached(marks):
+        finished = marks.items() <= table.version().marks.items()
+        if full_refresh or not finished:
             rows = model.plan(*inputs)
             if layer_of(name) == "staging":
                 rows = transformed_at(rows, run_time)

@@ -1,4 +1,8 @@
-"""How long a package will take and whether it will be late, from what is known when it is booked."""
+"""How long a package will take and whether it will be late, from what is known when it is booked.
+
+Each model has three steps: derive its inputs, fit it and judge it on held-out packages, and score any
+packages with the saved model.
+"""
 
 import math
 from datetime import datetime
@@ -18,6 +22,11 @@ from parcelhouse.sources.scratch import materialize
 MAX_TRIP_MILES = 6_000
 
 
+def with_transit_inputs(packages: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add the `features` of the transit model: service, distance, calendar and weight."""
+    return _located(packages, locations).select("*", feature_array(*_trip_inputs()))
+
+
 def fit_transit_hours(deliveries: DataFrame, locations: DataFrame, cut: datetime, model_dir: str) -> DataFrame:
     """Train on the plausible deliveries created before `cut`, and predict the transit hours of later ones.
 
@@ -25,18 +34,14 @@ def fit_transit_hours(deliveries: DataFrame, locations: DataFrame, cut: datetime
     the logarithm of the hours. The baseline to beat is the training mean of the service.
     """
     hours = F.col("actual_transit_hours")
-    delivered = _located(deliveries.where(is_plausible_delivery()), locations)
-    past, later = _split(delivered, cut, "package_id", "service_type", hours, feature_array(*_trip_inputs()))
+    delivered = with_transit_inputs(deliveries.where(is_plausible_delivery()), locations)
+    past, later = _split(delivered, cut, "service_type", hours)
     train(past.withColumn("label", F.log1p(hours)), "gaussian", model_dir, math.log1p(codes.DEFAULT_TRANSIT_HOURS))
 
     service_means = past.groupBy("service_type").agg(F.avg(hours).alias("service_mean"))
-    predicted = F.greatest(F.least(F.expm1("prediction"), F.lit(codes.MAX_PLAUSIBLE_TRANSIT_HOURS)), F.lit(0))
-    scored = look_up(predict(later, model_dir), service_means, "service_type").select(
-        "package_id",
-        hours,
-        F.coalesce("service_mean", past.agg(F.avg(hours)).scalar()).alias("baseline_hours"),
-        F.round(predicted, DECIMALS).alias("predicted_hours"),
-    )
+    baseline = F.coalesce("service_mean", past.agg(F.avg(hours)).scalar()).alias("baseline_hours")
+    scored = look_up(score_transit_hours(later, model_dir), service_means, "service_type")
+    scored = scored.select("package_id", hours, baseline, "predicted_hours")
     errors = scored.agg(
         F.avg(F.abs(F.col("predicted_hours") - hours)).alias("mean_absolute_error"),
         F.avg(F.abs(F.col("baseline_hours") - hours)).alias("baseline_mean_absolute_error"),
@@ -45,24 +50,35 @@ def fit_transit_hours(deliveries: DataFrame, locations: DataFrame, cut: datetime
     return scored
 
 
-def fit_lateness(packages: DataFrame, locations: DataFrame, cut: datetime, model_dir: str) -> DataFrame:
-    """Train on the delivered packages created before `cut`, and give every later one its chance of being late.
+def score_transit_hours(inputs: DataFrame, model_dir: str) -> DataFrame:
+    """Replace the transit `features` by the saved model's `predicted_hours`, kept within the plausible range."""
+    hours = F.greatest(F.least(F.expm1("prediction"), F.lit(codes.MAX_PLAUSIBLE_TRANSIT_HOURS)), F.lit(0))
+    return predict(inputs, model_dir).withColumn("predicted_hours", F.round(hours, DECIMALS)).drop("prediction")
 
-    Besides the trip itself, the model sees how many hours the promised date leaves for it.
-    """
+
+def with_lateness_inputs(packages: DataFrame, locations: DataFrame) -> DataFrame:
+    """Add the `features` of the lateness model: those of the trip, and the hours that the promised date allows."""
     allowed_hours = times.whole_hours("created_at", F.date_add("estimated_delivery_date", 1).cast("timestamp"))
     features = feature_array(*_trip_inputs(), F.log1p(F.greatest(allowed_hours, F.lit(0))))
-    is_late = (~F.col("is_on_time")).alias("is_late")
-    past, later = _split(_located(packages, locations), cut, "package_id", is_late, features)
+    return _located(packages, locations).select("*", features)
+
+
+def fit_lateness(packages: DataFrame, locations: DataFrame, cut: datetime, model_dir: str) -> DataFrame:
+    """Train on the delivered packages created before `cut`, and give every later one its chance of being late."""
+    past, later = _split(with_lateness_inputs(packages, locations), cut, (~F.col("is_on_time")).alias("is_late"))
     train(past.where(F.col("is_late").isNotNull()).withColumnRenamed("is_late", "label"), "binomial", model_dir, 0.5)
 
-    probability = F.round("prediction", DECIMALS).alias("late_probability")
-    scored = predict(later, model_dir).select("package_id", "is_late", probability)
+    scored = score_lateness(later, model_dir)
     metrics = {"area_under_roc": area_under_roc(scored, "is_late", "late_probability")}
     report_metrics(scored.sparkSession, model_dir, metrics)
     return scored
 
 
+def score_lateness(inputs: DataFrame, model_dir: str) -> DataFrame:
+    """Replace the lateness `features` by the saved model's `late_probability`."""
+    return predict(inputs, model_dir).withColumn("late_probability", F.round("prediction", DECIMALS)).drop("prediction")
+
+
 def _located(packages: DataFrame, locations: DataFrame) -> DataFrame:
     miles = miles_between("origin", "destination")
     located = with_endpoints(packages, locations, "latitude", "longitude", "state", "region")
@@ -86,7 +102,8 @@ def _trip_inputs() -> list[Column]:
     ]
 
 
-def _split(packages: DataFrame, cut: datetime, *columns: Column | str) -> tuple[DataFrame, DataFrame]:
-    """The columns, computed once, of the packages created before the cut and of those created from it on."""
-    rows = materialize(packages.select(*columns, (F.col("created_at") < times.instant(cut)).alias("is_past")))
+def _split(inputs: DataFrame, cut: datetime, *columns: Column | str) -> tuple[DataFrame, DataFrame]:
+    """Ids, features and the columns, computed once, of the packages created before the cut and from it on."""
+    is_past = (F.col("created_at") < times.instant(cut)).alias("is_past")
+    rows = materialize(inputs.select("package_id", "features", *columns, is_past))
     return rows.where("is_past").drop("is_past"), rows.where("NOT is_past").drop("is_past")

@@ -25,6 +25,7 @@ def is_delivery_scan() -> Column:
 
 
 def is_exception_scan() -> Column:
+    """Exceptions are told by name, so an unlisted type can be one, and of the listed troubles only a delay is."""
     return F.col("event_type").contains("EXCEPTION") | F.col("event_type").contains("DELAY")
 
 

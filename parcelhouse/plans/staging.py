@@ -144,6 +144,7 @@ def stage_customers(customers: DataFrame) -> DataFrame:
 
 
 def stage_locations(locations: DataFrame) -> DataFrame:
+    """Facilities and addresses with cleaned codes, active unless stated otherwise."""
     return cleaned_rows(locations, LOCATION_RULES)
 
 

@@ -21,6 +21,7 @@ class Views:
 
     @classmethod
     def over(cls, spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> Self:
+        """The views over the raw tables of a folder."""
         return cls(RawTables(spark, folder), as_of)
 
     def scans(self, through: str = "event_timestamp") -> DataFrame:

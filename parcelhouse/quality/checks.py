@@ -29,18 +29,22 @@ Suites = Mapping[str, Sequence[Check]]
 
 
 def exists(column: str) -> Check:
+    """The table has the column."""
     return Check("exists", column)
 
 
 def row_count(least: int, most: int) -> Check:
+    """The number of rows lies within the bounds, both included."""
     return Check("row_count", arguments=(least, most))
 
 
 def unique(column: str) -> Check:
+    """No value occurs twice."""
     return Check("unique", column)
 
 
 def not_null(*columns: str) -> list[Check]:
+    """One check per column that it has no nulls."""
     return [Check("not_null", column) for column in columns]
 
 
@@ -50,14 +54,17 @@ def key(*columns: str) -> list[Check]:
 
 
 def accepted_values(column: str, values: Sequence[str]) -> Check:
+    """Every value is exactly one of those given."""
     return Check("accepted_values", column, tuple(values))
 
 
 def between(column: str, least: float, most: float) -> Check:
+    """Every value lies within the bounds, both included."""
     return Check("between", column, (least, most))
 
 
 def relationships(column: str, parent_table: str, parent_column: str, severity: str = "fail") -> Check:
+    """Every value occurs in a column of another table."""
     return Check("relationships", column, (parent_table, parent_column), severity)
 
 

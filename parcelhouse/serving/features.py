@@ -28,6 +28,7 @@ _ROUTE_COLUMNS = """
 
 
 def features_of_customer(segments: DataFrame, customer_id: str) -> DataFrame:
+    """The customer's row, or no row."""
     return segments.where(F.col("customer_id") == customer_id).selectExpr(*_CUSTOMER_COLUMNS)
 
 
@@ -37,10 +38,12 @@ def features_of_customers(segments: DataFrame, requests: DataFrame) -> DataFrame
 
 
 def features_of_package(predictions: DataFrame, package_id: str) -> DataFrame:
+    """The package's row, or no row."""
     return predictions.where(F.col("package_id") == package_id).selectExpr(*_PACKAGE_COLUMNS)
 
 
 def features_of_route(routes: DataFrame, origin_region: str, destination_region: str, service_type: str) -> DataFrame:
+    """The route's row, or no row. Direction matters."""
     for name, value in zip(ROUTE, (origin_region, destination_region, service_type), strict=True):
         routes = routes.where(F.col(name) == value)
     return routes.select(*ROUTE, *_ROUTE_COLUMNS)

@@ -40,6 +40,7 @@ def restore(spark: SparkSession, path: str, file_format: str, columns: Columns)
 
 
 def options_of(file_format: str) -> dict[str, object]:
+    """The reader and writer options of a format. Any format that is not listed is refused."""
     if file_format not in FORMATS:
         raise ValueError(f"The format must be one of {', '.join(FORMATS)}, not {file_format!r}.")
     return FORMATS[file_format]

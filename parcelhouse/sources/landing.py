@@ -4,13 +4,13 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.times import iso_date, iso_timestamp
 from parcelhouse.session import configure
 from parcelhouse.sources import schemas
-from parcelhouse.sources.files import Folder
 from parcelhouse.sources.schemas import LOADED_AT, Columns, ddl
 from parcelhouse.sources.tables import Layout
 
@@ -28,6 +28,7 @@ class Feed:
 
     @property
     def landed_columns(self) -> dict[str, str]:
+        """The columns as they land: times and dates still text, and the name of the file."""
         as_landed = {name: "string" if kind in _PARSERS else kind for name, kind in self.fields.items()}
         return as_landed | {"file_name": "string"}
 
@@ -43,7 +44,13 @@ EVENT_FEED = Feed("event_drops", schemas.EVENT_FIELDS, schemas.REQUIRED_EVENT_FI
 
 
 def has_landed_files(spark: SparkSession, landing: str) -> bool:
-    return bool(Folder(spark, landing).names())
+    """Whether the folder, file or pattern names any data file. Markers such as _SUCCESS are none."""
+    try:
+        return bool(spark.read.format("binaryFile").load(landing).inputFiles())
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
 
 
 def read_landed(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
@@ -57,6 +64,7 @@ def with_file_name(landed: DataFrame) -> DataFrame:
 
 
 def is_valid(feed: Feed) -> Column:
+    """Whether a landed row has all required values, and no time or date that cannot be read."""
     return ~reduce(or_, _problems(feed).values())
 
 

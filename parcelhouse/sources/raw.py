@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelhouse.session import configure
+from parcelhouse.sources.files import Folder
 from parcelhouse.sources.schemas import RAW_TABLES, ddl
 from parcelhouse.sources.tables import Table
 
@@ -34,12 +35,19 @@ class RawTables:
             self._tables[name] = self._read(name)
         return self._tables[name]
 
+    def __contains__(self, name: str) -> bool:
+        plain = Folder(self.spark, snapshot_path(self.folder, name))
+        return name in self._tables or self._stored(name).exists() or plain.exists()
+
     def replacing(self, **tables: DataFrame) -> "RawTables":
+        """The same tables, except that the given DataFrames stand in for some."""
         return RawTables(self.spark, self.folder, **(self._tables | tables))
 
+    def _stored(self, name: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}")
+
     def _read(self, name: str) -> DataFrame:
-        columns = RAW_TABLES[name]
-        stored = Table(self.spark, f"{self.folder}/{name}")
+        columns, stored = RAW_TABLES[name], self._stored(name)
         if stored.exists():
             return stored.read().select(*columns)
         return self.spark.read.schema(ddl(columns)).parquet(snapshot_path(self.folder, name))

@@ -172,6 +172,7 @@ RAW_TABLES = {
     "drivers": DRIVERS,
     "vehicles": VEHICLES,
     "weather_payloads": WEATHER_PAYLOADS,
+    "weather": WEATHER,
     "state_codes": STATE_CODES,
     "status_codes": STATUS_CODES,
 }

@@ -43,6 +43,7 @@ Marks = Mapping[str, int]
 
 
 def run_mark(writer: str, run_time: datetime) -> Marks:
+    """The mark of a writer whose runs are told apart by their run time."""
     return {writer: round(in_utc(run_time).timestamp() * 1_000_000)}
 
 
@@ -86,6 +87,7 @@ class Version:
         return sorted(set(self.folder_days) - {_NULL_DAY}, key=lambda day: (len(day), day))
 
     def has_reached(self, marks: Marks | None) -> bool:
+        """Whether there are marks, and every one of their writers has come at least that far."""
         return bool(marks) and all(writer in self.marks and self.marks[writer] >= marks[writer] for writer in marks)
 
     def followed_by(self, columns: Columns, folders: list[str], marks: Marks | None) -> "Version":

@@ -100,10 +100,12 @@ def weather_rows(replies: DataFrame) -> DataFrame:
 
 
 def condition_of(code: Column, conditions: Mapping[str, tuple[int, ...]], default: object) -> Column:
+    """The condition that lists the weather code."""
     return first_match(((code.isin(*listed), condition) for condition, listed in conditions.items()), default)
 
 
 def delay_columns(column: str, delays: Mapping[object, tuple[float, float]]) -> dict[str, Column]:
+    """The delay probability and hours for a column of codes or conditions; null for those not listed."""
     return {
         "delay_probability": decode(F.col(column), {key: chance for key, (chance, _) in delays.items()}),
         "expected_delay_hours": decode(F.col(column), {key: hours for key, (_, hours) in delays.items()}),

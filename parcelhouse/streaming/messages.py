@@ -51,8 +51,10 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
 
 def valid_events(parsed: DataFrame) -> DataFrame:
+    """The usable parsed messages, as their id, publish time and event fields."""
     return parsed.where(F.col("reason").isNull()).drop("payload", "reason")
 
 
 def dead_letters(parsed: DataFrame) -> DataFrame:
+    """The unusable parsed messages, unchanged, with their reason."""
     return parsed.where(F.col("reason").isNotNull()).select(*TRACKING_MESSAGES, "reason")

@@ -10,11 +10,13 @@ from tests.support import Snapshot
 
 SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "4g",
+    "spark.driver.memory": "6g",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The tests compile thousands of plans, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }
 
 

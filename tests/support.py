@@ -21,7 +21,8 @@ from parcelhouse.statements import LIBRARY, statements
 
 STATEMENTS = statements(LIBRARY)
 
-INPUT_TABLES = schemas.RAW_TABLES | {
+# A snapshot holds weather only as replies.
+INPUT_TABLES = {name: columns for name, columns in schemas.RAW_TABLES.items() if name != "weather"} | {
     "package_drops": PACKAGE_FEED.landed_columns,
     "event_drops": EVENT_FEED.landed_columns,
     "tracking_messages": schemas.TRACKING_MESSAGES,

@@ -45,7 +45,7 @@ def test_the_next_load_also_removes_repeats_that_another_writer_added(spark, odd
 def test_no_files_means_no_change(spark, tmp_path, packages, load):
     (tmp_path / "marker only").mkdir()
     (tmp_path / "marker only" / "_SUCCESS").touch()
-    for landing in ("marker only", "missing"):
+    for landing in ("marker only", "missing", "marker only/*.parquet"):
         assert load(spark, f"{tmp_path}/{landing}", packages.path, SNAPSHOT_TIME).version().number == 1
 
 
@@ -53,7 +53,7 @@ def test_a_first_load_creates_the_table_and_names_the_file_of_each_rejected_row(
     landed = [package("good"), package("bad", status=None, created_at="")]
     land(tmp_path / "landing" / "monday.parquet", "package_drops", landed)
     history = frame(spark, [package("unstamped", _loaded_at=None)], "packages")
-    table = ingest.ingest_packages(spark, f"{tmp_path}/landing", f"{tmp_path}/packages", SNAPSHOT_TIME, history)
+    table = ingest.ingest_packages(spark, f"{tmp_path}/landing/*day.*", f"{tmp_path}/packages", SNAPSHOT_TIME, history)
     load_times = {row["package_id"]: row["_loaded_at"] for row in rows_of(table.read())}
     assert load_times == {"good": SNAPSHOT_TIME, "unstamped": SNAPSHOT_TIME}
     (rejected,) = ingest.rejects_table(spark, table.path, PACKAGE_FEED).read().collect()

@@ -7,9 +7,10 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from parcelhouse.learning import queries
+from parcelhouse.learning import deliveries, queries
 from parcelhouse.learning.queries import HOLDOUT_START
-from tests.support import Snapshot, by_key, customer, package, rows_of
+from parcelhouse.plans.views import Views
+from tests.support import Snapshot, at, by_key, customer, package, rows_of
 
 
 def ranking_quality(rows: list[dict], label: str, score: str) -> float:
@@ -137,6 +138,19 @@ def test_models_cope_with_odd_and_empty_tables(spark, odd, empty, tmp_path, mode
         model(spark, odd.path, model_dir=str(tmp_path))
 
 
+def test_saved_models_score_bookings_that_have_no_outcome_columns(spark, odd, tmp_path):
+    views = Views.over(spark, odd.path)
+    bookings = views.packages.drop("status", "actual_delivery_date", "is_on_time", "transit_days")
+    for fit, with_inputs, score in [
+        (queries.transit_time_model, deliveries.with_transit_inputs, deliveries.score_transit_hours),
+        (queries.late_delivery_model, deliveries.with_lateness_inputs, deliveries.score_lateness),
+    ]:
+        folder = f"{tmp_path}/{fit.__name__}"
+        held_out = {row[0]: row[-1] for row in fit(spark, odd.path, at("2024-12-11T00:00:00"), folder).collect()}
+        scored = {row.package_id: row[-1] for row in score(with_inputs(bookings, views.locations), folder).collect()}
+        assert held_out and held_out.items() < scored.items()
+
+
 def test_packages_are_scored_even_without_any_history(spark, tmp_path):
     snapshot = Snapshot.write(tmp_path, packages=[package("first ever", weight_lbs=float("nan"))])
     assert queries.late_delivery_model(spark, snapshot.path).collect() == [("first ever", False, 0.5)]

@@ -59,7 +59,8 @@ def test_a_selection_builds_and_tests_only_its_upstream(spark, odd, tmp_path):
     assert tested == {"raw_locations", "stg_locations", "dim_locations"}
 
     build_models(raw, root, SNAPSHOT_TIME, ["dim_locations"], full_refresh=True)
-    assert model_table(spark, root, "dim_locations").version().number == 2
+    build_models(raw, root, SNAPSHOT_TIME - timedelta(days=1), ["dim_locations"])
+    assert model_table(spark, root, "dim_locations").version().number == 3
     with pytest.raises(ValueError, match="no model named dim_nothing"):
         build_models(raw, root, SNAPSHOT_TIME, ["dim_nothing"])
 
@@ -153,6 +154,14 @@ def test_the_daily_chain(spark, sample):
     assert_same_rows(daily_batch_run(spark, sample.path), after_loading(sample, "day_summary"))
 
 
+def test_the_daily_chain_can_start_without_any_history(spark, odd, tmp_path):
+    raw = RawTables(spark, odd.path)
+    sources = RawTables(spark, str(tmp_path), **{name: raw[name] for name in ("customers", "locations", "drivers")})
+    daily.run_day(sources, f"{odd.path}/package_drops.parquet", f"{tmp_path}/no scans", str(tmp_path), SNAPSHOT_TIME)
+    expected = odd.expected("day_summary", packages=odd.expected("accepted_packages"), tracking_events=[])
+    assert_same_rows(daily.day_summary(spark, str(tmp_path), SNAPSHOT_TIME), expected)
+
+
 def test_the_daily_chain_resumes_at_the_broken_stage(spark, odd, tmp_path):
     def run() -> list[str]:
         landings = (f"{odd.path}/{name}.parquet" for name in ("package_drops", "event_drops"))
