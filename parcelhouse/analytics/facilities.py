@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from parcelhouse.functions.measures import named
 from parcelhouse.functions.times import whole_minutes
 from parcelhouse.operators.joins import look_up, splittable
+from parcelhouse.sources.scratch import materialize
 
 # A sketch has up to 2 to this power registers, which gives a standard error of 0.8 %.
 SKETCH_PRECISION = 14
@@ -15,9 +16,9 @@ def hub_visits(scans: DataFrame) -> DataFrame:
     """Per package and origin hub, the first arrival and the minutes until the next departure, if there is one."""
     visit, time = ["package_id", "location_id"], F.col("event_timestamp")
     arrived, departed = (F.col("event_type") == name for name in ("ARRIVED_AT_ORIGIN_HUB", "DEPARTED_ORIGIN_HUB"))
-    # The join reads these rows twice, and reads them from this shuffle instead of from all scans.
-    at_hub = scans.where(arrived | departed).select(*visit, "event_type", time).dropna().distinct()
-    arrivals = at_hub.groupBy(*visit).agg(F.min(F.when(arrived, time)).alias("arrived_at")).dropna()
+    # Both sides of the join read these few rows, so they are picked out of all scans only once.
+    at_hub = materialize(scans.where(arrived | departed).select(*visit, "event_type", time).dropna())
+    arrivals = at_hub.where(arrived).groupBy(*visit).agg(F.min(time).alias("arrived_at"))
     departure = F.min(F.when(departed & (time >= F.col("arrived_at")), time))
     return (
         at_hub.join(splittable(arrivals), visit)

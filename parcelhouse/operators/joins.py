@@ -19,6 +19,12 @@ def look_up(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataF
     return rows.join(splittable(table), _names(on), "left")
 
 
+def look_up_sparse(rows: DataFrame, table: DataFrame, on: str, row_id: str) -> DataFrame:
+    """`look_up` for a key that is often null. Such rows are shuffled by their `row_id`, not to one partition."""
+    matches = F.col(on).isNotNull() & (F.coalesce(on, row_id) == F.col("_key"))
+    return rows.join(splittable(table.withColumnRenamed(on, "_key")), matches, "left").drop("_key")
+
+
 def having_match(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `table`."""
     return _filtered(rows, table, _names(on), "left_semi")

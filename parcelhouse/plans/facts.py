@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from parcelhouse.functions.text import surrogate_key
 from parcelhouse.functions.times import date_key, instant
-from parcelhouse.operators.joins import in_role, look_up, renamed
+from parcelhouse.operators.joins import in_role, look_up, look_up_sparse, renamed
 from parcelhouse.plans.deliveries import enrich_deliveries
 
 _DELIVERY_COLUMNS = """
@@ -40,20 +40,22 @@ def delivery_facts(
     for role in ("sender", "recipient"):
         facts = look_up(facts, in_role(customers, role, "customer_id", "customer_key"), f"{role}_customer_id")
     driver_keys = renamed(drivers, {"driver_id": "delivery_driver_id", "driver_key": "driver_key"})
+    facts = look_up_sparse(facts, driver_keys, "delivery_driver_id", row_id="package_id")
     derived = {
         "package_key": surrogate_key("package_id"),
         "ship_date_key": date_key("created_date"),
         "delivery_date_key": date_key("actual_delivery_date"),
         "_updated_at": instant(as_of),
     }
-    return look_up(facts, driver_keys, "delivery_driver_id").withColumns(derived).selectExpr(*_DELIVERY_COLUMNS)
+    return facts.withColumns(derived).selectExpr(*_DELIVERY_COLUMNS)
 
 
 def event_facts(events: DataFrame, locations: DataFrame, drivers: DataFrame, as_of: datetime) -> DataFrame:
     """One row per staged event, with keys from two dimensions. An unknown id gives a null key."""
     places = locations.select("location_id", "location_key", "state", "region")
     places = places.withColumnsRenamed({"state": "location_state", "region": "location_region"})
-    facts = look_up(look_up(events, places, "location_id"), drivers.select("driver_id", "driver_key"), "driver_id")
+    facts = look_up(events, places, "location_id")
+    facts = look_up_sparse(facts, drivers.select("driver_id", "driver_key"), "driver_id", row_id="event_id")
     derived = {
         "event_key": surrogate_key("event_id"),
         "event_date_key": date_key("event_date"),

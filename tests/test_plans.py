@@ -1,13 +1,14 @@
 """Properties of the physical plans that decide how the jobs behave on large and skewed tables."""
 
 import re
+from collections import Counter
 from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.operators.joins import having_match, lacking_match, look_up
+from parcelhouse.operators.joins import having_match, lacking_match, look_up, look_up_sparse
 from parcelhouse.plans import queries as plans
 from parcelhouse.plans.staging import stage_tracking_events
 from parcelhouse.plans.views import Views
@@ -38,6 +39,15 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_grouped_by_it(spark, jo
         assert "skew=true" in final_plan(join(rows, spark.range(100).groupBy(key).count(), "key"))
 
 
+def test_null_keys_are_spread_without_adaptive_execution_and_match_nothing(spark):
+    with settings(spark, AT_SCALE | {"spark.sql.adaptive.enabled": "false"}):
+        rows = spark.range(3_200).withColumn("key", F.when(F.col("id") == 7, 1))
+        table = spark.range(10).selectExpr("id AS key", "true AS found")
+        joined = look_up_sparse(rows, table, "key", row_id="id").withColumn("task", F.spark_partition_id()).collect()
+    assert [row.id for row in joined if row.found] == [7]
+    assert len(joined) == 3_200 and max(Counter(row.task for row in joined).values()) < 200
+
+
 def test_no_task_gets_all_scans_of_a_hot_package(spark):
     template = frame(spark, [scan("E", "P", "in_transit", "2024-12-10T00:00:00")], "tracking_events")
     number = F.col("number")
