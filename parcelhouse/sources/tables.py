@@ -32,10 +32,12 @@ _NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 # Enough shuffle partitions that few days share one, for adaptive execution to merge and split by size.
 _DAY_PARTITIONS = 1_024
 
-# On mounted disks Hadoop would put a checksum file beside each day's file. Parquet has checksums of its own.
-_WITHOUT_CHECKSUM_FILES = {
+# On a local or mounted disk two Hadoop defaults only add a cost to every file: checksum files, which
+# Parquet's own checksums make needless, and vectored reads, which are meant for object stores.
+_DISK_OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
+    "parquet.hadoop.vectored.io.enabled": "false",
 }
 
 # How far each writer has come. Marks are published with the rows, so a retry can tell that they are in.
@@ -69,12 +71,16 @@ class Layout:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. Number 0 stands for a table that was never written."""
+    """One published state of a table. Number 0 stands for a table that was never written.
+
+    `trimmed_writes` are the writes of which only some folders still belong to the table.
+    """
 
     number: int = 0
     columns: dict[str, str] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
     marks: dict[str, int] = field(default_factory=dict)
+    trimmed_writes: list[str] = field(default_factory=list)
 
     @property
     def folder_days(self) -> list[str]:
@@ -86,12 +92,21 @@ class Version:
         """The stored days of a partitioned table, earliest first."""
         return sorted(set(self.folder_days) - {_NULL_DAY}, key=lambda day: (len(day), day))
 
+    def paths(self, days: Collection[str] | None = None) -> list[str]:
+        """The folders of some days, or the fewest folders that hold the whole table."""
+        if days is not None:
+            return [name for name in self.folders if _day(name) in days]
+        trimmed = set(self.trimmed_writes)
+        return sorted({name if _write_of(name) in trimmed else _write_of(name) for name in self.folders})
+
     def has_reached(self, marks: Marks | None) -> bool:
         """Whether there are marks, and every one of their writers has come at least that far."""
         return bool(marks) and all(writer in self.marks and self.marks[writer] >= marks[writer] for writer in marks)
 
     def followed_by(self, columns: Columns, folders: list[str], marks: Marks | None) -> "Version":
-        return Version(self.number + 1, dict(columns), folders, {**self.marks, **(marks or {})})
+        dropped = set(self.folders) - set(folders)
+        trimmed = {*self.trimmed_writes, *map(_write_of, dropped)} & set(map(_write_of, folders))
+        return Version(self.number + 1, dict(columns), folders, {**self.marks, **(marks or {})}, sorted(trimmed))
 
 
 class Table:
@@ -102,6 +117,7 @@ class Table:
         self.path = path.rstrip("/")
         self.layout = layout
         self._versions = Folder(spark, f"{self.path}/versions")
+        self._options = _DISK_OPTIONS if self._versions.is_local else {}
 
     def exists(self) -> bool:
         return self._has_version(1)
@@ -117,11 +133,11 @@ class Table:
         columns = version.columns or self.layout.columns
         if not columns:
             raise FileNotFoundError(f"No table has been written at {self.path}.")
-        folders = [f"{self.path}/data/{name}" for name in version.folders if days is None or _day(name) in days]
+        folders = [f"{self.path}/data/{name}" for name in version.paths(days)]
         if not folders:
             nulls = (F.lit(None).cast(data_type).alias(name) for name, data_type in columns.items())
             return self.spark.range(1).select(*nulls).limit(0)
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/data")
+        reader = self.spark.read.schema(ddl(columns)).options(basePath=f"{self.path}/data", **self._options)
         return reader.parquet(*folders).select(*columns)
 
     def day(self) -> Column:
@@ -194,7 +210,7 @@ class Table:
         adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         by_day = rows.withColumn(day, self.day()).hint("rebalance", *([_DAY_PARTITIONS, day] if adaptive else [day]))
         arranged = by_day.sortWithinPartitions(day, *cluster_by)
-        arranged.write.options(**_WITHOUT_CHECKSUM_FILES).partitionBy(day).parquet(path)
+        arranged.write.options(**self._options).partitionBy(day).parquet(path)
         return [f"{name}/{partition}" for partition in Folder(self.spark, path).names()]
 
     def _publish(self, version: Version) -> "Table":
@@ -214,5 +230,9 @@ def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _day(folder: str) -> str:
     return folder.rpartition("=")[2]

@@ -32,6 +32,33 @@ def test_jobs_read_what_earlier_jobs_stored(spark, tmp_path, capsys):
     assert_same_rows(Table(spark, f"{tmp_path}/letters").read(), raw.expected("stream_dead_letters"))
 
 
+@pytest.mark.parametrize(
+    ("commands", "written"),
+    [
+        (["ingest-weather {raw}/weather_payloads.parquet {raw} {out}", "compact {out} weather"], "data/*/date=*"),
+        (["update-facts {raw} {out} new-events"], "data/*/event_date=*"),
+        (["stream {raw}/event_drops.parquet {out}/scans files"], "scans/data/*/event_date=*"),
+        (["back-up {raw} {out} --source customers --formats json"], "json/*.json"),
+        (["replay {raw} {out}/replay"], "replay/*.parquet"),
+        (
+            [
+                "run-day {raw} {raw}/package_drops.parquet {raw}/event_drops.parquet {out}",
+                "compute-features {out}/warehouse {out}/again",
+            ],
+            "again/daily_route_features/versions/*.json",
+        ),
+    ],
+)
+def test_commands_write_where_they_are_told(spark, odd, tmp_path, commands, written):
+    for command in commands:
+        assert main(command.format(raw=odd.path, out=tmp_path / "out").split()) == 0
+    assert list((tmp_path / "out").glob(written))
+
+
+def test_a_failed_validation_sets_the_exit_status(spark, odd, tmp_path):
+    assert main(["validate", odd.path, str(tmp_path)]) == 1
+
+
 def test_a_query_can_be_exported(spark, odd, tmp_path):
     assert main(["query", odd.path, "top_customer_states", "--output", f"{tmp_path}/states"]) == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/states"), odd.expected("top_customer_states"))

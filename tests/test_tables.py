@@ -60,6 +60,11 @@ def test_an_upsert_moves_rows_and_rewrites_only_their_old_days(spark, table):
     assert untouched < set(table.read().inputFiles())
 
 
+def test_a_dropped_day_stays_dropped_through_later_writes(spark, table):
+    table.replace_days(entries(spark), ["2024-01-01"]).append(entries(spark, ("z", 9, 9)))
+    assert sorted(row.id for row in table.read().collect()) == ["c", "d", "e", "z"]
+
+
 def test_compaction_merges_scattered_days_and_keeps_rows_and_marks(spark, table):
     before = rows_of(table.append(entries(spark, ("a", 1, 1), ("z", None, 0)), {"stream": 7}).read())
     assert len(compact(table)) == 2
