@@ -42,11 +42,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
+        return self.publish_bytes(name, text.encode())
+
+    def publish_bytes(self, name: str, content: bytes) -> bool:
         """Create a file that appears whole or not at all. Returns False, changing nothing, if the name is taken."""
         draft, target = self._new_path(self._path, f"_draft-{uuid4().hex}"), self._new_path(self._path, name)
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         published = not self._files.exists(target) and self._files.rename(draft, target)
