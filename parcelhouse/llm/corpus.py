@@ -1,10 +1,12 @@
-"""A corpus folder's tables, and the production models that the queries and the pipeline train from them."""
+"""A corpus folder's tables, and the production models that the queries and the pipeline share."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelhouse.llm.piece_model import PieceModel, read_piece_model
 from parcelhouse.llm.secret_samples import labelled_samples
 from parcelhouse.llm.secret_scan import RandomnessModel, train_randomness_model
+from parcelhouse.llm.token_counts import tokenizer_path
 from parcelhouse.llm.toxicity import ToxicityModel, train_toxicity_model
 from parcelhouse.session import configure
 from parcelhouse.sources.raw import snapshot_path
@@ -31,3 +33,7 @@ def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
 def randomness_model(docs: DataFrame) -> RandomnessModel:
     """Markov models that take the languages of `docs` for ordinary."""
     return train_randomness_model(labelled_samples(docs))
+
+
+def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
+    return read_piece_model(tokenizer_path(PIECE_MODEL, tokenizer_dir))

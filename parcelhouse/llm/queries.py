@@ -7,7 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.llm import corpus, secret_scan, toxicity
+from parcelhouse.llm.backoff import backoff_scores
+from parcelhouse.llm.decontamination import flag_contaminated
+from parcelhouse.llm.html_text import extract_articles
+from parcelhouse.llm.near_duplicates import Similarity, near_duplicates
 from parcelhouse.llm.neighbours import nearest_neighbours
+from parcelhouse.llm.pieces import encode_documents
 from parcelhouse.llm.token_counts import count_tokens, tokenizer_path
 from parcelhouse.sources.scratch import scratch_path
 
@@ -55,3 +60,29 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scores = toxicity.score_toxicity(docs, corpus.toxicity_model(docs, folder))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int")
     return scores.select("doc_id", corpus.is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def document_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    return encode_documents(corpus.read(spark, folder, "documents"), corpus.piece_model(tokenizer_dir))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near copies, linked where word pairs overlap in 80 percent of their union."""
+    return near_duplicates(corpus.read(spark, folder, "documents"), Similarity(shingle_words=2))
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    articles = extract_articles(corpus.read(spark, folder, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_backoff_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well a trigram model of all other documents predicts each one."""
+    return backoff_scores(corpus.read(spark, folder, "documents"))
+
+
+def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which one it copies most fully."""
+    return flag_contaminated(corpus.read(spark, folder, "documents"), corpus.read(spark, folder, "benchmark"))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import bounds_of, places
-from parcelhouse.llm.workers import over_texts, utf8_bytes
+from parcelhouse.llm.workers import over_texts, flat_bytes
 
 # Each kind's pattern, whose last group is the secret, and the least length of that secret.
 PATTERNS = {
@@ -90,7 +90,7 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     table = padded.select("is_random", gram.alias("gram")).groupBy("is_random", "gram").count().toArrow()
 
     counts = np.zeros((2, *[len(_ALPHABET)] * (CONTEXT + 1)))
-    symbols = _SYMBOL_OF_BYTE[utf8_bytes(table["gram"].combine_chunks())[0]].reshape(-1, CONTEXT + 1)
+    symbols = _SYMBOL_OF_BYTE[flat_bytes(table["gram"].combine_chunks())[0]].reshape(-1, CONTEXT + 1)
     counts[table["is_random"].to_numpy().astype(int), *symbols.T] = table["count"].to_numpy()
     return RandomnessModel(np.log2(_transitions(counts[1]) / _transitions(counts[0])))
 

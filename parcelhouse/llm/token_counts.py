@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from parcelhouse.llm.arrays import bounds_of
 from parcelhouse.llm.subsets import rows_where
-from parcelhouse.llm.workers import cut_bytes, over_texts, utf8_bytes, whole_text
+from parcelhouse.llm.workers import cut_bytes, over_texts, flat_bytes, whole_text
 from parcelhouse.operators.joins import look_up
 from parcelhouse.sources.files import Folder
 from parcelhouse.sources.scratch import materialize, workspace
@@ -57,7 +57,7 @@ class TokenCounter:
 
     def _count_by_words(self, texts: pa.StringArray) -> np.ndarray:
         """Encode each distinct word once, with the space before it, and add up the words of each text."""
-        data, offsets = utf8_bytes(texts)
+        data, offsets = flat_bytes(texts)
         # No white space is printable ASCII or a two-byte character from U+00C0 on.
         ends_word = (data > 0x20) & (data < 0x7F)
         ends_word[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)

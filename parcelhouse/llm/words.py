@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from parcelhouse.llm.arrays import GOLDEN, bounds_of, mix, places
-from parcelhouse.llm.workers import utf8_bytes
+from parcelhouse.llm.workers import flat_bytes
 
 _SPACE = ord(" ")
 _BYTES = [bytes([code]) for code in range(256)]
@@ -58,7 +58,7 @@ def ngram_hashes(hashes: np.ndarray, bounds: np.ndarray, order: int) -> np.ndarr
 
 def _split(texts: pa.StringArray, to_spaces: bytes) -> Words:
     """Hash the words eight bytes at a time: each such limb is mixed with its position, and the limbs are added."""
-    data, offsets = utf8_bytes(texts)
+    data, offsets = flat_bytes(texts)
     padded = np.insert(data, offsets[:-1], _SPACE).tobytes().translate(to_spaces) + b" " * 8
     inside = np.frombuffer(padded, np.uint8) != _SPACE
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1

@@ -45,14 +45,18 @@ def whole_text(text: Column | str) -> Column:
 
 
 def over_texts(
-    spark: SparkSession, text: Column | str, compute: Callable[[pa.StringArray], pa.Array], returns: str
+    spark: SparkSession,
+    text: Column | str,
+    compute: Callable[[pa.StringArray], pa.Array],
+    returns: str,
+    size: int = SLICE_BYTES,
 ) -> Column:
     """A column with one value per text, which `compute` gives for an Arrow array of whole texts."""
     ship_library(spark)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in slices(texts):
+            for part in slices(texts, size):
                 yield compute(texts[part])
 
     return F.arrow_udf(in_slices, returns)(whole_text(text))
@@ -65,13 +69,13 @@ def sliced(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterat
 
 def slices(texts: pa.StringArray, size: int = SLICE_BYTES) -> list[slice]:
     """Consecutive ranges of rows with at most `size` bytes before their last text. No text is ever cut."""
-    starts = utf8_bytes(texts)[1][:-1]
+    starts = flat_bytes(texts)[1][:-1]
     firsts = np.flatnonzero(np.diff(starts // size, prepend=-1))
     return [slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)])]
 
 
-def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all strings end to end, without a copy, and the offsets between them."""
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings or binary values end to end, without a copy, and the offsets between them."""
     if not len(texts):
         return np.empty(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = texts.buffers()
