@@ -27,6 +27,9 @@ MAX_MISS_RATE = 0.001
 # What a row weighs besides its text, so that a block of short texts holds a bounded number of them too.
 _ROW_BYTES = 2048
 
+# The shingles of this much text stay in the processor's cache while every hash function passes over them.
+_SKETCHED_BYTES = 2**19
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -83,7 +86,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
     with workspace(spark) as keep:
-        sketch = over_texts(spark, "text", similarity.sketch, SKETCH)
+        sketch = over_texts(spark, "text", similarity.sketch, SKETCH, _SKETCHED_BYTES)
         sketches = keep(texts.select("id", sketch.alias("sketch")).select("id", "sketch.*"))
         linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
         sets = keep(linkable.groupBy("digest").agg(F.min("id").alias("id"), F.first("signature").alias("signature")))

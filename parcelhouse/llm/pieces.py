@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import GOLDEN, bounds_of
 from parcelhouse.llm.piece_model import Kind, Piece, PieceModel
-from parcelhouse.llm.workers import SLICE_BYTES, cut_bytes, flat_bytes, over_texts, ship_library
+from parcelhouse.llm.workers import cut_bytes, flat_bytes, over_texts, ship_library
 
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
@@ -30,6 +30,9 @@ UNKNOWN_TEXT = " ⁇ "
 _END_OF_SEGMENT, _SYMBOLS = 256, 257
 _NO_STATE = _NO_PIECE = -1
 
+# Much text at once lets more segments repeat, while few lattices at once stay in the processor's cache.
+_BYTES_AT_ONCE, _SEGMENTS_AT_ONCE = 4 * 2**20, 8192
+
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """For each row of `docs`: its `doc_id`, the piece `ids` of its whole `text`, their number `n_tokens`, and
@@ -46,7 +49,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
         return pa.StructArray.from_arrays([ids, pc.equal(shared.value.decode(ids), texts)], ["ids", "round_trip"])
 
     returns = "struct<ids: array<int>, round_trip: boolean>"
-    encoded = docs.select("doc_id", over_texts(docs.sparkSession, "text", encode, returns, 2 * SLICE_BYTES).alias("it"))
+    encoded = docs.select("doc_id", over_texts(docs.sparkSession, "text", encode, returns, _BYTES_AT_ONCE).alias("it"))
     return encoded.select("doc_id", "it.ids", F.size("it.ids").cast("bigint").alias("n_tokens"), "it.round_trip")
 
 
@@ -104,7 +107,9 @@ class PieceTransducer:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         segments = cut_bytes(data, cuts).dictionary_encode()
-        paths = self._shortest_paths(segments.dictionary).take(segments.indices)
+        firsts = range(0, len(segments.dictionary) + 1, _SEGMENTS_AT_ONCE)
+        searched = [self._shortest_paths(segments.dictionary.slice(first, _SEGMENTS_AT_ONCE)) for first in firsts]
+        paths = pa.concat_arrays(searched).take(segments.indices)
         return pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(cuts, offsets)), paths.values)
 
     def decode(self, ids: pa.ListArray) -> pa.StringArray:
