@@ -19,10 +19,6 @@ DEFAULT_SETTINGS = {
     # By default a partition is split only above 256 MB and five times the median, which leaves stragglers.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    # A small write that spans many days is bound by opening files, so it should keep all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
-    # Day folders hold small files, which the default would pack into too many tasks.
-    "spark.sql.files.openCostInBytes": "1m",
     # Unlike the default INT96, this encoding has statistics that let time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -16,11 +16,6 @@ class Folder:
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
-    @property
-    def is_local(self) -> bool:
-        """Whether it is on a local or mounted disk, not on HDFS or an object store."""
-        return self._files.getUri().getScheme() == "file"
-
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -17,6 +17,11 @@ SETTINGS = {
     # The tests compile thousands of plans, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # The tables are hundreds of tiny files on a local disk, where checksum files and vectored reads only add cost.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
 
@@ -31,9 +36,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample() -> Snapshot:
+def data_dir() -> str:
+    """The folder of the sample tables. The tests that need them are skipped where none is named."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set")
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir: str) -> Snapshot:
     """Two years of a few thousand packages."""
-    return Snapshot(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return Snapshot(os.path.join(data_dir, "sf0.01"))
 
 
 @pytest.fixture(scope="session")

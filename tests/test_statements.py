@@ -1,5 +1,6 @@
 """Every query whose result SQL can state exactly, against that statement run by DuckDB."""
 
+import os
 from collections.abc import Iterator
 from concurrent.futures import Future
 
@@ -18,6 +19,7 @@ STATED = [name for name in QUERIES if name in STATEMENTS]
 def results(spark, request) -> Iterator[dict[tuple[str, str], Future[Rows]]]:
     """The rows of every selected case. They run side by side, because on small tables one leaves most cores idle."""
     cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [case for case in cases if case["tables"] != "sample" or os.environ.get("TEST_DATA_DIR")]
 
     def run(name: str, folder: str) -> Rows:
         return rows_of(QUERIES[name](spark, folder))
@@ -32,7 +34,8 @@ def results(spark, request) -> Iterator[dict[tuple[str, str], Future[Rows]]]:
 @pytest.mark.parametrize("tables", ["odd", "sample", "empty"])
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(results, request, name, tables):
-    assert_same_rows(results[name, tables].result(), request.getfixturevalue(tables).expected(name))
+    expected = request.getfixturevalue(tables).expected(name)
+    assert_same_rows(results[name, tables].result(), expected)
 
 
 def test_date_dimension_matches_its_statement(spark, empty):
