@@ -6,15 +6,17 @@ rows touch, and so misses no package and no scan. With either, changed dimension
 transit days of untouched packages wait for the next rebuild.
 
 Both first narrow the raw tables to the packages concerned, so the deduplication and the joins work on
-the increment and not on the whole history. Each row records in `load_run` the run that last wrote it.
+the increment and not on the whole history. Of raw tables that the ingest jobs maintain, they read only
+the new folders and the days of those packages. Each row records in `load_run` the run that last wrote it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from parcelhouse.operators.day_index import DayIndex, added_since
 from parcelhouse.operators.joins import having_match, side_by_side
 from parcelhouse.operators.upsert import upsert
 from parcelhouse.plans.views import Views
@@ -67,7 +69,7 @@ def apply_delivery_changes(raw: RawTables, table_path: str, as_of: datetime) ->
     """
     table = Table(raw.spark, table_path, layouts.FACT_DELIVERIES)
     before = table.version()
-    run, loaded_until = before.number + 1, _load_marks(raw)
+    run, (new_rows, progress) = before.number + 1, _new_loads(raw, before.marks)
 
     def new_rows_by_kind(stored_and_new: DataFrame) -> DataFrame:
         # A package has at most two rows here: the stored one and the new one.
@@ -77,26 +79,20 @@ def apply_delivery_changes(raw: RawTables, table_path: str, as_of: datetime) ->
 
     if not before.folders:
         facts = Views(raw, as_of).delivery_facts.withColumn("change_kind", F.lit("inserted"))
-        table.replace(_numbered(facts, run), loaded_until)
-    elif not before.has_reached(loaded_until):
+        table.replace(_numbered(facts, run), progress)
+    elif any(source in progress for source in new_rows):
         with workspace(raw.spark) as keep:
-            touched = keep(touched_packages(raw, before.marks))
+            touched = keep(touched_packages(raw, new_rows))
             facts = Views(narrowed_to(raw, touched, keep), as_of).delivery_facts
-            upsert(table, _numbered(facts, run), "package_id", loaded_until, resolve=new_rows_by_kind)
+            upsert(table, _numbered(facts, run), "package_id", progress, resolve=new_rows_by_kind)
     change_kind = F.when(F.col("load_run") == run, F.col("change_kind")).otherwise("kept")
     return table.read().withColumn("change_kind", change_kind)
 
 
-def touched_packages(raw: RawTables, processed: Marks) -> DataFrame:
+def touched_packages(raw: RawTables, new_rows: Mapping[str, DataFrame]) -> DataFrame:
     """The packages with a new row, and those that any version of a newly loaded event names."""
-
-    def new_rows(source: str) -> DataFrame:
-        if source not in processed:
-            return raw[source]
-        return raw[source].where(F.col(LOADED_AT) > F.timestamp_micros(F.lit(processed[source])))
-
-    scanned = having_match(raw["tracking_events"], new_rows("tracking_events"), "event_id")
-    return new_rows("packages").select("package_id").union(scanned.select("package_id")).distinct()
+    scanned = _rows_with(raw, "tracking_events", new_rows["tracking_events"], "event_id")
+    return new_rows["packages"].select("package_id").union(scanned.select("package_id")).distinct()
 
 
 def narrowed_to(raw: RawTables, package_ids: DataFrame, keep: Keep) -> RawTables:
@@ -105,21 +101,27 @@ def narrowed_to(raw: RawTables, package_ids: DataFrame, keep: Keep) -> RawTables
     These include every version of each event that ever named one of them, because a later version may
     have moved the event to another package.
     """
-    events = raw["tracking_events"]
-    event_ids = keep(having_match(events, package_ids, "package_id").select("event_id"))
+    event_ids = keep(_rows_with(raw, "tracking_events", package_ids, "package_id").select("event_id"))
     return raw.replacing(
-        packages=having_match(raw["packages"], package_ids, "package_id"),
-        tracking_events=keep(having_match(events, event_ids, "event_id")),
+        packages=keep(_rows_with(raw, "packages", package_ids, "package_id")),
+        tracking_events=keep(_rows_with(raw, "tracking_events", event_ids, "event_id")),
     )
 
 
+def _rows_with(raw: RawTables, source: str, keys: DataFrame, key: str) -> DataFrame:
+    table = raw.maintained(source)
+    return DayIndex(table, key).rows_with(keys) if table else having_match(raw[source], keys, key)
+
+
 def _extend(
     table: Table, raw: RawTables, source: str, time_column: str, facts: Callable[[RawTables], DataFrame]
 ) -> Table:
     run, newest, key = table.version().number + 1, high_water_mark(table, time_column), raw[source].columns[0]
     with workspace(raw.spark) as keep:
         if newest is not None:
-            concerned = keep(raw[source].where(F.col(time_column) > newest).select("package_id").distinct())
+            stored = raw.maintained(source)
+            recent = stored.read(stored.version().days_spanning(table.version().days[-1])) if stored else raw[source]
+            concerned = keep(recent.where(F.col(time_column) > newest).select("package_id").distinct())
             raw = narrowed_to(raw, concerned, keep)
         return add_newer_rows(table, _numbered(facts(raw), run), key, time_column, newest)
 
@@ -128,7 +130,20 @@ def _numbered(facts: DataFrame, run: int) -> DataFrame:
     return facts.withColumn("load_run", F.lit(run).cast("bigint"))
 
 
-def _load_marks(raw: RawTables) -> Marks:
-    """The newest load time of each source that has rows. They load on different schedules, so each has its own."""
-    newest = (raw[source].agg(F.unix_micros(F.max(LOADED_AT)).alias(source)) for source in _CHANGING_SOURCES)
-    return {source: time for source, time in side_by_side(*newest).first().asDict().items() if time is not None}
+def _new_loads(raw: RawTables, processed: Marks) -> tuple[dict[str, DataFrame], Marks]:
+    """The rows of each source that were loaded since the marks, and the marks that cover these rows too.
+
+    Sources load on different schedules, so each has its own load time, and if it is stored, its version.
+    """
+    new_rows, marks = {}, {}
+    for source in _CHANGING_SOURCES:
+        if table := raw.maintained(source):
+            version, writer = table.version(), f"{source} version"
+            rows = table.read(version=added_since(table, processed.get(writer, 0), version))
+            marks[writer] = version.number
+        else:
+            rows = raw[source]
+        is_new = F.col(LOADED_AT) > F.timestamp_micros(F.lit(processed[source])) if source in processed else F.lit(True)
+        new_rows[source] = rows.where(is_new)
+    newest = side_by_side(*(rows.agg(F.unix_micros(F.max(LOADED_AT)).alias(name)) for name, rows in new_rows.items()))
+    return new_rows, marks | {source: time for source, time in newest.first().asDict().items() if time is not None}

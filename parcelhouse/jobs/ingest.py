@@ -1,7 +1,8 @@
 """Loading landed files and weather replies into the raw tables.
 
 Every load changes its table in one step, so a stop never loses stored rows, and every load can be
-retried with the same run time. Rejected input goes to `<table>_rejected`.
+retried with the same run time. An append with an earlier run time than the table's latest raises
+`EarlierRunError`. Rejected input goes to `<table>_rejected`.
 
 A package or event table that does not exist yet starts with the rows of `history`, which defaults to
 the plain Parquet data at `<table>.parquet`, because readers prefer the new table to that data.
@@ -34,7 +35,7 @@ from parcelhouse.sources.landing import (
 )
 from parcelhouse.sources.schemas import LOADED_AT
 from parcelhouse.sources.scratch import cached
-from parcelhouse.sources.tables import Marks, Table, run_mark
+from parcelhouse.sources.tables import Marks, Table, load_mark
 from parcelhouse.sources.weather import read_replies, weather_rows
 
 # The mark that names the last version of a table in which no id repeats.
@@ -82,9 +83,11 @@ def ingest_events(
     spark: SparkSession, landing: str, table_path: str, run_time: datetime, history: DataFrame | None = None
 ) -> Table:
     """Append the valid landed scans to the raw table, at most once per landing folder and run time."""
-    table = Table(spark, table_path, layouts.RAW_EVENTS)
+    table, marks = Table(spark, table_path, layouts.RAW_EVENTS), load_mark(landing, run_time)
+    if table.version().has_reached(marks):
+        return table
     added = _rows_to_add(table, landing, EVENT_FEED, run_time, history)
-    return table if added is None else table.append(added, run_mark(landing, run_time))
+    return table if added is None else table.append(added, marks)
 
 
 def validate_event_load(table: Table, landed: DataFrame, run_time: datetime) -> DataFrame:
@@ -105,9 +108,9 @@ def validate_event_load(table: Table, landed: DataFrame, run_time: datetime) ->
 
 def ingest_weather(landing: str, locations: DataFrame, table_path: str, run_time: datetime) -> Table:
     """Append the usable replies for active facilities, at most once per landing folder and run time."""
-    spark, marks = locations.sparkSession, run_mark(landing, run_time)
+    spark, marks = locations.sparkSession, load_mark(landing, run_time)
     table = Table(spark, table_path, layouts.RAW_WEATHER)
-    if not has_landed_files(spark, landing):
+    if table.version().has_reached(marks) or not has_landed_files(spark, landing):
         return table
     payloads = spark.read.schema(schemas.ddl(schemas.WEATHER_PAYLOADS)).parquet(landing)
     rejects = Table(spark, f"{table.path}_rejected", layouts.REJECTED_WEATHER)
@@ -189,4 +192,4 @@ def _landed_rows(table: Table, landing: str, feed: Feed, run_time: datetime) ->
     if not has_landed_files(table.spark, landing):
         return None
     landed = read_landed(table.spark, landing, feed)
-    return admit(landed, feed, table.path, run_time, run_mark(landing, run_time)).drop("file_name")
+    return admit(landed, feed, table.path, run_time, load_mark(landing, run_time)).drop("file_name")

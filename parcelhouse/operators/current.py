@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.operators.joins import splittable
+from parcelhouse.operators.joins import join_side, splittable
 from parcelhouse.sources.schemas import LOADED_AT
 
 
@@ -36,6 +36,17 @@ def current_rows(raw: DataFrame, through: str | None = None) -> DataFrame:
     return last_row(raw.where(F.col(key).isNotNull()), [key], [LOADED_AT])
 
 
+def loads_of_matching_ids(raw: DataFrame, condition: Column) -> DataFrame:
+    """All loads of the ids that meet the condition in any load, since another load may be the current one.
+
+    The condition and the span of those ids both reach the scans, so a lookup skips most of the table.
+    """
+    key = raw.columns[0]
+    ids = raw.where(condition).select(key)
+    count, lowest, highest = ids.agg(F.count(key), F.min(key), F.max(key)).first()
+    return raw.where(F.col(key).between(lowest, highest)).join(join_side(ids, count), key, "left_semi")
+
+
 def known_ids(raw: DataFrame) -> DataFrame:
     """The distinct non-null ids of a raw table."""
     key = raw.columns[0]

@@ -1,16 +1,19 @@
 """Joins from many rows to one, and ways to combine results without a join.
 
-Customers, locations and the other dimensions grow with the business, so nothing here forces a
-broadcast. Spark broadcasts a side whose size is under its threshold, and otherwise shuffles both and
+Customers, locations and the other dimensions grow with the business, so nothing here is broadcast
+uncounted. Spark broadcasts a side whose size is under its threshold, and otherwise shuffles both and
 lets adaptive execution split the partitions of hot keys.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A million rows of a few dozen bytes make a hash table of about 100 MB.
+BROADCAST_ROWS = 1_000_000
+
 _MORE_THAN_ANY_SHUFFLE = 2**24
 
 
@@ -35,6 +38,22 @@ def lacking_match(rows: DataFrame, table: DataFrame, on: str | Sequence[str]) ->
     return _filtered(rows, table, _names(on), "left_anti")
 
 
+def join_side(narrow: DataFrame, count: int) -> DataFrame:
+    """Prepare `count` narrow rows for a join with a far larger table.
+
+    Up to `BROADCAST_ROWS` are broadcast, so the large table stays where it is. More are joined by a shuffled
+    hash join, which moves the large table once but never sorts it, and whose hot keys Spark splits.
+    """
+    return narrow.hint("broadcast" if count <= BROADCAST_ROWS else "shuffle_hash")
+
+
+def within_range_of(rows: DataFrame, key: str) -> Column:
+    """A filter for the span of the rows' keys. It reaches the scan, where it skips the row groups outside."""
+    key_type = rows.schema[key].dataType
+    lowest, highest = rows.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
+    return F.col(key).between(F.lit(lowest).cast(key_type), F.lit(highest).cast(key_type))
+
+
 def splittable(table: DataFrame) -> DataFrame:
     """Prepare the small side of a join so that hot keys on the other side can be split.
 

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.operators.joins import having_match, lacking_match, stacked
+from parcelhouse.operators.day_index import DayIndex
+from parcelhouse.operators.joins import lacking_match, stacked
 from parcelhouse.sources.scratch import workspace
 from parcelhouse.sources.tables import Marks, Table
 
@@ -22,8 +23,9 @@ def upsert(
     With `resolve`, the new and the stored rows of those keys are handed to it together, and what it
     returns is stored.
 
-    Only days that hold one of the keys are rewritten; rows for other days are added as new files. A row
-    whose day changes leaves its old day in the same step, so no reader sees it twice or not at all.
+    Only the days that the key's index names are read, and only those that lose a stored row are rewritten;
+    rows for other days are added as new files. A row whose day changes leaves its old day in the same
+    step, so no reader sees it twice or not at all.
     """
     base = table.version()
     if base.has_reached(marks):
@@ -33,16 +35,14 @@ def upsert(
 
     with workspace(table.spark) as keep:
         rows = keep(rows)
-        candidates = table.read(version=base).where(within_range_of(rows, key))
-        days = table.days_of(having_match(candidates, rows, key))
-
-        stored = table.read(days, base)
-        winners = resolve(stacked([having_match(stored, rows, key), rows])) if resolve else rows
-        return table.replace_days(stacked([lacking_match(stored, rows, key), winners]), days, marks, base)
-
-
-def within_range_of(rows: DataFrame, key: str) -> Column:
-    """A filter for the span of the rows' keys. Keys grow with time, so it skips most row groups of old days."""
-    key_type = rows.schema[key].dataType
-    lowest, highest = rows.agg(F.min(key).cast("string"), F.max(key).cast("string")).first()
-    return F.col(key).between(F.lit(lowest).cast(key_type), F.lit(highest).cast(key_type))
+        stored = DayIndex(table, key).rows_with(rows, base)
+        winners = resolve(stacked([stored, rows])) if resolve else rows
+        both = stacked([stored.withColumn("_had", F.lit(1)), winners.withColumn("_gets", F.lit(1))])
+        copies = (F.count(name).alias(name) for name in ("_had", "_gets"))
+        tally = keep(both.groupBy(*both.drop("_had", "_gets").columns).agg(*copies))
+
+        days = table.days_of(tally.where(F.col("_gets") < F.col("_had")))
+        missing = F.col("_gets") - F.when(table.is_on(days), 0).otherwise(F.col("_had"))
+        added = tally.withColumn("_gets", F.explode(F.array_repeat(F.lit(1), missing.cast("int"))))
+        changed = stacked([lacking_match(table.read(days, base), rows, key), added.drop("_had", "_gets")])
+        return table.replace_days(changed, days, marks, base)

@@ -28,7 +28,8 @@ class RawTables:
     def __init__(self, spark: SparkSession, folder: str, **tables: DataFrame):
         self.spark = configure(spark)
         self.folder = folder
-        self._tables = tables
+        self._stand_ins = tables
+        self._tables = dict(tables)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._tables:
@@ -41,7 +42,12 @@ class RawTables:
 
     def replacing(self, **tables: DataFrame) -> "RawTables":
         """The same tables, except that the given DataFrames stand in for some."""
-        return RawTables(self.spark, self.folder, **(self._tables | tables))
+        return RawTables(self.spark, self.folder, **(self._stand_ins | tables))
+
+    def maintained(self, name: str) -> Table | None:
+        """The stored table behind a name, if there is one. Jobs can read it day by day instead of whole."""
+        table = self._stored(name)
+        return table if name not in self._stand_ins and table.exists() else None
 
     def _stored(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")

@@ -154,6 +154,17 @@ WEATHER = {
     LOADED_AT: "timestamp",
 }
 
+LANE_RATES = {
+    "rate_id": "bigint",
+    "from_location_id": "string",
+    "to_location_id": "string",
+    "vehicle_type": "string",
+    "cents_per_lb": "bigint",
+    "minutes": "bigint",
+}
+
+HUB_LIMITS = {"location_id": "string", "max_daily_lbs": "double"}
+
 STATE_CODES = {"state_code": "string", "state_name": "string", "region": "string", "timezone": "string"}
 
 STATUS_CODES = {
@@ -173,6 +184,8 @@ RAW_TABLES = {
     "vehicles": VEHICLES,
     "weather_payloads": WEATHER_PAYLOADS,
     "weather": WEATHER,
+    "lane_rates": LANE_RATES,
+    "hub_limits": HUB_LIMITS,
     "state_codes": STATE_CODES,
     "status_codes": STATUS_CODES,
 }

@@ -11,7 +11,8 @@ readers keep their files until the storage's own retention rule expires them.
 """
 
 import json
-from bisect import bisect_left
+import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -21,7 +22,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.functions.times import in_utc
+from parcelhouse.functions.times import in_utc, instant
 from parcelhouse.session import configure, run_together
 from parcelhouse.sources.files import Folder
 from parcelhouse.sources.schemas import Columns, ddl
@@ -34,6 +35,7 @@ _DAY_PARTITIONS = 1_024
 
 # How far each writer has come. Marks are published with the rows, so a retry can tell that they are in.
 Marks = Mapping[str, int]
+_LOAD = "load "
 
 
 def run_mark(writer: str, run_time: datetime) -> Marks:
@@ -41,6 +43,15 @@ def run_mark(writer: str, run_time: datetime) -> Marks:
     return {writer: round(in_utc(run_time).timestamp() * 1_000_000)}
 
 
+def load_mark(landing: str, run_time: datetime) -> Marks:
+    """The mark of one load of a landing folder. A table keeps only those of its latest run time."""
+    return run_mark(f"{_LOAD}{landing}", run_time)
+
+
+class EarlierRunError(ValueError):
+    """A load's run time lies before that of a stored load. Nothing was loaded; give it a later run time."""
+
+
 class ConcurrentWriteError(RuntimeError):
     """Another writer changed the table first. Nothing was published, and the job can be run again."""
 
@@ -82,7 +93,14 @@ class Version:
     @property
     def days(self) -> list[str]:
         """The stored days of a partitioned table, earliest first."""
-        return sorted(set(self.folder_days) - {_NULL_DAY}, key=lambda day: (len(day), day))
+        return sorted(set(self.folder_days) - {_NULL_DAY}, key=_in_time_order)
+
+    def days_spanning(self, first: str | None, last: str | None = None) -> list[str]:
+        """The stored days whose folders can hold rows of these dates. A month's folder is named by its first day."""
+        days = self.days
+        begin = bisect_right(days, _in_time_order(first), key=_in_time_order) if first else 0
+        end = bisect_right(days, _in_time_order(last), key=_in_time_order) if last else len(days)
+        return days[max(begin - 1, 0) : end]
 
     def paths(self, days: Collection[str] | None = None) -> list[str]:
         """The folders of some days, or the fewest folders that hold the whole table."""
@@ -92,13 +110,22 @@ class Version:
         return sorted({name if _write_of(name) in trimmed else _write_of(name) for name in self.folders})
 
     def has_reached(self, marks: Marks | None) -> bool:
-        """Whether there are marks, and every one of their writers has come at least that far."""
+        """Whether there are marks, and every one of their writers has come at least that far.
+
+        A load from before the latest one is refused. It could not be told from a retry, and the jobs that
+        go by load time would never see its rows.
+        """
+        if min(_loads(marks or {}).values(), default=math.inf) < max(_loads(self.marks).values(), default=-math.inf):
+            raise EarlierRunError("The table already holds a load with a later run time.")
         return bool(marks) and all(writer in self.marks and self.marks[writer] >= marks[writer] for writer in marks)
 
     def followed_by(self, columns: Columns, folders: list[str], marks: Marks | None) -> "Version":
         dropped = set(self.folders) - set(folders)
         trimmed = {*self.trimmed_writes, *map(_write_of, dropped)} & set(map(_write_of, folders))
-        return Version(self.number + 1, dict(columns), folders, {**self.marks, **(marks or {})}, sorted(trimmed))
+        marks = {**self.marks, **(marks or {})}
+        latest_load = max(_loads(marks).values(), default=None)
+        marks = {writer: at for writer, at in marks.items() if at == latest_load or not writer.startswith(_LOAD)}
+        return Version(self.number + 1, dict(columns), folders, marks, sorted(trimmed))
 
 
 class Table:
@@ -131,6 +158,13 @@ class Table:
         reader = self.spark.read.schema(ddl(columns)).option("basePath", f"{self.path}/data")
         return reader.parquet(*folders).select(*columns)
 
+    def between(self, column: str, first: datetime | None = None, last: datetime | None = None) -> DataFrame:
+        """The rows within two times, both included, of the column that the days derive from. No other day is listed."""
+        version, dates = self.version(), (end and in_utc(end).date().isoformat() for end in (first, last))
+        rows = self.read(version.days_spanning(*dates), version)
+        rows = rows.where(F.col(column) >= instant(first)) if first else rows
+        return rows.where(F.col(column) <= instant(last)) if last else rows
+
     def day(self) -> Column:
         """The day under which a row is stored."""
         return F.expr(self.layout.day_from) if self.layout.day_from else F.col(self.layout.day)
@@ -139,6 +173,10 @@ class Table:
         """The days that the rows belong to. The calendar bounds their number, however many rows there are."""
         return {day or _NULL_DAY for (day,) in rows.select(self.day().cast("string")).distinct().collect()}
 
+    def is_on(self, days: Collection[str]) -> Column:
+        """Whether a row belongs to one of the days."""
+        return F.coalesce(self.day().cast("string"), F.lit(_NULL_DAY)).isin(list(days))
+
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
         """Make the rows the table's whole content."""
         base = self.version()
@@ -217,6 +255,14 @@ def replace_tables(folder: str, contents: Mapping[str, DataFrame]) -> dict[str,
     return dict(zip(contents, run_together(spark, writes), strict=True))
 
 
+def _loads(marks: Marks) -> Marks:
+    return {writer: at for writer, at in marks.items() if writer.startswith(_LOAD)}
+
+
+def _in_time_order(day: str) -> tuple[int, str]:
+    return len(day), day
+
+
 def _version_file(number: int) -> str:
     return f"{number:012d}.json"
 

@@ -124,22 +124,6 @@ def assert_same_rows(actual: DataFrame | Rows, expected: DataFrame | Rows, toler
         assert not differences, f"{differences} in the row that starts with {list(got.values())[:3]}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for one block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 class Stopped(Exception):
     """Stands for a job being killed."""
 
@@ -158,6 +142,21 @@ def stopping_before(table_name: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def days_read(path: str) -> Iterator[set[str]]:
+    """Yield a set that gathers the days of the table at `path` whose files the block opens for reading."""
+    read, days = Table.read, set()
+
+    def watched(table: Table, *arguments: object, **options: object) -> DataFrame:
+        rows = read(table, *arguments, **options)
+        if table.path == path:
+            days.update(Path(file).parent.name.partition("=")[2] for file in rows.inputFiles())
+        return rows
+
+    with patch.object(Table, "read", watched):
+        yield days
+
+
 def package(package_id: str | None, **changes: object) -> dict:
     return {
         "package_id": package_id,

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 
@@ -9,7 +10,7 @@ from parcelhouse.jobs import ingest
 from parcelhouse.sources import layouts
 from parcelhouse.sources.landing import EVENT_FEED, PACKAGE_FEED
 from parcelhouse.sources.raw import SNAPSHOT_TIME, RawTables
-from parcelhouse.sources.tables import Table
+from parcelhouse.sources.tables import EarlierRunError, Table
 from tests import awkward
 from tests.support import assert_same_rows, frame, land, package, rows_of, stopping_before, weather_reply
 
@@ -75,6 +76,27 @@ def test_an_event_load_appends_once_per_run(spark, odd, tmp_path):
     assert events.read().count() == len(awkward.TRACKING_EVENTS) + 2 * 4
 
 
+def test_an_earlier_run_time_is_refused_and_loads_nothing(spark, odd, tmp_path):
+    scans, replies = (f"{odd.path}/{name}.parquet" for name in ("event_drops", "weather_payloads"))
+    loads = [
+        partial(ingest.ingest_events, spark, scans, f"{tmp_path}/events"),
+        partial(ingest.ingest_weather, replies, RawTables(spark, odd.path)["locations"], f"{tmp_path}/weather"),
+    ]
+    for load in loads:
+        table = load(SNAPSHOT_TIME)
+        with pytest.raises(EarlierRunError):
+            load(SNAPSHOT_TIME - timedelta(minutes=30))
+        assert table.version().number == Table(spark, f"{table.path}_rejected").version().number == 1
+
+
+def test_a_table_keeps_only_the_marks_of_its_latest_run_time(spark, tmp_path):
+    for landing, minutes in [("a", 0), ("b", 30), ("c", 30), ("b", 30)]:
+        land(tmp_path / landing / "scans.parquet", "event_drops", awkward.EVENT_DROPS[:1])
+        run_time = SNAPSHOT_TIME + timedelta(minutes=minutes)
+        table = ingest.ingest_events(spark, f"{tmp_path}/{landing}", f"{tmp_path}/events", run_time)
+    assert (table.read().count(), len(table.version().marks)) == (3, 2)
+
+
 def load_weather(spark, odd, folder, replies: list[dict]) -> Table:
     land(folder / "landing" / "replies.parquet", "weather_payloads", replies)
     locations = RawTables(spark, odd.path)["locations"]

@@ -3,8 +3,8 @@
 import pytest
 
 from parcelhouse.plans.queries import stg_tracking_events
-from parcelhouse.session import configure, run_together
-from tests.support import assert_same_rows, settings
+from parcelhouse.session import configure, run_together, settings
+from tests.support import assert_same_rows
 
 
 def test_results_do_not_depend_on_the_settings_that_the_session_came_with(spark, odd):
@@ -18,8 +18,8 @@ def test_results_do_not_depend_on_the_settings_that_the_session_came_with(spark,
 
 
 def test_tuning_defaults_give_way_to_the_caller(spark):
-    with settings(spark, {"spark.sql.files.openCostInBytes": "9m"}):
-        assert configure(spark).conf.get("spark.sql.files.openCostInBytes") == "9m"
+    with settings(spark, {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "9m"}):
+        assert configure(spark).conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes") == "9m"
 
 
 def test_a_failed_action_is_raised_after_the_others_have_finished(spark):

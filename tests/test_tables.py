@@ -12,11 +12,11 @@ from pyspark.errors import AnalysisException
 from parcelhouse.jobs import exports
 from parcelhouse.jobs.maintenance import compact
 from parcelhouse.operators.upsert import upsert
-from parcelhouse.sources import formats
+from parcelhouse.sources import formats, layouts
 from parcelhouse.sources.raw import RawTables
 from parcelhouse.sources.scratch import materialize, shared_folder, workspace
 from parcelhouse.sources.tables import ConcurrentWriteError, Layout, Table
-from tests.support import assert_same_rows, frame, rows_of, scan, stopping_before
+from tests.support import assert_same_rows, at, days_read, frame, rows_of, scan, stopping_before
 
 COLUMNS = {"id": "string", "day": "date", "value": "bigint"}
 
@@ -60,6 +60,43 @@ def test_an_upsert_moves_rows_and_rewrites_only_their_old_days(spark, table):
     assert untouched < set(table.read().inputFiles())
 
 
+def test_an_upsert_reads_only_the_days_of_its_keys_even_with_an_outlier(spark, table):
+    table.replace(entries(spark, *((f"K{day}000", day, 1) for day in range(1, 10))))
+    upsert(table, entries(spark, ("K9000", 9, 2)), "id")
+    with days_read(table.path) as days:
+        upsert(table, entries(spark, ("K1000", 1, 3), ("K9000", 9, 3)), "id")
+    assert days == {"2024-01-01", "2024-01-09"}
+    assert sorted(row.value for row in table.read().collect()) == [1] * 7 + [3, 3]
+
+
+def test_a_day_in_which_no_row_changes_is_not_rewritten(spark, table):
+    before = set(table.read().inputFiles())
+    assert upsert(table, entries(spark, ("a", 1, 1), ("e", None, 1)), "id").version().number == 1
+    upsert(table, entries(spark, ("a", 1, 1), ("new", 1, 1)), "id")
+    assert before < set(table.read().inputFiles()) and table.read().count() == 6
+
+
+def test_the_day_index_stays_right_when_it_is_written_anew(spark, table, monkeypatch):
+    monkeypatch.setattr("parcelhouse.operators.day_index._MAX_WRITES", 1)
+    for key, day in [("K1000", 5), ("K2000", 6), ("c", 7), ("K1000", 8)]:
+        upsert(table, entries(spark, (key, day, 2)), "id")
+    assert table.version().days == [f"2024-01-0{day}" for day in (1, 3, 6, 7, 8)]
+    assert len(Table(spark, f"{table.path}/days_by_id").version().folders) == 1
+
+
+@pytest.mark.parametrize(
+    ("layout", "column", "folders"),
+    [(layouts.RAW_EVENTS, "event_timestamp", {"2024-02-10"}), (layouts.DIM_CUSTOMERS, "valid_from", {"2024-02-01"})],
+)
+def test_time_bounds_prune_the_folders_that_derive_from_the_time(spark, tmp_path, layout, column, folders):
+    times = ["2024-01-31T23:59:59", "2024-02-10T05:00:00", "2024-02-10T09:00:00", "2024-03-01T00:00:00"]
+    rows = frame(spark, [scan(time, "P", "in_transit", time) for time in times], "tracking_events")
+    table = Table(spark, str(tmp_path), layout).replace(rows.withColumnRenamed("event_timestamp", column))
+    with days_read(table.path) as days:
+        found = Table(spark, table.path).between(column, at("2024-02-10T06:00:00"), at("2024-02-29T00:00:00"))
+    assert (days, [row.event_id for row in found.collect()]) == (folders, times[2:3])
+
+
 def test_a_dropped_day_stays_dropped_through_later_writes(spark, table):
     table.replace_days(entries(spark), ["2024-01-01"]).append(entries(spark, ("z", 9, 9)))
     assert sorted(row.id for row in table.read().collect()) == ["c", "d", "e", "z"]

@@ -10,9 +10,10 @@ from parcelhouse.jobs.models import PUBLISHED_MODELS
 from parcelhouse.jobs.queries import daily_batch_run
 from parcelhouse.jobs.staging import rebuild_staging
 from parcelhouse.jobs.warehouse import build_models, check_models, model_table
+from parcelhouse.sources import layouts
 from parcelhouse.sources.raw import SNAPSHOT_TIME, RawTables
 from parcelhouse.sources.tables import Table
-from tests.support import assert_same_rows, by_key, frame, package, scan, stopping_before
+from tests.support import assert_same_rows, by_key, days_read, frame, package, scan, stopping_before
 
 NEXT_LOAD = "2024-12-21T06:00:00"
 
@@ -139,6 +140,31 @@ def test_applying_changes_equals_a_rebuild(spark, odd, tmp_path):
     assert {row.change_kind for row in repeated.collect()} == {"kept"}
 
 
+def test_a_change_to_one_day_reads_only_the_days_that_it_affects(spark, odd, tmp_path):
+    packages = [package(f"P{day}000", created_at=f"2024-12-0{day}T08:00:00") for day in range(1, 10)]
+    scans = [scan(f"E{day}000", f"P{day}000", "picked_up", f"2024-12-0{day}T09:00:00") for day in range(1, 10)]
+    Table(spark, f"{tmp_path}/packages", layouts.RAW_PACKAGES).replace(frame(spark, packages, "packages"))
+    events = Table(spark, f"{tmp_path}/tracking_events", layouts.RAW_EVENTS)
+    dimensions = {name: RawTables(spark, odd.path)[name] for name in ("customers", "locations", "drivers")}
+
+    def load(*new_scans: dict):
+        events.append(frame(spark, new_scans, "tracking_events"))
+        raw = RawTables(spark, str(tmp_path), **dimensions)
+        return incremental.apply_delivery_changes(raw, f"{tmp_path}/facts", SNAPSHOT_TIME)
+
+    later = [
+        scan(f"E3{number}", "P3000", "delivered", "2024-12-04T10:00:00", _loaded_at=f"2024-12-2{number[-1]}T06:00:00")
+        for number in ("001", "002")
+    ]
+    load(*scans)
+    load(later[0])
+    with days_read(events.path) as of_scans, days_read(f"{tmp_path}/packages") as of_packages:
+        facts = load(later[1])
+    assert (of_scans, of_packages) == ({"2024-12-03", "2024-12-04"}, {"2024-12-03"})
+    rebuilt = odd.expected("fact_deliveries", packages=packages, tracking_events=scans + later)
+    assert_same_rows(facts.drop("change_kind", "load_run"), rebuilt)
+
+
 def test_changes_can_be_applied_to_the_table_that_the_build_wrote(spark, odd, tmp_path):
     build_models(raw_with(spark, odd, [package("built")], []), str(tmp_path), SNAPSHOT_TIME, ["fact_deliveries"])
     path, packages = model_table(spark, str(tmp_path), "fact_deliveries").path, [package("built")]
