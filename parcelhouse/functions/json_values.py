@@ -11,7 +11,9 @@ def json_object(text: Column, fields: str) -> Column:
 
     Spark's parser takes a list for its first object, and ignores whatever follows a complete value. So
     the text is parsed as the only element of a list, and counts only if the marker behind it is reached.
+    Text that closes that list by itself cannot also be the value of a field, which is checked as well.
     """
+    is_one_value = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit("}"))).isNotNull()
     wrapped = F.concat(F.lit('{"objects":['), text, F.lit('],"complete":true}'))
     parsed = F.from_json(wrapped, f"objects array<struct<{fields}>>, complete boolean, fault string", _STANDARD_JSON)
 
@@ -19,7 +21,7 @@ def json_object(text: Column, fields: str) -> Column:
         return F.when(found.complete & found.fault.isNull() & (F.size(found.objects) == 1), F.get(found.objects, 0))
 
     # Passing through a one-element array lets the result be used four times but parsed once.
-    return F.transform(F.array(parsed), only_object)[0]
+    return F.when(is_one_value, F.transform(F.array(parsed), only_object)[0])
 
 
 def has_elements(list_text: Column) -> Column:

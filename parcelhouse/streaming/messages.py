@@ -22,15 +22,6 @@ def read_messages(spark: SparkSession, source: str, files_per_batch: int | None
     return file_stream(spark, source, TRACKING_MESSAGES, files_per_batch)
 
 
-def without_redeliveries(messages: DataFrame, retention: str = "24 hours") -> DataFrame:
-    """Each message of a stream once, keeping state only for as long as the broker can redeliver.
-
-    The watermark follows the broker's clock, which wrong scanner clocks cannot move. It does assume that
-    messages arrive in about the order of publishing: one that is more than `retention` behind is dropped.
-    """
-    return messages.withWatermark("publish_time", retention).dropDuplicatesWithinWatermark(["message_id"])
-
-
 def parse_messages(messages: DataFrame) -> DataFrame:
     """Add the typed event fields, and the `reason` why a message is unusable, which is null if it is not."""
     payload, unreadable = F.col("payload"), F.col("event").isNull()

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from parcelhouse.operators.current import current_rows
 from parcelhouse.sources.raw import RawTables, snapshot_path
+from parcelhouse.sources.schemas import TRACKING_MESSAGES, ddl
 from parcelhouse.sources.scratch import scratch_path
 from parcelhouse.streaming import sinks
-from parcelhouse.streaming.messages import read_messages, without_redeliveries
+from parcelhouse.streaming.messages import read_messages
+from parcelhouse.streaming.reconciliation import reconcile
 from parcelhouse.streaming.runner import drain
 
 
@@ -21,9 +23,7 @@ def stream_ingest_tracking_events(spark: SparkSession, data_dir: str, work_dir:
 
 def stream_distinct_messages(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """The stream table without the broker's redeliveries. Events that were sent again on purpose stay."""
-    sink = sinks.StreamTable(spark, _path(spark, work_dir, "distinct_messages"))
-    drain(without_redeliveries(_messages(spark, data_dir)), sink, sink.progress_dir)
-    return sink.read()
+    return _drained(sinks.DistinctMessages(spark, _path(spark, work_dir, "distinct_messages")), data_dir)
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -54,14 +54,17 @@ def stream_hourly_scan_counts(spark: SparkSession, data_dir: str, work_dir: str
     return _drained(sinks.HourlyCounts(spark, _path(spark, work_dir, "hourly_scan_counts")), data_dir)
 
 
-def _path(spark: SparkSession, work_dir: str | None, name: str) -> str:
-    return f"{work_dir or scratch_path(spark, 'stream')}/{name}"
+def reconcile_stream_with_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event that the messages or the batch loads lack, or that they hold differently. It is a batch job."""
+    events = RawTables(spark, data_dir)["tracking_events"]
+    messages = spark.read.schema(ddl(TRACKING_MESSAGES)).parquet(snapshot_path(data_dir, "tracking_messages"))
+    return reconcile(messages, events)
 
 
-def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_messages(spark, snapshot_path(data_dir, "tracking_messages"))
+def _path(spark: SparkSession, work_dir: str | None, name: str) -> str:
+    return f"{work_dir or scratch_path(spark, 'stream')}/{name}"
 
 
 def _drained(sink: sinks.TableSink, data_dir: str) -> DataFrame:
-    drain(_messages(sink.table.spark, data_dir), sink, sink.progress_dir)
+    drain(read_messages(sink.table.spark, snapshot_path(data_dir, "tracking_messages")), sink, sink.progress_dir)
     return sink.read()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from parcelhouse.functions.text import upper_code
 from parcelhouse.jobs.ingest import admit, rejects_table
 from parcelhouse.operators.current import current_rows, first_row
-from parcelhouse.operators.joins import having_match, stacked
+from parcelhouse.operators.joins import having_match, lacking_match, stacked, within_range_of
 from parcelhouse.operators.upsert import upsert
 from parcelhouse.plans.deliveries import is_delivery_scan, is_exception_scan
 from parcelhouse.sources import layouts, schemas
@@ -68,8 +68,27 @@ class StreamTable(TableSink):
 
     def __call__(self, messages: DataFrame, marks: Marks) -> None:
         with cached(parse_messages(messages)) as parsed:
-            self.table.append(valid_events(parsed).withColumn("event_date", F.to_date("event_timestamp")), marks)
-            self.dead_letters.append(dead_letters(parsed), marks)
+            self._add(self.table, valid_events(parsed).withColumn("event_date", F.to_date("event_timestamp")), marks)
+            self._add(self.dead_letters, dead_letters(parsed), marks)
+
+    def _add(self, table: Table, rows: DataFrame, marks: Marks) -> None:
+        table.append(rows, marks)
+
+
+class DistinctMessages(StreamTable):
+    """The stream table and its dead letters with every message once, however late it or a redelivery comes.
+
+    A redelivery repeats the publish time too, so only the stored rows of the batch's own days can be copies.
+    """
+
+    LAYOUT = Layout("publish_date", "to_date(publish_time)", ("message_id",), StreamTable.LAYOUT.columns)
+
+    def _add(self, table: Table, rows: DataFrame, marks: Marks) -> None:
+        base = table.version()
+        if base.folders:
+            stored = table.read(table.days_of(rows), base).where(within_range_of(rows, "message_id"))
+            rows = lacking_match(rows, stored, "message_id")
+        table.replace_days(rows.distinct(), (), marks, base)
 
 
 class MainEvents(TableSink):

@@ -164,6 +164,10 @@ TRACKING_MESSAGES = [
                 f"{_COMPLETE} and more",
                 f"{_COMPLETE},{_COMPLETE}",
                 _COMPLETE + "]}",
+                _COMPLETE + '],"x":[1',
+                _COMPLETE + '],"complete":true} junk',
+                '1,2],"objects":[' + _COMPLETE,
+                _COMPLETE + "}",
                 _COMPLETE.replace('"', "'"),
                 _FIRST | {"package_id": None, "latitude": "no fix"},
                 _FIRST | {"latitude": "40.5"},

@@ -8,13 +8,14 @@ from pyspark.errors import StreamingQueryException
 from parcelhouse.operators.current import current_rows
 from parcelhouse.sources.raw import SNAPSHOT_TIME, RawTables
 from parcelhouse.streaming import sinks
-from parcelhouse.streaming.messages import read_messages, without_redeliveries
+from parcelhouse.streaming.messages import read_messages
 from parcelhouse.streaming.runner import drain, landed_event_stream, start_stream
 from tests import awkward
 from tests.support import Stopped, assert_same_rows, by_key, land, message, scan, stopping_before
 
 SINKS = {
     "stream_ingest_tracking_events": sinks.StreamTable,
+    "stream_distinct_messages": sinks.DistinctMessages,
     "stream_dead_letters": sinks.DeadLetters,
     "stream_merge_to_main": sinks.MainEvents,
     "stream_dedup_events": sinks.DeduplicatedFeed,
@@ -66,17 +67,28 @@ def test_two_streams_can_feed_one_table(spark, odd, tmp_path):
 
 
 def test_redeliveries_are_dropped_across_restarts_whatever_the_scanner_clocks(spark, tmp_path):
-    sink = sinks.StreamTable(spark, f"{tmp_path}/events")
+    sink = sinks.DistinctMessages(spark, f"{tmp_path}/events")
     future = message(1, "2024-12-30T00:00:00", scan("future", "P", "in_transit", "2031-01-01T00:00:00"))
     past = message(2, "2024-12-30T23:00:00", scan("past", "P", "in_transit", "2018-01-01T00:00:00"))
     for number, messages in enumerate([[future, future], [past], [future, past]]):
         land(tmp_path / "topic" / f"{number}.parquet", "tracking_messages", messages)
-        drain(without_redeliveries(read_messages(spark, f"{tmp_path}/topic")), sink, sink.progress_dir)
+        drain(read_messages(spark, f"{tmp_path}/topic"), sink, sink.progress_dir)
     assert set(by_key(sink.read(), "event_id")) == {"future", "past"}
 
 
+@pytest.mark.parametrize("order", ["old new old", "new old new"])
+def test_files_that_are_weeks_apart_lose_no_message_in_either_order(spark, tmp_path, order):
+    sink, published = sinks.DistinctMessages(spark, f"{tmp_path}/events"), {"old": "2024-11-01", "new": "2024-12-30"}
+    for number, age in enumerate(order.split()):
+        time, first_id = f"{published[age]}T00:00:00", 10 * (age == "new")
+        messages = [message(first_id, time, scan(age, "P", "in_transit", time)), message(first_id + 1, time, age)]
+        land(tmp_path / "topic" / f"{number}.parquet", "tracking_messages", messages)
+        drain(read_messages(spark, f"{tmp_path}/topic"), sink, sink.progress_dir)
+    assert set(by_key(sink.read(), "event_id")) == set(by_key(sink.dead_letters.read(), "payload")) == {"old", "new"}
+
+
 def test_a_stateful_stream_recovers_from_a_stop_after_its_batch_was_stored(spark, tmp_path):
-    sink = sinks.StreamTable(spark, f"{tmp_path}/events")
+    sink = sinks.DistinctMessages(spark, f"{tmp_path}/events")
     first, second = (message(n, "2024-12-30T00:00:00", scan(f"E{n}", "P", "x", "2024-12-30T00:00:00")) for n in (1, 2))
 
     def store_then_stop(batch, marks) -> None:
@@ -84,7 +96,7 @@ def test_a_stateful_stream_recovers_from_a_stop_after_its_batch_was_stored(spark
         raise Stopped("killed after storing")
 
     land(tmp_path / "topic" / "1.parquet", "tracking_messages", [first])
-    messages = without_redeliveries(read_messages(spark, f"{tmp_path}/topic"))
+    messages = read_messages(spark, f"{tmp_path}/topic")
     with pytest.raises(StreamingQueryException, match="killed after storing"):
         drain(messages, store_then_stop, sink.progress_dir)
     land(tmp_path / "topic" / "2.parquet", "tracking_messages", [first, second])
