@@ -1,20 +1,21 @@
 """The reports, run on a folder of raw tables."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelhouse.analytics import deliveries, facilities, network, volume, weather
 from parcelhouse.analytics.conformance import sequence_conformance
 from parcelhouse.analytics.identity import identity_groups
+from parcelhouse.analytics.loyalty import repeat_business
 from parcelhouse.analytics.pricing import rate_audit
-from parcelhouse.analytics.routing import HaulCosts, plan_network
+from parcelhouse.analytics.routing import plan_network
 from parcelhouse.operators.current import current_rows
 from parcelhouse.plans.deliveries import with_scan_summary
 from parcelhouse.plans.dimensions import driver_dimension
 from parcelhouse.plans.staging import stage_fleet
 from parcelhouse.plans.views import Views
-from parcelhouse.sources.raw import RawTables
+from parcelhouse.sources.raw import SNAPSHOT_TIME, RawTables
 from parcelhouse.sources.weather import active_facilities
 
 MAIN_HUB = "LOC00000001"
@@ -105,10 +106,19 @@ def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_groups(Views.over(spark, data_dir).customers)
 
 
-def route_network_optimization(spark: SparkSession, data_dir: str, costs: HaulCosts = HaulCosts()) -> DataFrame:
-    """Each hub-to-hub flow moved to its cheapest proven transfer hub, and loaded onto the origin hub's fleet."""
+def route_network_optimization(spark: SparkSession, data_dir: str, extra_hours: int = 0) -> DataFrame:
+    """Hub-to-hub freight moved to cheaper proven transfer hubs, and loaded onto the origin hub's fleet.
+
+    A hub that is slower than the present one is only accepted up to `extra_hours`.
+    """
     views = Views.over(spark, data_dir)
-    return plan_network(views.packages, views.scans(), views.locations, stage_fleet(views.raw["vehicles"]), costs)
+    fleet, rates, limits = stage_fleet(views.raw["vehicles"]), views.raw["lane_rates"], views.raw["hub_limits"]
+    return plan_network(views.packages, views.scans(), views.locations, fleet, rates, limits, extra_hours)
+
+
+def repeat_business_by_first_delivery(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """How often senders ship again after their first package was on time, late, held, returned or lost."""
+    return repeat_business(Views.over(spark, data_dir, as_of).packages, as_of)
 
 
 def _daily_weather(raw: RawTables) -> DataFrame:

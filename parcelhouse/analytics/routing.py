@@ -1,122 +1,170 @@
-"""A line-haul plan: the best transfer hub for each flow, and the vehicles that carry it.
+"""A line-haul plan for an average day: a cheaper transfer hub where there is one, and the vehicles for each load.
 
-A flow is the packages of one service between an origin hub and a destination hub. The plan chooses
-among all transfer hubs that the flow has been seen to use, so every choice rests on measured times.
+A flow is the packages of one service between an origin hub and a destination hub, and a routing is the part
+of it that went by one transfer hub. A routing can move to any other hub that its flow has been seen to use,
+so every choice rests on measured times. Costs are the lane rates, and hubs take no more than their limits.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parcelhouse.codes import MAX_PLAUSIBLE_TRANSIT_HOURS, MAX_WEIGHT_LBS
-from parcelhouse.functions.measures import miles_between, named, or_zero
-from parcelhouse.functions.text import trimmed
+from parcelhouse.functions.measures import is_finite, named, or_zero
 from parcelhouse.functions.times import whole_minutes
-from parcelhouse.operators.allocation import fill_in_order
-from parcelhouse.operators.joins import in_role, look_up
+from parcelhouse.operators.allocation import dedicate, fill_in_order
+from parcelhouse.operators.current import first_row
+from parcelhouse.operators.joins import having_match, look_up, renamed, stacked
+from parcelhouse.operators.ordering import SlicedOrder
 from parcelhouse.plans.staging import SCAN_ORDER
 from parcelhouse.sources.scratch import materialize
 
 FLOW = ("origin_hub_id", "destination_hub_id", "service_type")
+ROUTING = (*FLOW, "current_hub_id")
 
+# A routing's time is pulled toward its flow's as if by this many more packages, so a few lucky trips win nothing.
+PRIOR_PACKAGES = 5
 
-@dataclass(frozen=True)
-class HaulCosts:
-    """What a package costs per hour and per mile between hubs.
-
-    A transfer hub's mean hours are pulled toward those of its whole flow as if by `prior_packages`
-    more packages, so that a few lucky trips cannot win a flow.
-    """
+# Loads are shared out in exact billionths of a pound.
+_POUNDS = "decimal(28, 9)"
 
-    per_hour: float = 0.05
-    per_mile: float = 0.002
-    prior_packages: float = 5.0
+_PLAN_COLUMNS = """
+    transfer_hub_id next_stop_id packages untimed_packages unweighed_packages daily_lbs
+    current_hours planned_hours current_cents_per_lb planned_cents_per_lb vehicle_type vehicle_id assigned_lbs
+""".split()
 
 
 def plan_network(
-    packages: DataFrame, scans: DataFrame, locations: DataFrame, vehicles: DataFrame, costs: HaulCosts = HaulCosts()
+    packages: DataFrame,
+    scans: DataFrame,
+    locations: DataFrame,
+    vehicles: DataFrame,
+    lane_rates: DataFrame,
+    hub_limits: DataFrame,
+    extra_hours: int = 0,
 ) -> DataFrame:
-    """One row per flow and vehicle, with the pounds of the flow that the vehicle takes on an average day.
+    """One row per routing and vehicle, with the pounds of the routing that the vehicle takes on an average day.
 
-    Flows are loaded in order of their next stop onto the origin hub's active vehicles, largest first, which
-    uses the fewest vehicles. Load beyond the hub's fleet has a null vehicle. A flow with no usable transfer
-    hub has a null one, and keeps its current figures.
+    No routing gets dearer, and none gets slower by more than `extra_hours`. A vehicle has one next stop.
+    Load for which its origin has no vehicle left, or no lanes are listed, has a null vehicle.
     """
-    flows = choose_transfer_hubs(materialize(observed_routings(packages, scans)), locations, costs)
-    capacity = F.col("capacity_lbs").try_cast("int").cast("bigint")
-    fleet = vehicles.where((trimmed("status") == "active") & (capacity > 0)).select(
-        F.col("assigned_facility_id").alias("origin_hub_id"),
-        "vehicle_id",
-        "vehicle_type",
-        capacity.alias("amount"),
-        (-capacity).alias("largest_first"),
-    )
-    loads = flows.withColumn("amount", F.col("daily_lbs"))
-    plan = fill_in_order(loads, ["transfer_hub_id", *FLOW[1:]], fleet, ["largest_first", "vehicle_id"], "origin_hub_id")
-    return plan.select(*flows.columns, "vehicle_id", "vehicle_type", F.col("amount").alias("assigned_lbs"))
+    fleet = vehicles.where((F.col("status") == "active") & (F.col("capacity_lbs") > 0))
+    fleet = fleet.withColumnRenamed("assigned_facility_id", "origin_hub_id")
+    routings = materialize(with_rates(materialize(observed_routings(packages, scans)), lane_rates, fleet))
+    moved = materialize(choose_transfer_hubs(routings, locations, hub_limits, extra_hours))
+    return load_vehicles(moved, fleet).select(*ROUTING, *_PLAN_COLUMNS)
 
 
 def observed_routings(packages: DataFrame, scans: DataFrame) -> DataFrame:
-    """Per flow and transfer hub, null where none was scanned: packages, pounds, hub-to-hub hours and dates."""
+    """Per routing, with a null hub where none was scanned: packages, pounds, median hub-to-hub hours and dates.
+
+    Every package counts. One that arrives before it leaves is also reported as untimed, and one without a
+    positive, finite weight as unweighed.
+    """
 
     def first_scan(event_type: str) -> Column:
         return F.min(F.when(F.col("event_type") == event_type, F.struct(*SCAN_ORDER, "location_id")))
 
-    stops = {"origin": "ARRIVED_AT_ORIGIN_HUB", "transfer": "IN_TRANSIT", "destination": "ARRIVED_AT_DESTINATION_HUB"}
+    stops = {"origin": "ARRIVED_AT_ORIGIN_HUB", "current": "IN_TRANSIT", "destination": "ARRIVED_AT_DESTINATION_HUB"}
     trips = (
         scans.where(F.col("location_id").isNotNull() & F.col("event_type").isin(*stops.values()))
         .groupBy("package_id")
         .agg(*(first_scan(event_type).alias(stop) for stop, event_type in stops.items()))
         .dropna(subset=["origin", "destination"])
     )
-    hours = whole_minutes("origin.event_timestamp", "destination.event_timestamp") / 60
-    # A package with a wrong clock or weight still counts, but adds nothing to the hours or pounds.
-    plausible_hours = F.when(hours.between(0, MAX_PLAUSIBLE_TRANSIT_HOURS), hours)
-    plausible_lbs = F.when(F.col("weight_lbs").between(0, MAX_WEIGHT_LBS), F.col("weight_lbs"))
+    hours, lbs = whole_minutes("origin.event_timestamp", "destination.event_timestamp") / 60, F.col("weight_lbs")
+    is_weighed = is_finite(lbs) & (lbs > 0)
     return (
         packages.join(trips, "package_id")
         .groupBy(*(F.col(f"{stop}.location_id").alias(f"{stop}_hub_id") for stop in stops), "service_type")
         .agg(
             F.count("*").alias("packages"),
-            or_zero(F.sum(plausible_lbs)).alias("lbs"),
-            F.count(plausible_hours).alias("timed"),
-            or_zero(F.sum(plausible_hours)).alias("total_hours"),
+            F.count_if(hours < 0).alias("untimed_packages"),
+            F.count_if(~is_weighed).alias("unweighed_packages"),
+            or_zero(F.sum(F.when(is_weighed, lbs))).alias("lbs"),
+            F.median(F.when(hours >= 0, hours)).alias("median_hours"),
             F.min("created_date").alias("first_date"),
             F.max("created_date").alias("last_date"),
         )
     )
 
 
-def choose_transfer_hubs(routings: DataFrame, locations: DataFrame, costs: HaulCosts = HaulCosts()) -> DataFrame:
-    """Per flow, the open transfer hub of least cost, with hours, miles and cost per package before and after.
+def with_rates(routings: DataFrame, lane_rates: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Add each routing's `daily_lbs` and `current_hours`, and the rate and vehicle type of its cheapest trip.
 
-    `daily_lbs` is the flow's weight per day between its first and last package, in whole pounds.
+    All routings share one period, from the first package of any to the last. A trip is a lane into the hub
+    and one out of it, both for a type of vehicle that the origin has.
     """
-    flow_hours = routings.groupBy(*FLOW).agg(F.try_divide(F.sum("total_hours"), F.sum("timed")).alias("flow_hours"))
-    options = look_up(routings, flow_hours, FLOW)
-    hubs = locations.withColumnRenamed("location_id", "hub_id")
-    for stop in ("origin", "transfer", "destination"):
-        places = in_role(hubs, stop, "hub_id", "latitude", "longitude", "is_active")
-        options = look_up(options, places, f"{stop}_hub_id")
-
-    prior = costs.prior_packages
-    hours = F.try_divide(F.col("total_hours") + prior * F.col("flow_hours"), F.col("timed") + prior)
-    miles = miles_between("origin", "transfer") + miles_between("transfer", "destination")
-    options = options.withColumns({"hours": hours, "miles": miles})
-    options = options.withColumn("cost", costs.per_hour * F.col("hours") + costs.per_mile * F.col("miles"))
-
-    priced = F.when(F.col("cost").isNotNull(), F.col("packages"))
-    usable = F.col("cost").isNotNull() & F.col("transfer_is_active")
-    best = F.min(F.when(usable, F.struct("cost", "transfer_hub_id", "hours", "miles")))
-    figures = {}
-    for name in ("hours", "miles", "cost"):
-        figures[f"current_{name}"] = F.sum(F.col(name) * priced) / F.sum(priced)
-        figures[f"planned_{name}"] = F.coalesce(best[name], figures[f"current_{name}"])
-    days = F.datediff(F.max("last_date"), F.min("first_date")) + 1
-    return options.groupBy(*FLOW).agg(
-        best["transfer_hub_id"].alias("transfer_hub_id"),
-        F.sum("packages").alias("packages"),
-        *named(figures),
-        F.greatest(F.ceil(F.round(F.sum("lbs") / days, 6)), F.lit(1)).alias("daily_lbs"),
+    lanes = lane_rates.groupBy("from_location_id", "to_location_id", "vehicle_type").agg(F.min("cents_per_lb"))
+    inbound = lanes.toDF("origin_hub_id", "current_hub_id", "vehicle_type", "cents_in")
+    outbound = lanes.toDF("current_hub_id", "destination_hub_id", "vehicle_type", "cents_out")
+    stops = ["origin_hub_id", "current_hub_id", "destination_hub_id"]
+    trips = (
+        routings.select(*stops)
+        .join(having_match(inbound, fleet, ["origin_hub_id", "vehicle_type"]), stops[:2])
+        .join(outbound, [*stops[1:], "vehicle_type"])
+        .select(*stops, (F.col("cents_in") + F.col("cents_out")).alias("current_cents_per_lb"), "vehicle_type")
     )
+
+    days = routings.agg(F.datediff(F.max("last_date"), F.min("first_date")) + 1).scalar()
+    timed = F.col("packages") - F.col("untimed_packages")
+    flow_hours = F.percentile("median_hours", 0.5, timed).over(Window.partitionBy(*FLOW))
+    hours = (timed * or_zero("median_hours") + PRIOR_PACKAGES * flow_hours) / (timed + PRIOR_PACKAGES)
+    measured = routings.withColumn("daily_lbs", F.col("lbs") / days).withColumn("current_hours", hours)
+    return look_up(measured, first_row(trips, stops, ["current_cents_per_lb"]), stops)
+
+
+def choose_transfer_hubs(
+    routings: DataFrame, locations: DataFrame, hub_limits: DataFrame, extra_hours: int = 0
+) -> DataFrame:
+    """Move each routing to its flow's cheapest hub that is open, fast enough and has room, and add the planned figures.
+
+    A hub's room is its limit less what goes by it now. It takes the moves that save most per pound first.
+    """
+    routings = routings.withColumn("routing", F.to_json(F.struct(*ROUTING)))
+    present = routings.groupBy("current_hub_id").agg(F.sum("daily_lbs").alias("present_lbs"))
+    open_hubs = having_match(hub_limits, locations.where("is_active"), "location_id")
+    limits = renamed(open_hubs, {"location_id": "current_hub_id", "max_daily_lbs": "limit"})
+    rooms = present.join(limits, "current_hub_id").select("current_hub_id", F.expr("`limit` - present_lbs AS room"))
+
+    planned = {
+        "planned_cents_per_lb": F.col("current_cents_per_lb"),
+        "planned_hours": F.col("current_hours"),
+        "transfer_hub_id": F.col("current_hub_id"),
+        "vehicle_type": F.col("vehicle_type"),
+    }
+    own, rate = F.struct(*named(planned), "room"), F.col("current_cents_per_lb")
+    by_hours = Window.partitionBy(*FLOW).orderBy("current_hours")
+    fast_enough = by_hours.rangeBetween(Window.unboundedPreceding, extra_hours)
+    best = F.min(F.when(rate.isNotNull() & (F.col("room") > 0), own)).over(fast_enough)
+    offers = look_up(routings, rooms, "current_hub_id").withColumn("best", best)
+    offers = offers.withColumn("best", F.when(rate.isNull() | (F.col("best") < own), F.col("best")))
+
+    wishes = offers.where(F.col("daily_lbs") <= F.col("best.room")).withColumns(
+        {"wanted_hub_id": F.col("best.transfer_hub_id"), "change": or_zero(F.col("best.planned_cents_per_lb") - rate)}
+    )
+    wishes = materialize(wishes.select("routing", "wanted_hub_id", "change", "daily_lbs", "best"))
+    in_turn = SlicedOrder.plan(wishes, ["change", "routing"], "wanted_hub_id")
+    granted = in_turn.with_sums(wishes, {"taken": F.col("daily_lbs")}).where(F.col("taken") <= F.col("best.room"))
+
+    moved = look_up(routings, granted.select("routing", "best"), "routing")
+    return moved.withColumns({name: F.coalesce(f"best.{name}", now) for name, now in planned.items()}).drop("best")
+
+
+def load_vehicles(routings: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Share each routing's `daily_lbs` out over vehicles of its type at its origin, as `assigned_lbs`.
+
+    The heaviest next stop gets the largest vehicles, as many as it needs. The next stop is the transfer
+    hub, or the destination where the origin is its own transfer hub.
+    """
+    next_stop = F.coalesce(F.nullif("transfer_hub_id", "origin_hub_id"), "destination_hub_id")
+    pool, amount = F.to_json(F.struct("origin_hub_id", "vehicle_type")), F.col("daily_lbs").try_cast(_POUNDS)
+    routings = routings.withColumns({"next_stop_id": next_stop, "amount": amount})
+    routings = routings.withColumn("load_id", F.concat(pool, "next_stop_id"))
+    can_ride = F.col("vehicle_type").isNotNull() & (or_zero("amount") > 0)
+
+    demands = routings.where(can_ride).groupBy(pool.alias("pool"), "load_id").agg(F.sum("daily_lbs").alias("amount"))
+    vehicles = fleet.select(pool.alias("pool"), "vehicle_id", F.col("capacity_lbs").alias("amount"))
+    dedicated = dedicate(demands, "load_id", vehicles, "vehicle_id", "pool")
+    holds = dedicated.select("load_id", "vehicle_id", F.col("amount").try_cast(_POUNDS).alias("amount"), "place")
+    loaded = fill_in_order(routings.where(can_ride), ["routing"], holds.dropna(), ["place"], "load_id")
+    assigned = F.coalesce(F.col("amount").cast("double"), "daily_lbs")
+    return stacked([loaded, routings.where(~can_ride)]).withColumn("assigned_lbs", assigned)

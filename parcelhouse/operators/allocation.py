@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.measures import or_zero
@@ -11,6 +11,39 @@ from parcelhouse.operators.ordering import MIN_SLICE_ROWS, SlicedOrder
 from parcelhouse.sources.scratch import materialize
 
 
+def dedicate(loads: DataFrame, load_id: str, containers: DataFrame, container_id: str, group: str) -> DataFrame:
+    """Within each group, give whole containers to the loads until each has enough or none is left.
+
+    Both frames have a positive `amount`. The result has each given container with its `amount`, its `place`
+    by size in the group, and its one load.
+
+    In each pass, every load that still lacks room, the largest first, takes as many of the largest free
+    containers as it would need if all were as large as the first. So none ever takes one too many.
+    """
+    sized = materialize(containers.select(group, container_id, "amount", (-F.col("amount")).alias("largest_first")))
+    ranked = SlicedOrder.plan(sized, ["largest_first", container_id], group).with_position(sized, "place")
+    ranked = materialize(ranked.drop("largest_first"))
+
+    given = ranked.withColumn(load_id, F.lit(None).cast(loads.schema[load_id].dataType)).limit(0)
+    loads = materialize(loads.select(group, load_id, F.col("amount").alias("needed")))
+    while True:
+        room = given.groupBy(load_id).agg(F.sum("amount").alias("room"))
+        taken = given.groupBy(group).agg(F.max("place").alias("taken"))
+        free = look_up(ranked, taken, group).where(F.col("place") > or_zero("taken")).groupBy(group)
+        free = free.agg(F.min("place").alias("first"), F.max("place").alias("last"), F.max("amount").alias("largest"))
+
+        lacking = F.col("needed") - or_zero("room")
+        count = F.least(F.ceil(lacking / F.col("largest")), "last")
+        before = F.sum(count).over(Window.partitionBy(group).orderBy(lacking.desc(), load_id)) - count
+        asking = look_up(loads, room, load_id).where(lacking > 0).join(free, group)
+        asking = asking.withColumn("start", F.col("first") + before).where(F.col("start") <= F.col("last"))
+        places = F.sequence("start", F.least(F.col("start") + count - 1, "last"))
+        claims = materialize(asking.where(count > 0).select(group, load_id, F.explode(places).alias("place")))
+        if claims.isEmpty():
+            return given
+        given = materialize(given.unionByName(ranked.join(claims, [group, "place"])))
+
+
 def fill_in_order(
     loads: DataFrame,
     load_order: Sequence[str],
@@ -21,7 +54,7 @@ def fill_in_order(
 ) -> DataFrame:
     """Within each group, pour the loads into the containers, both in their order, filling each before the next.
 
-    Both frames have a positive whole `amount`, and no other column in common but `group`. The result has
+    Both frames have a positive whole or decimal `amount`, and no other column in common but `group`. The result has
     a row for each load and container that holds part of it, with that part as `amount`. What no container
     has room for comes with null container columns.
 

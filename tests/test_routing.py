@@ -1,74 +1,122 @@
 """The line-haul plan."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 
 from parcelhouse.analytics.queries import route_network_optimization
-from parcelhouse.analytics.routing import FLOW, HaulCosts
+from parcelhouse.analytics.routing import ROUTING
+from parcelhouse.operators.allocation import dedicate
 from tests.support import Snapshot, at, by_key, location, package, rows_of, scan
 
+# The freight of an average day, worked out without the plan's code.
+DAILY_POUNDS = """
+    SELECT sum(weight_lbs) FILTER (weight_lbs > 0) / (max(created_at::DATE) - min(created_at::DATE) + 1) AS lbs
+    FROM packages
+    WHERE package_id IN (
+        SELECT package_id FROM tracking_events
+        WHERE location_id IS NOT NULL AND event_type IN ('ARRIVED_AT_ORIGIN_HUB', 'ARRIVED_AT_DESTINATION_HUB')
+        GROUP BY package_id HAVING count(DISTINCT event_type) = 2
+    )
+"""
+
 
 @pytest.fixture(scope="module")
 def network(tmp_path_factory) -> Snapshot:
-    """One flow that has gone by four transfer hubs; by hub, the packages and the hours that they took."""
-    trips = {"on the way": (20, 60), "detour": (20, 30), "lucky once": (1, 20), "closed": (19, 10), None: (1, 40)}
-    packages, scans, start = [], [], at("2024-12-10T12:00:00")
-    for hub, (count, hours) in trips.items():
-        for name in (f"{hub} {number}" for number in range(count)):
-            packages.append(package(name, weight_lbs=1e9 if hub is None else 100.0))
+    """One flow over ten days. By transfer hub: its hours, cents per pound, pounds per package and daily limit."""
+    hubs = {
+        "dear": (40, 30, 100.0, 9e9),
+        "dearer": (41, 40, 150.0, 9e9),
+        "good": (30, 20, 50.0, 500.0),
+        "slow": (60, 10, 20_000.0, 9e9),
+        "closed": (10, 2, -1.0, 9e9),
+    }
+    packages, scans, lanes, start = [], [], [], at("2024-12-10T12:00:00")
+    for hub, (hours, cents, lbs, _) in hubs.items():
+        lanes += [("A", hub, "truck", cents // 2), (hub, "B", "truck", cents // 2), ("A", hub, "ship", 0)]
+        lanes += [(hub, "B", "ship", 0)]
+        for number in range(20):
+            name = f"{hub} {number}"
+            packages.append(package(name, weight_lbs=lbs, created_at=start - timedelta(days=number % 10)))
             scans += [
                 scan(f"{name} a", name, "arrived_at_origin_hub", start, location_id="A"),
                 scan(f"{name} b", name, "in_transit", start, location_id=hub),
                 scan(f"{name} c", name, "arrived_at_destination_hub", start + timedelta(hours=hours), location_id="B"),
             ]
-    locations = [
-        location("A", longitude=-100.0),
-        location("B", longitude=-80.0),
-        location("on the way"),
-        location("detour", latitude=42.0),
-        location("lucky once", latitude=42.0),
-        location("closed", is_active=False),
-    ]
     fleet = [
-        ("van", "A", "active", 1_400),
-        ("truck", "A", " Active", 4_000),
+        ("giant", "A", "Active", 1e12),
+        ("small", "A", "active", 250.5),
         ("scrap", "A", "retired", 9_000),
         ("away", "B", "active", 9_000),
     ]
-    columns = ("vehicle_id", "assigned_facility_id", "status", "capacity_lbs")
-    vehicles = [dict(zip(columns, vehicle, strict=True)) | {"_loaded_at": start} for vehicle in fleet]
-    folder = tmp_path_factory.mktemp("network")
-    return Snapshot.write(folder, packages=packages, tracking_events=scans, locations=locations, vehicles=vehicles)
+
+    def rows(columns: str, values: list[tuple], **shared: object) -> list[dict]:
+        return [dict(zip(columns.split(), row, strict=True)) | shared for row in values]
+
+    return Snapshot.write(
+        tmp_path_factory.mktemp("network"),
+        packages=packages,
+        tracking_events=scans,
+        locations=[location(name, is_active=name != "closed") for name in ("A", "B", *hubs)],
+        vehicles=rows("vehicle_id assigned_facility_id status capacity_lbs", fleet, vehicle_type="truck"),
+        lane_rates=rows("from_location_id to_location_id vehicle_type cents_per_lb", lanes),
+        hub_limits=rows("location_id max_daily_lbs", [(hub, figures[-1]) for hub, figures in hubs.items()]),
+    )
 
 
-def test_the_plan_takes_the_proven_open_hub_and_shows_the_shortfall(spark, network):
-    plan = by_key(route_network_optimization(spark, network.path), "vehicle_id")
-    assert {name: row["assigned_lbs"] for name, row in plan.items()} == {"truck": 4_000, "van": 1_400, None: 600}
-    assert {(row["transfer_hub_id"], row["packages"]) for row in plan.values()} == {("detour", 61)}
+def test_the_greatest_saving_gets_the_room_and_the_shortfall_shows(spark, network):
+    plan = by_key(route_network_optimization(spark, network.path), "current_hub_id", "transfer_hub_id", "vehicle_id")
+    assert {key: row["assigned_lbs"] for key, row in plan.items()} == {
+        ("slow", "slow", "giant"): 40_000,
+        ("dearer", "good", "small"): 250.5,
+        ("dearer", "good", None): 49.5,
+        ("good", "good", None): 100,
+        ("dear", "dear", None): 200,
+        ("closed", "closed", None): 0,
+    }
+    assert plan["closed", "closed", None]["unweighed_packages"] == 20
 
 
-def test_dearer_miles_favour_the_shorter_way(spark, network):
-    plan = route_network_optimization(spark, network.path, HaulCosts(per_mile=0.1))
-    assert {row.transfer_hub_id for row in plan.collect()} == {"on the way"}
+def test_a_slower_hub_is_taken_only_when_allowed(spark, network):
+    plan = route_network_optimization(spark, network.path, extra_hours=20)
+    moves = dict(plan.select("current_hub_id", "transfer_hub_id").collect())
+    assert moves == {"dear": "slow", "dearer": "slow", "good": "good", "slow": "slow", "closed": "closed"}
 
 
-def test_the_plan_carries_every_load_within_capacity_and_saves_cost(spark, sample):
+def test_the_plan_carries_the_real_freight_within_every_limit(spark, sample):
     plan = rows_of(route_network_optimization(spark, sample.path))
-    vehicles = by_key(sample.expected("stg_vehicles"), "vehicle_id")
-    flows, carried, loaded = {}, Counter(), Counter()
+    current = {"packages": sample.expected("stg_packages"), "tracking_events": sample.expected("stg_tracking_events")}
+    (real,) = sample.run_sql(DAILY_POUNDS, **current)
+    assert sum(row["assigned_lbs"] for row in plan) == pytest.approx(real["lbs"])
+
+    vehicles, loaded, stops = by_key(sample.expected("stg_vehicles"), "vehicle_id"), Counter(), defaultdict(set)
+    before, after = Counter(), Counter()
     for row in plan:
-        flow = tuple(row[name] for name in FLOW)
-        flows[flow] = row
-        carried[flow] += row["assigned_lbs"]
-        if row["vehicle_id"]:
+        before[row["current_hub_id"]] += row["assigned_lbs"]
+        after[row["transfer_hub_id"]] += row["assigned_lbs"]
+        if vehicle := vehicles.get(row["vehicle_id"]):
             loaded[row["vehicle_id"]] += row["assigned_lbs"]
-            assert vehicles[row["vehicle_id"]]["assigned_facility_id"] == row["origin_hub_id"]
-    assert carried == {flow: row["daily_lbs"] for flow, row in flows.items()}
+            stops[row["vehicle_id"]].add(row["next_stop_id"])
+            assert vehicle["assigned_facility_id"] == row["origin_hub_id"]
+            assert vehicle["vehicle_type"] == row["vehicle_type"]
+    assert {len(next_stops) for next_stops in stops.values()} == {1}
     assert all(lbs <= vehicles[name]["capacity_lbs"] for name, lbs in loaded.items())
-    priced = [row for row in flows.values() if row["current_cost"] is not None]
-    assert sum(row["packages"] * (row["current_cost"] - row["planned_cost"]) for row in priced) > 0
+    limits = {row["location_id"]: row["max_daily_lbs"] for row in sample.expected("hub_limits")}
+    assert all(lbs <= max(before[hub], limits.get(hub, 0)) + 1e-6 for hub, lbs in after.items())
+
+    routings = {tuple(row[name] for name in ROUTING): row for row in plan}.values()
+    for figure in ("hours", "cents_per_lb"):
+        gains = [row[f"current_{figure}"] - row[f"planned_{figure}"] for row in routings if row[f"current_{figure}"]]
+        assert min(gains) >= 0 < max(gains)
+
+
+def test_containers_are_dedicated_until_each_load_has_enough(spark):
+    loads = spark.createDataFrame([("g", "large", 19.0), ("g", "little", 1.0)], "pool string, load string, amount double")
+    sizes = [("g", name, size) for name, size in zip("abcde", (10.0, 6.0, 5.0, 4.0, 3.0))]
+    containers = spark.createDataFrame(sizes, "pool string, box string, amount double")
+    given = dict(dedicate(loads, "load", containers, "box", "pool").select("box", "load").collect())
+    assert given == {"a": "large", "b": "large", "c": "little", "d": "large"}
 
 
 def test_no_flows_give_no_plan(spark, empty):
