@@ -11,6 +11,7 @@ from parcelhouse.functions import times
 from parcelhouse.functions.measures import named, or_else, or_zero, share
 from parcelhouse.operators.joins import look_up
 from parcelhouse.plans.deliveries import route_type
+from parcelhouse.sources.scratch import materialize
 
 # How much longer a package takes when it is booked at a weekend, in peak season, or is heavy.
 WEEKEND_FACTOR = 1.1
@@ -28,6 +29,9 @@ _PACKAGE_FEATURES = """
     origin_state origin_region destination_state destination_region
 """.split()
 
+# All that the prediction features read of a delivery.
+PREDICTION_INPUTS = (*_PACKAGE_FEATURES, "created_at", "actual_transit_hours", "is_on_time")
+
 
 def route_history(deliveries: DataFrame, as_of: datetime) -> DataFrame:
     """Per route, transit and punctuality figures over all time, 7 days and 30 days, from a single aggregate."""
@@ -67,28 +71,48 @@ def delivery_prediction_features(deliveries: DataFrame, history: DataFrame, as_o
 
 def predict_transit_hours(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
     """The mean transit hours of each requested package's route, raised for weekend, peak season and weight."""
-    history = deliveries.groupBy(*ROUTE).agg(
-        F.count("actual_transit_hours").alias("history_packages"),
-        F.avg("actual_transit_hours").alias("base_hours"),
-        F.stddev_samp("actual_transit_hours").alias("history_std_hours"),
-    )
-    base_hours = or_else("base_hours", codes.DEFAULT_TRANSIT_HOURS)
-    predicted = (
-        base_hours
-        * F.when(times.is_weekend("created_date"), WEEKEND_FACTOR).otherwise(1.0)
-        * F.when(times.is_peak_season("created_date"), PEAK_SEASON_FACTOR).otherwise(1.0)
-        * F.when(F.col("weight_lbs") > codes.HEAVY_PACKAGE_LBS, HEAVY_FACTOR).otherwise(1.0)
-    )
-    return look_up(requests, history, ROUTE).select(
+    base_hours = or_else("_mean_hours", codes.DEFAULT_TRANSIT_HOURS)
+    predicted = _raised(base_hours, times.is_weekend("created_date"), times.is_peak_season("created_date"))
+    return look_up(requests, _transit_by_route(deliveries), ROUTE).select(
         "package_id",
         *ROUTE,
-        or_zero("history_packages").alias("history_packages"),
+        or_zero("_packages").alias("history_packages"),
         base_hours.alias("base_hours"),
-        "history_std_hours",
-        F.round(predicted, 2).alias("predicted_transit_hours"),
+        F.col("_std_hours").alias("history_std_hours"),
+        predicted.alias("predicted_transit_hours"),
+    )
+
+
+def quote_transit_hours(requests: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Add `history_packages` and `quoted_hours` to requests for packages that need not exist yet.
+
+    A request has a `weight_lbs`, a `service_type` and both regions. `is_weekend` and `is_peak_season` are false
+    where they are null or left out. A route without history, or with a mean of no time, gets the default hours.
+    """
+    flags = (F.col(name) if name in requests.columns else F.lit(False) for name in ("is_weekend", "is_peak_season"))
+    base_hours = or_else(F.nullif("_mean_hours", F.lit(0)), codes.DEFAULT_TRANSIT_HOURS)
+    return look_up(requests, _transit_by_route(deliveries), ROUTE).select(
+        *requests.columns,
+        or_zero("_packages").alias("history_packages"),
+        _raised(base_hours, *flags).alias("quoted_hours"),
     )
 
 
+def _transit_by_route(deliveries: DataFrame) -> DataFrame:
+    """Stored, its size is known, so it is broadcast and no request is shuffled by route."""
+    hours = F.col("actual_transit_hours")
+    figures = {"_packages": F.count(hours), "_mean_hours": F.avg(hours), "_std_hours": F.stddev_samp(hours)}
+    return materialize(deliveries.groupBy(*ROUTE).agg(*named(figures)))
+
+
+def _raised(hours: Column, is_weekend: Column, is_peak_season: Column) -> Column:
+    is_heavy = F.col("weight_lbs") > codes.HEAVY_PACKAGE_LBS
+    factors = (is_weekend, WEEKEND_FACTOR), (is_peak_season, PEAK_SEASON_FACTOR), (is_heavy, HEAVY_FACTOR)
+    for applies, factor in factors:
+        hours = hours * F.when(applies, factor).otherwise(1.0)
+    return F.round(hours, 2)
+
+
 def _calendar_features(day: str) -> dict[str, Column]:
     """What the date dimension says of the day, without joining it. A day that it lacks is no peak day."""
     listed = times.in_calendar(day)

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from parcelhouse.codes import CLOSED_STATUSES, ROUTE
 from parcelhouse.features import daily
-from parcelhouse.features.deliveries import predict_transit_hours
-from parcelhouse.features.registry import assemble_features
+from parcelhouse.features.deliveries import predict_transit_hours, quote_transit_hours
+from parcelhouse.features.registry import assemble_features, describe_features
 from parcelhouse.features.routes import point_in_time_route_features
 from parcelhouse.features.views import FeatureViews
+from parcelhouse.functions import times
+from parcelhouse.functions.text import upper_code
+from parcelhouse.plans.deliveries import with_endpoints
 from parcelhouse.plans.views import Views
 from parcelhouse.sources import layouts
-from parcelhouse.sources.landing import EVENT_FEED, read_landed
+from parcelhouse.sources.landing import EVENT_FEED, PACKAGE_FEED, accepted_rows, read_landed
 from parcelhouse.sources.raw import SNAPSHOT_TIME, snapshot_path
-from parcelhouse.sources.scratch import published
+from parcelhouse.sources.scratch import materialize, published
 
 
 def ftr_delivery_predictions(
@@ -51,7 +54,7 @@ def daily_delivery_features(
 ) -> DataFrame:
     """The daily per-package features, from dates alone."""
     packages = Views.over(spark, data_dir, as_of).routed_packages
-    features = daily.delivery_features(packages, daily.last_week_by_route(packages, as_of), as_of)
+    features = daily.delivery_features(packages, materialize(daily.last_week_by_route(packages, as_of)), as_of)
     return published(features, "daily_delivery_features", target_dir)
 
 
@@ -78,10 +81,26 @@ def predict_transit_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_transit_hours(open_packages, views.deliveries)
 
 
+def quote_transit_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quote of transit hours for every valid landed package row, from what is known before booking."""
+    views = Views.over(spark, data_dir)
+    landed = accepted_rows(read_landed(spark, snapshot_path(data_dir, PACKAGE_FEED.name), PACKAGE_FEED), PACKAGE_FEED)
+    requests = with_endpoints(landed, views.locations, "region").select(
+        "file_name",
+        "package_id",
+        "weight_lbs",
+        upper_code("service_type").alias("service_type"),
+        "origin_region",
+        "destination_region",
+        times.is_weekend("created_at").alias("is_weekend"),
+        times.is_peak_season("created_at").alias("is_peak_season"),
+    )
+    return quote_transit_hours(requests, views.deliveries)
+
+
 def route_features_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route history as it was known before each package was created, for training without leakage."""
-    views = Views.over(spark, data_dir)
-    return point_in_time_route_features(views.routed_packages, views.deliveries)
+    return point_in_time_route_features(Views.over(spark, data_dir).deliveries)
 
 
 def assemble_registered_features(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
@@ -90,9 +109,9 @@ def assemble_registered_features(spark: SparkSession, data_dir: str, as_of: date
     landed = read_landed(spark, snapshot_path(data_dir, EVENT_FEED.name), EVENT_FEED)
     entities = views.routed_packages.select("package_id", F.col("sender_customer_id").alias("customer_id"), *ROUTE)
     requests = landed.select("package_id").dropna().distinct().join(entities, "package_id", "left")
-    tables = {
-        "ftr_delivery_predictions": views.delivery_predictions,
-        "ftr_customer_segments": views.customer_segments,
-        "ftr_route_performance": views.route_performance,
-    }
-    return assemble_features(requests, tables).drop("customer_id", *ROUTE)
+    return assemble_features(requests, views.feature_tables).drop("customer_id", *ROUTE)
+
+
+def feature_catalog(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Every registered feature with its declaration, and how many rows of its table lack a value for it."""
+    return describe_features(FeatureViews.over(spark, data_dir, as_of).feature_tables)

@@ -1,19 +1,22 @@
-"""Declared features, and their assembly into one row per request."""
+"""Declared features: finding them, assembling them into one row per request, and describing how well they are filled."""
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse import codes
-from parcelhouse.functions.measures import or_else
-from parcelhouse.operators.joins import look_up
+from parcelhouse.functions.measures import named, or_else
+from parcelhouse.operators.joins import look_up, stacked
 
 # The columns that identify each entity, in requests and in feature tables alike.
 ENTITY_KEYS = {"package": ("package_id",), "customer": ("customer_id",), "route": codes.ROUTE}
 
+_TYPES = {bool: "boolean", int: "numeric", float: "numeric", str: "categorical", list: "array"}
+
 
 @dataclass(frozen=True)
 class Feature:
@@ -23,48 +26,110 @@ class Feature:
     entity: str
     table: str
     column: str
-    default: object
+    default: bool | int | float | str | list
     tags: tuple[str, ...] = ()
+    description: str = ""
+
+    @property
+    def type(self) -> str:
+        """'boolean', 'numeric', 'categorical' or 'array', as the default shows."""
+        return _TYPES[type(self.default)]
+
+    @property
+    def all_tags(self) -> tuple[str, ...]:
+        """The entity counts as a tag too."""
+        return self.entity, *self.tags
 
 
-_PACKAGE = ("package", "ftr_delivery_predictions")
-_CUSTOMER = ("customer", "ftr_customer_segments")
-_ROUTE = ("route", "ftr_route_performance")
+def _feature(entity: str, table: str, name: str, column: str, default: object, tags: str, description: str) -> Feature:
+    return Feature(name, entity, table, column, default, tuple(tags.split()), description)
+
+
+_package = partial(_feature, "package", "ftr_delivery_predictions")
+_customer = partial(_feature, "customer", "ftr_customer_segments")
+_route = partial(_feature, "route", "ftr_route_performance")
 
 FEATURES = (
-    Feature("package_weight_lbs", *_PACKAGE, "weight_lbs", 5.0, ("physical",)),
-    Feature("is_weekend", *_PACKAGE, "is_weekend", False, ("time",)),
-    Feature("is_peak_season", *_PACKAGE, "is_peak_season", False, ("time", "seasonal")),
-    Feature("customer_total_packages_30d", *_CUSTOMER, "total_packages_30d", 0, ("volume", "30d")),
-    Feature("customer_total_spend_30d", *_CUSTOMER, "total_spend_30d", 0.0, ("value", "30d")),
-    Feature("customer_churn_risk", *_CUSTOMER, "churn_risk_score", 0.5, ("risk", "ml")),
-    Feature("customer_value_score", *_CUSTOMER, "customer_value_score", 1.0, ("value", "rfm")),
-    Feature("customer_segment", *_CUSTOMER, "customer_segment", "new", ("segment",)),
-    Feature("route_avg_transit_hours", *_ROUTE, "avg_transit_hours", 48.0, ("performance", "time")),
-    Feature("route_on_time_rate", *_ROUTE, "on_time_rate", 0.85, ("performance", "quality")),
+    _package("package_weight_lbs", "weight_lbs", 5.0, "physical", "What the package weighs, in pounds"),
+    _package("is_weekend", "is_weekend", False, "time", "Booked on a Saturday or Sunday"),
+    _package("is_peak_season", "is_peak_season", False, "time seasonal", "Booked in November or December"),
+    _customer("customer_total_packages_30d", "total_packages_30d", 0, "volume 30d", "Packages sent within 30 days"),
+    _customer("customer_total_spend_30d", "total_spend_30d", 0.0, "value 30d", "Shipping billed within 30 days"),
+    _customer("customer_churn_risk", "churn_risk_score", 0.5, "risk ml", "Chance of not sending again, by idle days"),
+    _customer("customer_value_score", "customer_value_score", 1.0, "value rfm", "Recency, frequency and spend, 1 to 5"),
+    _customer("customer_segment", "customer_segment", "new", "segment", "Rule-based group, from champion to lost"),
+    _route("route_avg_transit_hours", "avg_transit_hours", 48.0, "performance time", "Mean hours under way"),
+    _route("route_on_time_rate", "on_time_rate", 0.85, "performance quality", "Share delivered by the promised date"),
 )
 
 
+class Registry:
+    """Features by name, at first the built-in ones. It can be passed wherever features are taken."""
+
+    def __init__(self, features: Iterable[Feature] = FEATURES):
+        self._by_name = {feature.name: feature for feature in features}
+
+    def __iter__(self) -> Iterator[Feature]:
+        return iter(self._by_name.values())
+
+    def register(self, feature: Feature) -> None:
+        """Add a feature, in place of any with the same name."""
+        self._by_name[feature.name] = feature
+
+    def find(self, name: str) -> Feature | None:
+        return self._by_name.get(name)
+
+    def entities(self) -> list[str]:
+        return sorted({feature.entity for feature in self})
+
+    def names(self, entity: str | None = None) -> list[str]:
+        return [feature.name for feature in select_features(entity, features=self)]
+
+
 def select_features(
     entity: str | None = None, tags: Collection[str] = (), features: Iterable[Feature] = FEATURES
 ) -> list[Feature]:
-    """The features of an entity that carry any of the tags. A feature's entity also counts as a tag."""
-    return [
-        feature
-        for feature in features
-        if entity in (None, feature.entity) and (not tags or {feature.entity, *feature.tags} & set(tags))
-    ]
+    """The features of an entity that carry any of the tags."""
+    of_entity = (feature for feature in features if entity in (None, feature.entity))
+    return [feature for feature in of_entity if not tags or set(tags) & set(feature.all_tags)]
 
 
 def assemble_features(
-    requests: DataFrame, tables: Mapping[str, DataFrame], features: Collection[Feature] = FEATURES
+    requests: DataFrame, tables: Mapping[str, DataFrame], features: Iterable[Feature] = FEATURES
 ) -> DataFrame:
     """Add the features to requests that carry their entities' keys, with one join per feature table."""
-    by_source = defaultdict(list)
-    for feature in features:
-        by_source[feature.table, feature.entity].append(F.col(feature.column).alias(feature.name))
-    assembled = requests
-    for (table, entity), columns in by_source.items():
+    assembled, features = requests, list(features)
+    for (table, entity), its_features in _by_source(features).items():
+        columns = (F.col(feature.column).alias(feature.name) for feature in its_features)
         assembled = look_up(assembled, tables[table].select(*ENTITY_KEYS[entity], *columns), ENTITY_KEYS[entity])
     filled = [or_else(feature.name, feature.default).alias(feature.name) for feature in features]
     return assembled.select(*requests.columns, *filled)
+
+
+def describe_features(tables: Mapping[str, DataFrame], features: Iterable[Feature] = FEATURES) -> DataFrame:
+    """One row per feature: its declaration, its table's rows, and those that would get the default instead."""
+
+    def entry(feature: Feature) -> Column:
+        declared = {
+            "feature_name": feature.name,
+            "entity": feature.entity,
+            "feature_type": feature.type,
+            "description": feature.description,
+            "source_table": feature.table,
+            "source_column": feature.column,
+            "tags": ",".join(feature.all_tags),
+        }
+        counted = {"source_rows": F.count("*"), "null_rows": F.count_if(F.isnull(feature.column))}
+        return F.struct(*named({name: F.lit(value) for name, value in declared.items()} | counted))
+
+    return stacked(
+        tables[table].agg(F.array(*map(entry, its_features)).alias("entries")).select(F.inline("entries"))
+        for (table, _), its_features in _by_source(features).items()
+    )
+
+
+def _by_source(features: Iterable[Feature]) -> dict[tuple[str, str], list[Feature]]:
+    grouped = defaultdict(list)
+    for feature in features:
+        grouped[feature.table, feature.entity].append(feature)
+    return grouped

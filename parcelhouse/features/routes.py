@@ -12,6 +12,7 @@ from parcelhouse.functions.text import surrogate_key
 from parcelhouse.functions.times import in_last_days, instant
 from parcelhouse.operators.joins import look_up
 from parcelhouse.plans.deliveries import is_plausible_delivery
+from parcelhouse.sources.scratch import materialize
 
 # The least on-time rate of each tier, best first.
 PERFORMANCE_TIERS = {"excellent": 0.95, "good": 0.9, "average": 0.8}
@@ -58,46 +59,40 @@ def route_performance(deliveries: DataFrame, as_of: datetime) -> DataFrame:
     )
 
 
-def point_in_time_route_features(packages: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """For each routed package, what its route had delivered in the 7 and 30 days before its creation.
+def point_in_time_route_features(deliveries: DataFrame) -> DataFrame:
+    """For each delivery, what the other packages of its route had delivered in the 7 and 30 days before its creation.
 
     Deliveries are first reduced to a row per route and day, and each such row is credited to the 30
-    days after it. Packages then need only an equi-join on route and day, not a range join.
+    days after it. Packages then need only an equi-join on route and day, not a range join. A scanner
+    clock that runs behind can date a delivery within its own window, so its share is taken out again.
     """
-    # A scanner clock that runs behind must not make a delivery known before its package exists.
-    known_from = F.greatest(F.to_date("delivered_at"), "created_date")
-    daily = (
-        deliveries.where(is_plausible_delivery())
-        .groupBy(*ROUTE, known_from.alias("delivered_on"))
-        .agg(
-            F.count("*").alias("packages"),
-            F.sum("actual_transit_hours").alias("hours"),
-            F.count("is_on_time").alias("dated"),
-            F.count_if("is_on_time").alias("on_time"),
-        )
-    )
+    shares = {
+        "packages": F.lit(1),
+        "hours": F.col("actual_transit_hours"),
+        "dated": F.col("is_on_time").isNotNull().cast("int"),
+        "on_time": or_zero(F.col("is_on_time").cast("int")),
+    }
+    delivered_on = F.when(is_plausible_delivery(), F.to_date("delivered_at")).alias("delivered_on")
+    packages = materialize(deliveries.select("package_id", *ROUTE, "created_date", delivered_on, *named(shares)))
 
-    def total(name: str, days: int) -> Column:
-        return F.sum(F.when(F.col("days_ago") <= days, F.col(name)))
+    def within(name: str, days: int) -> Column:
+        return F.when(F.datediff("created_date", "delivered_on").between(1, days), F.col(name)).otherwise(0)
 
-    known = (
-        daily.withColumn("days_ago", F.explode(F.sequence(F.lit(1), F.lit(30))))
-        .groupBy(*ROUTE, F.date_add("delivered_on", "days_ago").alias("created_date"))
-        .agg(
-            total("packages", 7).alias("volume_7d"),
-            total("packages", 30).alias("volume_30d"),
-            (total("hours", 7) / total("packages", 7)).alias("hours_7d"),
-            (total("hours", 30) / total("packages", 30)).alias("hours_30d"),
-            F.try_divide(total("on_time", 30), total("dated", 30)).alias("on_time_30d"),
-        )
-    )
-    hours_30d = or_else("hours_30d", codes.DEFAULT_TRANSIT_HOURS)
-    return look_up(packages, known, [*ROUTE, "created_date"]).select(
+    def others(name: str, days: int) -> Column:
+        return F.greatest(or_zero(f"{name}_{days}d") - within(name, days), F.lit(0))
+
+    daily = packages.groupBy(*ROUTE, "delivered_on").agg(*(F.sum(name).alias(name) for name in shares))
+    days_after = F.sequence(F.date_add("delivered_on", 1), F.date_add("delivered_on", 30))
+    windows = daily.withColumn("created_date", F.explode(days_after)).groupBy(*ROUTE, "created_date")
+    known = windows.agg(*(F.sum(within(name, days)).alias(f"{name}_{days}d") for name in shares for days in (7, 30)))
+
+    hours_7d, hours_30d = (F.try_divide(others("hours", days), others("packages", days)) for days in (7, 30))
+    on_time_30d = F.try_divide(others("on_time", 30), others("dated", 30))
+    return look_up(packages, materialize(known), [*ROUTE, "created_date"]).select(
         "package_id",
         "created_date",
-        or_zero("volume_7d").alias("route_volume_7d"),
-        or_zero("volume_30d").alias("route_volume_30d"),
-        F.coalesce("hours_7d", hours_30d).alias("route_avg_transit_hours_7d"),
-        hours_30d.alias("route_avg_transit_hours_30d"),
-        or_else("on_time_30d", codes.DEFAULT_ON_TIME_RATE).alias("route_on_time_rate_30d"),
+        *(others("packages", days).alias(f"route_volume_{days}d") for days in (7, 30)),
+        F.coalesce(hours_7d, hours_30d, F.lit(codes.DEFAULT_TRANSIT_HOURS)).alias("route_avg_transit_hours_7d"),
+        or_else(hours_30d, codes.DEFAULT_TRANSIT_HOURS).alias("route_avg_transit_hours_30d"),
+        or_else(on_time_30d, codes.DEFAULT_ON_TIME_RATE).alias("route_on_time_rate_30d"),
     )

@@ -10,7 +10,7 @@ SELECT
     coalesce(avg(h.is_on_time::INT), 0.85) AS route_on_time_rate_30d
 FROM int_deliveries_enriched p
 LEFT JOIN (
-    SELECT *, greatest(delivered_at::DATE, created_date) AS known_from
+    SELECT *, delivered_at::DATE AS known_from
     FROM int_deliveries_enriched
     WHERE delivered_at IS NOT NULL
 ) h

@@ -18,9 +18,6 @@ from parcelhouse.operators.joins import look_up
 from parcelhouse.plans.deliveries import is_plausible_delivery, with_endpoints
 from parcelhouse.sources.scratch import materialize
 
-# No domestic trip is longer; a greater distance comes from wrong coordinates, and counts as unknown.
-MAX_TRIP_MILES = 6_000
-
 
 def with_transit_inputs(packages: DataFrame, locations: DataFrame) -> DataFrame:
     """Add the `features` of the transit model: service, distance, calendar and weight."""
@@ -38,7 +35,7 @@ def fit_transit_hours(deliveries: DataFrame, locations: DataFrame, cut: datetime
     past, later = _split(delivered, cut, "service_type", hours)
     train(past.withColumn("label", F.log1p(hours)), "gaussian", model_dir, math.log1p(codes.DEFAULT_TRANSIT_HOURS))
 
-    service_means = past.groupBy("service_type").agg(F.avg(hours).alias("service_mean"))
+    service_means = materialize(past.groupBy("service_type").agg(F.avg(hours).alias("service_mean")))
     baseline = F.coalesce("service_mean", past.agg(F.avg(hours)).scalar()).alias("baseline_hours")
     scored = look_up(score_transit_hours(later, model_dir), service_means, "service_type")
     scored = scored.select("package_id", hours, baseline, "predicted_hours")
@@ -80,9 +77,11 @@ def score_lateness(inputs: DataFrame, model_dir: str) -> DataFrame:
 
 
 def _located(packages: DataFrame, locations: DataFrame) -> DataFrame:
-    miles = miles_between("origin", "destination")
+    """Add both ends and the `miles` between them, which are unknown unless both are points on the globe."""
     located = with_endpoints(packages, locations, "latitude", "longitude", "state", "region")
-    return located.withColumn("miles", F.when(miles <= MAX_TRIP_MILES, miles))
+    ends = "origin", "destination"
+    is_placed = [(F.abs(f"{end}_latitude") <= 90) & (F.abs(f"{end}_longitude") <= 180) for end in ends]
+    return located.withColumn("miles", F.when(is_placed[0] & is_placed[1], miles_between(*ends)))
 
 
 def _trip_inputs() -> list[Column]:

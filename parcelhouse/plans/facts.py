@@ -1,13 +1,17 @@
 """The facts of the star schema. Natural ids stay beside the keys, so serving a fact needs no join."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parcelhouse.functions.text import surrogate_key
 from parcelhouse.functions.times import date_key, instant
-from parcelhouse.operators.joins import in_role, look_up, look_up_sparse, renamed
+from parcelhouse.operators.joins import lacking_match, look_up, look_up_sparse
 from parcelhouse.plans.deliveries import enrich_deliveries
+from parcelhouse.session import run_together
+from parcelhouse.sources.scratch import materialize
 
 _DELIVERY_COLUMNS = """
     package_key package_id tracking_number
@@ -34,13 +38,22 @@ def delivery_facts(
     locations: DataFrame,
     drivers: DataFrame,
     as_of: datetime,
+    loads: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """One row per staged package, from staged scans and three dimensions. An unknown id gives a null key."""
+    """One row per staged package, from staged scans and three dimensions. An unknown id gives a null key.
+
+    Pass the raw packages and scans as `loads` when the staged ones are costly to compute.
+    """
+    package_loads, scan_loads = loads or (packages, scans)
+    searches = [
+        partial(_unknown_ids, customers, "customer_id", package_loads, "sender_customer_id", "recipient_customer_id"),
+        partial(_unknown_ids, drivers, "driver_id", scan_loads, "driver_id"),
+    ]
+    unknown_customers, unknown_drivers = run_together(packages.sparkSession, searches)
     facts = enrich_deliveries(packages, scans, locations, "location_key")
     for role in ("sender", "recipient"):
-        facts = look_up(facts, in_role(customers, role, "customer_id", "customer_key"), f"{role}_customer_id")
-    driver_keys = renamed(drivers, {"driver_id": "delivery_driver_id", "driver_key": "driver_key"})
-    facts = look_up_sparse(facts, driver_keys, "delivery_driver_id", row_id="package_id")
+        facts = _with_key(facts, f"{role}_customer_key", f"{role}_customer_id", unknown_customers, "package_id")
+    facts = _with_key(facts, "driver_key", "delivery_driver_id", unknown_drivers, "package_id")
     derived = {
         "package_key": surrogate_key("package_id"),
         "ship_date_key": date_key("created_date"),
@@ -50,15 +63,39 @@ def delivery_facts(
     return facts.withColumns(derived).selectExpr(*_DELIVERY_COLUMNS)
 
 
-def event_facts(events: DataFrame, locations: DataFrame, drivers: DataFrame, as_of: datetime) -> DataFrame:
-    """One row per staged event, with keys from two dimensions. An unknown id gives a null key."""
+def event_facts(
+    events: DataFrame, locations: DataFrame, drivers: DataFrame, as_of: datetime, loads: DataFrame | None = None
+) -> DataFrame:
+    """One row per staged event, with keys from two dimensions. An unknown id gives a null key.
+
+    Pass the raw events as `loads` when the staged ones are costly to compute.
+    """
+    unknown_drivers = _unknown_ids(drivers, "driver_id", events if loads is None else loads, "driver_id")
     places = locations.select("location_id", "location_key", "state", "region")
     places = places.withColumnsRenamed({"state": "location_state", "region": "location_region"})
     facts = look_up(events, places, "location_id")
-    facts = look_up_sparse(facts, drivers.select("driver_id", "driver_key"), "driver_id", row_id="event_id")
+    facts = _with_key(facts, "driver_key", "driver_id", unknown_drivers, "event_id")
     derived = {
         "event_key": surrogate_key("event_id"),
         "event_date_key": date_key("event_date"),
         "_updated_at": instant(as_of),
     }
     return facts.withColumns(derived).selectExpr(*_EVENT_COLUMNS)
+
+
+def _unknown_ids(dimension: DataFrame, key: str, rows: DataFrame, *references: str) -> DataFrame:
+    """The ids that the rows refer to but the dimension lacks.
+
+    A key is a hash of its id, so these few are all that a fact needs of the dimension. Stored, their size is
+    known, so Spark broadcasts them as long as they are few, and the facts are not shuffled.
+    """
+    referenced = rows.select(F.explode(F.array(*references)).alias(key)).dropna().distinct()
+    return materialize(lacking_match(referenced, dimension, key))
+
+
+def _with_key(facts: DataFrame, name: str, reference: str, unknown: DataFrame, row_id: str) -> DataFrame:
+    # Declaring the ids distinct lets Spark drop the join when the key is not selected.
+    marked = unknown.toDF(reference).groupBy(reference).agg(F.count("*").alias("_unknown"))
+    facts = look_up_sparse(facts, marked, reference, row_id)
+    is_known = F.col(reference).isNotNull() & F.col("_unknown").isNull()
+    return facts.withColumn(name, F.when(is_known, surrogate_key(reference))).drop("_unknown")

@@ -4,8 +4,9 @@ from datetime import datetime
 from functools import cached_property
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from parcelhouse.operators.current import loads_of_matching_ids
 from parcelhouse.plans import dimensions, facts, staging
 from parcelhouse.plans.customers import customer_metrics
 from parcelhouse.plans.deliveries import with_endpoints, with_scan_summary
@@ -24,6 +25,11 @@ class Views:
         """The views over the raw tables of a folder."""
         return cls(RawTables(spark, folder), as_of)
 
+    def narrowed(self, **conditions: Column) -> Self:
+        """The views over only those ids of some raw tables that meet the table's condition in any of their loads."""
+        tables = {name: loads_of_matching_ids(self.raw[name], condition) for name, condition in conditions.items()}
+        return type(self)(self.raw.replacing(**tables), self.as_of)
+
     def scans(self, through: str = "event_timestamp") -> DataFrame:
         """Current scans with a cleaned type, without the gap to the previous scan and its shuffle."""
         return staging.cleaned_rows(self.raw["tracking_events"], staging.EVENT_RULES, through)
@@ -60,10 +66,11 @@ class Views:
         return facts.delivery_facts(
             self.packages,
             self.scans(through="vehicle_id"),
-            dimensions.dimension_keys(self.raw["customers"]),
+            self.raw["customers"],
             dimensions.location_dimension(self.locations),
-            dimensions.dimension_keys(self.raw["drivers"]),
+            self.raw["drivers"],
             self.as_of,
+            loads=(self.raw["packages"], self.raw["tracking_events"]),
         )
 
     @cached_property
@@ -71,6 +78,7 @@ class Views:
         return facts.event_facts(
             staging.stage_tracking_events(self.raw["tracking_events"]),
             dimensions.location_dimension(self.locations),
-            dimensions.dimension_keys(self.raw["drivers"]),
+            self.raw["drivers"],
             self.as_of,
+            loads=self.raw["tracking_events"],
         )
