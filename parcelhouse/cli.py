@@ -29,6 +29,7 @@ FACT_UPDATES = {
 # Each stream's source and sink.
 STREAMS = {
     "ingest": (read_messages, sinks.StreamTable),
+    "distinct": (read_messages, sinks.DistinctMessages),
     "dead-letters": (read_messages, sinks.DeadLetters),
     "merge": (read_messages, sinks.MainEvents),
     "dedup": (read_messages, sinks.DeduplicatedFeed),
@@ -45,6 +46,13 @@ LAYOUTS = {
     **{kind: sink.LAYOUT for kind, (_, sink) in STREAMS.items()},
 }
 
+# The parameters of ready-made queries that the command line can set.
+QUERY_OPTIONS = {
+    "warehouse_dir": "the root of a built warehouse to read instead of the raw tables",
+    "package_id": "the package to look up",
+    "customer_id": "the customer to look up",
+}
+
 SHOWN_ROWS = 100
 
 
@@ -139,8 +147,11 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query on a snapshot, and show or export its rows."""
-    rows = all_queries()[args.name](spark, args.data_dir)
+    """Run a ready-made query on a snapshot or a built warehouse, and show or export its rows."""
+    function, options = all_queries()[args.name], {name: vars(args)[name] for name in QUERY_OPTIONS if name in args}
+    if unknown := options.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' and no '.join(sorted(unknown))}.")
+    rows = function(spark, args.data_dir, **options)
     if args.output:
         formats.export(rows, args.output, args.format)
     else:
@@ -197,6 +208,8 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")
     options.add_argument("--output", help="a new folder for all rows; without it the first rows are shown")
     options.add_argument("--format", choices=formats.FORMATS, default="parquet")
+    for name, purpose in QUERY_OPTIONS.items():
+        options.add_argument(f"--{name.replace('_', '-')}", default=argparse.SUPPRESS, help=purpose)
     return parser
 
 

@@ -95,13 +95,20 @@ def build_warehouse(
 
 
 def data_quality_checks(
-    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = SNAPSHOT_TIME,
+    work_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Stage the checked columns of packages, scans and customers, check them, and publish and return the findings."""
-    views, root = Views.over(spark, data_dir, run_time), work_dir or scratch_path(spark, "quality")
-    staged = {"stg_packages": views.packages, "stg_tracking_events": views.scans(), "stg_customers": views.customers}
-    replace_tables(f"{root}/inputs", {name: transformed_at(rows, run_time) for name, rows in staged.items()})
-    return quality.check_staging(spark, f"{root}/inputs", f"{root}/alerts", run_time).results
+    """Check a warehouse's staged packages, scans and customers, and publish and return the findings.
+
+    Without a warehouse, these three tables are staged first.
+    """
+    checked = [f"stg_{source}" for source in quality.CHECKED_SOURCES]
+    root = warehouse_dir or warehouse.scratch_warehouse(RawTables(spark, data_dir), run_time, checked)
+    alert_dir = f"{work_dir or scratch_path(spark, 'quality')}/alerts"
+    return quality.check_staging(spark, f"{root}/staging", alert_dir, run_time).results
 
 
 def raw_validation_checkpoint(
@@ -123,16 +130,23 @@ def staged_validation_checkpoint(
 
 
 def compute_features(
-    spark: SparkSession, data_dir: str, run_time: datetime = SNAPSHOT_TIME, work_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_time: datetime = SNAPSHOT_TIME,
+    work_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """Store the part of the warehouse that the daily features need, compute them, and report their coverage."""
-    views, root = Views.over(spark, data_dir, run_time), work_dir or scratch_path(spark, "features")
-    inputs = {
-        "fact_deliveries": views.packages.selectExpr(*features.FACT_COLUMNS),
-        "dim_locations": location_dimension(views.locations),
-    }
-    replace_tables(f"{root}/inputs", inputs)
-    tables = features.refresh_daily_features(spark, f"{root}/inputs", f"{root}/features", run_time)
+    """Compute the daily features from a warehouse's facts and locations, and report their coverage.
+
+    Without a warehouse, only the columns of those two tables that the job reads are stored first.
+    """
+    root = work_dir or scratch_path(spark, "features")
+    source_dir = f"{warehouse_dir}/warehouse" if warehouse_dir else f"{root}/inputs"
+    if not warehouse_dir:
+        views = Views.over(spark, data_dir, run_time)
+        facts, locations = views.packages.selectExpr(*features.FACT_COLUMNS), location_dimension(views.locations)
+        replace_tables(source_dir, {"fact_deliveries": facts, "dim_locations": locations})
+    tables = features.refresh_daily_features(spark, source_dir, f"{root}/features", run_time)
     return features.feature_coverage(tables, run_time)
 
 

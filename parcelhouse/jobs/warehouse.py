@@ -15,6 +15,7 @@ from parcelhouse.operators.joins import stacked
 from parcelhouse.quality import suites
 from parcelhouse.session import background
 from parcelhouse.sources.raw import RawTables
+from parcelhouse.sources.scratch import scratch_path
 from parcelhouse.sources.tables import Layout, Table, run_mark
 
 
@@ -64,6 +65,13 @@ def build_models(
     return {name: finished.result() for name, finished in builds.items()}
 
 
+def scratch_warehouse(raw: RawTables, run_time: datetime, selection: Collection[str] = PUBLISHED_MODELS) -> str:
+    """Build some models below a new root in the cluster's shared folder, and return that root."""
+    root = scratch_path(raw.spark, "warehouse")
+    build_models(raw, root, run_time, selection)
+    return root
+
+
 def check_models(raw: RawTables, built: dict[str, DataFrame], root: str, run_time: datetime) -> CheckRun:
     """Run the declared tests of the built models and of their sources, and store them in `<root>/test_results`."""
     tables = built | {f"raw_{source}": raw[source] for source in suites.RAW_IDS if f"stg_{source}" in built}

@@ -5,12 +5,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.features.views import FeatureViews
 from parcelhouse.functions.measures import or_zero
+from parcelhouse.jobs.warehouse import model_table, scratch_warehouse
 from parcelhouse.operators.current import known_ids
 from parcelhouse.operators.distributions import describe, histograms
 from parcelhouse.operators.joins import stacked
-from parcelhouse.plans import dimensions, staging
+from parcelhouse.plans import staging
 from parcelhouse.plans.views import Views
 from parcelhouse.quality import profiles, suites, violations
 from parcelhouse.quality.checks import run_checks
@@ -48,20 +48,12 @@ def staging_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_checks(suites.SOURCE_TESTS | suites.STAGING_TESTS, models).drop("offending_rows")
 
 
-def warehouse_model_tests(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The declared tests of the dimensions, facts and feature tables, computing only the tested columns."""
-    views = FeatureViews.over(spark, data_dir, as_of)
-    models = {
-        "dim_customers": dimensions.customer_dimension(views.customer_metrics),
-        "dim_locations": dimensions.location_dimension(views.locations),
-        "dim_drivers": dimensions.driver_dimension(views.raw["drivers"]),
-        "dim_date": dimensions.date_dimension(spark),
-        "fact_deliveries": views.delivery_facts,
-        "fact_tracking_events": views.event_facts,
-        "ftr_delivery_predictions": views.delivery_predictions,
-        "ftr_customer_segments": views.customer_segments,
-        "ftr_route_performance": views.route_performance,
-    }
+def warehouse_model_tests(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The declared tests of the stored dimensions, facts and feature tables. Without a warehouse, one is built first."""
+    root = warehouse_dir or scratch_warehouse(RawTables(spark, data_dir), as_of, suites.WAREHOUSE_TESTS)
+    models = {name: model_table(spark, root, name).read() for name in suites.WAREHOUSE_TESTS}
     return run_checks(suites.WAREHOUSE_TESTS, models).drop("offending_rows")
 
 

@@ -1,32 +1,57 @@
-"""The serving questions, answered from a folder of raw tables. The default arguments are worked examples.
+"""The serving questions. The default arguments are worked examples.
 
-With a built warehouse, hand its stored tables to the functions that these call instead.
+Given the `warehouse_dir` of a build, each is answered from the stored facts and features, as of that build.
+Without one it is computed from the folder of raw tables, of which a lookup reads only the rows of its id.
 """
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelhouse.features.deliveries import delivery_prediction_features, route_history
 from parcelhouse.features.views import FeatureViews
+from parcelhouse.jobs.warehouse import scratch_warehouse
 from parcelhouse.plans.staging import scan_order
-from parcelhouse.plans.views import Views
 from parcelhouse.serving import features
 from parcelhouse.serving.deliveries import DeliveryFilter, delivery_page, find_delivery, summarize_deliveries
+from parcelhouse.serving.stored import answer_requests, stored_model
 from parcelhouse.serving.tracking import latest_scans, scan_history
 from parcelhouse.sources.landing import PACKAGE_FEED, read_landed
-from parcelhouse.sources.raw import SNAPSHOT_TIME, snapshot_path
+from parcelhouse.sources.raw import SNAPSHOT_TIME, RawTables, snapshot_path
 
 EXAMPLE_PACKAGE = "PKG000000000042"
 EXAMPLE_CUSTOMER = "CUST00000001"
 EXAMPLE_FILTER = DeliveryFilter("delivered", "GROUND", first_date=date(2024, 1, 1), last_date=date(2024, 12, 15))
 
+# The view that has the served columns of each stored model.
+_VIEWS = {
+    "fact_deliveries": lambda views: views.routed_packages,
+    "fact_tracking_events": lambda views: views.scans(through="longitude"),
+    "dim_locations": lambda views: views.locations,
+    "ftr_customer_segments": lambda views: views.customer_segments,
+    "ftr_delivery_predictions": lambda views: views.delivery_predictions,
+    "ftr_route_performance": lambda views: views.route_performance,
+}
+
+
+def serve_from_warehouse(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Delivery, latest scan and features of every landed package id. Without a warehouse, one is built first."""
+    root = warehouse_dir or scratch_warehouse(RawTables(spark, data_dir), as_of)
+    return answer_requests(root, _landed_packages(spark, data_dir))
+
 
 def delivery_lookup(
-    spark: SparkSession, data_dir: str, package_id: str = EXAMPLE_PACKAGE, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    package_id: str = EXAMPLE_PACKAGE,
+    as_of: datetime = SNAPSHOT_TIME,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """One delivery, by its package id."""
-    return find_delivery(Views.over(spark, data_dir, as_of).routed_packages, package_id)
+    return find_delivery(_model("fact_deliveries", spark, data_dir, warehouse_dir, as_of), package_id)
 
 
 def list_deliveries(
@@ -36,9 +61,10 @@ def list_deliveries(
     limit: int = 100,
     offset: int = 20,
     as_of: datetime = SNAPSHOT_TIME,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """One page of deliveries, newest first, with the number of all matches."""
-    return delivery_page(Views.over(spark, data_dir, as_of).routed_packages, wanted, limit, offset)
+    return delivery_page(_model("fact_deliveries", spark, data_dir, warehouse_dir, as_of), wanted, limit, offset)
 
 
 def delivery_summary(
@@ -47,45 +73,64 @@ def delivery_summary(
     first_date: date | None = date(2024, 1, 1),
     last_date: date | None = date(2024, 12, 31),
     as_of: datetime = SNAPSHOT_TIME,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Volume, punctuality and revenue of the packages created within two dates."""
-    return summarize_deliveries(Views.over(spark, data_dir, as_of).packages, first_date, last_date)
+    return summarize_deliveries(_model("fact_deliveries", spark, data_dir, warehouse_dir, as_of), first_date, last_date)
 
 
-def tracking_history(spark: SparkSession, data_dir: str, package_id: str | None = None) -> DataFrame:
+def tracking_history(
+    spark: SparkSession, data_dir: str, package_id: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """The numbered scans of every package, or of one, with city and state."""
-    views = Views.over(spark, data_dir)
-    order = scan_order(views.raw["tracking_events"])
-    return scan_history(views.scans(through="longitude"), views.locations, package_id, order)
+    scans, locations = _scans_and_locations(spark, data_dir, warehouse_dir, package_id)
+    is_costly = warehouse_dir is None and package_id is None
+    order = scan_order(RawTables(spark, data_dir)["tracking_events"]) if is_costly else None
+    return scan_history(scans, locations, package_id, order)
 
 
-def latest_tracking_event(spark: SparkSession, data_dir: str, package_id: str | None = None) -> DataFrame:
+def latest_tracking_event(
+    spark: SparkSession, data_dir: str, package_id: str | None = None, warehouse_dir: str | None = None
+) -> DataFrame:
     """Where every package, or one, was last seen."""
-    views = Views.over(spark, data_dir)
-    return latest_scans(views.scans(through="longitude"), views.locations, package_id)
+    return latest_scans(*_scans_and_locations(spark, data_dir, warehouse_dir, package_id), package_id)
 
 
 def customer_features_lookup(
-    spark: SparkSession, data_dir: str, customer_id: str = EXAMPLE_CUSTOMER, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    customer_id: str = EXAMPLE_CUSTOMER,
+    as_of: datetime = SNAPSHOT_TIME,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """One customer's features."""
-    segments = FeatureViews.over(spark, data_dir, as_of).customer_segments
+    """One customer's features, all of which come from what they sent."""
+    sent = F.col("sender_customer_id") == customer_id
+    segments = _model("ftr_customer_segments", spark, data_dir, warehouse_dir, as_of, packages=sent)
     return features.features_of_customer(segments, customer_id)
 
 
-def customer_features_batch(spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+def customer_features_batch(
+    spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, warehouse_dir: str | None = None
+) -> DataFrame:
     """Features of every customer who sent one of the landed packages."""
-    landed = read_landed(spark, snapshot_path(data_dir, PACKAGE_FEED.name), PACKAGE_FEED)
-    requests = landed.select(F.col("sender_customer_id").alias("customer_id"))
-    segments = FeatureViews.over(spark, data_dir, as_of).customer_segments
+    requests = _landed_packages(spark, data_dir).select(F.col("sender_customer_id").alias("customer_id"))
+    segments = _model("ftr_customer_segments", spark, data_dir, warehouse_dir, as_of)
     return features.features_of_customers(segments, requests)
 
 
 def delivery_features_lookup(
-    spark: SparkSession, data_dir: str, package_id: str = EXAMPLE_PACKAGE, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    package_id: str = EXAMPLE_PACKAGE,
+    as_of: datetime = SNAPSHOT_TIME,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
-    """One package's prediction features."""
-    predictions = FeatureViews.over(spark, data_dir, as_of).delivery_predictions
+    """One package's prediction features. From raw tables, the history of its route takes all packages."""
+    if warehouse_dir:
+        return features.features_of_package(stored_model(spark, warehouse_dir, "ftr_delivery_predictions"), package_id)
+    views = FeatureViews.over(spark, data_dir, as_of)
+    own = views.narrowed(tracking_events=F.col("package_id") == package_id).deliveries
+    predictions = delivery_prediction_features(own, route_history(views.deliveries, as_of), as_of)
     return features.features_of_package(predictions, package_id)
 
 
@@ -96,9 +141,10 @@ def delivery_training_set(
     last_date: date = date(2024, 11, 30),
     limit: int | None = None,
     as_of: datetime = SNAPSHOT_TIME,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Labelled rows for training a delivery-time model."""
-    predictions = FeatureViews.over(spark, data_dir, as_of).delivery_predictions
+    predictions = _model("ftr_delivery_predictions", spark, data_dir, warehouse_dir, as_of)
     return features.training_rows(predictions, first_date, last_date, limit)
 
 
@@ -109,23 +155,58 @@ def route_features_lookup(
     destination_region: str = "west",
     service_type: str = "GROUND",
     as_of: datetime = SNAPSHOT_TIME,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """One route's performance features."""
-    routes = FeatureViews.over(spark, data_dir, as_of).route_performance
+    routes = _model("ftr_route_performance", spark, data_dir, warehouse_dir, as_of)
     return features.features_of_route(routes, origin_region, destination_region, service_type)
 
 
 def busy_routes(
-    spark: SparkSession, data_dir: str, min_packages: int = features.MIN_ROUTE_PACKAGES, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    min_packages: int = features.MIN_ROUTE_PACKAGES,
+    as_of: datetime = SNAPSHOT_TIME,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The routes that carry at least a given volume, busiest first."""
-    routes = FeatureViews.over(spark, data_dir, as_of).route_performance
+    routes = _model("ftr_route_performance", spark, data_dir, warehouse_dir, as_of)
     return features.routes_by_volume(routes, min_packages)
 
 
 def underperforming_routes(
-    spark: SparkSession, data_dir: str, threshold: float = 0.8, as_of: datetime = SNAPSHOT_TIME
+    spark: SparkSession,
+    data_dir: str,
+    threshold: float = 0.8,
+    as_of: datetime = SNAPSHOT_TIME,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The busy routes that miss an on-time target, worst first."""
-    routes = FeatureViews.over(spark, data_dir, as_of).route_performance
+    routes = _model("ftr_route_performance", spark, data_dir, warehouse_dir, as_of)
     return features.routes_below_target(routes, threshold)
+
+
+def _model(
+    name: str,
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None,
+    as_of: datetime = SNAPSHOT_TIME,
+    **needed: Column,
+) -> DataFrame:
+    """The stored model, or without a warehouse its view over the raw tables, narrowed to the `needed` ids."""
+    if warehouse_dir:
+        return stored_model(spark, warehouse_dir, name)
+    return _VIEWS[name](FeatureViews.over(spark, data_dir, as_of).narrowed(**needed))
+
+
+def _scans_and_locations(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None, package_id: str | None
+) -> tuple[DataFrame, DataFrame]:
+    needed = {} if package_id is None else {"tracking_events": F.col("package_id") == package_id}
+    scans = _model("fact_tracking_events", spark, data_dir, warehouse_dir, **needed)
+    return scans, _model("dim_locations", spark, data_dir, warehouse_dir)
+
+
+def _landed_packages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landed(spark, snapshot_path(data_dir, PACKAGE_FEED.name), PACKAGE_FEED)

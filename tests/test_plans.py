@@ -3,18 +3,21 @@
 import re
 from collections import Counter
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelhouse.catalog import all_queries
 from parcelhouse.operators.joins import having_match, lacking_match, look_up, look_up_sparse
 from parcelhouse.plans import queries as plans
 from parcelhouse.plans.staging import stage_tracking_events
 from parcelhouse.plans.views import Views
 from parcelhouse.serving import queries as serving
 from parcelhouse.serving.deliveries import summarize_deliveries
-from tests.support import assert_same_rows, frame, scan, settings
+from parcelhouse.session import settings
+from tests.support import assert_same_rows, frame, scan
 
 # What a cluster sees: no table is small enough to broadcast, and a hot partition is worth splitting.
 AT_SCALE = {
@@ -24,11 +27,14 @@ AT_SCALE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
 }
 
+# A summary by route is small enough to broadcast, but no table of packages is.
+ONLY_SUMMARIES_FIT = {"spark.sql.autoBroadcastJoinThreshold": "20k"}
+
 
 def final_plan(rows: DataFrame) -> str:
     rows.toArrow()
     with settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+        return rows._jdf.queryExecution().executedPlan().toString().partition("\n+- == Initial Plan ==")[0]
 
 
 @pytest.mark.parametrize("join", [look_up, having_match, lacking_match])
@@ -75,6 +81,45 @@ def test_a_lookup_filters_at_the_scan(spark, odd):
     assert "EqualTo(package_id,tied)" in final_plan(serving.delivery_lookup(spark, odd.path, "tied"))
 
 
+@pytest.mark.parametrize(
+    ("query", "pushed"),
+    [
+        (serving.tracking_history, "package_id,tied"),
+        (serving.latest_tracking_event, "package_id,tied"),
+        (serving.customer_features_lookup, "sender_customer_id,C1"),
+    ],
+)
+def test_a_lookup_finds_its_rows_before_it_deduplicates(spark, odd, query, pushed):
+    plan = final_plan(query(spark, odd.path, pushed.partition(",")[2]))
+    assert f"EqualTo({pushed})" in plan and re.search(r"LessThanOrEqual\((event|package)_id,", plan)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "ftr_delivery_predictions",
+        "predict_transit_time",
+        "quote_transit_time",
+        "delivery_training_set",
+        "daily_delivery_features",
+        "transit_time_model",
+    ],
+)
+def test_no_package_is_shuffled_by_route_or_service(spark, sample, name):
+    with settings(spark, ONLY_SUMMARIES_FIT), patch("parcelhouse.features.queries.published", lambda rows, *_: rows):
+        plan = final_plan(all_queries()[name](spark, sample.path))
+    assert re.search(r"BroadcastHashJoin \[[^\]]*service_type", plan)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*service_type", plan)
+
+
+@pytest.mark.parametrize("facts", ["delivery_facts", "event_facts"])
+def test_no_fact_is_shuffled_to_learn_that_an_id_exists(spark, sample, facts):
+    with settings(spark, ONLY_SUMMARIES_FIT | {"spark.sql.autoBroadcastJoinThreshold": "3k"}):
+        plan = final_plan(getattr(Views.over(spark, sample.path), facts))
+    assert re.search(r"BroadcastHashJoin \[.*driver_id", plan)
+    assert not re.search(r"Exchange hashpartitioning\(coalesce|customers\.parquet|drivers\.parquet", plan)
+
+
 def test_free_text_is_not_read_unless_it_is_shown(spark, odd):
     assert not re.search("notes|special_instructions", final_plan(plans.int_deliveries_enriched(spark, odd.path)))
 

@@ -1,14 +1,21 @@
 """The parameters of the serving functions and of the feature registry."""
 
+import shutil
 from datetime import date
 
 import pytest
 
+from parcelhouse.cli import main
 from parcelhouse.features.registry import FEATURES, Feature, assemble_features, select_features
+from parcelhouse.jobs import queries as jobs
+from parcelhouse.jobs.warehouse import model_table, scratch_warehouse
 from parcelhouse.plans import queries as plans
+from parcelhouse.quality.queries import warehouse_model_tests
 from parcelhouse.serving import queries
 from parcelhouse.serving.deliveries import DeliveryFilter, delivery_page, find_delivery, summarize_deliveries
 from parcelhouse.serving.tracking import latest_scans, scan_history
+from parcelhouse.sources import layouts
+from parcelhouse.sources.raw import SNAPSHOT_TIME, RawTables
 from tests.support import assert_same_rows, by_key, frame
 
 
@@ -17,6 +24,62 @@ def facts(spark, odd):
     return plans.fact_deliveries(spark, odd.path)
 
 
+@pytest.fixture(scope="module")
+def warehouse(spark, odd) -> str:
+    return scratch_warehouse(RawTables(spark, odd.path), SNAPSHOT_TIME)
+
+
+@pytest.fixture(scope="module")
+def requests_only(odd, tmp_path_factory) -> str:
+    """A snapshot folder without any raw table."""
+    folder = tmp_path_factory.mktemp("requests")
+    shutil.copy(f"{odd.path}/package_drops.parquet", folder)
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    ("query", "arguments"),
+    [
+        (queries.delivery_lookup, ["tied"]),
+        (queries.list_deliveries, [DeliveryFilter(), 5, 2]),
+        (queries.delivery_summary, []),
+        (queries.tracking_history, []),
+        (queries.tracking_history, ["tied"]),
+        (queries.tracking_history, ["local"]),
+        (queries.latest_tracking_event, ["padded"]),
+        (queries.customer_features_lookup, ["C1"]),
+        (queries.customer_features_batch, []),
+        (queries.delivery_features_lookup, ["tied"]),
+        (queries.delivery_training_set, [date(2024, 1, 1), date(2024, 12, 31)]),
+        (queries.route_features_lookup, []),
+        (queries.busy_routes, [1]),
+        (queries.underperforming_routes, []),
+        (jobs.compute_features, []),
+        (jobs.data_quality_checks, []),
+    ],
+)
+def test_the_warehouse_alone_answers_as_the_raw_tables_do(spark, odd, warehouse, requests_only, query, arguments):
+    stored = query(spark, requests_only, *arguments, warehouse_dir=warehouse)
+    assert_same_rows(stored, query(spark, odd.path, *arguments))
+
+
+def test_the_command_line_serves_from_a_warehouse(spark, odd, warehouse, requests_only, tmp_path):
+    command = ["query", requests_only, "serve_from_warehouse", "--warehouse-dir", warehouse]
+    assert main([*command, "--output", f"{tmp_path}/answers"]) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/answers"), odd.expected("serve_from_warehouse"))
+    with pytest.raises(SystemExit, match="takes no package_id"):
+        main([*command, "--package-id", "tied"])
+
+
+def test_a_duplicate_key_in_a_stored_fact_fails_its_test(spark, warehouse, requests_only, tmp_path):
+    root = str(shutil.copytree(warehouse, tmp_path / "copy"))
+    stored = model_table(spark, root, "fact_deliveries", layouts.FACT_DELIVERIES)
+    stored.append(stored.read().where("package_id = 'tied'"))
+    results = warehouse_model_tests(spark, requests_only, warehouse_dir=root)
+    failed = results.where("model = 'fact_deliveries' AND status = 'fail'").select("column_name", "test", "failures")
+    assert sorted(failed.collect()) == [("package_id", "unique", 1), ("package_key", "unique", 1)]
+
+
 @pytest.mark.parametrize(("package_id", "rows"), [("tied", 1), ("", 1), ("TIED", 0), ("tied ", 0), ("' OR ''='", 0)])
 def test_an_id_is_only_ever_a_value(facts, package_id, rows):
     assert find_delivery(facts, package_id).count() == rows
