@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from parcelhouse.llm.secret_scan import CHARACTER_CLASSES
 from parcelhouse.llm.subsets import bounded_sample
 
 # Words that names in source code, settings and URLs are commonly made of.
@@ -23,13 +24,16 @@ CODE_WORDS = """
 
 _NAME_WORDS = 4
 
+# Rules and placeholders repeat one of these characters.
+_FILLERS = "".join(CHARACTER_CLASSES).strip()
+
 
 def labelled_samples(docs: DataFrame, max_documents: int = 300, generated: int = 5000) -> DataFrame:
     """Rows of a `sample` and whether it `is_random`.
 
-    Ordinary samples are names in the usual styles. Their words are consecutive words of at most
-    `max_documents` of the texts, which teach the model the corpus's languages, and `generated` draws from
-    `CODE_WORDS`. Random samples are as many digests, each in the usual encodings of keys.
+    Ordinary samples are names in the usual styles, and runs of one character. The names are made of
+    consecutive words of at most `max_documents` texts, which teach the model the corpus's languages, and of
+    `generated` draws from `CODE_WORDS`. Random samples are as many digests, in the usual encodings of keys.
     """
     texts = bounded_sample(docs.select("text"), max_documents)
     phrase = rf"(?<![\pL\d])[A-Za-z][a-z]*(?: [a-z]+){{{_NAME_WORDS - 1}}}(?![\pL\d])"
@@ -54,6 +58,7 @@ def _name_styles(phrase: Column) -> Column:
         F.upper(F.translate(phrase, " ", "_")),
         F.concat(F.translate(phrase, " ", "/"), F.lit("/v"), number % 10),
         F.concat(F.translate(phrase, " ", "-"), F.format_string("-%d-%02d", number, number % 31)),
+        F.repeat(F.substr(F.lit(_FILLERS), number % len(_FILLERS) + 1, F.lit(1)), 8),
     )
 
 
