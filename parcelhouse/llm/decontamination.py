@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import HashIndex, distinct, owners, places
-from parcelhouse.llm.subsets import join_side
 from parcelhouse.llm.words import Words, alphanumeric
 from parcelhouse.llm.workers import over_texts, ship_library, sliced, whole_text
-from parcelhouse.operators.joins import splittable, stacked
+from parcelhouse.operators.joins import join_side, splittable, stacked
 from parcelhouse.sources.scratch import materialize
 
 # What an equal word adds to an alignment, and what a replaced, added or missing word takes away.

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.html_pages import Page
-from parcelhouse.llm.subsets import join_side
 from parcelhouse.llm.workers import over_texts, ship_library, whole_text
+from parcelhouse.operators.joins import join_side
 from parcelhouse.sources.scratch import materialize
 
 _BALLOTS = pa.list_(pa.struct({"path": pa.string(), "size": pa.int64(), "is_best": pa.bool_()}))

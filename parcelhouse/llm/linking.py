@@ -13,9 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.llm.subsets import join_side
 from parcelhouse.operators.graphs import connected_components
-from parcelhouse.operators.joins import look_up
+from parcelhouse.operators.joins import join_side, look_up
 from parcelhouse.sources.scratch import Keep
 
 # From the payloads of a block, a test of which of some rows are close to one row.

@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from parcelhouse.llm.arrays import bounds_of
 from parcelhouse.llm.linking import linked_components
 from parcelhouse.llm.minhash import SKETCH, Signatures, shingle_sets
-from parcelhouse.llm.subsets import join_side
 from parcelhouse.llm.workers import over_texts, whole_text
-from parcelhouse.operators.joins import look_up, splittable
+from parcelhouse.operators.joins import join_side, look_up, splittable
 from parcelhouse.sources.scratch import Keep, materialize, workspace
 
 MAX_MISS_RATE = 0.001

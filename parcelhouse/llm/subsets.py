@@ -3,17 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A million rows of a few dozen bytes make a hash table of about 100 MB.
-BROADCAST_ROWS = 1_000_000
-
-
-def join_side(narrow: DataFrame, count: int) -> DataFrame:
-    """Prepare `count` narrow rows for a join with texts.
-
-    Up to `BROADCAST_ROWS` are broadcast, so the texts stay where they are. More are joined by a shuffled
-    hash join, which moves the texts once but never sorts them, and whose hot keys Spark splits.
-    """
-    return narrow.hint("broadcast" if count <= BROADCAST_ROWS else "shuffle_hash")
+from parcelhouse.operators.joins import join_side
 
 
 def rows_where(rows: DataFrame, facts: DataFrame, key: str, wanted: Column) -> DataFrame:

@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import HashIndex, bounds_of, distinct, owners
-from parcelhouse.llm.subsets import bounded_sample, join_side
+from parcelhouse.llm.subsets import bounded_sample
 from parcelhouse.llm.words import Words, alphanumeric
 from parcelhouse.llm.workers import over_texts, ship_library, sliced, whole_text
+from parcelhouse.operators.joins import join_side
 from parcelhouse.sources.scratch import workspace
 
 # Each family holds words for groups of people that can stand in each other's place in a sentence.
