@@ -1,4 +1,4 @@
-"""Declared features: finding them, assembling them into one row per request, and describing how well they are filled."""
+"""Declared features: finding them, assembling them per request, and describing how well they are filled."""
 
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping

@@ -51,7 +51,7 @@ def staging_model_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_model_tests(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """The declared tests of the stored dimensions, facts and feature tables. Without a warehouse, one is built first."""
+    """The declared tests of the stored dimensions, facts and features. Without a warehouse, one is built first."""
     root = warehouse_dir or scratch_warehouse(RawTables(spark, data_dir), as_of, suites.WAREHOUSE_TESTS)
     models = {name: model_table(spark, root, name).read() for name in suites.WAREHOUSE_TESTS}
     return run_checks(suites.WAREHOUSE_TESTS, models).drop("offending_rows")

@@ -112,7 +112,8 @@ def test_the_plan_carries_the_real_freight_within_every_limit(spark, sample):
 
 
 def test_containers_are_dedicated_until_each_load_has_enough(spark):
-    loads = spark.createDataFrame([("g", "large", 19.0), ("g", "little", 1.0)], "pool string, load string, amount double")
+    needs = [("g", "large", 19.0), ("g", "little", 1.0)]
+    loads = spark.createDataFrame(needs, "pool string, load string, amount double")
     sizes = [("g", name, size) for name, size in zip("abcde", (10.0, 6.0, 5.0, 4.0, 3.0))]
     containers = spark.createDataFrame(sizes, "pool string, box string, amount double")
     given = dict(dedicate(loads, "load", containers, "box", "pool").select("box", "load").collect())
