@@ -138,8 +138,8 @@ def _counts(blocks: DataFrame, order: int, partitions: int, totals: _Totals) ->
         (grams, offsets), (counts, _) = (flat_bytes(cells[name].combine_chunks()) for name in ("ngrams", "counts"))
         entries = pa.array(grams.view(np.uint64)).dictionary_encode().indices.to_numpy()
         count_table = np.bincount(entries, counts.view(np.uint32)).astype(totals.count_type)
-        joined = cells.select(["block", "partition"]).append_column("counts", cut_bytes(count_table[entries], offsets // 8))
-        return joined.filter(cells["is_scored"])
+        joined = cut_bytes(count_table[entries], offsets // 8)
+        return cells.select(["block", "partition"]).append_column("counts", joined).filter(cells["is_scored"])
 
     exploded = blocks.mapInArrow(explode, "block long, is_scored boolean, partition long, ngrams binary, counts binary")
     joined = exploded.groupBy("partition").applyInArrow(join, "block long, partition long, counts binary")
@@ -166,8 +166,8 @@ def _score_block(block: pa.RecordBatch, counts: pa.Table, model: Backoff, totals
         contexts = np.roll(seen, 1)
         contexts[bounds[:-1][lengths > 0]] = totals.documents - is_counted
 
-    sums = np.bincount(document, np.log10(scores), len(lengths)).astype(np.float64)
-    return pa.table([block["doc_ids"].flatten(), lengths, n_unknown, sums], ["doc_id", "n_words", "n_unknown", "log10_score"])
+    ids, sums = block["doc_ids"].flatten(), np.bincount(document, np.log10(scores), len(lengths)).astype(np.float64)
+    return pa.table({"doc_id": ids, "n_words": lengths, "n_unknown": n_unknown, "log10_score": sums})
 
 
 def _repeats(values: np.ndarray) -> np.ndarray:

@@ -83,11 +83,12 @@ class Layout:
 
 
 _SYSTEM_FIELD = Turn(SYSTEM, "system", optional=True)
+_SPEAKERS = {"human": USER, "gpt": ASSISTANT}
 LAYOUTS = (
     Layout("turns", [Messages("turns", "role", "text")]),
     Layout("messages", [_SYSTEM_FIELD, Messages("messages", "role", "content")], ignored=["prompt"]),
     Layout("authored_messages", [Messages("messages", "author.role", "content.text")]),
-    Layout("from_value", [_SYSTEM_FIELD, Messages("conversations", "from", "value", {"human": USER, "gpt": ASSISTANT})]),
+    Layout("from_value", [_SYSTEM_FIELD, Messages("conversations", "from", "value", _SPEAKERS)]),
     Layout("instruction", [_SYSTEM_FIELD, Turn(USER, "instruction", more="input"), Turn(ASSISTANT, "output")]),
     Layout("instruction_context", [Turn(USER, "instruction", more="context"), Turn(ASSISTANT, "response")]),
     Layout("prompt_completion", [_SYSTEM_FIELD, Turn(USER, "prompt"), Turn(ASSISTANT, "completion")]),

@@ -26,8 +26,7 @@ from parcelhouse.sources.scratch import materialize
 # What an equal word adds to an alignment, and what a replaced, added or missing word takes away.
 MATCH, PENALTY = 2, 1
 
-_LEAK_FIELDS = {"item_id": "bigint", "score": "bigint", "share": "double", "first_word": "bigint", "end_word": "bigint"}
-_LEAKS = pa.list_(pa.struct({name: pa.float64() if kind == "double" else pa.int64() for name, kind in _LEAK_FIELDS.items()}))
+_LEAK = pa.struct({"item_id": "int64", "score": "int64", "share": "double", "first_word": "int64", "end_word": "int64"})
 
 # Word shares are taken as if the corpus had this many more words, so that a small one makes no word common.
 _UNSEEN_WORDS = 100_000
@@ -73,14 +72,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text"))
     items = items.groupBy("text").agg(F.min("item_id").alias("item_id"))
     n_shards = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / matching.shard_bytes), 1)
-    returns = f"array<struct<{', '.join(f'{name}: {kind}' for name, kind in _LEAK_FIELDS.items())}>>"
 
     def leaks_of(shard: int) -> DataFrame:
         table = items.where(F.pmod(F.xxhash64("text"), F.lit(n_shards)) == shard).toArrow()
         words = alphanumeric(table["text"].combine_chunks())
         index = _SeedIndex(table["item_id"].to_pylist(), words, _corpus_shares(docs, words.hashes), matching)
         shared = spark.sparkContext.broadcast(index)
-        leaks = over_texts(spark, "text", lambda texts: shared.value.leaks(texts), returns)
+        leaks = over_texts(spark, "text", lambda texts: shared.value.leaks(texts), pa.list_(_LEAK))
         found = materialize(docs.select("doc_id", F.inline(leaks)))
         shared.unpersist()
         return found
@@ -158,7 +156,7 @@ class _SeedIndex:
                 last = start + passage_end - words.bounds[row]
                 length = align(wanted[:item_end][::-1], passage[:passage_end][::-1])[2]
                 best[row][item] = self._item_ids[item], score, score / (MATCH * len(wanted)), last - length, last
-        return pa.array([list(found.values()) for found in best], _LEAKS)
+        return pa.array([list(found.values()) for found in best], pa.list_(_LEAK))
 
     def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """The text, item, start and end of each stretch of words around seeds. Overlapping ones are merged."""

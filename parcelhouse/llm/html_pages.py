@@ -1,11 +1,14 @@
 """One page's blocks of text, and a score for each container that could be its article."""
 
 import re
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import groupby, takewhile
+from operator import itemgetter
 
 
 def _names(text: str) -> frozenset[str]:
@@ -34,11 +37,12 @@ FURNITURE_WORDS = _names(
     share sharing social newsletter subscribe signup login search hidden"""
 )
 HEADER_WORDS = _names("header masthead")
-ARTICLE_WORDS = _names("article articlebody content entry main post story")
+STORY_WORDS = _names("article articlebody entry post story")
+ARTICLE_WORDS = STORY_WORDS | _names("content main")
 
 # A container gets this share of the scores of the containers in it, so the tightest one around the text wins.
 NESTED_SHARE = 0.6
-ARTICLE_TAG_BONUS, ARTICLE_WORD_BONUS, HEADLINE_BONUS = 3.0, 1.3, 1.5
+ARTICLE_TAG_BONUS, ARTICLE_WORD_BONUS, HEADLINE_BONUS = 3.0, 1.3, 3.0
 SIBLING_SHARE = 0.25
 PATH_STEPS = 16
 
@@ -49,6 +53,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_MODIFIER_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -60,32 +65,42 @@ class Traits:
     is_furniture: bool
     may_be_furniture: bool
     is_header: bool
+    is_story: bool
     is_link: bool
     bonus: float
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element with the sizes, in characters, of what lies in it. Only `size` leaves its furniture out."""
+    """An element and what lies in it, apart from furniture.
+
+    `size` counts all characters, `linked` those in links and `prose` those in neither links nor headings.
+    The weights discount links, and keep the element's own blocks apart from those of containers in it.
+    """
 
     tag: str
     traits: Traits
     parent: "Element | None" = field(default=None, repr=False)
     block: "Element | None" = field(default=None, repr=False)
     in_article: bool = False
+    in_story: bool = False
     in_link: bool = False
     is_dropped: bool = False
     has_headline: bool = False
+    owns_headline: bool = False
     has_main: bool = False
     links: int = 0
     linked: int = 0
     prose: int = 0
     size: int = 0
-    weight: float = 0.0
+    checksum: int = 0
+    own_weight: float = 0.0
+    nested_weight: float = 0.0
 
     @property
     def score(self) -> float:
-        return self.weight * self.traits.bonus * (HEADLINE_BONUS if self.has_headline else 1)
+        own = self.own_weight * (HEADLINE_BONUS if self.owns_headline else 1)
+        return self.traits.bonus * (own + self.nested_weight)
 
     @property
     def path(self) -> str:
@@ -96,6 +111,10 @@ class Element:
         return ">".join(reversed(steps))
 
 
+# A stretch of text, with the number of its block in page order and the element that holds it.
+Run = tuple[int, Element, str]
+
+
 class Page:
     """Reads any text as HTML, closing what its author left open, and never fails."""
 
@@ -103,41 +122,41 @@ class Page:
         root = Element("#page", _traits("#page", ""))
         root.block = root
         self._elements, self._current, self._open = [root], root, Counter()
-        self._runs: list[tuple[int, Element, str]] = []
+        self._runs: list[Run] = []
         self._read(html)
         self._weigh()
 
     def containers(self) -> dict[str, list[Element]]:
         """The containers outside the furniture by path. Paths and their elements come by falling score."""
-        inside = self._within([self._elements[0]])
+        inside = self._within(self._elements[:1])
         by_path: dict[str, list[Element]] = {}
         candidates = [element for element, is_whole in inside.items() if is_whole and element.tag in CONTAINERS]
         for element in sorted(reversed(candidates), key=lambda candidate: -candidate.score):
             by_path.setdefault(element.path, []).append(element)
         return by_path
 
-    def text_of(self, containers: list[Element]) -> str:
+    def text_of(self, containers: list[Element], without: Collection[Element] = ()) -> str:
         """The blocks of the first container and of those others that continue it, after the page's headline."""
         least = SIBLING_SHARE * containers[0].score
-        inside = self._within([each for each in containers if each.score >= least or each.tag == "section"])
-        lines: dict[int, list[str]] = {}
-        for line, element, text in self._runs:
-            if element in inside and (inside[element] or element.block.tag in HEADINGS and element.in_article):
-                lines.setdefault(line, []).append(text)
-        if containers[0].size and not any(container.has_headline for container in containers):
-            lines = self._headline_before(min(lines, default=0)) | lines
-        return "\n".join(filter(None, (" ".join("".join(parts).split()) for parts in lines.values())))
-
-    def _headline_before(self, first_line: int) -> dict[int, list[str]]:
-        inside = self._within([self._elements[0]])
-        runs = [run for run in self._runs if run[0] < first_line and run[1].block.tag == "h1" and inside.get(run[1])]
-        return {runs[-1][0]: [text for line, _, text in runs if line == runs[-1][0]]} if runs else {}
-
-    def _within(self, containers: list[Element]) -> dict[Element, bool]:
+        runs = self._runs_in([each for each in containers if each.score >= least or each.tag == "section"], without)
+        if runs and containers[0].size and not any(element.block.tag == "h1" for _, element, _ in runs):
+            before = takewhile(lambda run: run[0] < runs[0][0], self._runs_in(self._elements[:1], without))
+            headlines = [run for run in before if run[1].block.tag == "h1"]
+            runs = [run for run in headlines if run[0] == headlines[-1][0]] + runs
+        blocks = ("".join(text for *_, text in parts) for _, parts in groupby(runs, itemgetter(0)))
+        return "\n".join(filter(None, (" ".join(block.split()) for block in blocks)))
+
+    def _runs_in(self, containers: list[Element], without: Collection[Element]) -> list[Run]:
+        """Of a header only the headings count, and only if it is a story's header and not the site's."""
+        inside = self._within(containers, without)
+        shown = {each for each, is_whole in inside.items() if is_whole or each.in_story and each.block.tag in HEADINGS}
+        return [run for run in self._runs if run[1] in shown]
+
+    def _within(self, containers: list[Element], without: Collection[Element] = ()) -> dict[Element, bool]:
         """The containers and what is kept below them, each with whether it also lies outside any header."""
         inside = dict.fromkeys(containers, True)
         for element in self._elements:
-            if element.parent in inside and not element.is_dropped:
+            if element.parent in inside and not element.is_dropped and element not in without:
                 inside[element] = inside[element.parent] and (not element.traits.is_header or self._wraps_page(element))
         return inside
 
@@ -157,7 +176,8 @@ class Page:
         self._runs.append((line, element, text))
         element.size += size
         element.linked += size * element.in_link
-        element.weight += size * (0.1 if element.in_link else 1)
+        element.checksum += zlib.crc32(text.strip().encode())
+        element.own_weight += size * (0.1 if element.in_link else 1)
         element.prose += size * (not element.in_link and element.block.tag not in HEADINGS)
 
     def _start(self, tag: str, attributes: str) -> None:
@@ -169,7 +189,9 @@ class Page:
         element = Element(tag, traits, parent)
         element.block = element if tag in BLOCKS else parent.block
         element.in_article, element.in_link = parent.in_article or tag == "article", parent.in_link or traits.is_link
-        element.has_headline, element.has_main, element.links = tag == "h1", tag == "main", int(traits.is_link)
+        element.in_story = parent.in_story or traits.is_story
+        element.has_headline = element.owns_headline = tag == "h1"
+        element.has_main, element.links = tag == "main", int(traits.is_link)
         self._elements.append(element)
         self._current = element
         self._open[tag] += 1
@@ -189,20 +211,30 @@ class Page:
             element.parent.prose += 0 if element.traits.is_furniture else element.prose
             element.parent.has_main |= element.has_main
         for element in self._elements[:0:-1]:
-            parent, traits = element.parent, element.traits
-            is_menu = element.tag in ("ul", "ol", "div") and element.links > 2 and element.linked > 0.8 * element.size
-            element.is_dropped = traits.is_furniture or is_menu or traits.may_be_furniture and not self._wraps_page(element)
-            if element.is_dropped or traits.is_header and not element.in_article and not self._wraps_page(element):
+            parent, element.is_dropped = element.parent, self._is_furniture(element)
+            is_site_header = element.traits.is_header and not element.in_story and not self._wraps_page(element)
+            if element.is_dropped or is_site_header:
                 continue
-            is_nested = element.tag in CONTAINERS and not parent.in_article
-            parent.weight += element.weight * (NESTED_SHARE if is_nested else 1)
+            if element.tag in CONTAINERS and not parent.in_article:
+                parent.nested_weight += NESTED_SHARE * (element.own_weight + element.nested_weight)
+            else:
+                parent.own_weight += element.own_weight
+                parent.nested_weight += element.nested_weight
+                parent.owns_headline |= element.owns_headline
+            parent.checksum += element.checksum
             parent.size += element.size
             parent.links += element.links
             parent.linked += element.linked
             parent.has_headline |= element.has_headline
 
+    def _is_furniture(self, element: Element) -> bool:
+        """Its name alone does not condemn the middle of a sentence, or what wraps the whole page."""
+        is_menu = element.tag in ("ul", "ol", "div") and element.links > 2 and element.linked > 0.8 * element.size
+        is_suspect = element.traits.may_be_furniture and (element.tag in BLOCKS or element.block.tag in CONTAINERS)
+        return element.traits.is_furniture or is_menu or is_suspect and not self._wraps_page(element)
+
     def _wraps_page(self, element: Element) -> bool:
-        """Whether it holds the article whatever it is called, as a form or a `has-sidebar` wrapper may."""
+        """Whether it holds the article whatever it is called, as a form or a `sidebar-layout` wrapper may."""
         return element.has_main or element.has_headline and 2 * element.prose > self._elements[0].prose
 
 
@@ -214,7 +246,7 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 def _is_ended_by(block: str, new_block: str) -> bool:
-    return block in ("p", "head") or block in HEADINGS and new_block == "p" or new_block in ENDED_BY.get(block, "").split()
+    return block in ("p", "head") or new_block in ENDED_BY.get(block, "p" if block in HEADINGS else "").split()
 
 
 @lru_cache(maxsize=1024)
@@ -223,15 +255,16 @@ def _traits(tag: str, attributes: str) -> Traits:
     if tag in ("html", "body"):
         values = {}
     names = f"{values.get('class', '')} {values.get('id', '')}"
-    hints = f"{names} {values.get('role', '')} {values.get('itemprop', '')}"
+    hints = f"{_MODIFIER_CLASS.sub('', names)} {values.get('role', '')} {values.get('itemprop', '')}"
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", hints)} if tag not in HEADINGS else set()
-    is_invisible = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
+    is_hidden = "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", ""))
     is_article_word = tag == "main" or not words.isdisjoint(ARTICLE_WORDS)
     return Traits(
         step=".".join([tag, *sorted(set(re.sub(r"(?<=[-_])\d+|\d{3,}", "#", names).split()))]),
-        is_furniture=tag in FURNITURE_TAGS or bool(is_invisible),
+        is_furniture=tag in FURNITURE_TAGS or bool(is_hidden),
         may_be_furniture=tag == "form" or not words.isdisjoint(FURNITURE_WORDS),
         is_header=tag == "header" or not words.isdisjoint(HEADER_WORDS),
+        is_story=tag == "article" or not words.isdisjoint(STORY_WORDS),
         is_link=tag == "a" and "href" in values,
         bonus=ARTICLE_TAG_BONUS if tag == "article" else ARTICLE_WORD_BONUS if is_article_word else 1.0,
     )

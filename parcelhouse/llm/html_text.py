@@ -2,10 +2,10 @@
 
 A page alone can be misled, as when its comments are longer than its article. So every page votes for the
 generalised tag and class path of its best container, the votes are counted per host, and every page is
-then extracted along the path that wins most often where it occurs.
+then extracted along the path that wins most often where it occurs. Containers that say the same on all
+pages belong to the host's template, whatever they are called, and are left out.
 """
 
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import islice
 
@@ -18,7 +18,7 @@ from parcelhouse.llm.workers import over_texts, ship_library, whole_text
 from parcelhouse.operators.joins import join_side
 from parcelhouse.sources.scratch import materialize
 
-_BALLOTS = pa.list_(pa.struct({"path": pa.string(), "size": pa.int64(), "is_best": pa.bool_()}))
+_BALLOTS = pa.list_(pa.struct({"path": "string", "content": "int64", "page": "int64", "is_best": "bool"}))
 
 # `join_side` counts rows of a few dozen bytes.
 _NARROW_ROW_BYTES = 48
@@ -27,13 +27,15 @@ _NARROW_ROW_BYTES = 48
 @dataclass(frozen=True)
 class Consensus:
     """A path wins on a host if it is the best of at least `min_votes` pages, and of `min_share` of those that
-    have it among their `ballot_paths` best. A host keeps its `max_winners` paths with the most votes.
+    have it among their `ballot_paths` best. It is fixed if at least `min_fixed` pages, not all alike, have
+    the same text there. Of either kind, a host keeps the `max_paths` that occur on the most pages.
     """
 
     min_votes: int = 2
     min_share: float = 0.25
-    ballot_paths: int = 12
-    max_winners: int = 16
+    min_fixed: int = 3
+    ballot_paths: int = 24
+    max_paths: int = 16
 
 
 def extract_articles(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
@@ -49,51 +51,60 @@ def extract_articles(pages: DataFrame, consensus: Consensus = Consensus()) -> Da
 
 
 def winning_paths(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
-    """Each `host` that has winning `paths`, with the surest first.
+    """Each `host` with its winning `paths`, the surest first, and its `fixed` ones.
 
-    A path whose text has the same size on all pages is part of the template, and cannot win. Votes are
-    summed before they are shuffled, so a host of any size is a few rows per task.
+    Votes are summed before they are shuffled, so a host of any size is a few rows per task.
     """
 
-    def ballot(html: str) -> list[tuple[str, int, bool]]:
-        best = enumerate(islice(Page(html).containers().items(), consensus.ballot_paths))
-        return [(path, elements[0].size, place == 0 and elements[0].size > 0) for place, (path, elements) in best]
-
-    ballots = over_texts(
-        pages.sparkSession,
-        "html",
-        lambda htmls: pa.array([ballot(html) for html in htmls.to_pylist()], _BALLOTS),
-        "array<struct<path: string, size: bigint, is_best: boolean>>",
-    )
-    votes = pages.where(_host() != "").select(_host().alias("host"), F.inline(ballots))
-    tally = votes.groupBy("host", "path").agg(
-        F.count_if("is_best").alias("votes"),
-        F.avg(F.col("is_best").cast("int")).alias("share"),
-        (F.min("size") < F.max("size")).alias("varies"),
+    def ballot(html: str) -> list[tuple[str, int, int, bool]]:
+        containers = list(islice(Page(html).containers().items(), consensus.ballot_paths))
+        contents = {path: sum(element.checksum for element in elements) for path, elements in containers}
+        page = sum(contents.values())
+        return [(path, content, page, path == containers[0][0]) for path, content in contents.items() if content]
+
+    def ballots(htmls: pa.StringArray) -> pa.Array:
+        return pa.array([ballot(html) for html in htmls.to_pylist()], _BALLOTS)
+
+    def varies(name: str) -> Column:
+        return F.min(name) < F.max(name)
+
+    votes = F.inline(over_texts(pages.sparkSession, "html", ballots, _BALLOTS))
+    share = F.avg(F.col("is_best").cast("int"))
+    wins = varies("content") & (F.count_if("is_best") >= consensus.min_votes) & (share >= consensus.min_share)
+    is_fixed = ~varies("content") & varies("page") & (F.count("*") >= consensus.min_fixed)
+    tally = (
+        pages.where(_host() != "")
+        .select(_host().alias("host"), votes)
+        .groupBy("host", "path")
+        .agg(F.count("*").alias("pages"), share.alias("share"), wins.alias("wins"), is_fixed.alias("is_fixed"))
     )
-    wins = F.col("varies") & (F.col("votes") >= consensus.min_votes) & (F.col("share") >= consensus.min_share)
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    winners = tally.where(wins).withColumn("place", place).where(F.col("place") <= consensus.max_winners)
-    surest_first = F.sort_array(F.collect_list(F.struct(-F.col("share"), "place", "path")))
-    return winners.groupBy("host").agg(surest_first["path"].alias("paths"))
+    place = F.row_number().over(Window.partitionBy("host", "wins").orderBy(F.desc("pages"), "path"))
+    kept = tally.where("wins OR is_fixed").withColumn("place", place).where(F.col("place") <= consensus.max_paths)
+    surest_first = F.sort_array(F.collect_list(F.when(F.col("wins"), F.struct(-F.col("share"), "place", "path"))))
+    fixed = F.collect_list(F.when(F.col("is_fixed"), F.col("path")))
+    return kept.groupBy("host").agg(surest_first["path"].alias("paths"), fixed.alias("fixed"))
 
 
 def extract_along(pages: DataFrame, winners: DataFrame) -> DataFrame:
     """`extract_articles` with a stored result of `winning_paths`, which may come from an earlier crawl."""
 
-    def article(html: str, paths: Sequence[str]) -> str:
+    def article(html: str, paths: list[str] | None, fixed: list[str] | None) -> str:
         page = Page(html)
         containers = page.containers()
-        return page.text_of(next(containers[path] for path in (*paths, *containers) if path in containers))
+        template = {element for path in fixed or () for element in containers.pop(path, ())}
+        found = [containers[path] for path in (*(paths or ()), *containers) if path in containers]
+        return page.text_of(found[0], template) if found else ""
 
-    def articles(htmls: pa.Array, paths: pa.Array) -> pa.Array:
-        return pa.array([article(html.as_py(), own.as_py() or ()) for html, own in zip(htmls, paths)], pa.string())
+    def articles(htmls: pa.Array, paths: pa.Array, fixed: pa.Array) -> pa.Array:
+        rows = zip(htmls, paths, fixed)
+        return pa.array([article(*(value.as_py() for value in row)) for row in rows], pa.string())
 
     ship_library(pages.sparkSession)
-    size = F.sum(F.octet_length(F.concat_ws(" ", "host", "paths")) + _NARROW_ROW_BYTES)
+    size = F.sum(F.octet_length(F.concat_ws(" ", "host", "paths", "fixed")) + _NARROW_ROW_BYTES)
     winners = join_side(winners, (winners.agg(size).first()[0] or 0) // _NARROW_ROW_BYTES)
     placed = pages.select("page_id", "url", "html", _host().alias("host")).join(winners, "host", "left")
-    return placed.select("page_id", "url", F.arrow_udf(articles, "string")(whole_text("html"), "paths").alias("text"))
+    text = F.arrow_udf(articles, "string")(whole_text("html"), "paths", "fixed")
+    return placed.select("page_id", "url", text.alias("text"))
 
 
 def _host() -> Column:

@@ -57,7 +57,7 @@ def linked_components(members: DataFrame, closeness: Closeness, block_weight: in
 
 
 def least_reachable(links: DataFrame, keep: Keep) -> DataFrame:
-    """Each `id` that is a `source` or `target`, with the least id of its `component`. No link is a lone loop."""
+    """Each `id` that is a `source` or `target` of a link to another, with the least id of its `component`."""
     links = keep(links)
     if links.count() <= LINKS_PER_TASK:
         return keep(links.coalesce(1).mapInArrow(_merged, "id bigint, component bigint"))
@@ -73,7 +73,8 @@ def _draw(choices: Column, purpose: str) -> Column:
 def _split_groups(placed: DataFrame, block_weight: int) -> DataFrame:
     """The groups that span several components: their `main` one, and the blocks that it and the rest fill."""
     parts = placed.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
-    groups = parts.groupBy("group").agg(F.max(F.struct("weight", "component")).alias("top"), F.sum("weight").alias("all"))
+    largest = F.max(F.struct("weight", "component"))
+    groups = parts.groupBy("group").agg(largest.alias("top"), F.sum("weight").alias("all"))
     return groups.where(F.col("all") > F.col("top.weight")).select(
         "group",
         F.col("top.component").alias("main"),
@@ -121,6 +122,6 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     parents = np.arange(len(ids))
     while np.ptp(roots := parents[ends.reshape(2, -1)], axis=0).any():
         np.minimum.at(parents, roots.max(axis=0), roots.min(axis=0))
-        while np.any(parents != (parents := parents[parents])):
-            pass
+        while np.any(parents != parents[parents]):
+            parents = parents[parents]
     yield pa.record_batch([ids, ids[parents]], ["id", "component"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from parcelhouse.llm.arrays import bounds_of, distinct, mix
 from parcelhouse.llm.words import blank_separated
 
-SKETCH = "struct<n_shingles: bigint, digest: binary, signature: array<bigint>>"
+SKETCH = pa.struct({"n_shingles": pa.int64(), "digest": pa.binary(), "signature": pa.list_(pa.int64())})
 
 _SYMBOL_BITS, _MAX_CHUNK_SYMBOLS = 8, 6
 
@@ -56,7 +56,7 @@ class Signatures:
         symbols[sizes > 0, :, : self.chunk_symbols] = mix(least + seeds).reshape(-1, self.chunks, self.chunk_symbols)
         signatures = pa.ListArray.from_arrays(np.arange(len(sets) + 1) * self.chunks, symbols.view("<i8").ravel())
         digests = pa.array([xxhash.xxh3_128_digest(shingles) for shingles in sets], pa.binary())
-        return pa.StructArray.from_arrays([sizes, digests, signatures], ["n_shingles", "digest", "signature"])
+        return pa.StructArray.from_arrays([sizes, digests, signatures], type=SKETCH)
 
     def keys(self, signed: DataFrame) -> DataFrame:
         """For each `id` and `signature`, one `key` per chunk and choice of blanked symbols."""

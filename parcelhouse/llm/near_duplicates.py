@@ -79,8 +79,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     default, and a closer one far more rarely.
 
     A null or blank text is linked with nothing. Neither is a row with a null id, which has a null component
-    and is kept. Rows that share an id are one document, which any of their texts can link. Other columns
-    are ignored, and no rows give no rows.
+    and is kept. Repeated rows are returned each time. A set goes by the least id that has it, so different
+    sets with the same least id count as linked. Other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.workers import ship_library
@@ -181,9 +181,9 @@ def _search_shards(
     n_shards = max(math.ceil(vectors.count() / search.shard_rows), 1)
     n_blocks = max(math.ceil(queries.count() / search.block_rows), 1)
 
-    def dealt(rows: DataFrame, **cell: Column) -> DataFrame:
-        usable = _usable(rows).withColumns({"length": F.size("embedding")})
-        return usable.select("*", *(cell[name].alias(name) for name in ("shard", "block")))
+    def dealt(rows: DataFrame, shard: Column, block: Column) -> GroupedData:
+        cell = F.size("embedding").alias("length"), shard.alias("shard"), block.alias("block")
+        return _usable(rows).select("*", *cell).groupBy("length", "shard", "block")
 
     def in_task(shard: pa.Table, block: pa.Table) -> pa.Table:
         query_ids = block["vec_id"].to_numpy()
@@ -191,11 +191,11 @@ def _search_shards(
         if len(shard) and len(block):
             found = answer(_Shard(shard["vec_id"].to_numpy(), _points(shard)), query_ids, _points(block))
         ids, scores = (np.concatenate(parts) for parts in zip(_NOTHING, *found))
-        return pa.table({"query_id": query_ids.repeat([len(part) for part, _ in found]), "vec_id": ids, "score": scores})
+        askers = query_ids.repeat([len(part) for part, _ in found])
+        return pa.table({"query_id": askers, "vec_id": ids, "score": scores})
 
-    cell = "length", "shard", "block"
-    shards = dealt(vectors, shard=_one_of(n_shards), block=_each_of(n_blocks)).groupBy(*cell)
-    blocks = dealt(queries, shard=_each_of(n_shards), block=_one_of(n_blocks)).groupBy(*cell)
+    shards = dealt(vectors, shard=_one_of(n_shards), block=_each_of(n_blocks))
+    blocks = dealt(queries, shard=_each_of(n_shards), block=_one_of(n_blocks))
     answers = shards.cogroup(blocks).applyInArrow(in_task, "query_id bigint, vec_id bigint, score double")
     answers = answers.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
@@ -205,9 +205,7 @@ def _search_shards(
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     takes_part = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
-    return rows.where(takes_part).select(
-        F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").alias("embedding")
-    )
+    return rows.where(takes_part).select(F.col("vec_id").cast("bigint"), "embedding")
 
 
 def _one_of(count: int) -> Column:

@@ -48,7 +48,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
         ids = shared.value.encode(texts)
         return pa.StructArray.from_arrays([ids, pc.equal(shared.value.decode(ids), texts)], ["ids", "round_trip"])
 
-    returns = "struct<ids: array<int>, round_trip: boolean>"
+    returns = pa.struct({"ids": pa.list_(pa.int32()), "round_trip": pa.bool_()})
     encoded = docs.select("doc_id", over_texts(docs.sparkSession, "text", encode, returns, _BYTES_AT_ONCE).alias("it"))
     return encoded.select("doc_id", "it.ids", F.size("it.ids").cast("bigint").alias("n_tokens"), "it.round_trip")
 

@@ -103,8 +103,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     ids are returned as they come, other columns are ignored, and no rows give no rows. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    returns = "array<struct<kind: string, start: bigint, end: bigint>>"
-    spans = over_texts(docs.sparkSession, "text", lambda texts: pa.array(shared.value.spans(texts), _SPANS), returns)
+    spans = over_texts(docs.sparkSession, "text", lambda texts: pa.array(shared.value.spans(texts), _SPANS), _SPANS)
     return docs.select("doc_id", spans.alias("spans"))
 
 
@@ -119,13 +118,14 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = "
         found = zip(texts.to_pylist(), shared.value.spans(texts))
         return pa.array([placeholder.join(_uncovered(text, spans)) for text, spans in found], pa.string())
 
-    redacted = over_texts(docs.sparkSession, "text", redact, "string")
+    redacted = over_texts(docs.sparkSession, "text", redact, pa.string())
     return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
 
 
 def span_list(spans: Column) -> Column:
     """Spans as text: `kind:start:end`, joined by commas."""
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    listed = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(listed, ",")
 
 
 def _transitions(counts: np.ndarray) -> np.ndarray:

@@ -159,7 +159,7 @@ def count_tokens(
             texts = contents.select("digest", "text")
             single = rows_where(texts, census, "digest", is_miss & (F.col("copies") == 1))
             copied = rows_where(texts, census, "digest", is_miss & (F.col("copies") > 1)).dropDuplicates(["digest"])
-            n_tokens = over_texts(spark, "text", lambda batch: shared.value.count(batch), "bigint")
+            n_tokens = over_texts(spark, "text", lambda batch: shared.value.count(batch), pa.int64())
             cache.append(single.unionByName(copied).withColumn("n_tokens", n_tokens))
     return look_up(digests, _one_per_digest(cache.read()), "digest").select("doc_id", "n_bytes", "n_tokens")
 

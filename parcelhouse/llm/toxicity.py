@@ -98,7 +98,7 @@ class ToxicityModel:
     def score(self, spark: SparkSession, text: Column | str) -> Column:
         """The probability that the whole text is toxic. A null or empty one gets that of a harmless text."""
         shared = spark.sparkContext.broadcast(self)
-        return over_texts(spark, text, lambda texts: pa.array(shared.value.scores(texts)), "double")
+        return over_texts(spark, text, lambda texts: pa.array(shared.value.scores(texts)), pa.float64())
 
 
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:

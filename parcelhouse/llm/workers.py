@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from parcelhouse.sources.files import Folder
 from parcelhouse.sources.scratch import scratch_path
@@ -48,7 +49,7 @@ def over_texts(
     spark: SparkSession,
     text: Column | str,
     compute: Callable[[pa.StringArray], pa.Array],
-    returns: str,
+    returns: pa.DataType,
     size: int = SLICE_BYTES,
 ) -> Column:
     """A column with one value per text, which `compute` gives for an Arrow array of whole texts."""
@@ -59,7 +60,7 @@ def over_texts(
             for part in slices(texts, size):
                 yield compute(texts[part])
 
-    return F.arrow_udf(in_slices, returns)(whole_text(text))
+    return F.arrow_udf(in_slices, from_arrow_type(returns))(whole_text(text))
 
 
 def sliced(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:

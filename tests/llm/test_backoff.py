@@ -42,8 +42,8 @@ def scored(key: int | None, text: str | None, counts: Counter, order: int) -> di
 
 def babble(count: int, first: int = 0) -> list[tuple]:
     """Texts of few different words, so that n-grams of every order repeat."""
-    keys = range(first, first + count)
-    return [(key, " ".join(random.Random(key).choices("abcdefgh", [9, 5, 3, 2, 1, 1, 1, 1], k=key % 23))) for key in keys]
+    keys, words = range(first, first + count), "aaaaaaaaabbbbbcccddefgh"
+    return [(key, " ".join(random.Random(key).choices(words, k=key % 23))) for key in keys]
 
 
 def test_each_row_is_scored_by_all_the_others(spark):

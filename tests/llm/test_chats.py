@@ -27,18 +27,19 @@ def test_each_layout_is_told_by_its_fields_alone(spark):
         ("prompt_response", {"system": "S", "prompt": "Q", "response": "A"}, [("system", "S"), *EXCHANGE]),
         ("instruction", {"system": "", "instruction": "Q", "input": "", "output": "A"}, EXCHANGE),
         ("instruction", {"instruction": "Q", "input": "I", "output": None}, [("user", "Q\n\nI"), ("assistant", "")]),
-        ("question_answer", {"question": '{"prompt": 1}', "answer": 4}, [("user", '{"prompt": 1}'), ("assistant", "4")]),
+        ("question_answer", {"question": '{"input": 1}', "answer": 4}, [("user", '{"input": 1}'), ("assistant", "4")]),
         ("messages", {"prompt": "Q", "messages": [{"role": r, "content": t} for r, t in EXCHANGE]}, EXCHANGE),
         ("authored_messages", {"messages": authored}, EXCHANGE),
         ("from_value", {"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, EXCHANGE),
-        ("turns", {"turns": [{"role": "tool", "text": "T"}, None, {"text": "U"}]}, [("tool", "T"), ("", ""), ("", "U")]),
-        *((None, unusable, None) for unusable in (None, "", "[1]", '{"prompt": ', {"new": {"q": 1}}, {"new": {"q": 2}})),
+        ("turns", {"turns": [{"role": "bot", "text": "T"}, None, {"text": "U"}]}, [("bot", "T"), ("", ""), ("", "U")]),
+        *((None, unfit, None) for unfit in (None, "", "[1]", '{"prompt": ', {"new": {"q": 1}}, {"new": {"q": 2}})),
     ]
     converted = canonical_turns(records(spark, [record for _, record, _ in cases]))
     found = converted.orderBy("conv_id").select("layout", "turns").collect()
     assert found == [(layout, turns) for layout, _, turns in cases]
     assert (["new.q"], 2, len(cases) - 2) in unmapped_layouts(converted).collect()
-    assert not re.search("Python|Arrow|Exchange", format_chats(converted)._jdf.queryExecution().executedPlan().toString())
+    plan = format_chats(converted)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Exchange", plan)
 
 
 def test_a_new_layout_is_only_a_declaration(spark):
@@ -84,7 +85,7 @@ def test_hostile_and_very_long_conversations_make_the_round_trip(spark, template
 
 
 def test_rows_are_gathered_in_a_defined_order(spark):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, 5, None, None)]
+    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), *[(1, 0, "user", "a")] * 2, (1, 5, None, None)]
     table = spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string")
     (whole,) = gather_turns(table).collect()
     assert whole.turns == [("user", "a"), ("user", "a"), ("user", "b"), ("", ""), ("user", "last")]

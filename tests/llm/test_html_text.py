@@ -30,9 +30,11 @@ def alone(page_html: str) -> str:
         f"<div id='cookieBanner'>{NOISE}</div><div class='post'>{STORY}</div><div id=comments><p>{NOISE}</div>",
         f"<article>{STORY}<section class='comments'><article><p>{NOISE}</article></section></article>",
         f"<article><header><h1>Title</h1><p>by someone</header><div><p>{ONE}</div><div><p>{TWO}</div></article>",
-        f"<div><h1>Title</h1><div class='entry-content'><p>{ONE}<div class='share-links'>Share</div><p>{TWO}</div></div>",
+        f"<div><h1>Title</h1><div class=entry-content><p>{ONE}<div class=share-links>Share</div><p>{TWO}</div></div>",
+        f"<div class='post tag-ads'><header><h1>Title</h1>today</header><p><i class=notice>{ONE}</i><p>{TWO}</div>",
+        f"<div class=a>{STORY}</div><div class=b><div><p>{NOISE[:700]}</div><div><p>{NOISE[700:]}</div></div>",
         f"<form id=all><div class='layout has-sidebar'><div>{STORY}</div><div class=sidebar>More</div></div></form>",
-        f"<div class='layout with-sidebar'><div>{STORY}</div><div class=sidebar><p>{NOISE}</div></div>",
+        f"<div class='sidebar-layout'><div>{STORY}</div><div class=sidebar><p>{NOISE}</div></div>",
         f"<table><tr><td>{MENU}<td>{STORY}<tr><td>Copyright</table>",
         f"<div class=x1>{MENU}</div><div class=x2>{STORY}{MENU}<form><p>Sign up<input></form></div><div>Legal</div>",
         f"<div><h1>Title</h1><section><p>{ONE}</section><section><p>{TWO}</section></div><div hidden>{NOISE}</div>",
@@ -50,7 +52,7 @@ def test_blocks_references_and_white_space():
         "<article><h2>A &amp; B&nbsp;&#x1F642;</h3><p> in<b>line\n\t <a href=x title='a>b'>link</a> 1 < 2 &lt;p&gt;"
         "<br>next<p><ul><li>one<li>two</ul><table><tr><td>cell<td>cell</table>tail"
     )
-    assert alone(page).split("\n") == ["A & B 🙂", "inline link 1 < 2 <p>", "next", "one", "two", "cell", "cell", "tail"]
+    assert alone(page) == "A & B 🙂\ninline link 1 < 2 <p>\nnext\none\ntwo\ncell\ncell\ntail"
 
 
 def test_no_markup_breaks_the_parser():
@@ -75,6 +77,18 @@ def test_the_host_corrects_pages_that_are_misled_alone(spark):
     assert in_any_order(found.select("page_id", "text")) == in_any_order(expected)
 
 
+def test_what_all_pages_of_a_host_say_is_left_out_but_copies_of_one_page_keep_their_text(spark):
+    def page(number: int) -> str:
+        story = f"<p>{prose(number, 9)}<div class=k3>Buy now</div><p>{prose(-number, 9)}"
+        return f"<div class=k1><h1>Site</h1></div><div class=k2>{story}</div><div class=k4><p>{NOISE}</div>"
+
+    rows = [(number, "//varied.example", page(number)) for number in range(1, 5)]
+    rows += [(9, "//copies.example", f"<div>{STORY}</div>")] * 4
+    expected = [(number, f"{prose(number, 9)}\n{prose(-number, 9)}") for number in range(1, 5)]
+    found = extract_articles(spark.createDataFrame(rows, PAGES)).select("page_id", "text")
+    assert in_any_order(found) == in_any_order(expected + [(9, alone(STORY))] * 4)
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_articles(spark.createDataFrame([], PAGES)).collect() == []
 

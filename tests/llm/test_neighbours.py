@@ -50,7 +50,8 @@ def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [1.0, 2.0]), (2, [1.0, -2.0]), (2, [1.0, -2.0]), (1, [1.0, 0.0]), (4, [1.0, 0.0, 0.0])]
     table = vectors(spark, [*rows, (None, [1.0, 0.0]), *enumerate(unusable, 10)])
-    found = nearest_neighbours(table, table.where("vec_id = 0 OR vec_id >= 4"), search=Search(shard_rows=4, block_rows=3))
+    queries = table.where("vec_id = 0 OR vec_id >= 4")
+    found = nearest_neighbours(table, queries, search=Search(shard_rows=4, block_rows=3))
     assert sorted(found.collect()) == [(0, 1, 1, 0.0), (0, 2, 2, 2.0), (0, 3, 3, 2.0)]
 
 

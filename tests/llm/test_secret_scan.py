@@ -69,7 +69,8 @@ def test_redaction_covers_overlapping_spans_once_and_changes_nothing_else(spark,
 
 
 def test_no_samples_and_no_documents(spark):
-    model = train_randomness_model(spark.createDataFrame([(None, True), ("x", None)], "sample string, is_random boolean"))
+    samples = spark.createDataFrame([(None, True), ("x", None)], "sample string, is_random boolean")
+    model = train_randomness_model(samples)
     assert not model.is_random([KEY]).any()
     assert find_secrets(documents(spark, []), model).collect() == []
 

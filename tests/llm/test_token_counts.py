@@ -30,9 +30,9 @@ def test_counts_are_those_of_the_library(tokenizer_dir, name):
     assert counts.to_pylist() == library_counts(tokenizer_dir / name, texts)
 
 
-@pytest.mark.parametrize("broadcast_rows", [1_000, -1])
-def test_every_odd_row_is_counted_and_each_text_is_stored_once(spark, tokenizer_dir, tmp_path, monkeypatch, broadcast_rows):
-    monkeypatch.setattr("parcelhouse.operators.joins.BROADCAST_ROWS", broadcast_rows)
+@pytest.mark.parametrize("bound", [1_000, -1])
+def test_every_odd_row_is_counted_and_each_text_is_stored_once(spark, tokenizer_dir, tmp_path, monkeypatch, bound):
+    monkeypatch.setattr("parcelhouse.operators.joins.BROADCAST_ROWS", bound)
     path, texts = tokenizer_dir / BYTE_BPE, [text or "" for _, text in ODD_ROWS]
     counted = count_tokens(documents(spark, ODD_ROWS, "digest", "n_tokens"), path, str(tmp_path))
     expected = zip((key for key, _ in ODD_ROWS), (len(text.encode()) for text in texts), library_counts(path, texts))
