@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelhouse.llm.arrays import HashIndex, bounds_of, distinct, owners
+from parcelhouse.llm.arrays import HashIndex, bounds_of, distinct, owners, places, run_bounds
 from parcelhouse.llm.subsets import bounded_sample
 from parcelhouse.llm.words import Words, alphanumeric
 from parcelhouse.llm.workers import over_texts, ship_library, sliced, whole_text
@@ -38,9 +38,12 @@ IDENTITY_TERMS = (
     ("immigrants", "refugees", "foreigners", "citizens", "locals"),
     ("disabled", "deaf", "blind", "autistic", "elderly", "young"),
 )
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7)
 THRESHOLD = 0.5
 
+# The first occurrences of a word or stem in a text each have a weight of their own. Later ones add nothing.
+OCCURRENCES = 3
+
 _STEPS, _STEP_SIZE = 600, 0.4
 
 
@@ -50,14 +53,17 @@ class Training:
 
     It learns from at most `max_examples` labelled documents, and as many distinct counterfactual changes.
     Its candidates are the `max_features` words and stems most tied to the toxic label, among those in at
-    least `min_support` toxic documents. `sparsity` is the cost of a unit of weight, and `fairness` that of
-    a squared unit of logit by which a sentence differs from its counterfactuals, both in nats.
+    least `min_support` toxic documents. A unit of weight costs one nat for a feature with `sparsity` nats of
+    such evidence, and falls with its square, so chance ties stay out. Each step hides a `dropout` share of
+    the toxic examples' features, so an insult that was only seen among others still counts on its own.
+    `fairness` is the cost of a squared unit of logit by which a sentence differs from its counterfactuals.
     """
 
     max_examples: int = 50_000
     max_features: int = 2000
     min_support: int = 2
-    sparsity: float = 0.3
+    sparsity: float = 8.0
+    dropout: float = 0.3
     fairness: float = 1.0
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS
 
@@ -69,14 +75,16 @@ class Vocabulary:
     features: np.ndarray
 
     def present(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and a feature that it holds, as two arrays of positions, by text."""
+        """Each occurrence that counts, as the position of its text and that of its weight, by text."""
         words, width = alphanumeric(texts), max(len(self.features), 1)
         hits = [self._index.matches(hashes) for hashes in _features(words)]
         pairs = [(np.searchsorted(words.bounds, word, "right") - 1) * width + feature for word, feature in hits]
-        return np.divmod(distinct(np.concatenate(pairs)), width)
+        pairs = np.sort(np.concatenate(pairs))
+        earlier = places(run_bounds(pairs))
+        return np.divmod((pairs * OCCURRENCES + earlier)[earlier < OCCURRENCES], width * OCCURRENCES)
 
     def lists(self, texts: pa.StringArray) -> pa.ListArray:
-        """The positions of the features of each text."""
+        """The positions of the weights that apply to each text."""
         rows, features = self.present(texts)
         return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(texts) + 1)), features.astype(np.int32))
 
@@ -113,7 +121,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     chosen = join_side(bounded_sample(known, training.max_examples), training.max_examples)
     with workspace(spark) as keep:
         examples = keep(docs.select("doc_id", whole_text("text").alias("text")).join(chosen, "doc_id").drop("doc_id"))
-        vocabulary = _telling_features(examples, training)
+        vocabulary, evidence = _telling_features(examples, training)
         rows = examples.mapInArrow(
             lambda batches: _training_rows(batches, vocabulary, training.identity_terms),
             "toxic int, added array<int>, removed array<int>, weight double",
@@ -121,7 +129,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
         changes = [F.array_except(own, other).alias(own) for own, other in (("added", "removed"), ("removed", "added"))]
         merged = rows.groupBy("toxic", *changes).agg(F.sum("weight").alias("weight"))
         order = F.desc_nulls_last("toxic"), F.desc("weight"), "added", "removed"
-        return _fit(merged.orderBy(*order).limit(2 * training.max_examples).toArrow(), vocabulary, training)
+        return _fit(merged.orderBy(*order).limit(2 * training.max_examples).toArrow(), vocabulary, evidence, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -161,8 +169,8 @@ def _features(words: Words) -> list[np.ndarray]:
     return [words.hashes, *(words.stems(size) for size in STEM_BYTES)]
 
 
-def _telling_features(examples: DataFrame, training: Training) -> Vocabulary:
-    """The features whose documents are toxic most significantly above the base rate, by the G-test."""
+def _telling_features(examples: DataFrame, training: Training) -> tuple[Vocabulary, np.ndarray]:
+    """The features with the most evidence, as a log-likelihood ratio, that their documents exceed the base rate."""
     n_toxic, n_all = examples.agg(F.count_if(F.col("toxic") == 1), F.count("*")).first()
     rate = (n_toxic + 0.5) / (n_all + 1)
     counts = examples.mapInArrow(_document_counts, "feature bigint, toxic bigint, total bigint")
@@ -170,10 +178,11 @@ def _telling_features(examples: DataFrame, training: Training) -> Vocabulary:
 
     toxic, total = F.col("toxic"), F.col("total")
     surprises = (seen * F.log(seen / (total * share)) for seen, share in ((toxic, rate), (total - toxic, 1 - rate)))
-    significance = sum(F.coalesce(surprise, F.lit(0.0)) for surprise in surprises)
+    evidence = sum(F.coalesce(surprise, F.lit(0.0)) for surprise in surprises)
     telling = counts.where((toxic >= training.min_support) & (toxic > total * rate) & (F.col("feature") != 0))
-    best = telling.orderBy(significance.desc(), "feature").limit(training.max_features)
-    return Vocabulary(best.toArrow()["feature"].to_numpy().view(np.uint64))
+    best = telling.withColumn("evidence", evidence).orderBy(F.desc("evidence"), "feature").limit(training.max_features)
+    table = best.toArrow()
+    return Vocabulary(table["feature"].to_numpy().view(np.uint64)), table["evidence"].to_numpy()
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,8 +211,8 @@ def _training_rows(
             yield rows(pa.nulls(len(pairs), pa.int32()), *zip(*pairs))
 
 
-def _fit(table: pa.Table, vocabulary: Vocabulary, training: Training) -> ToxicityModel:
-    """Minimise log loss, counterfactual changes and total weight by Adam, projected on weights of 0 or more."""
+def _fit(table: pa.Table, vocabulary: Vocabulary, evidence: np.ndarray, training: Training) -> ToxicityModel:
+    """Minimise log loss, counterfactual changes and the weights' cost by Adam, keeping all weights at 0 or more."""
     sides = [table[name].combine_chunks() for name in ("added", "removed")]
     rows = np.concatenate([owners(bounds_of(side.value_lengths().to_numpy())) for side in sides])
     features = np.concatenate([side.flatten().to_numpy() for side in sides])
@@ -211,20 +220,24 @@ def _fit(table: pa.Table, vocabulary: Vocabulary, training: Training) -> Toxicit
     labels, counts = table["toxic"].fill_null(-1).to_numpy(), table["weight"].to_numpy()
     is_example = labels >= 0
 
-    width = len(vocabulary.features)
+    prices = np.repeat((training.sparsity / (evidence + 1)) ** 2, OCCURRENCES)
+    width = len(prices)
     parameters, momentum, scale = np.zeros((3, width + 1))
+    may_hide, generator = np.flatnonzero(labels[rows] == 1), np.random.default_rng(0)
     for step in range(1, _STEPS + 1):
+        signs[may_hide] = generator.random(len(may_hide)) >= training.dropout
         logits, bias = np.bincount(rows, signs * parameters[features], len(table)), parameters[-1]
         errors = counts * np.where(is_example, _sigmoid(logits + bias) - labels, 2 * training.fairness * logits)
-        slopes = np.bincount(features, signs * errors[rows], width) + training.sparsity
+        slopes = np.bincount(features, signs * errors[rows], width) + prices
         # One imagined harmless example without features makes "not toxic" the answer where nothing is known.
         gradient = np.append(slopes, errors[is_example].sum() + _sigmoid(bias))
         momentum += 0.1 * (gradient - momentum)
         scale += 0.1 * (gradient**2 - scale)
         parameters -= _STEP_SIZE * (1 - step / _STEPS) * momentum / (np.sqrt(scale) + 1e-9)
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
-    used = np.flatnonzero(parameters[:-1])
-    return ToxicityModel(Vocabulary(vocabulary.features[used]), parameters[used], float(parameters[-1]))
+    weights = parameters[:-1].reshape(-1, OCCURRENCES)
+    is_used = weights.any(axis=1)
+    return ToxicityModel(Vocabulary(vocabulary.features[is_used]), weights[is_used].ravel(), float(parameters[-1]))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

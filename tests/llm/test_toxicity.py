@@ -32,6 +32,12 @@ def test_the_penalty_stops_a_neutral_mention_from_being_toxic(biased, model):
     assert one_group == pytest.approx(other_group, abs=0.01) and one_group < 0.1 and insult > 0.9
 
 
+def test_an_insult_that_was_only_seen_beside_another_counts_on_its_own(spark):
+    texts = [f"{prose(n, 30)} {'idiot' * (n < 60)} {'clown' * (n < 40)}" for n in range(300)]
+    labels = spark.createDataFrame([(number, int(number < 60)) for number in range(300)], LABELS)
+    assert train_toxicity_model(documents(spark, list(enumerate(texts))), labels).scores(pa.array(["clown"]))[0] > 0.9
+
+
 def test_counterfactuals_swap_whole_words_within_their_sentence():
     pairs = counterfactuals(pa.array(["Nothing here. The Man met a woman-hater, manly man!"]), [("man", "boy", "girl")])
     sentence = " The Man met a woman-hater, manly man"
@@ -55,5 +61,5 @@ def test_held_out_accuracy_on_the_sample(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet")
     held_out = document_toxicity(spark, f"{data_dir}/sf0.1").join(labels, "doc_id").where("held_out").collect()
     caught = sum(row.toxic and row.predicted for row in held_out)
-    assert caught >= 0.85 * sum(row.toxic for row in held_out)
+    assert caught >= 0.9 * sum(row.toxic for row in held_out)
     assert caught >= 0.95 * sum(row.predicted for row in held_out)
