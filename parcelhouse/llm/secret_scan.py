@@ -110,7 +110,7 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
 def redact_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = "[REDACTED]") -> DataFrame:
     """All rows and columns of `docs`, with each stretch of `text` that spans cover replaced by `placeholder`.
 
-    A text without secrets stays as it is, and so does a null.
+    A row without secrets stays as it is, even a null text. In the others, any `n_chars` is counted again.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -119,7 +119,10 @@ def redact_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = "
         return pa.array([placeholder.join(_uncovered(text, spans)) for text, spans in found], pa.string())
 
     redacted = over_texts(docs.sparkSession, "text", redact, pa.string())
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), redacted))
+    is_changed, types = redacted != whole_text("text"), dict(docs.dtypes)
+    new = {name: value for name, value in (("text", redacted), ("n_chars", F.length(redacted))) if name in types}
+    changes = {name: F.when(is_changed, value.cast(types[name])).otherwise(docs[name]) for name, value in new.items()}
+    return docs.withColumns(changes)
 
 
 def span_list(spans: Column) -> Column:
