@@ -2,11 +2,13 @@
 
 Every stage takes the session, the documents and the corpus folder, which holds `labels` and `benchmark`.
 All but the last return the documents' own columns, whatever those are. Null and empty texts are clean and
-end with no ids, rows that share an id are judged alike, and no documents give no rows.
+end with no ids, repeated rows are judged alike, and no documents give no rows.
 """
 
+import argparse
+
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parcelhouse.llm import corpus
 from parcelhouse.llm.decontamination import drop_contaminated
@@ -35,9 +37,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets replaced by a placeholder and its `n_chars` counted again."""
-    redacted = redact_secrets(docs, corpus.randomness_model(docs))
-    return redacted.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else redacted
+    """Keep every document, with its secrets replaced by a placeholder."""
+    return redact_secrets(docs, corpus.randomness_model(docs))
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +61,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and encode it as SentencePiece ids.")
+    parser.add_argument("corpus_dir", help="the folder with documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the result")
+    args, settings = parser.parse_args(), SparkConf().setIfMissing("spark.ui.enabled", "false")
+    run(SparkSession.builder.config(conf=settings).getOrCreate(), args.corpus_dir).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
