@@ -43,7 +43,7 @@ class DayIndex:
         """The entries, once they cover the version. If another job extends them first, its work is used."""
         while (covered := (base := self._entries.version()).marks.get(_COVERS, 0)) < version.number:
             added = self._table.read(version=added_since(self._table, covered, version))
-            day = F.url_decode(F.regexp_extract(F.input_file_name(), r"=([^/=]*)/[^/]*$", 1))
+            day = F.regexp_extract(F.input_file_name(), r"=([^/=]*)/[^/]*$", 1)
             entries = added.select(self._prefix(), day.alias("day"))
             merged = base.folder_days if len(base.folders) >= _MAX_WRITES else ()
             entries = entries.union(self._entries.read(merged, base)).distinct()

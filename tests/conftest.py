@@ -1,4 +1,5 @@
 import os
+import sys
 from collections.abc import Iterator
 
 import pytest
@@ -17,6 +18,8 @@ SETTINGS = {
     # The tests compile thousands of plans, many of them more than once.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    # Without its native library, Hadoop starts a process for every file that it writes.
+    "spark.driver.defaultJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
     # The tables are hundreds of tiny files on a local disk, where checksum files and vectored reads only add cost.
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.hadoop.parquet.hadoop.vectored.io.enabled": "false",
