@@ -6,6 +6,7 @@
 3. The suspects' texts, and no others, are shuffled to their clusters and linked by their full sets.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,6 +27,9 @@ MAX_MISS_RATE = 0.001
 # What a row weighs besides its text, so that a block of short texts holds a bounded number of them too.
 _ROW_BYTES = 2048
 
+# A signature yields over a hundred keys. Those of this many are summed in a task's memory without spilling.
+_SIGNATURES_PER_TASK = 8192
+
 # The shingles of this much text stay in the processor's cache while every hash function passes over them.
 _SKETCHED_BYTES = 2**19
 
@@ -120,7 +124,8 @@ def _clusters(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     Close signatures share most of their keys. So all keys with the same least holder form one group, and a
     signature travels once per group instead of once per key.
     """
-    keys = similarity.signatures.keys(sets)
+    tasks = max(math.ceil(sets.count() / _SIGNATURES_PER_TASK), 1)
+    keys = similarity.signatures.keys(sets.select("id", "signature").repartition(tasks))
     holders = keys.groupBy("key").agg(F.min("id").alias("group"), F.count("*").alias("holders"))
     shared = splittable(holders.where(F.col("holders") > 1).drop("holders"))
     grouped = keys.join(shared.hint("shuffle_hash"), "key").select("group", "id").distinct()
