@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import bounds_of, places
-from parcelhouse.llm.workers import over_texts, flat_bytes
+from parcelhouse.llm.workers import flat_bytes, over_texts, whole_text
 
 # Each kind's pattern, whose last group is the secret, and the least length of that secret.
 PATTERNS = {
