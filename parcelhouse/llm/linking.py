@@ -24,17 +24,27 @@ Closeness = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 LINKS_PER_TASK = 250_000
 
 # One member in this many also visits a second block of its group.
-_VISITORS = 16
+_VISITORS = 8
+
+# Below this share of the full weight, a block would hold too few members to link any.
+_SMALLEST_BLOCK = 1 / 16
+
+# When blocks meet, a row is copied once per block. So a group gets more than this many only if they would not fit.
+_SPARE_BLOCKS = 16
 
 
 def linked_components(members: DataFrame, closeness: Closeness, block_weight: int, keep: Keep) -> DataFrame:
     """Each `id` that is close to another of its `group`, with the least id that it reaches as `component`.
 
     `members` is a stored table with a whole-number `id` that may be in several groups, a `payload` to
-    compare, and its `weight`. A task gets about `block_weight`, or twice that when two blocks meet.
+    compare, and its `weight`. A block weighs at most about `block_weight`, and at first no more than a
+    task's even share of all members, so that a larger cluster cuts a crowd finer.
     """
-    sizes = members.groupBy("group").agg(F.ceil(F.sum("weight") / block_weight).alias("blocks"))
-    large = keep(sizes.where(F.col("blocks") > 1))
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    even_share = members.agg(F.sum("weight") / tasks).scalar()
+    first_weight = F.least(F.greatest(even_share, F.lit(_SMALLEST_BLOCK * block_weight)), F.lit(block_weight))
+    sizes = members.groupBy("group").agg(F.sum("weight").alias("weight"))
+    large = keep(sizes.select("group", F.ceil(F.col("weight") / first_weight).alias("blocks")).where("blocks > 1"))
     n_large = large.count()
     members = members.join(join_side(large, n_large), "group", "left")
 
@@ -72,14 +82,15 @@ def _draw(choices: Column, purpose: str) -> Column:
 
 def _split_groups(placed: DataFrame, block_weight: int) -> DataFrame:
     """The groups that span several components: their `main` one, and the blocks that it and the rest fill."""
-    parts = placed.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
+    parts = placed.groupBy("group", "blocks", "component").agg(F.sum("weight").alias("weight"))
     largest = F.max(F.struct("weight", "component"))
-    groups = parts.groupBy("group").agg(largest.alias("top"), F.sum("weight").alias("all"))
+    groups = parts.groupBy("group", "blocks").agg(largest.alias("top"), F.sum("weight").alias("all"))
+    per_block = F.least(F.col("all") / F.least("blocks", F.lit(_SPARE_BLOCKS)), F.lit(block_weight))
     return groups.where(F.col("all") > F.col("top.weight")).select(
         "group",
         F.col("top.component").alias("main"),
-        F.ceil(F.col("top.weight") / block_weight).alias("inner_blocks"),
-        F.ceil((F.col("all") - F.col("top.weight")) / block_weight).alias("outer_blocks"),
+        F.ceil(F.col("top.weight") / per_block).alias("inner_blocks"),
+        F.ceil((F.col("all") - F.col("top.weight")) / per_block).alias("outer_blocks"),
     )
 
 
