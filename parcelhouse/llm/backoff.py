@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import bounds_of, owners, run_bounds
 from parcelhouse.llm.words import alphanumeric, ngram_hashes
-from parcelhouse.llm.workers import cut_bytes, flat_bytes, ship_library, sliced, whole_text
+from parcelhouse.llm.workers import cut_bytes, flat_bytes, prepare_workers, sliced, whole_text
 from parcelhouse.operators.joins import stacked
 from parcelhouse.session import settings
 from parcelhouse.sources.scratch import materialize, workspace
@@ -68,7 +68,7 @@ def backoff_scores(docs: DataFrame, corpus: DataFrame | None = None, model: Back
     time, null ids stay null, other columns are ignored, and no rows give no rows.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     sources = [_blocks(docs, model, is_scored=True, is_counted=corpus is None)]
     if corpus is not None:
         sources.append(_blocks(corpus.withColumn("doc_id", F.lit(None)), model, is_scored=False, is_counted=True))

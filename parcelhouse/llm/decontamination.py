@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import HashIndex, distinct, owners, places
 from parcelhouse.llm.words import Words, alphanumeric
-from parcelhouse.llm.workers import over_texts, ship_library, sliced, whole_text
+from parcelhouse.llm.workers import over_texts, prepare_workers, sliced, whole_text
 from parcelhouse.operators.joins import join_side, splittable, stacked
 from parcelhouse.sources.scratch import materialize
 
@@ -68,7 +68,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     on either side gives no rows.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text"))
     items = items.groupBy("text").agg(F.min("item_id").alias("item_id"))
     n_shards = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / matching.shard_bytes), 1)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.llm.html_pages import Page
-from parcelhouse.llm.workers import over_texts, ship_library, whole_text
+from parcelhouse.llm.workers import over_texts, prepare_workers, whole_text
 from parcelhouse.operators.joins import join_side
 from parcelhouse.sources.scratch import materialize
 
@@ -99,7 +99,7 @@ def extract_along(pages: DataFrame, winners: DataFrame) -> DataFrame:
         rows = zip(htmls, paths, fixed)
         return pa.array([article(*(value.as_py() for value in row)) for row in rows], pa.string())
 
-    ship_library(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     size = F.sum(F.octet_length(F.concat_ws(" ", "host", "paths", "fixed")) + _NARROW_ROW_BYTES)
     winners = join_side(winners, (winners.agg(size).first()[0] or 0) // _NARROW_ROW_BYTES)
     placed = pages.select("page_id", "url", "html", _host().alias("host")).join(winners, "host", "left")

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from parcelhouse.llm.workers import ship_library
+from parcelhouse.llm.workers import prepare_workers
 
 Found = tuple[np.ndarray, np.ndarray]
 
@@ -177,7 +177,7 @@ def _search_shards(
     """Bring every block of queries together with every shard, and merge the answers."""
     if k < 1:
         raise ValueError("k must be at least 1.")
-    ship_library(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     n_shards = max(math.ceil(vectors.count() / search.shard_rows), 1)
     n_blocks = max(math.ceil(queries.count() / search.block_rows), 1)
 

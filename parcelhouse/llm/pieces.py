@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.llm.arrays import GOLDEN, bounds_of
 from parcelhouse.llm.piece_model import Kind, Piece, PieceModel
-from parcelhouse.llm.workers import cut_bytes, flat_bytes, over_texts, ship_library
+from parcelhouse.llm.workers import cut_bytes, flat_bytes, over_texts, prepare_workers
 
 SPACE_MARK = "▁"
 UNKNOWN_TEXT = " ⁇ "
@@ -30,8 +30,8 @@ UNKNOWN_TEXT = " ⁇ "
 _END_OF_SEGMENT, _SYMBOLS = 256, 257
 _NO_STATE = _NO_PIECE = -1
 
-# Much text at once lets more segments repeat, while few lattices at once stay in the processor's cache.
-_BYTES_AT_ONCE, _SEGMENTS_AT_ONCE = 4 * 2**20, 8192
+# The lattices of this many segments stay in the processor's cache.
+_SEGMENTS_AT_ONCE = 8192
 
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
@@ -49,7 +49,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
         return pa.StructArray.from_arrays([ids, pc.equal(shared.value.decode(ids), texts)], ["ids", "round_trip"])
 
     returns = pa.struct({"ids": pa.list_(pa.int32()), "round_trip": pa.bool_()})
-    encoded = docs.select("doc_id", over_texts(docs.sparkSession, "text", encode, returns, _BYTES_AT_ONCE).alias("it"))
+    encoded = docs.select("doc_id", over_texts(docs.sparkSession, "text", encode, returns).alias("it"))
     return encoded.select("doc_id", "it.ids", F.size("it.ids").cast("bigint").alias("n_tokens"), "it.round_trip")
 
 
@@ -59,7 +59,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     A null list and control pieces spell nothing, null and unknown ids spell `UNKNOWN_TEXT`, and bytes that
     are not UTF-8 become U+FFFD.
     """
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     shared = encoded.sparkSession.sparkContext.broadcast(PieceTransducer(model))
 
     def decode(ids: pa.Array) -> pa.Array:

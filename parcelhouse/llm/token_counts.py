@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from parcelhouse.llm.arrays import bounds_of
 from parcelhouse.llm.subsets import rows_where
-from parcelhouse.llm.workers import cut_bytes, over_texts, flat_bytes, whole_text
+from parcelhouse.llm.workers import cut_bytes, flat_bytes, over_texts, whole_text
 from parcelhouse.operators.joins import look_up
 from parcelhouse.sources.files import Folder
 from parcelhouse.sources.scratch import materialize, workspace

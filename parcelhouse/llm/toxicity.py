@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from parcelhouse.llm.arrays import HashIndex, bounds_of, distinct, owners, places, run_bounds
 from parcelhouse.llm.subsets import bounded_sample
 from parcelhouse.llm.words import Words, alphanumeric
-from parcelhouse.llm.workers import over_texts, ship_library, sliced, whole_text
+from parcelhouse.llm.workers import over_texts, prepare_workers, sliced, whole_text
 from parcelhouse.operators.joins import join_side
 from parcelhouse.sources.scratch import workspace
 
@@ -116,7 +116,7 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     ones count both ways, and a null text is empty. Without toxic examples the model calls nothing toxic.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     chosen = join_side(bounded_sample(known, training.max_examples), training.max_examples)
     with workspace(spark) as keep:

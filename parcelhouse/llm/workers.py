@@ -20,12 +20,18 @@ from parcelhouse.sources.scratch import scratch_path
 # Working arrays take some tens of bytes per byte of text, so this keeps a Python worker near 100 MB.
 SLICE_BYTES = 2 * 2**20
 
+# Both an executor and its Python worker hold copies of a batch outside the heap, and Spark's default is 64 MB.
+_WORKER_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
+
 _LIBRARY = Path(__file__).parents[1]
 _supplied: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors' Python workers import this library, whether or not it is installed there."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this library, and send them small batches unless told otherwise."""
+    for key, value in _WORKER_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     context = spark.sparkContext
     if context in _supplied or not _LIBRARY.is_dir():
         return
@@ -53,12 +59,13 @@ def over_texts(
     size: int = SLICE_BYTES,
 ) -> Column:
     """A column with one value per text, which `compute` gives for an Arrow array of whole texts."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices(texts, size):
                 yield compute(texts[part])
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(in_slices, from_arrow_type(returns))(whole_text(text))
 
