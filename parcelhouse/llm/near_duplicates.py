@@ -86,11 +86,36 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     and is kept. Repeated rows are returned each time. A set goes by the least id that has it, so different
     sets with the same least id count as linked. Other columns are ignored, and no rows give no rows.
     """
+    return _verdicts(docs, similarity).drop("text_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows, with all their columns, of the one document of each group that `near_duplicates` keeps.
+
+    Rows that share an id are each judged by their own text, and of those that share the text too, one stays.
+    Rows that are linked with nothing, because they lack an id or words, all stay.
+    """
+    verdicts = _verdicts(docs, similarity).where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
+    surplus = materialize(verdicts.groupBy("doc_id", "text_hash", "kept").count().where("NOT kept OR count > 1"))
+    n_surplus, n_repeated = surplus.agg(F.count("*"), F.count_if("kept")).first()
+
+    def joined_with(listed: DataFrame, count: int, how: str) -> DataFrame:
+        is_listed = (docs["doc_id"] == listed["doc_id"]) & (F.xxhash64(docs["text"]) == listed["text_hash"])
+        return docs.join(join_side(listed, count), is_listed, how)
+
+    single = joined_with(surplus, n_surplus, "left_anti")
+    if not n_repeated:
+        return single
+    return single.union(joined_with(surplus.where("kept"), n_repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
+
+
+def _verdicts(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The stored rows of `near_duplicates`, each with a `text_hash` that tells it from other rows of its id."""
     spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text", F.xxhash64("text").alias("text_hash"))
     with workspace(spark) as keep:
         sketch = over_texts(spark, "text", similarity.sketch, SKETCH, _SKETCHED_BYTES)
-        sketches = keep(texts.select("id", sketch.alias("sketch")).select("id", "sketch.*"))
+        sketches = keep(texts.withColumn("sketch", sketch).select("id", "text_hash", "sketch.*"))
         linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
         sets = keep(linkable.groupBy("digest").agg(F.min("id").alias("id"), F.first("signature").alias("signature")))
 
@@ -108,16 +133,11 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
                 "n_shingles",
                 component.alias("component_id"),
                 component.eqNullSafe(F.col("id")).alias("kept"),
+                "text_hash",
             )
         )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows, with all their columns, of the one document of each group that `near_duplicates` keeps."""
-    dropped = near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
-    return docs.join(join_side(dropped, dropped.count()), docs["doc_id"] == dropped["doc_id"], "left_anti")
-
-
 def _clusters(sets: DataFrame, similarity: Similarity, keep: Keep) -> DataFrame:
     """The components of the sets under the signature distance.
 

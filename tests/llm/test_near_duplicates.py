@@ -49,10 +49,15 @@ def test_components_are_those_of_all_pairs_whatever_the_block_size(spark, simila
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose("kept", 200)
     docs = documents(spark, [(3, edited(text, 1, 1)), (2, text), (2, text), (4, ""), (5, ""), (None, text)], "kept")
-    expected = [(2, text), (2, text), (4, ""), (5, ""), (None, text)]
+    expected = [(2, text), (4, ""), (5, ""), (None, text)]
     assert in_any_order(drop_near_duplicates(docs)) == in_any_order([(*row, "clash") for row in expected])
 
 
+def test_a_text_stays_when_another_text_of_its_id_is_a_copy(spark):
+    docs = documents(spark, [(1, "first"), (2, "first"), (2, "second"), (3, "second")], "text_hash", "count")
+    assert in_any_order(drop_near_duplicates(docs).select("doc_id", "text")) == [(1, "first"), (2, "second")]
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
 

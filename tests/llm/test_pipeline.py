@@ -35,7 +35,7 @@ def test_each_stage_acts_on_its_own_case_and_on_no_other(spark, tmp_path):
     assert list(dropped.values()) == [set(range(100, 131)), {200, 904}, {201}, set(), set()]
     assert before.where("n_chars <> length(text)").isEmpty()
 
-    expected = [*clean, (202, "token = [REDACTED]"), *((key, text or "") for key, text in ODD_ROWS if key != 904)]
+    expected = [*clean, (202, "token = [REDACTED]"), *{(key, text or "") for key, text in ODD_ROWS if key != 904}]
     assert in_any_order(decode_documents(docs, piece_model())) == in_any_order(expected)
 
 
