@@ -56,6 +56,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _MODIFIER_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Python refuses to read a number of thousands of digits. Eight are enough to lie beyond every code point.
+_LONG_REFERENCE = re.compile(r"&#(?=\d{9})0*(\d{1,8})\d*", re.ASCII)
+
 
 @dataclass(frozen=True)
 class Traits:
@@ -162,7 +165,7 @@ class Page:
 
     def _read(self, html: str) -> None:
         line = 0
-        for text, is_end, tag, attributes in _tokens(html):
+        for text, is_end, tag, attributes in _tokens(_LONG_REFERENCE.sub(r"&#\1", html)):
             if text:
                 self._add_text(line, unescape(text))
             if tag and is_end:

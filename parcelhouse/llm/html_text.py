@@ -3,7 +3,7 @@
 A page alone can be misled, as when its comments are longer than its article. So every page votes for the
 generalised tag and class path of its best container, the votes are counted per host, and every page is
 then extracted along the path that wins most often where it occurs. Containers that say the same on all
-pages belong to the host's template, whatever they are called, and are left out.
+pages belong to the host's template and are left out, unless the page has no other story.
 """
 
 from dataclasses import dataclass
@@ -88,15 +88,19 @@ def winning_paths(pages: DataFrame, consensus: Consensus = Consensus()) -> DataF
 def extract_along(pages: DataFrame, winners: DataFrame) -> DataFrame:
     """`extract_articles` with a stored result of `winning_paths`, which may come from an earlier crawl."""
 
-    def article(html: str, paths: list[str] | None, fixed: list[str] | None) -> str:
+    def article(html: str, paths: list[str], fixed: list[str]) -> str:
         page = Page(html)
         containers = page.containers()
-        template = {element for path in fixed or () for element in containers.pop(path, ())}
-        found = [containers[path] for path in (*(paths or ()), *containers) if path in containers]
+        best_path, best = next(iter(containers.items()))
+        if best_path in fixed and best[0].in_story and containers.keys().isdisjoint(paths):
+            # One story that is published at several addresses looks as fixed as a template.
+            return page.text_of(best)
+        template = {element for path in fixed for element in containers.pop(path, ())}
+        found = [containers[path] for path in (*paths, *containers) if path in containers]
         return page.text_of(found[0], template) if found else ""
 
     def articles(htmls: pa.Array, paths: pa.Array, fixed: pa.Array) -> pa.Array:
-        rows = zip(htmls, paths, fixed)
+        rows = zip(htmls, paths.fill_null([]), fixed.fill_null([]))
         return pa.array([article(*(value.as_py() for value in row)) for row in rows], pa.string())
 
     prepare_workers(pages.sparkSession)

@@ -55,6 +55,10 @@ def test_blocks_references_and_white_space():
     assert alone(page) == "A & B 🙂\ninline link 1 < 2 <p>\nnext\none\ntwo\ncell\ncell\ntail"
 
 
+def test_references_of_thousands_of_digits():
+    assert alone(f"<p>&#{'0' * 5_000}65; &#{'9' * 5_000};") == "A \N{REPLACEMENT CHARACTER}"
+
+
 def test_no_markup_breaks_the_parser():
     parts = ["<div>", "</div>", "<p", ">", "</p>", "<a href='", "<!--", "-->", "<script>", "</b>", "<td>", "&#0;", "x "]
     for seed in range(500):
@@ -89,6 +93,12 @@ def test_what_all_pages_of_a_host_say_is_left_out_but_copies_of_one_page_keep_th
     assert in_any_order(found) == in_any_order(expected + [(9, alone(STORY))] * 4)
 
 
+def test_a_story_at_several_addresses_is_not_taken_for_the_template(spark):
+    story = f"<article><h1>Title</h1><div class=body><p>{ONE}<p>{TWO}</div></article>"
+    rows = [(number, f"//once.example/{number}", f"{story}<div class=q>Visitor {number}</div>") for number in range(3)]
+    assert [row.text for row in extract_articles(spark.createDataFrame(rows, PAGES)).collect()] == [alone(STORY)] * 3
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_articles(spark.createDataFrame([], PAGES)).collect() == []
 
