@@ -10,10 +10,10 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +46,10 @@ OCCURRENCES = 3
 
 _STEPS, _STEP_SIZE = 600, 0.4
 
+# A sentence is copied for every swap, so one that runs on is taken as several, cut at the end of a word.
+_SENTENCE = re.compile(r"[^.!?\n]{1,400}[^\W_]*")
+_PAIRS_AT_ONCE = 4096
+
 
 @dataclass(frozen=True)
 class Training:
@@ -145,7 +149,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return docs.where(model.score(docs.sparkSession, "text") < threshold)
 
 
-def counterfactuals(texts: pa.StringArray, families: Sequence[Sequence[str]]) -> list[tuple[str, str, float]]:
+def counterfactuals(texts: pa.StringArray, families: Sequence[Sequence[str]]) -> Iterator[tuple[str, str, float]]:
     """Each sentence with an identity term, beside itself with each other term of the family in that place.
 
     The third value is the pair's weight. The pairs of one sentence and term share a weight of 1.
@@ -154,15 +158,13 @@ def counterfactuals(texts: pa.StringArray, families: Sequence[Sequence[str]]) ->
     terms = alphanumeric(pa.array([term for term, _ in swaps], pa.string()))
     if np.any(np.diff(terms.bounds) != 1):
         raise ValueError("Each identity term must be a single word.")
-    sentences = pc.split_pattern_regex(texts, r"[.!?\n]+").flatten()
-    words = alphanumeric(sentences)
+    sentences = [sentence for text in texts.to_pylist() for sentence in _SENTENCE.findall(text)]
+    words = alphanumeric(pa.array(sentences, pa.string()))
     word, swap = HashIndex(terms.hashes).matches(words.hashes)
-    pairs = []
     for row, index in sorted(set(zip(np.searchsorted(words.bounds, word, "right") - 1, swap))):
-        sentence, (term, others) = sentences[row].as_py(), swaps[index]
+        sentence, (term, others) = sentences[row], swaps[index]
         parts = re.split(rf"(?i)(?<![^\W_]){re.escape(term)}(?![^\W_])", sentence)
-        pairs += [(sentence, other.join(parts), 1 / len(others)) for other in others]
-    return pairs
+        yield from ((sentence, other.join(parts), 1 / len(others)) for other in others)
 
 
 def _features(words: Words) -> list[np.ndarray]:
@@ -207,7 +209,7 @@ def _training_rows(
 
     for batch in sliced(batches):
         yield rows(batch["toxic"], batch["text"], [""] * len(batch), [1.0] * len(batch))
-        if pairs := counterfactuals(batch["text"], families):
+        for pairs in batched(counterfactuals(batch["text"], families), _PAIRS_AT_ONCE):
             yield rows(pa.nulls(len(pairs), pa.int32()), *zip(*pairs))
 
 

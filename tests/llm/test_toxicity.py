@@ -41,7 +41,14 @@ def test_an_insult_that_was_only_seen_beside_another_counts_on_its_own(spark):
 def test_counterfactuals_swap_whole_words_within_their_sentence():
     pairs = counterfactuals(pa.array(["Nothing here. The Man met a woman-hater, manly man!"]), [("man", "boy", "girl")])
     sentence = " The Man met a woman-hater, manly man"
-    assert pairs == [(sentence, f" The {word} met a woman-hater, manly {word}", 0.5) for word in ("boy", "girl")]
+    assert list(pairs) == [(sentence, f" The {word} met a woman-hater, manly {word}", 0.5) for word in ("boy", "girl")]
+    assert list(counterfactuals(pa.array(["", "..."]), [("man", "boy")])) == []
+
+
+def test_every_mention_in_a_text_without_full_stops_gets_a_short_counterfactual():
+    text = " man ".join(prose(number, 200) for number in range(101))
+    pairs = list(counterfactuals(pa.array([text]), [("man", "boy")]))
+    assert len(pairs) == 100 and all("boy" in swapped.split() and len(swapped) < 500 for _, swapped, _ in pairs)
 
 
 def test_one_insult_at_the_end_of_a_very_long_text_is_found_and_odd_rows_stay(spark, model):
