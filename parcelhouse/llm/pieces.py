@@ -10,8 +10,9 @@ is the BPE encoding exactly if BPE would keep each two neighbours as they are (B
 """
 
 import math
+from array import array
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -33,6 +34,10 @@ _NO_STATE = _NO_PIECE = -1
 # The lattices of this many segments stay in the processor's cache.
 _SEGMENTS_AT_ONCE = 8192
 
+# A step through all lattices together costs about as much as this many steps through a single one.
+_JOINT_STEP_COST = 16
+_SHORT_SEGMENT = 256
+
 
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """For each row of `docs`: its `doc_id`, the piece `ids` of its whole `text`, their number `n_tokens`, and
@@ -108,7 +113,7 @@ class PieceTransducer:
         cuts = np.flatnonzero(is_cut)
         segments = cut_bytes(data, cuts).dictionary_encode()
         firsts = range(0, len(segments.dictionary) + 1, _SEGMENTS_AT_ONCE)
-        searched = [self._shortest_paths(segments.dictionary.slice(first, _SEGMENTS_AT_ONCE)) for first in firsts]
+        searched = [self._search(segments.dictionary.slice(first, _SEGMENTS_AT_ONCE)) for first in firsts]
         paths = pa.concat_arrays(searched).take(segments.indices)
         return pa.ListArray.from_arrays(paths.offsets.take(np.searchsorted(cuts, offsets)), paths.values)
 
@@ -128,6 +133,42 @@ class PieceTransducer:
             texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
         return pc.replace_substring(texts, SPACE_MARK, " ")
 
+    def _search(self, segments: pa.BinaryArray) -> pa.ListArray:
+        """Each segment's shortest path. One that would far outlast the rest, like a run of one letter, goes alone."""
+        lengths = pc.binary_length(segments).to_numpy()
+        is_long = lengths > max(lengths.sum() / _JOINT_STEP_COST, _SHORT_SEGMENT)
+        short = self._shortest_paths(segments.filter(~is_long))
+        long = pa.array([self._shortest_path(segment) for segment in segments.filter(is_long).to_pylist()], short.type)
+        return pa.concat_arrays([short, long]).take(np.argsort(np.argsort(is_long, kind="stable")))
+
+    def _shortest_path(self, segment: bytes) -> list[int]:
+        """Search one lattice. Each walk through the lexicon carries the cost and the piece that it set out from."""
+        may_follow, byte_pieces = lru_cache(2**16)(self._merging_keeps), self._byte_pieces.tolist()
+        piece_at, costs, sizes = self._piece_at.tolist(), self._costs.tolist(), self._sizes.tolist()
+
+        def weight(previous: int, piece: int) -> float:
+            if not self._model.is_bpe:
+                return costs[piece]
+            return 0.0 if may_follow(previous * len(sizes) + piece) else math.inf
+
+        cost, last_piece, walks = 0.0, array("i", byte_pieces[:1]), []
+        for byte in segment:
+            arriving, walks = [(0, cost, last_piece[-1]), *walks], []
+            cost, best = cost + float(self._fallback_cost), byte_pieces[byte]
+            for state, spent, previous in arriving:
+                if (state := self._arcs.get(state * _SYMBOLS + byte, _NO_STATE)) == _NO_STATE:
+                    continue
+                walks.append((state, spent, previous))
+                if (piece := piece_at[state]) != _NO_PIECE and (total := spent + weight(previous, piece)) <= cost:
+                    cost, best = total, piece
+            last_piece.append(best)
+
+        path, node = [], len(segment)
+        while node:
+            path.append(last_piece[node])
+            node -= sizes[path[-1]]
+        return path[::-1]
+
     def _shortest_paths(self, segments: pa.BinaryArray) -> pa.ListArray:
         """Search the lattices of all segments together, one byte per step. A node lies before each symbol."""
         data, offsets = flat_bytes(segments)

@@ -45,11 +45,17 @@ def test_any_run_of_pieces_is_encoded_as_merging_would(model, library):
     assert PieceTransducer(model).encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+@pytest.mark.parametrize("unit", ["z", " ", "-", "=-", "haha", "на", "🙂"])
+def test_long_runs_without_a_cut_are_encoded_as_merging_would(model, library, unit):
+    texts = ["before", f"a{unit * 20_001}b {unit * 300}", "between", unit * 7_000]
+    assert PieceTransducer(model).encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
 def test_a_unigram_model_takes_the_path_of_least_cost(tmp_path):
     chance = random.Random(2)
     vocabulary = "▁ a b c ▁a ab bc ca abc ▁ab cab b▁c".split()
     path = unigram_file(tmp_path / "toy.model", {text: -chance.uniform(1, 9) for text in vocabulary})
-    texts = ["".join(chance.choices("abcabc  é", k=length % 20)) for length in range(1_000)]
+    texts = ["".join(chance.choices("abcabc  é", k=length % 20)) for length in range(1_000)] + ["abc" * 400]
     encoded = PieceTransducer(read_piece_model(path)).encode(pa.array(texts))
     assert encoded.to_pylist() == SentencePieceProcessor(model_file=str(path)).encode(texts)
 
