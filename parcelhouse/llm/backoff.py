@@ -5,7 +5,8 @@ part of the count table and joins it to the n-grams that came. The counts then r
 where they are turned into scores and summed. No task ever sees the whole model.
 
 Documents travel in blocks. The distinct n-grams that a block sends to one partition are packed into one
-row, at 8 bytes each, so the most frequent word costs one entry per block.
+row, at 8 bytes each, so the most frequent word costs one entry per block. Where even the blocks are too many
+for one task, they are salted into bundles, whose counts are summed first.
 """
 
 import math
@@ -23,7 +24,10 @@ from parcelhouse.llm.words import alphanumeric, ngram_hashes
 from parcelhouse.llm.workers import cut_bytes, flat_bytes, prepare_workers, sliced, whole_text
 from parcelhouse.operators.joins import stacked
 from parcelhouse.session import settings
-from parcelhouse.sources.scratch import materialize, workspace
+from parcelhouse.sources.scratch import Keep, materialize, workspace
+
+_CELLS = "block bigint, is_scored boolean, partition bigint, ngrams binary, counts binary"
+_COUNTS = "block bigint, partition bigint, counts binary"
 
 # One order's shuffle is removed before the next begins, so the disk that is needed does not grow with the order.
 _REMOVE_FINISHED_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -34,12 +38,14 @@ class Backoff:
     """N-grams have up to `order` words, and every step back to a shorter one multiplies the score by `factor`.
 
     A block holds about `block_bytes` of text, and a hash partition at most about `partition_ngrams` entries.
+    A bundle has about `bundle_blocks` blocks, which bounds what a very frequent n-gram adds to a task.
     """
 
     order: int = 3
     factor: float = 0.4
     block_bytes: int = 4 * 2**20
     partition_ngrams: int = 500_000
+    bundle_blocks: int = 100_000
 
 
 @dataclass(frozen=True)
@@ -79,7 +85,11 @@ def backoff_scores(docs: DataFrame, corpus: DataFrame | None = None, model: Back
         all_words, *sums = (value or 0 for value in blocks.agg(F.sum("n_words"), *counted).first())
         totals, tasks = _Totals(*sums), int(spark.conf.get("spark.sql.shuffle.partitions"))
         partitions = max(math.ceil(all_words / model.partition_ngrams), tasks)
-        counts = stacked(keep(_counts(blocks, order, partitions, totals)) for order in range(model.order, 0, -1))
+        bundles = math.ceil(blocks.count() / model.bundle_blocks)
+        counts = stacked(
+            keep(_counts(_cells(blocks, order, partitions), bundles, totals, keep)).withColumn("order", F.lit(order))
+            for order in range(model.order, 0, -1)
+        )
 
         together = blocks.where("is_scored").groupBy("block").cogroup(counts.groupBy("block"))
         scores = together.applyInArrow(
@@ -120,8 +130,8 @@ def _words_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(block["vocabulary"][0].as_py(), np.uint64)[positions], bounds
 
 
-def _counts(blocks: DataFrame, order: int, partitions: int, totals: _Totals) -> DataFrame:
-    """For each scored block and hash `partition`, the corpus `counts` of its n-grams in the order of their hashes."""
+def _cells(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
+    """For each block and hash `partition`, its distinct `ngrams` in the order of their hashes, and its own `counts`."""
     width = np.uint64((2**64 - 1) // partitions)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,16 +144,46 @@ def _counts(blocks: DataFrame, order: int, partitions: int, totals: _Totals) ->
             packed = {"ngrams": cut_bytes(grams, cells), "counts": cut_bytes(counts, cells)}
             yield pa.record_batch(origin | {"partition": partition[cells[:-1]]} | packed)
 
-    def join(cells: pa.Table) -> pa.Table:
-        (grams, offsets), (counts, _) = (flat_bytes(cells[name].combine_chunks()) for name in ("ngrams", "counts"))
-        entries = pa.array(grams.view(np.uint64)).dictionary_encode().indices.to_numpy()
-        count_table = np.bincount(entries, counts.view(np.uint32)).astype(totals.count_type)
-        joined = cut_bytes(count_table[entries], offsets // 8)
-        return cells.select(["block", "partition"]).append_column("counts", joined).filter(cells["is_scored"])
+    return blocks.mapInArrow(explode, _CELLS)
+
+
+def _counts(cells: DataFrame, bundles: int, totals: _Totals, keep: Keep) -> DataFrame:
+    """For each cell of a scored block, the corpus `counts` of its n-grams."""
+
+    def join(group: pa.Table) -> pa.Table:
+        return _joined(group, *_count_table(group, totals)[1:])
+
+    def combine(bundle: pa.Table) -> pa.Table:
+        grams, counts, _ = _count_table(bundle, totals)
+        by_hash = np.argsort(grams)
+        origin = {"block": bundle["bundle"][:1], "is_scored": [True], "partition": bundle["partition"][:1]}
+        return pa.table(origin | {"ngrams": [grams[by_hash].tobytes()], "counts": [counts[by_hash].tobytes()]})
+
+    def hand_back(bundle: pa.Table, answer: pa.Table) -> pa.Table:
+        grams, counts, entries = _count_table(bundle, totals)
+        counts[np.argsort(grams)] = np.frombuffer(answer["counts"][0].as_py(), totals.count_type)
+        return _joined(bundle, counts, entries)
+
+    if bundles <= 1:
+        return cells.groupBy("partition").applyInArrow(join, _COUNTS)
+    salted = cells.withColumn("bundle", F.pmod(F.xxhash64("block"), F.lit(bundles))).groupBy("partition", "bundle")
+    answers = keep(_counts(salted.applyInArrow(combine, _CELLS), 1, totals, keep))
+    return salted.cogroup(answers.groupBy("partition", "block")).applyInArrow(hand_back, _COUNTS)
+
+
+def _count_table(cells: pa.Table, totals: _Totals) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of some cells, their summed counts, and which of them each entry of the cells is."""
+    grams, counts = (flat_bytes(cells[name].combine_chunks())[0] for name in ("ngrams", "counts"))
+    coded = pa.array(grams.view(np.uint64)).dictionary_encode()
+    entries = coded.indices.to_numpy()
+    sums = np.bincount(entries, counts.view(f"u{len(counts) // len(entries)}"))
+    return coded.dictionary.to_numpy(), sums.astype(totals.count_type), entries
+
 
-    exploded = blocks.mapInArrow(explode, "block long, is_scored boolean, partition long, ngrams binary, counts binary")
-    joined = exploded.groupBy("partition").applyInArrow(join, "block long, partition long, counts binary")
-    return joined.withColumn("order", F.lit(order))
+def _joined(cells: pa.Table, counts: np.ndarray, entries: np.ndarray) -> pa.Table:
+    """The scored cells, each with the count of every one of its entries."""
+    packed = cut_bytes(counts[entries], bounds_of(pc.binary_length(cells["ngrams"]).to_numpy() // 8))
+    return cells.select(["block", "partition"]).append_column("counts", packed).filter(cells["is_scored"])
 
 
 def _score_block(block: pa.RecordBatch, counts: pa.Table, model: Backoff, totals: _Totals) -> pa.Table:

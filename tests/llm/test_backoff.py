@@ -65,6 +65,13 @@ def test_documents_are_scored_by_another_corpus(spark, corpus):
     assert_same_rows(found, [scored(key, text, counts, 2) for key, text in rows])
 
 
+def test_salting_the_blocks_into_bundles_changes_no_score(spark):
+    corpus, rows = babble(200), [*babble(30, 500), (1, "a new word"), (2, None)]
+    counts, model = sum((ngrams(text, 2) for _, text in corpus), Counter()), Backoff(2, block_bytes=200, bundle_blocks=4)
+    found = backoff_scores(documents(spark, rows), documents(spark, corpus), model)
+    assert_same_rows(found, [scored(key, text, counts, 2) for key, text in rows])
+
+
 def test_no_words_and_no_documents(spark):
     model = Backoff(order=1)
     assert backoff_scores(documents(spark, [(1, None)]), model=model).collect() == [(1, 0, 0, 0.0, None)]
