@@ -1,7 +1,8 @@
 """Finding benchmark items in training documents, even where they were edited or only partly copied.
 
 The items' rare n-grams are seeds. Where a document holds one, the passage around it is aligned with the
-item word by word (Smith and Waterman, 1981), and the alignment's score decides.
+item word by word (Smith and Waterman, 1981), and the alignment's score decides. Clauses that a paraphrase
+has put in another order are aligned one after the other, and their scores add up.
 
 The seeds are joined to the documents in the tasks that read them, so no text is shuffled. A benchmark is
 broadcast in shards of a bounded size, one after the other.
@@ -36,13 +37,14 @@ _UNSEEN_WORDS = 100_000
 class Matching:
     """What makes a seed, and what makes a leak.
 
-    An n-gram of `seed_words` is a seed if the corpus shares of its words multiply to at most `max_chance`.
-    So is the rarest of every `seed_window` consecutive ones, so an item keeps seeds all along even if it
-    leaked a million times. N-grams of more than `max_items` different items are a template and no seeds,
-    except in an item that has nothing else.
+    An n-gram of two to `seed_words` words is a seed if their corpus shares multiply to at most `max_chance`.
+    So is the rarest of every `seed_window` consecutive ones of full length, so an item keeps seeds all along
+    even if it leaked a million times. N-grams of more than `max_items` different items are a template and
+    no seeds, except in an item that has nothing else.
 
     A passage is a leak if it scores like `min_share` of the item copied word for word. That share counts as
     no fewer than `min_words` words, or the whole of a shorter item, and as no more than `enough_words`.
+    A clause counts towards it if it scores like `clause_words` copied words.
     """
 
     seed_words: int = 3
@@ -52,8 +54,13 @@ class Matching:
     min_share: float = 0.5
     min_words: int = 9
     enough_words: int = 13
+    clause_words: int = 5
     shard_bytes: int = 8 * 2**20
 
+    @property
+    def seed_orders(self) -> range:
+        return range(min(self.seed_words, 2), self.seed_words + 1)
+
     def needed_score(self, item_words: int) -> float:
         return MATCH * min(item_words, max(self.min_words, min(self.min_share * item_words, self.enough_words)))
 
@@ -64,7 +71,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     Columns are `doc_id`, `item_id`, the alignment's `score`, its `share` of a perfect one, and the passage's
     `first_word` and exclusive `end_word`. Words are lower-cased runs of letters and digits of the whole
     `text`. Items of equal text count as the one with the least whole-number id. Null texts and items with
-    fewer words than a seed match nothing. Null ids stay null, other columns are ignored, and an empty table
+    fewer than `seed_words` match nothing. Null ids stay null, other columns are ignored, and an empty table
     on either side gives no rows.
     """
     spark = docs.sparkSession
@@ -121,26 +128,29 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
     return best
 
 
+def align_clauses(item: np.ndarray, passage: np.ndarray, least: float) -> tuple[int, int, int]:
+    """The summed score of the best alignments that reach `least` and share no word, and their span in the passage."""
+    item, passage, unused = item.copy(), passage.copy(), np.ones(len(item), bool)
+    total, first, end = 0, len(passage), 0
+    while MATCH * unused.sum() >= least:
+        score, item_end, passage_end = align(item, passage)
+        if score < max(least, MATCH):
+            break
+        _, item_length, passage_length = align(item[:item_end][::-1], passage[:passage_end][::-1])
+        in_item, in_passage = slice(item_end - item_length, item_end), slice(passage_end - passage_length, passage_end)
+        # Used words get two different values, so that they match nothing again.
+        item[in_item], passage[in_passage], unused[in_item] = 0, 1, False
+        total, first, end = total + score, min(first, in_passage.start), max(end, passage_end)
+    return total, first, end
+
+
 class _SeedIndex:
     """The words of a shard's items, and which item holds each seed at which place."""
 
     def __init__(self, item_ids: list[int | None], words: Words, shares: np.ndarray, matching: Matching):
         self._item_ids, self._hashes, self._bounds, self._matching = item_ids, words.hashes, words.bounds, matching
-        grams, item, place = words.ngrams(matching.seed_words), owners(words.bounds), places(words.bounds)
-        is_whole = place >= matching.seed_words - 1
-
-        entries = np.unique(grams, return_inverse=True)[1]
-        n_items = np.bincount(distinct(entries * len(item_ids) + item) // max(len(item_ids), 1))[entries]
-        is_own = is_whole & (n_items <= matching.max_items)
-        has_own = np.bincount(item[is_own], minlength=len(item_ids))[item] > 0
-        chance = np.prod([np.roll(shares, back) for back in range(matching.seed_words)], axis=0)
-        chance[~np.where(has_own, is_own, is_whole)] = math.inf
-
-        windows = sliding_window_view(np.append(chance, [math.inf] * matching.seed_window), matching.seed_window)[:-1]
-        is_seed = chance <= matching.max_chance
-        is_seed[np.arange(len(chance)) + windows.argmin(axis=1)] = True
-        is_seed &= np.isfinite(chance)
-        self._seeds, self._seed_items, self._seed_places = HashIndex(grams[is_seed]), item[is_seed], place[is_seed]
+        chosen = {order: _seed_ends(words, shares, order, matching) for order in matching.seed_orders}
+        self._seeds = {order: (HashIndex(words.ngrams(order)[ends]), ends) for order, ends in chosen.items()}
 
     def leaks(self, texts: pa.StringArray) -> pa.ListArray:
         words = alphanumeric(texts)
@@ -151,18 +161,17 @@ class _SeedIndex:
             present = set(passage.tolist())
             if MATCH * sum(word in present for word in wanted.tolist()) < needed:
                 continue
-            score, item_end, passage_end = align(wanted, passage)
+            score, first, last = align_clauses(wanted, passage, min(needed, MATCH * self._matching.clause_words))
             if score >= needed:
-                last = start + passage_end - words.bounds[row]
-                length = align(wanted[:item_end][::-1], passage[:passage_end][::-1])[2]
-                best[row][item] = self._item_ids[item], score, score / (MATCH * len(wanted)), last - length, last
+                share, offset = score / (MATCH * len(wanted)), start - words.bounds[row]
+                best[row][item] = self._item_ids[item], score, share, offset + first, offset + last
         return pa.array([list(found.values()) for found in best], pa.list_(_LEAK))
 
     def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
         """The text, item, start and end of each stretch of words around seeds. Overlapping ones are merged."""
-        at, seed = self._seeds.matches(words.ngrams(self._matching.seed_words))
-        row, item = np.searchsorted(words.bounds, at, "right") - 1, self._seed_items[seed]
-        length, origin = self._bounds[item + 1] - self._bounds[item], at - self._seed_places[seed]
+        at, seed = np.concatenate([self._hits(words, order) for order in self._seeds], axis=1)
+        row, item = np.searchsorted(words.bounds, at, "right") - 1, np.searchsorted(self._bounds, seed, "right") - 1
+        length, origin = self._bounds[item + 1] - self._bounds[item], at - (seed - self._bounds[item])
         start = np.maximum(origin - length // 2, words.bounds[row])
         end = np.minimum(origin + length + length // 2, words.bounds[row + 1])
 
@@ -172,6 +181,31 @@ class _SeedIndex:
         first, last = is_edge[:-1], is_edge[1:]
         return zip(row[first].tolist(), item[first].tolist(), start[first].tolist(), end[last].tolist())
 
+    def _hits(self, words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where each occurrence of a seed of this order ends, among the given words and among those of the items."""
+        index, ends = self._seeds[order]
+        at, seed = index.matches(words.ngrams(order))
+        return at, ends[seed]
+
+
+def _seed_ends(words: Words, shares: np.ndarray, order: int, matching: Matching) -> np.ndarray:
+    """The positions of the items' words that end a seed of `order` words."""
+    lengths, item = np.diff(words.bounds), owners(words.bounds)
+    is_whole = (places(words.bounds) >= order - 1) & (lengths[item] >= matching.seed_words)
+
+    entries = np.unique(words.ngrams(order), return_inverse=True)[1]
+    n_items = np.bincount(distinct(entries * len(lengths) + item) // max(len(lengths), 1))[entries]
+    is_own = is_whole & (n_items <= matching.max_items)
+    has_own = np.bincount(item[is_own], minlength=len(lengths))[item] > 0
+    chance = np.prod([np.roll(shares, back) for back in range(order)], axis=0)
+    chance[~np.where(has_own, is_own, is_whole)] = math.inf
+
+    is_seed = chance <= matching.max_chance
+    if order == matching.seed_words:
+        windows = sliding_window_view(np.append(chance, [math.inf] * matching.seed_window), matching.seed_window)[:-1]
+        is_seed[np.arange(len(chance)) + windows.argmin(axis=1)] = True
+    return np.flatnonzero(is_seed & np.isfinite(chance))
+
 
 def _corpus_shares(docs: DataFrame, hashes: np.ndarray) -> np.ndarray:
     """For each of the given words, its share of all words of all documents."""

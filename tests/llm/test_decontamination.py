@@ -55,6 +55,18 @@ def test_copies_edits_and_parts_are_found_and_nothing_else(spark, benchmark):
     assert in_any_order(drop_contaminated(docs, benchmark).select("doc_id", "text")) == in_any_order(rows[5:])
 
 
+def test_paraphrases_without_three_words_in_a_row_or_with_moved_clauses_are_found(spark, benchmark):
+    words = ITEMS[2].split()
+    rewordings = [
+        ["other" if place % 3 == 2 else word for place, word in enumerate(words)],
+        [*words[20:], *words[10:20], *words[:10]],
+        [*words[24:], *words[:5]],
+    ]
+    around = ["unrelated"] * 100
+    docs = documents(spark, [(key, " ".join(around + text + around)) for key, text in enumerate(rewordings, 1)])
+    assert in_any_order(find_leaks(docs, benchmark).drop("share")) == [(1, 2, 31, 100, 129), (2, 2, 60, 100, 130)]
+
+
 def test_an_item_in_a_third_of_all_documents_is_found_in_each_whatever_the_shards(spark, benchmark):
     rows = [(number, f"{prose(number, 5)} {ITEMS[1] * (number % 3 == 0)}") for number in range(900)]
     matching = Matching(max_chance=0, shard_bytes=2_500)
