@@ -1,7 +1,7 @@
 """Turning chat records of many layouts into canonical turns, with built-in Spark functions only.
 
-A record is a JSON object. Its fingerprint is a hash of its nested field paths, and selects the
-declared `Layout` that says which fields hold which turns. A turn has a `role` and a `text`.
+A record is a JSON object, a struct or a variant. Its fingerprint is a hash of its nested field paths, and
+selects the declared `Layout` that says which fields hold which turns. A turn has a `role` and a `text`.
 """
 
 import hashlib
@@ -98,12 +98,15 @@ LAYOUTS = (
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
-    """For each row's JSON `record`: its `conv_id`, field `paths`, `fingerprint`, `layout` name and `turns`.
+    """For each row's `record`: its `conv_id`, field `paths`, `fingerprint`, `layout` name and `turns`.
 
     Only paths that some layout names enter the fingerprint, so ids and metadata do not disturb it. A null
     role or text is empty. A record that is null, is not JSON or fits no layout is kept, with a null layout
     and null turns. Repeated rows and null ids are returned as they come, other columns are ignored, and no
     rows give no rows. Nothing is shuffled.
+
+    Spark takes JSON with a string of over 20 million characters for malformed. Pass such records as structs
+    or variants, which are not parsed.
     """
     names = {fingerprint: layout.name for layout in layouts for fingerprint in layout.fingerprints}
     if len(names) < sum(len(layout.fingerprints) for layout in layouts):
@@ -116,7 +119,7 @@ def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) ->
         for layout in layouts
     )
     return (
-        records.select("conv_id", F.try_parse_json("record").alias("record"))
+        records.select("conv_id", _as_variant(records, "record").alias("record"))
         .withColumn("paths", F.array_sort(_field_paths(F.col("record"), PATH_DEPTH)))
         .withColumn("fingerprint", fingerprint)
         .withColumn("layout", name)
@@ -153,6 +156,15 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _as_variant(rows: DataFrame, name: str) -> Column:
+    match rows.schema[name].dataType.typeName():
+        case "variant":
+            return F.col(name)
+        case "struct":
+            return F.to_variant_object(name)
+    return F.try_parse_json(name)
+
+
 def _fingerprint(paths: Iterable[str]) -> str:
     return hashlib.md5("\n".join(sorted(paths)).encode(), usedforsecurity=False).hexdigest()
 

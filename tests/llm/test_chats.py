@@ -95,3 +95,10 @@ def test_rows_are_gathered_in_a_defined_order(spark):
 def test_a_template_whose_markers_could_be_forged_is_refused():
     with pytest.raises(ValueError, match="control string"):
         Template(separator=": ")
+
+
+@pytest.mark.parametrize("record", ["{}", "to_variant_object({})"])
+def test_a_nested_record_may_hold_a_longer_text_than_json_can(spark, record):
+    fields = "named_struct('prompt', 'hi', 'completion', repeat('ab ', int(id) + 7000000))"
+    converted = canonical_turns(spark.range(1).selectExpr("id AS conv_id", f"{record.format(fields)} AS record"))
+    assert converted.selectExpr("layout", "length(turns[1].text)").collect() == [("prompt_completion", 21_000_000)]
