@@ -10,32 +10,29 @@ from dataclasses import dataclass
 from itertools import islice
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from parcelhouse.llm.html_pages import Page
 from parcelhouse.llm.workers import over_texts, prepare_workers, whole_text
 from parcelhouse.operators.joins import join_side
-from parcelhouse.sources.scratch import materialize
+from parcelhouse.sources.scratch import materialize, workspace
 
-_BALLOTS = pa.list_(pa.struct({"path": "string", "content": "int64", "page": "int64", "is_best": "bool"}))
-
-# `join_side` counts rows of a few dozen bytes.
-_NARROW_ROW_BYTES = 48
+_BALLOTS = pa.list_(pa.struct({"path": "int64", "content": "int64", "page": "int64", "is_best": "bool"}))
 
 
 @dataclass(frozen=True)
 class Consensus:
     """A path wins on a host if it is the best of at least `min_votes` pages, and of `min_share` of those that
     have it among their `ballot_paths` best. It is fixed if at least `min_fixed` pages, not all alike, have
-    the same text there. Of either kind, a host keeps the `max_paths` that occur on the most pages.
+    the same text there. A host may have any number of either kind.
     """
 
     min_votes: int = 2
     min_share: float = 0.25
     min_fixed: int = 3
     ballot_paths: int = 24
-    max_paths: int = 16
 
 
 def extract_articles(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
@@ -47,69 +44,99 @@ def extract_articles(pages: DataFrame, consensus: Consensus = Consensus()) -> Da
     host's winning paths, is judged by its own scores. Repeated rows vote and are returned each time, other
     columns are ignored, and no rows give no rows.
     """
-    return extract_along(pages, materialize(winning_paths(pages, consensus)))
+    with workspace(pages.sparkSession) as keep:
+        ballots = keep(_ballots(pages, consensus.ballot_paths))
+        return _extracted(pages, ballots, keep(_tally(ballots, consensus)))
 
 
 def winning_paths(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
-    """Each `host` with its winning `paths`, the surest first, and its `fixed` ones.
+    """One row for each winning or fixed `path` of each `host`, as a 64-bit hash: whether it `is_fixed`, the
+    number of `pages` that have it, and the `share` of those on which it is the best.
 
-    Votes are summed before they are shuffled, so a host of any size is a few rows per task.
+    Votes are summed before they are shuffled, so a host of any size is one row per path and task.
     """
+    return _tally(_ballots(pages, consensus.ballot_paths), consensus)
+
+
+def extract_along(pages: DataFrame, winners: DataFrame) -> DataFrame:
+    """`extract_articles` with a stored result of `winning_paths`, which may come from an earlier crawl."""
+    return _extracted(pages, _ballots(pages, 0), winners)
+
 
-    def ballot(html: str) -> list[tuple[str, int, int, bool]]:
-        containers = list(islice(Page(html).containers().items(), consensus.ballot_paths))
-        contents = {path: sum(element.checksum for element in elements) for path, elements in containers}
-        page = sum(contents.values())
-        return [(path, content, page, path == containers[0][0]) for path, content in contents.items() if content]
+def _ballots(pages: DataFrame, ballot_paths: int) -> DataFrame:
+    """For each page that has a `host`: its `page_key`, and `votes` with one entry per container path."""
+
+    def ballot(html: str) -> list[tuple[int, int, int, bool]]:
+        containers = Page(html).containers()
+        voters = islice(containers.items(), ballot_paths)
+        contents = {path: sum(element.checksum for element in elements) for path, elements in voters}
+        page, best = sum(contents.values()), next(iter(containers))
+        return [(_hashed(path), contents.get(path, 0), page, path == best) for path in containers]
 
     def ballots(htmls: pa.StringArray) -> pa.Array:
         return pa.array([ballot(html) for html in htmls.to_pylist()], _BALLOTS)
 
+    votes = over_texts(pages.sparkSession, "html", ballots, _BALLOTS)
+    return pages.where(_host() != "").select(_host().alias("host"), _page_key(), votes.alias("votes"))
+
+
+def _tally(ballots: DataFrame, consensus: Consensus) -> DataFrame:
     def varies(name: str) -> Column:
         return F.min(name) < F.max(name)
 
-    votes = F.inline(over_texts(pages.sparkSession, "html", ballots, _BALLOTS))
     share = F.avg(F.col("is_best").cast("int"))
     wins = varies("content") & (F.count_if("is_best") >= consensus.min_votes) & (share >= consensus.min_share)
     is_fixed = ~varies("content") & varies("page") & (F.count("*") >= consensus.min_fixed)
     tally = (
-        pages.where(_host() != "")
-        .select(_host().alias("host"), votes)
+        ballots.select("host", F.inline("votes"))
+        .where(F.col("content") != 0)
         .groupBy("host", "path")
         .agg(F.count("*").alias("pages"), share.alias("share"), wins.alias("wins"), is_fixed.alias("is_fixed"))
     )
-    place = F.row_number().over(Window.partitionBy("host", "wins").orderBy(F.desc("pages"), "path"))
-    kept = tally.where("wins OR is_fixed").withColumn("place", place).where(F.col("place") <= consensus.max_paths)
-    surest_first = F.sort_array(F.collect_list(F.when(F.col("wins"), F.struct(-F.col("share"), "place", "path"))))
-    fixed = F.collect_list(F.when(F.col("is_fixed"), F.col("path")))
-    return kept.groupBy("host").agg(surest_first["path"].alias("paths"), fixed.alias("fixed"))
+    return tally.where("wins OR is_fixed").drop("wins")
 
 
-def extract_along(pages: DataFrame, winners: DataFrame) -> DataFrame:
-    """`extract_articles` with a stored result of `winning_paths`, which may come from an earlier crawl."""
+def _extracted(pages: DataFrame, ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each page gets the verdicts on its own paths only, so its list does not grow with its host."""
 
-    def article(html: str, paths: list[str], fixed: list[str]) -> str:
+    def article(html: str, verdicts: list[dict] | None) -> str:
         page = Page(html)
         containers = page.containers()
+        names = {_hashed(path): path for path in containers}
+        judged = {names[verdict["path"]]: verdict for verdict in verdicts or ()}
+        fixed = {path for path, verdict in judged.items() if verdict["is_fixed"]}
+        paths = sorted(judged.keys() - fixed, key=lambda path: (-judged[path]["share"], -judged[path]["pages"], path))
         best_path, best = next(iter(containers.items()))
-        if best_path in fixed and best[0].in_story and containers.keys().isdisjoint(paths):
+        if best_path in fixed and best[0].in_story and not paths:
             # One story that is published at several addresses looks as fixed as a template.
             return page.text_of(best)
-        template = {element for path in fixed for element in containers.pop(path, ())}
-        found = [containers[path] for path in (*paths, *containers) if path in containers]
+        template = {element for path in fixed for element in containers.pop(path)}
+        found = [containers[path] for path in (*paths, *containers)]
         return page.text_of(found[0], template) if found else ""
 
-    def articles(htmls: pa.Array, paths: pa.Array, fixed: pa.Array) -> pa.Array:
-        rows = zip(htmls, paths.fill_null([]), fixed.fill_null([]))
-        return pa.array([article(*(value.as_py() for value in row)) for row in rows], pa.string())
+    def articles(htmls: pa.Array, verdicts: pa.Array) -> pa.Array:
+        return pa.array([article(html.as_py(), own.as_py()) for html, own in zip(htmls, verdicts)], pa.string())
 
     prepare_workers(pages.sparkSession)
-    size = F.sum(F.octet_length(F.concat_ws(" ", "host", "paths", "fixed")) + _NARROW_ROW_BYTES)
-    winners = join_side(winners, (winners.agg(size).first()[0] or 0) // _NARROW_ROW_BYTES)
-    placed = pages.select("page_id", "url", "html", _host().alias("host")).join(winners, "host", "left")
-    text = F.arrow_udf(articles, "string")(whole_text("html"), "paths", "fixed")
+    own_paths = ballots.select("host", "page_key", F.explode("votes.path").alias("path"))
+    matched = own_paths.join(join_side(winners, winners.count()), ["host", "path"])
+    gathered = F.collect_set(F.struct("path", "is_fixed", "share", "pages")).alias("verdicts")
+    by_page = materialize(matched.groupBy("page_key").agg(gathered))
+    # A key and a verdict are each about as large as the narrow rows that `join_side` counts.
+    by_page = join_side(by_page, by_page.agg(F.sum(F.size("verdicts") + 1)).first()[0] or 0)
+    placed = pages.select("page_id", "url", "html", _page_key()).join(by_page, "page_key", "left")
+    text = F.arrow_udf(articles, "string")(whole_text("html"), "verdicts")
     return placed.select("page_id", "url", text.alias("text"))
 
 
+def _hashed(path: str) -> int:
+    return xxh3_64_intdigest(path.encode()) - 2**63
+
+
+def _page_key() -> Column:
+    """A digest of all that decides a page's text, since ids may be null or repeated."""
+    return F.unhex(F.sha2(F.concat_ws(" ", whole_text(_host()), whole_text("html")), 256)).alias("page_key")
+
+
 def _host() -> Column:
     return F.lower(F.regexp_extract("url", r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)", 1))

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from parcelhouse.llm.html_pages import Page
-from parcelhouse.llm.html_text import extract_articles
+from parcelhouse.llm.html_text import extract_along, extract_articles, winning_paths
 from parcelhouse.llm.queries import page_articles
 from tests.llm.texts import in_any_order, prose
 
@@ -99,6 +99,23 @@ def test_a_story_at_several_addresses_is_not_taken_for_the_template(spark):
     assert [row.text for row in extract_articles(spark.createDataFrame(rows, PAGES)).collect()] == [alone(STORY)] * 3
 
 
+def test_every_template_of_a_host_keeps_its_consensus(spark):
+    def page(number: int) -> str:
+        story, remarks = prose(number, 40), prose(f"remarks {number}", 300 if number % 5 == 0 else 5)
+        return f"<div class='post category-c{number // 5}'><p>{story}</div><div class=z3><p>{remarks}</div>"
+
+    pages = spark.createDataFrame([(number, "//many.example", page(number)) for number in range(200)], PAGES)
+    for found in (extract_articles(pages), extract_along(pages, winning_paths(pages))):
+        assert sum(row.text == prose(row.page_id, 40) for row in found.collect()) == found.count() == 200
+
+
+def test_every_fixed_block_of_a_host_is_left_out(spark):
+    blocks = "".join(f"<div class=k{block}>Offer {block}</div>" for block in range(20))
+    rows = [(number, "//offers.example", f"<article><p>{prose(number, 60)}{blocks}</article>") for number in range(4)]
+    found = extract_articles(spark.createDataFrame(rows, PAGES)).select("page_id", "text")
+    assert in_any_order(found) == [(number, prose(number, 60)) for number in range(4)]
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_articles(spark.createDataFrame([], PAGES)).collect() == []
 
