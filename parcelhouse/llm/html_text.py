@@ -7,7 +7,6 @@ pages belong to the host's template and are left out, unless the page has no oth
 """
 
 from dataclasses import dataclass
-from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,14 +24,13 @@ _BALLOTS = pa.list_(pa.struct({"path": "int64", "content": "int64", "page": "int
 @dataclass(frozen=True)
 class Consensus:
     """A path wins on a host if it is the best of at least `min_votes` pages, and of `min_share` of those that
-    have it among their `ballot_paths` best. It is fixed if at least `min_fixed` pages, not all alike, have
-    the same text there. A host may have any number of either kind.
+    have text there. It is fixed if at least `min_fixed` pages, not all alike, have the same text there.
+    A host may have any number of either kind.
     """
 
     min_votes: int = 2
     min_share: float = 0.25
     min_fixed: int = 3
-    ballot_paths: int = 24
 
 
 def extract_articles(pages: DataFrame, consensus: Consensus = Consensus()) -> DataFrame:
@@ -45,7 +43,7 @@ def extract_articles(pages: DataFrame, consensus: Consensus = Consensus()) -> Da
     columns are ignored, and no rows give no rows.
     """
     with workspace(pages.sparkSession) as keep:
-        ballots = keep(_ballots(pages, consensus.ballot_paths))
+        ballots = keep(_ballots(pages))
         return _extracted(pages, ballots, keep(_tally(ballots, consensus)))
 
 
@@ -55,23 +53,22 @@ def winning_paths(pages: DataFrame, consensus: Consensus = Consensus()) -> DataF
 
     Votes are summed before they are shuffled, so a host of any size is one row per path and task.
     """
-    return _tally(_ballots(pages, consensus.ballot_paths), consensus)
+    return _tally(_ballots(pages), consensus)
 
 
 def extract_along(pages: DataFrame, winners: DataFrame) -> DataFrame:
     """`extract_articles` with a stored result of `winning_paths`, which may come from an earlier crawl."""
-    return _extracted(pages, _ballots(pages, 0), winners)
+    return _extracted(pages, _ballots(pages), winners)
 
 
-def _ballots(pages: DataFrame, ballot_paths: int) -> DataFrame:
+def _ballots(pages: DataFrame) -> DataFrame:
     """For each page that has a `host`: its `page_key`, and `votes` with one entry per container path."""
 
     def ballot(html: str) -> list[tuple[int, int, int, bool]]:
         containers = Page(html).containers()
-        voters = islice(containers.items(), ballot_paths)
-        contents = {path: sum(element.checksum for element in elements) for path, elements in voters}
+        contents = {path: sum(element.checksum for element in elements) for path, elements in containers.items()}
         page, best = sum(contents.values()), next(iter(containers))
-        return [(_hashed(path), contents.get(path, 0), page, path == best) for path in containers]
+        return [(_hashed(path), content, page, path == best) for path, content in contents.items()]
 
     def ballots(htmls: pa.StringArray) -> pa.Array:
         return pa.array([ballot(html) for html in htmls.to_pylist()], _BALLOTS)

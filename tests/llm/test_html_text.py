@@ -116,6 +116,19 @@ def test_every_fixed_block_of_a_host_is_left_out(spark):
     assert in_any_order(found) == [(number, prose(number, 60)) for number in range(4)]
 
 
+def test_a_short_fixed_block_is_left_out_of_pages_with_many_containers(spark):
+    def parts(number: int) -> list[str]:
+        return [prose(f"{number} {part}", 12) for part in range(60)]
+
+    def page(number: int) -> str:
+        story = "".join(f"<div class=s{part}><p>{text}</div>" for part, text in enumerate(parts(number)))
+        return f"<article>{story}<div class=k3>Buy now</div></article>"
+
+    rows = [(number, "//long.example", page(number)) for number in range(4)]
+    found = extract_articles(spark.createDataFrame(rows, PAGES)).collect()
+    assert [row.text == "\n".join(parts(row.page_id)) for row in found] == [True] * 4
+
+
 def test_no_pages_give_no_rows(spark):
     assert extract_articles(spark.createDataFrame([], PAGES)).collect() == []
 
