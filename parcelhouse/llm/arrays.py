@@ -57,7 +57,14 @@ class HashIndex:
 
     def matches(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every pair of a probe and an equal key, as their two positions, in the order of the probes."""
+        likely, first, counts = self._runs(probes)
+        return np.repeat(likely, counts), self._order[np.repeat(first, counts) + places(bounds_of(counts))]
+
+    def count(self, probes: np.ndarray) -> int:
+        """The number of `matches`, without listing them."""
+        return int(self._runs(probes)[2].sum())
+
+    def _runs(self, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         likely = np.flatnonzero(self._occupied[probes.view(np.int64) & self._mask])
         first, after = (np.searchsorted(self._keys, probes[likely], side) for side in ("left", "right"))
-        counts = after - first
-        return np.repeat(likely, counts), self._order[np.repeat(first, counts) + places(bounds_of(counts))]
+        return likely, first, after - first

@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelhouse.llm.arrays import HashIndex, distinct, owners, places
+from parcelhouse.llm.arrays import HashIndex, bounds_of, owners, places
 from parcelhouse.llm.words import Words, alphanumeric
 from parcelhouse.llm.workers import over_texts, prepare_workers, sliced, whole_text
 from parcelhouse.operators.joins import join_side, splittable, stacked
@@ -32,6 +32,9 @@ _LEAK = pa.struct({"item_id": "int64", "score": "int64", "share": "double", "fir
 # Word shares are taken as if the corpus had this many more words, so that a small one makes no word common.
 _UNSEEN_WORDS = 100_000
 
+# A shared seed is hit once per item that holds it. Texts with more hits than this are searched half at a time.
+_HITS_AT_ONCE = 500_000
+
 
 @dataclass(frozen=True)
 class Matching:
@@ -39,12 +42,16 @@ class Matching:
 
     An n-gram of two to `seed_words` words is a seed if their corpus shares multiply to at most `max_chance`.
     So is the rarest of every `seed_window` consecutive ones of full length, so an item keeps seeds all along
-    even if it leaked a million times. N-grams of more than `max_items` different items are a template and
-    no seeds, except in an item that has nothing else.
+    even if it leaked a million times. A seed counts for every item that holds it, however many do.
 
     A passage is a leak if it scores like `min_share` of the item copied word for word. That share counts as
     no fewer than `min_words` words, or the whole of a shorter item, and as no more than `enough_words`.
     A clause counts towards it if it scores like `clause_words` copied words.
+
+    An item's template is what it shares with more than `max_items` items of the whole benchmark, provided
+    that text shared so widely makes up less than `min_share` of it. Otherwise that text is its substance, as
+    in variants of a question, or questions about one passage. Where only seeds of the template occur, the
+    alignment must reach the full `min_share`, so a bare instruction is no leak.
     """
 
     seed_words: int = 3
@@ -61,8 +68,9 @@ class Matching:
     def seed_orders(self) -> range:
         return range(min(self.seed_words, 2), self.seed_words + 1)
 
-    def needed_score(self, item_words: int) -> float:
-        return MATCH * min(item_words, max(self.min_words, min(self.min_share * item_words, self.enough_words)))
+    def needed_score(self, item_words: int, only_template: bool = False) -> float:
+        enough = item_words if only_template else self.enough_words
+        return MATCH * min(item_words, max(self.min_words, min(self.min_share * item_words, enough)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -79,11 +87,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text("text").alias("text"))
     items = items.groupBy("text").agg(F.min("item_id").alias("item_id"))
     n_shards = max(math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / matching.shard_bytes), 1)
+    items = items.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(n_shards)))
+    widespread = materialize(_widespread_ngrams(items, matching))
 
     def leaks_of(shard: int) -> DataFrame:
-        table = items.where(F.pmod(F.xxhash64("text"), F.lit(n_shards)) == shard).toArrow()
+        table = items.where(F.col("shard") == shard).toArrow()
         words = alphanumeric(table["text"].combine_chunks())
-        index = _SeedIndex(table["item_id"].to_pylist(), words, _corpus_shares(docs, words.hashes), matching)
+        counts = widespread.where(F.array_contains("shards", shard)).select("ngram", "n_items").toArrow()
+        shares, templates = _corpus_shares(docs, words.hashes), _templates(words, counts, matching)
+        index = _SeedIndex(table["item_id"].to_pylist(), words, shares, templates, matching)
         shared = spark.sparkContext.broadcast(index)
         leaks = over_texts(spark, "text", lambda texts: shared.value.leaks(texts), pa.list_(_LEAK))
         found = materialize(docs.select("doc_id", F.inline(leaks)))
@@ -147,17 +159,31 @@ def align_clauses(item: np.ndarray, passage: np.ndarray, least: float) -> tuple[
 class _SeedIndex:
     """The words of a shard's items, and which item holds each seed at which place."""
 
-    def __init__(self, item_ids: list[int | None], words: Words, shares: np.ndarray, matching: Matching):
+    def __init__(
+        self,
+        item_ids: list[int | None],
+        words: Words,
+        shares: np.ndarray,
+        templates: dict[int, np.ndarray],
+        matching: Matching,
+    ):
         self._item_ids, self._hashes, self._bounds, self._matching = item_ids, words.hashes, words.bounds, matching
-        chosen = {order: _seed_ends(words, shares, order, matching) for order in matching.seed_orders}
+        chosen = {order: _seed_ends(words, shares, templates[order], order, matching) for order in templates}
         self._seeds = {order: (HashIndex(words.ngrams(order)[ends]), ends) for order, ends in chosen.items()}
+        self._templates = templates
 
     def leaks(self, texts: pa.StringArray) -> pa.ListArray:
         words = alphanumeric(texts)
+        ngrams = {order: words.ngrams(order) for order in self._seeds}
+        n_hits = sum(index.count(ngrams[order]) for order, (index, _) in self._seeds.items())
+        if n_hits > _HITS_AT_ONCE and (half := len(texts) // 2):
+            return pa.concat_arrays([self.leaks(texts[:half]), self.leaks(texts[half:])])
+
         best: list[dict[int, tuple]] = [{} for _ in range(len(texts))]
-        for row, item, start, end in self._passages(words):
+        for row, item, start, end, only_template in self._passages(words, ngrams):
             wanted, passage = self._hashes[self._bounds[item] : self._bounds[item + 1]], words.hashes[start:end]
-            needed = best[row][item][1] + 1 if item in best[row] else self._matching.needed_score(len(wanted))
+            to_beat = best[row][item][1] if item in best[row] else 0
+            needed = max(to_beat + 1, self._matching.needed_score(len(wanted), only_template))
             present = set(passage.tolist())
             if MATCH * sum(word in present for word in wanted.tolist()) < needed:
                 continue
@@ -167,44 +193,82 @@ class _SeedIndex:
                 best[row][item] = self._item_ids[item], score, share, offset + first, offset + last
         return pa.array([list(found.values()) for found in best], pa.list_(_LEAK))
 
-    def _passages(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """The text, item, start and end of each stretch of words around seeds. Overlapping ones are merged."""
-        at, seed = np.concatenate([self._hits(words, order) for order in self._seeds], axis=1)
+    def _passages(self, words: Words, ngrams: dict[int, np.ndarray]) -> Iterator[tuple[int, int, int, int, bool]]:
+        """The text, item, start and end of each stretch of words around seeds, and whether all of these belong
+        to the item's template. Overlapping stretches are merged.
+        """
+        at, seed, in_template = np.concatenate([self._hits(ngrams[order], order) for order in ngrams], axis=1)
         row, item = np.searchsorted(words.bounds, at, "right") - 1, np.searchsorted(self._bounds, seed, "right") - 1
         length, origin = self._bounds[item + 1] - self._bounds[item], at - (seed - self._bounds[item])
         start = np.maximum(origin - length // 2, words.bounds[row])
         end = np.minimum(origin + length + length // 2, words.bounds[row + 1])
 
-        row, item, start, end = np.stack([row, item, start, end])[:, np.lexsort((origin, row, item))]
+        by_place = np.lexsort((origin, row, item))
+        row, item, start, end, in_template = np.stack([row, item, start, end, in_template])[:, by_place]
         is_edge = np.ones(len(row) + 1, bool)
         is_edge[1:-1] = (item[1:] != item[:-1]) | (start[1:] >= end[:-1])
         first, last = is_edge[:-1], is_edge[1:]
-        return zip(row[first].tolist(), item[first].tolist(), start[first].tolist(), end[last].tolist())
+        only_template = np.logical_and.reduceat(in_template, np.flatnonzero(first))
+        return zip(*(column.tolist() for column in (row[first], item[first], start[first], end[last], only_template)))
 
-    def _hits(self, words: Words, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """Where each occurrence of a seed of this order ends, among the given words and among those of the items."""
+    def _hits(self, ngrams: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each occurrence of a seed ends, in the texts and in the items, and whether it is of a template."""
         index, ends = self._seeds[order]
-        at, seed = index.matches(words.ngrams(order))
-        return at, ends[seed]
+        at, seed = index.matches(ngrams)
+        return at, ends[seed], self._templates[order][ends[seed]]
 
 
-def _seed_ends(words: Words, shares: np.ndarray, order: int, matching: Matching) -> np.ndarray:
-    """The positions of the items' words that end a seed of `order` words."""
+def _seed_ends(words: Words, shares: np.ndarray, in_template: np.ndarray, order: int, matching: Matching) -> np.ndarray:
+    """The positions of the items' words that end a seed of `order` words.
+
+    A template and the rest of its item get their seeds apart, so that a rare template displaces none.
+    """
     lengths, item = np.diff(words.bounds), owners(words.bounds)
     is_whole = (places(words.bounds) >= order - 1) & (lengths[item] >= matching.seed_words)
+    product = np.prod([np.roll(shares, back) for back in range(order)], axis=0)
 
-    entries = np.unique(words.ngrams(order), return_inverse=True)[1]
-    n_items = np.bincount(distinct(entries * len(lengths) + item) // max(len(lengths), 1))[entries]
-    is_own = is_whole & (n_items <= matching.max_items)
-    has_own = np.bincount(item[is_own], minlength=len(lengths))[item] > 0
-    chance = np.prod([np.roll(shares, back) for back in range(order)], axis=0)
-    chance[~np.where(has_own, is_own, is_whole)] = math.inf
-
-    is_seed = chance <= matching.max_chance
-    if order == matching.seed_words:
-        windows = sliding_window_view(np.append(chance, [math.inf] * matching.seed_window), matching.seed_window)[:-1]
-        is_seed[np.arange(len(chance)) + windows.argmin(axis=1)] = True
-    return np.flatnonzero(is_seed & np.isfinite(chance))
+    def among(is_candidate: np.ndarray) -> np.ndarray:
+        chance, width = np.where(is_candidate, product, math.inf), matching.seed_window
+        is_seed = chance <= matching.max_chance
+        if order == matching.seed_words:
+            windows = sliding_window_view(np.append(chance, [math.inf] * width), width)[:-1]
+            is_seed[np.arange(len(chance)) + windows.argmin(axis=1)] = True
+        return is_seed & is_candidate
+
+    return np.flatnonzero(among(is_whole & in_template) | among(is_whole & ~in_template))
+
+
+def _widespread_ngrams(items: DataFrame, matching: Matching) -> DataFrame:
+    """Each `ngram` of more than `max_items` items, with their number as `n_items` and the `shards` they lie in."""
+
+    def ngrams(texts: pa.StringArray) -> pa.ListArray:
+        words = alphanumeric(texts)
+        hashes = np.stack([words.ngrams(order) for order in matching.seed_orders], axis=1).view(np.int64)
+        is_whole = places(words.bounds)[:, None] >= np.array(matching.seed_orders) - 1
+        counts = np.bincount(owners(words.bounds)[is_whole.nonzero()[0]], minlength=len(texts))
+        return pa.ListArray.from_arrays(bounds_of(counts).astype(np.int32), hashes[is_whole])
+
+    held = F.array_distinct(over_texts(items.sparkSession, "text", ngrams, pa.list_(pa.int64())))
+    holders = items.select("shard", F.explode(held).alias("ngram")).groupBy("ngram")
+    counted = holders.agg(F.count("*").alias("n_items"), F.collect_set("shard").alias("shards"))
+    return counted.where(F.col("n_items") > matching.max_items)
+
+
+def _templates(words: Words, widespread: pa.Table, matching: Matching) -> dict[int, np.ndarray]:
+    """For each order, whether the n-gram that ends with each word belongs to its item's template."""
+    index, n_items = HashIndex(widespread["ngram"].to_numpy().view(np.uint64)), widespread["n_items"].to_numpy()
+    holders = {order: np.zeros(len(words.hashes), np.int64) for order in matching.seed_orders}
+    for order, counts in holders.items():
+        at, entry = index.matches(words.ngrams(order))
+        counts[at] = n_items[entry]
+
+    # A word is as widely shared as any n-gram over it. An item's substance is as wide as `min_share` of its words.
+    widths = np.max([np.roll(counts, -back) for order, counts in holders.items() for back in range(order)], axis=0)
+    item = owners(words.bounds)
+    length = np.diff(words.bounds)[item]
+    rank = np.clip(np.ceil(matching.min_share * length).astype(np.int64), 1, length) - 1
+    substance = widths[np.lexsort((-widths, item))][words.bounds[item] + rank]
+    return {order: counts > substance for order, counts in holders.items()}
 
 
 def _corpus_shares(docs: DataFrame, hashes: np.ndarray) -> np.ndarray:

@@ -75,6 +75,31 @@ def test_an_item_in_a_third_of_all_documents_is_found_in_each_whatever_the_shard
     assert in_any_order(flags) == in_any_order([*expected, (None, True, 1, 2, 1.0)])
 
 
+@pytest.mark.parametrize("size, matching", [(8, Matching()), (9, Matching()), (12, Matching(shard_bytes=6_000))])
+def test_what_a_family_of_items_shares_is_found_whatever_its_size_and_the_shards(spark, size, matching):
+    def variant(name: str) -> str:
+        return f"{prose('before', 19)} {name} {prose('after', 19)}"
+
+    passage, family = prose("passage", 60), range(size)
+    items = [(number, f"{TEMPLATE} {variant(f'name{number}')}") for number in family]
+    items += [(100 + number, f"{passage} {prose(f'about {number}', 10)}") for number in family]
+    items += [(200 + number, f"{TEMPLATE} {prose(f'question {number}', 20)}") for number in range(2)]
+    halved = " ".join(word if place % 2 else "other" for place, word in enumerate(prose("question 0", 20).split()))
+    copies = [variant("someone"), passage, " ".join(passage.split()[20:40]), f"{TEMPLATE} {halved}", TEMPLATE]
+    docs = documents(spark, [(key, planted(key, text)) for key, text in enumerate(copies, 1)])
+    leaks = find_leaks(docs, documents(spark, items).toDF("item_id", "text"), matching)
+    expected = [(key, first + number) for key, first in [(1, 0), (2, 100), (3, 100)] for number in family]
+    assert in_any_order(leaks.select("doc_id", "item_id")) == in_any_order([*expected, (4, 200)])
+
+
+def test_a_large_family_is_matched_in_full_among_many_texts_that_hold_its_seeds(spark):
+    items = documents(spark, [(number, f"{ITEMS[0]} {number}") for number in range(400)]).toDF("item_id", "text")
+    rows = [(key, ITEMS[0] if key % 300 == 0 else " ".join(ITEMS[0].split()[:10])) for key in range(601)]
+    flags = flag_contaminated(documents(spark, rows).coalesce(1), items, Matching(max_chance=1))
+    expected = [(key, 400) for key in (0, 300, 600)]
+    assert in_any_order(flags.where("contaminated").select("doc_id", "n_leaks")) == expected
+
+
 def test_an_empty_table_on_either_side(spark, benchmark):
     assert flag_contaminated(documents(spark, []), benchmark).collect() == []
     assert drop_contaminated(documents(spark, [(1, ITEMS[0])]), benchmark.limit(0)).count() == 1
