@@ -20,7 +20,7 @@ from parcelhouse.sources.scratch import Keep
 # From the payloads of a block, a test of which of some rows are close to one row.
 Closeness = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
-# This many links, 4 MB of ids, are merged by one task. More are contracted by distributed joins.
+# A task merges about this many links, 4 MB of ids, at a time.
 LINKS_PER_TASK = 250_000
 
 # One member in this many also visits a second block of its group.
@@ -67,11 +67,12 @@ def linked_components(members: DataFrame, closeness: Closeness, block_weight: in
 
 
 def least_reachable(links: DataFrame, keep: Keep) -> DataFrame:
-    """Each `id` that is a `source` or `target` of a link to another, with the least id of its `component`."""
-    links = keep(links)
-    if links.count() <= LINKS_PER_TASK:
-        return keep(links.coalesce(1).mapInArrow(_merged, "id bigint, component bigint"))
-    labels = connected_components(links).toDF("id", "label")
+    """Each `id` that is a `source` or `target` of a link to another, with the least id of its `component`.
+
+    Each partition reduces its own links to stars, which distributed contraction then joins up.
+    """
+    stars = keep(links).mapInArrow(_reduced, "source bigint, target bigint")
+    labels = connected_components(stars).toDF("id", "label")
     least = labels.groupBy("label").agg(F.min("id").alias("component"))
     return keep(look_up(labels, least, "label").select("id", "component"))
 
@@ -126,7 +127,18 @@ def _links(tiled: DataFrame, closeness: Closeness) -> DataFrame:
     return tiles.applyInArrow(search, "source bigint, target bigint")
 
 
-def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links that connect the same ids, merged a bounded number at a time."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= LINKS_PER_TASK:
+            yield _merged(held)
+            held = []
+    yield _merged(held)
+
+
+def _merged(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     """Hook the greater root of every link under the lesser and flatten the trees, until no link joins two."""
     pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
     ids, ends = np.unique(np.concatenate([np.empty((2, 0), np.int64), *pairs], axis=1), return_inverse=True)
@@ -135,4 +147,4 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.minimum.at(parents, roots.max(axis=0), roots.min(axis=0))
         while np.any(parents != parents[parents]):
             parents = parents[parents]
-    yield pa.record_batch([ids, ids[parents]], ["id", "component"])
+    return pa.record_batch([ids, ids[parents]], ["source", "target"])

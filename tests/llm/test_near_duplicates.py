@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
@@ -86,9 +87,20 @@ def test_signatures_that_would_miss_links_are_refused():
 
 
 @pytest.mark.parametrize("links_per_task", [1_000, 0])
-def test_links_are_merged_alike_by_one_task_and_by_joins(spark, monkeypatch, links_per_task):
+def test_links_are_merged_alike_however_many_a_task_holds(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(linking, "LINKS_PER_TASK", links_per_task)
     chain = random.Random(3).sample(range(12), 12)
     links = spark.createDataFrame(pa.table({"source": [*chain[1:], 21], "target": [*chain[:-1], 20]}))
     with workspace(spark) as keep:
         assert dict(linking.least_reachable(links, keep).collect()) == dict.fromkeys(chain, 0) | {20: 20, 21: 20}
+
+
+def test_even_a_few_links_are_reduced_in_their_partitions_and_then_contracted(spark, monkeypatch):
+    contraction = Mock(wraps=linking.connected_components)
+    monkeypatch.setattr(linking, "connected_components", contraction)
+    cliques = [*combinations(range(5), 2), *combinations(range(4, 9), 2)]
+    links = spark.sparkContext.parallelize(cliques, 2).toDF("source bigint, target bigint")
+    assert dict(linking.least_reachable(links, lambda rows: rows).collect()) == dict.fromkeys(range(9), 0)
+    contraction.assert_called_once()
+    stars = contraction.call_args.args[0].where("source != target")
+    assert in_any_order(stars) == [(node, 0 if node <= 4 else 4) for node in range(1, 9)]
