@@ -37,7 +37,7 @@ def embedding_neighbours(spark: SparkSession, folder: str, k: int = 10, query_st
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: the number of secrets of each kind, a digest of the pattern matches, and all spans."""
+    """Per document: the number of secrets of each kind, a digest of the whole pattern matches, and all spans."""
     docs = corpus.read(spark, folder, "documents")
     spans = F.col("spans")
 
@@ -45,7 +45,7 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     by_pattern = F.filter(spans, lambda span: span["kind"] != secret_scan.RANDOM)
-    return secret_scan.find_secrets(docs, corpus.randomness_model(docs)).select(
+    return secret_scan.find_secrets(docs, corpus.randomness_model(docs), whole_matches=True).select(
         "doc_id",
         *map(count_of, secret_scan.PATTERNS),
         F.sha2(secret_scan.span_list(by_pattern), 256).alias("base_sha256"),

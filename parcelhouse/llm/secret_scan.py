@@ -63,14 +63,15 @@ class RandomnessModel:
         needed = [max(self.min_bits, self.min_bits_per_char * len(token)) for token in tokens]
         return self.bits(tokens) >= np.array(needed)
 
-    def spans(self, texts: pa.StringArray) -> list[list[tuple[str, int, int]]]:
+    def spans(self, texts: pa.StringArray, whole_matches: bool = False) -> list[list[tuple[str, int, int]]]:
         """For each text, the kind, start and end of its secrets, by start and then in the order of `KINDS`."""
         strings = texts.to_pylist()
         found = [[] for _ in strings]
         for kind, (pattern, least) in PATTERNS.items():
             for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
-                spans = (match.span(match.re.groups) for match in re.finditer(pattern, strings[row], re.ASCII))
-                found[row] += [(kind, start, end) for start, end in spans if end - start >= least]
+                for match in re.finditer(pattern, strings[row], re.ASCII):
+                    if len(match[match.re.groups]) >= least:
+                        found[row].append((kind, *match.span(0 if whole_matches else match.re.groups)))
         tokens = [(row, match) for row, text in enumerate(strings) for match in _TOKEN.finditer(text)]
         for index in np.flatnonzero(self.is_random([match[1] for _, match in tokens])):
             row, match = tokens[index]
@@ -95,16 +96,21 @@ def train_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(np.log2(_transitions(counts[1]) / _transitions(counts[0])))
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def find_secrets(docs: DataFrame, model: RandomnessModel, whole_matches: bool = False) -> DataFrame:
     """For each row of `docs`: its `doc_id`, and the `spans` of secrets in its whole `text`.
 
     A span has a `kind` of `KINDS`, and a `start` and an exclusive `end` in code points. Spans of one kind
     never overlap; those of different kinds may. Null and empty texts have no spans. Repeated rows and null
     ids are returned as they come, other columns are ignored, and no rows give no rows. Nothing is shuffled.
+
+    The span of an assignment is its value. With `whole_matches` it starts at the name, such as `password`.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    spans = over_texts(docs.sparkSession, "text", lambda texts: pa.array(shared.value.spans(texts), _SPANS), _SPANS)
-    return docs.select("doc_id", spans.alias("spans"))
+
+    def find(texts: pa.StringArray) -> pa.Array:
+        return pa.array(shared.value.spans(texts, whole_matches), _SPANS)
+
+    return docs.select("doc_id", over_texts(docs.sparkSession, "text", find, _SPANS).alias("spans"))
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel, placeholder: str = "[REDACTED]") -> DataFrame:

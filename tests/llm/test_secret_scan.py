@@ -21,9 +21,10 @@ def model(spark):
     return randomness_model(documents(spark, [(number, prose(number, 300)) for number in range(20)]))
 
 
-def pattern_spans(text: str) -> list[tuple[str, int, int]]:
+def pattern_spans(text: str, group: int = 2) -> list[tuple[str, int, int]]:
     assigned = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *found.span(2)) for found in re.finditer(assigned, text, re.I | re.A) if len(found[2]) >= 12]
+    assignments = re.finditer(assigned, text, re.I | re.A)
+    spans = [("assign", *found.span(group)) for found in assignments if len(found[2]) >= 12]
     spans += [("access", *found.span()) for found in re.finditer("AKIA[A-Z0-9]+", text) if len(found[0]) >= 18]
     spans += [("hex", *found.span()) for found in re.finditer("[0-9a-f]+", text) if len(found[0]) >= 16]
     return sorted(spans, key=lambda span: span[1])
@@ -75,12 +76,25 @@ def test_no_samples_and_no_documents(spark):
     assert find_secrets(documents(spark, []), model).collect() == []
 
 
+def test_the_report_spans_an_assignment_from_its_name_but_measures_only_its_value(spark, tmp_path):
+    listed = {
+        '🙂 Token = "0123456789abcdef"': "assign:2:27,hex:11:27",
+        "api_key:AKIA0000000000ZZZZ": "assign:0:26,access:8:26",
+        "password = elevenchars, secret=twelve.chars": "assign:24:43",
+        None: "",
+    }
+    documents(spark, list(enumerate(listed))).write.parquet(f"{tmp_path}/documents.parquet")
+    for row, spans in zip(sorted(document_secrets(spark, str(tmp_path)).collect()), listed.values(), strict=True):
+        assert row.base_sha256 == hashlib.sha256(spans.encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if not span.startswith("random")] == spans.split(",")
+
+
 def test_the_sample_corpus(spark, sample):
     texts = dict(spark.read.parquet(f"{sample.path}/documents.parquet").select("doc_id", "text").collect())
     found = document_secrets(spark, sample.path).collect()
     assert len(found) == len(texts)
     for row in found:
-        spans = pattern_spans(texts[row.doc_id])
+        spans = pattern_spans(texts[row.doc_id], group=0)
         listed, kinds = [":".join(map(str, span)) for span in spans], [span[0] for span in spans]
         assert (row.n_assign, row.n_access, row.n_hex) == tuple(map(kinds.count, ("assign", "access", "hex")))
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
