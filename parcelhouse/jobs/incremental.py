@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelhouse.operators.day_index import DayIndex, added_since
-from parcelhouse.operators.joins import having_match, side_by_side
+from parcelhouse.operators.joins import side_by_side
+from parcelhouse.operators.sieve import sifted_match
 from parcelhouse.operators.upsert import upsert
 from parcelhouse.plans.views import Views
 from parcelhouse.sources import layouts
@@ -41,16 +42,21 @@ def high_water_mark(table: Table, time_column: str) -> Column | None:
 def add_newer_rows(
     table: Table, rows: DataFrame, key: str, time_column: str, newest: Column | None, marks: Marks | None = None
 ) -> Table:
-    """Upsert the rows that are strictly later than `newest`, or store them all if that is None."""
+    """Upsert the rows that are strictly later than `newest`, or store them all if that is None.
+
+    The rows should come grouped by day, as the facts are.
+    """
     if newest is None:
-        return table.replace(rows, marks)
+        return table.replace(rows, marks, grouped=True)
     return upsert(table, rows.where(F.col(time_column) > newest), key, marks)
 
 
 def extend_delivery_facts(raw: RawTables, table_path: str, as_of: datetime) -> Table:
     """Add the packages created after the newest stored one; build in full if nothing is stored."""
     table = Table(raw.spark, table_path, layouts.FACT_DELIVERIES)
-    return _extend(table, raw, "packages", "created_at", lambda tables: Views(tables, as_of).delivery_facts)
+    return _extend(
+        table, raw, "packages", "created_at", lambda tables: Views(tables, as_of).plan_delivery_facts(grouped=True)
+    )
 
 
 def extend_event_facts(raw: RawTables, table_path: str, as_of: datetime) -> Table:
@@ -110,7 +116,7 @@ def narrowed_to(raw: RawTables, package_ids: DataFrame, keep: Keep) -> RawTables
 
 def _rows_with(raw: RawTables, source: str, keys: DataFrame, key: str) -> DataFrame:
     table = raw.maintained(source)
-    return DayIndex(table, key).rows_with(keys) if table else having_match(raw[source], keys, key)
+    return DayIndex(table, key).rows_with(keys) if table else sifted_match(raw[source], keys, key)
 
 
 def _extend(

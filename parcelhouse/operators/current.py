@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.operators.joins import join_side, splittable
+from parcelhouse.operators.sieve import with_repeat_flag
 from parcelhouse.sources.schemas import LOADED_AT
 
 
@@ -24,16 +25,24 @@ def first_row(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     return _extreme_row("min", rows, keys, order)
 
 
-def current_rows(raw: DataFrame, through: str | None = None) -> DataFrame:
+def current_rows(raw: DataFrame, through: str | None = None, sift: bool = False) -> DataFrame:
     """The newest load of every non-null id of a raw table, whose first column is the id.
 
     `through` names the last column that the caller needs. Later columns could only break ties between
     rows that agree in all earlier ones, so they are neither read nor shuffled.
+
+    With `sift`, the ids that repeat are found first, and the rows of nearly all others stay where they are.
+    That pays where few ids repeat and the next step does not go by id.
     """
     key = raw.columns[0]
     if through:
         raw = raw.drop(*(name for name in raw.columns[raw.columns.index(through) + 1 :] if name != LOADED_AT))
-    return last_row(raw.where(F.col(key).isNotNull()), [key], [LOADED_AT])
+    loads = raw.where(F.col(key).isNotNull())
+    if not sift:
+        return last_row(loads, [key], [LOADED_AT])
+    flagged, repeats = with_repeat_flag(loads, key, "_repeats"), F.col("_repeats")
+    single, repeated = (flagged.where(part).drop("_repeats") for part in (~repeats, repeats))
+    return single.unionByName(last_row(repeated, [key], [LOADED_AT]))
 
 
 def loads_of_matching_ids(raw: DataFrame, condition: Column) -> DataFrame:

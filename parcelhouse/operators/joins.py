@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # A million rows of a few dozen bytes make a hash table of about 100 MB.
 BROADCAST_ROWS = 1_000_000
 
+# A million rows of a few hundred bytes are sorted or grouped within the memory of one task.
+TASK_ROWS = 1_000_000
+
 _MORE_THAN_ANY_SHUFFLE = 2**24
 
 
@@ -47,6 +50,13 @@ def join_side(narrow: DataFrame, count: int) -> DataFrame:
     return narrow.hint("broadcast" if count <= BROADCAST_ROWS else "shuffle_hash")
 
 
+def in_bounded_tasks(rows: DataFrame, count: int, *keys: str) -> DataFrame:
+    """Prepare about `count` rows for a step by `keys`, with more partitions than the session's if those would spill."""
+    needed = count // TASK_ROWS + 1
+    is_enough = needed <= int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows if is_enough else rows.repartition(needed, *keys)
+
+
 def within_range_of(rows: DataFrame, key: str) -> Column:
     """A filter for the span of the rows' keys. It reaches the scan, where it skips the row groups outside."""
     key_type = rows.schema[key].dataType

@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType
 
 from parcelhouse.functions.measures import named, or_zero
 from parcelhouse.functions.times import EXACT_TIME_FORMAT
+from parcelhouse.operators.joins import TASK_ROWS, stacked
 
 # The upper bound on the cuts, on the hot groups, and so on every summary that is broadcast.
 MAX_SLICES = 16_384
@@ -47,18 +48,24 @@ class SlicedOrder:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, order: Sequence[str], group: str | None = None, min_slice_rows: int = MIN_SLICE_ROWS
+        cls,
+        rows: DataFrame,
+        order: Sequence[str],
+        group: str | None = None,
+        min_slice_rows: int = MIN_SLICE_ROWS,
+        tasks: int | None = None,
     ) -> "SlicedOrder":
         """Choose the cuts by counting and sampling `rows`.
 
         The rows should be cheap to scan, and need only resemble those that will be ordered: a raw table
-        serves for its deduplicated form.
+        serves for its deduplicated form. Without a group, there are two slices for each of `tasks`, by default
+        the shuffle partitions, and more if those would not fit in memory.
         """
         total = rows.count()
         if total == 0 or (group and total < 2 * min_slice_rows):
             return cls(tuple(order), group)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = partitions * (SLICES_PER_PARTITION if group else 2)
+        wanted = partitions * SLICES_PER_PARTITION if group else 2 * max(tasks or partitions, total // TASK_ROWS)
         slices = max(2, min(wanted, total // min_slice_rows, MAX_SLICES))
         starts = _slice_starts(rows, group, order, slices, min(1.0, slices * SAMPLES_PER_SLICE / total))
         # A group is worth the second pass if it spans two cuts and would fill half a shuffle partition.
@@ -74,6 +81,20 @@ class SlicedOrder:
         """Add `value` as it is in the following row of the group; null in a group's last row."""
         return self._with_neighbour(rows, name, value, F.desc, F.min_by)
 
+    def with_previous_time(self, rows: DataFrame, name: str, key: str) -> DataFrame:
+        """Add the first `order` column as it is in the preceding row with the same `key`; null if there is none.
+
+        This is for an order without a group. The rows come out slice by slice, so each task holds a stretch of
+        time and can write its days without another shuffle. A key's last time in one slice travels as a narrow
+        extra row to the next slice that has the key.
+        """
+        time, rows = self.order[0], self._sliced(rows)
+        ends = rows.groupBy(key, _SLICE).agg(F.max(time).alias(time))
+        carried = ends.withColumn(time, F.lag(time).over(Window.partitionBy(key).orderBy(_SLICE))).dropna(subset=time)
+        both = stacked([rows, carried.withColumn("_carried", F.lit(True))]).repartitionById(len(self.cuts) + 1, _SLICE)
+        window = Window.partitionBy(key, _SLICE).orderBy(F.desc("_carried"), *self.order)
+        return both.withColumn(name, F.lag(time).over(window)).where(F.isnull("_carried")).drop(_SLICE, "_carried")
+
     def with_sums(
         self, rows: DataFrame, running: Mapping[str, Column], overall: Mapping[str, Column] | None = None
     ) -> DataFrame:

@@ -1,16 +1,18 @@
 """The facts of the star schema. Natural ids stay beside the keys, so serving a fact needs no join."""
 
+from collections.abc import Mapping
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelhouse.functions.text import surrogate_key
 from parcelhouse.functions.times import date_key, instant
-from parcelhouse.operators.joins import lacking_match, look_up, look_up_sparse
+from parcelhouse.operators.joins import BROADCAST_ROWS, join_side, lacking_match, look_up, look_up_sparse
 from parcelhouse.plans.deliveries import enrich_deliveries
 from parcelhouse.session import run_together
+from parcelhouse.sources import layouts
 from parcelhouse.sources.scratch import materialize
 
 _DELIVERY_COLUMNS = """
@@ -30,6 +32,17 @@ _EVENT_COLUMNS = """
     hours_since_last_event latitude longitude notes _updated_at
 """.split()
 
+# The id behind each dimension key. Until the last shuffle is over, the key's column only says whether the
+# dimension has that id: the keys are wider than all the rest of a row, and do not compress.
+_DELIVERY_REFERENCES = {
+    "sender_customer_key": "sender_customer_id",
+    "recipient_customer_key": "recipient_customer_id",
+    "origin_location_key": "origin_location_id",
+    "destination_location_key": "destination_location_id",
+    "driver_key": "delivery_driver_id",
+}
+_EVENT_REFERENCES = {"location_key": "location_id", "driver_key": "driver_id"}
+
 
 def delivery_facts(
     packages: DataFrame,
@@ -39,10 +52,12 @@ def delivery_facts(
     drivers: DataFrame,
     as_of: datetime,
     loads: tuple[DataFrame, DataFrame] | None = None,
+    grouped: bool = False,
 ) -> DataFrame:
     """One row per staged package, from staged scans and three dimensions. An unknown id gives a null key.
 
-    Pass the raw packages and scans as `loads` when the staged ones are costly to compute.
+    Pass the raw packages and scans as `loads` when the staged ones are costly to compute. With `grouped`, the
+    rows come out grouped by day, ready to be stored.
     """
     package_loads, scan_loads = loads or (packages, scans)
     searches = [
@@ -50,11 +65,15 @@ def delivery_facts(
         partial(_unknown_ids, drivers, "driver_id", scan_loads, "driver_id"),
     ]
     unknown_customers, unknown_drivers = run_together(packages.sparkSession, searches)
-    facts = enrich_deliveries(packages, scans, locations, "location_key")
+    places = locations.withColumn("location_key", F.lit(True))
+    if places.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1":
+        places = join_side(places, places.count())
+    facts = enrich_deliveries(packages, scans, places, "location_key")
     for role in ("sender", "recipient"):
-        facts = _with_key(facts, f"{role}_customer_key", f"{role}_customer_id", unknown_customers, "package_id")
-    facts = _with_key(facts, "driver_key", "delivery_driver_id", unknown_drivers, "package_id")
-    derived = {
+        facts = _with_known(facts, f"{role}_customer_key", f"{role}_customer_id", unknown_customers, "package_id")
+    facts = _with_known(facts, "driver_key", "delivery_driver_id", unknown_drivers, "package_id")
+    facts = layouts.FACT_DELIVERIES.grouped(facts) if grouped else facts
+    derived = _keys(_DELIVERY_REFERENCES) | {
         "package_key": surrogate_key("package_id"),
         "ship_date_key": date_key("created_date"),
         "delivery_date_key": date_key("actual_delivery_date"),
@@ -68,14 +87,17 @@ def event_facts(
 ) -> DataFrame:
     """One row per staged event, with keys from two dimensions. An unknown id gives a null key.
 
-    Pass the raw events as `loads` when the staged ones are costly to compute.
+    Pass the raw events as `loads` when the staged ones are costly to compute. Staged events lie in stretches
+    of time, and the facts stay grouped like that, ready to be stored by day.
     """
-    unknown_drivers = _unknown_ids(drivers, "driver_id", events if loads is None else loads, "driver_id")
-    places = locations.select("location_id", "location_key", "state", "region")
-    places = places.withColumnsRenamed({"state": "location_state", "region": "location_region"})
-    facts = look_up(events, places, "location_id")
-    facts = _with_key(facts, "driver_key", "driver_id", unknown_drivers, "event_id")
-    derived = {
+    loads = events if loads is None else loads
+    unknown_drivers = _unknown_ids(drivers, "driver_id", loads, "driver_id")
+    unknown_count = unknown_drivers.count()
+    facts = _with_places(events, locations, loads)
+    facts = _with_known(facts, "driver_key", "driver_id", join_side(unknown_drivers, unknown_count), "event_id")
+    if unknown_count > BROADCAST_ROWS:
+        facts = layouts.FACT_TRACKING_EVENTS.grouped(facts)
+    derived = _keys(_EVENT_REFERENCES) | {
         "event_key": surrogate_key("event_id"),
         "event_date_key": date_key("event_date"),
         "_updated_at": instant(as_of),
@@ -83,6 +105,24 @@ def event_facts(
     return facts.withColumns(derived).selectExpr(*_EVENT_COLUMNS)
 
 
+def _with_places(events: DataFrame, locations: DataFrame, loads: DataFrame) -> DataFrame:
+    """Add what is known of each event's location, and keep the events of a day together.
+
+    Of too many locations to broadcast, the busiest are. Only the events at the quiet ones are shuffled.
+    """
+    places = locations.select("location_id", F.lit(True).alias("location_key"), "state", "region")
+    places = places.withColumnsRenamed({"state": "location_state", "region": "location_region"})
+    count = places.count()
+    if count <= BROADCAST_ROWS:
+        return look_up(events, F.broadcast(places), "location_id")
+    visited = materialize(look_up(places, loads.groupBy("location_id").count(), "location_id").fillna(0, "count"))
+    (quiet,) = visited.approxQuantile("count", [1 - BROADCAST_ROWS / count], relativeError=1e-4)
+    busy = F.broadcast(visited.where(F.col("count") > quiet).drop("count"))
+    others = visited.where(F.col("count") <= quiet).drop("count").hint("shuffle_hash")
+    elsewhere = look_up_sparse(events.join(busy, "location_id", "left_anti"), others, "location_id", "event_id")
+    return events.join(busy, "location_id").unionByName(layouts.FACT_TRACKING_EVENTS.grouped(elsewhere))
+
+
 def _unknown_ids(dimension: DataFrame, key: str, rows: DataFrame, *references: str) -> DataFrame:
     """The ids that the rows refer to but the dimension lacks.
 
@@ -93,9 +133,13 @@ def _unknown_ids(dimension: DataFrame, key: str, rows: DataFrame, *references: s
     return materialize(lacking_match(referenced, dimension, key))
 
 
-def _with_key(facts: DataFrame, name: str, reference: str, unknown: DataFrame, row_id: str) -> DataFrame:
+def _with_known(facts: DataFrame, name: str, reference: str, unknown: DataFrame, row_id: str) -> DataFrame:
     # Declaring the ids distinct lets Spark drop the join when the key is not selected.
     marked = unknown.toDF(reference).groupBy(reference).agg(F.count("*").alias("_unknown"))
     facts = look_up_sparse(facts, marked, reference, row_id)
     is_known = F.col(reference).isNotNull() & F.col("_unknown").isNull()
-    return facts.withColumn(name, F.when(is_known, surrogate_key(reference))).drop("_unknown")
+    return facts.withColumn(name, is_known).drop("_unknown")
+
+
+def _keys(references: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.when(F.col(name), surrogate_key(reference)) for name, reference in references.items()}

@@ -21,6 +21,9 @@ SCAN_ORDER = ("event_timestamp", "event_id")
 
 DEFAULT_COUNTRY = "US"
 
+# Scans are spread over at least this many tasks, even while few executors have started.
+_MIN_TASKS = 8
+
 Rules = Mapping[str, Callable[[str], Column]]
 
 
@@ -96,17 +99,17 @@ _CUSTOMER_COLUMNS = """
 """.split()
 
 
-def cleaned_rows(raw: DataFrame, rules: Rules, through: str | None = None) -> DataFrame:
+def cleaned_rows(raw: DataFrame, rules: Rules, through: str | None = None, sift: bool = False) -> DataFrame:
     """The current rows of a raw table, with each column's rule applied to the values as loaded."""
-    rows = current_rows(raw, through)
+    rows = current_rows(raw, through, sift)
     return rows.withColumns({name: rules[name](name) for name in rows.columns if name in rules})
 
 
 def stage_packages(
-    packages: DataFrame, as_of: datetime, through: str | None = None, rules: Rules = PACKAGE_RULES
+    packages: DataFrame, as_of: datetime, through: str | None = None, rules: Rules = PACKAGE_RULES, sift: bool = False
 ) -> DataFrame:
     """Packages with defaults, the on-time flag, and transit days that count up to `as_of` while undelivered."""
-    staged = cleaned_rows(packages, rules, through).withColumns(
+    staged = cleaned_rows(packages, rules, through, sift).withColumns(
         {
             "created_date": F.to_date("created_at"),
             "is_on_time": F.col("actual_delivery_date") <= F.col("estimated_delivery_date"),
@@ -122,8 +125,14 @@ def scan_order(events: DataFrame) -> SlicedOrder:
 
 
 def stage_tracking_events(events: DataFrame) -> DataFrame:
-    """Scans with their date and hour, and the whole hours since the package's previous scan."""
-    scans = scan_order(events).with_previous(cleaned_rows(events, EVENT_RULES), "previous_at", F.col("event_timestamp"))
+    """Scans with their date and hour, and the whole hours since the package's previous scan.
+
+    Nearly every scan is shuffled just once, and each partition of the result holds one stretch of time.
+    """
+    # The longer the stretches, the fewer packages span two of them.
+    tasks = max(events.sparkSession.sparkContext.defaultParallelism, _MIN_TASKS)
+    in_time = SlicedOrder.plan(events, SCAN_ORDER, tasks=tasks)
+    scans = in_time.with_previous_time(cleaned_rows(events, EVENT_RULES, sift=True), "previous_at", "package_id")
     return scans.withColumns(
         {
             "event_date": F.to_date("event_timestamp"),

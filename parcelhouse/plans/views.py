@@ -63,6 +63,10 @@ class Views:
 
     @cached_property
     def delivery_facts(self) -> DataFrame:
+        return self.plan_delivery_facts()
+
+    def plan_delivery_facts(self, grouped: bool = False) -> DataFrame:
+        """The delivery facts, `grouped` by day if they are about to be stored."""
         return facts.delivery_facts(
             self.packages,
             self.scans(through="vehicle_id"),
@@ -71,6 +75,7 @@ class Views:
             self.raw["drivers"],
             self.as_of,
             loads=(self.raw["packages"], self.raw["tracking_events"]),
+            grouped=grouped,
         )
 
     @cached_property

@@ -3,8 +3,13 @@
 from parcelhouse.sources import schemas
 from parcelhouse.sources.tables import Layout
 
-RAW_PACKAGES = Layout("created_date", "to_date(created_at)", ("status", "service_type"), schemas.PACKAGES)
-RAW_EVENTS = Layout("event_date", "to_date(event_timestamp)", ("event_type", "package_id"), schemas.TRACKING_EVENTS)
+# The largest tables are mostly ids and hexadecimal keys, which the default codec hardly shrinks.
+_DENSE = "zstd"
+
+RAW_PACKAGES = Layout("created_date", "to_date(created_at)", ("status", "service_type"), schemas.PACKAGES, _DENSE)
+RAW_EVENTS = Layout(
+    "event_date", "to_date(event_timestamp)", ("event_type", "package_id"), schemas.TRACKING_EVENTS, _DENSE
+)
 RAW_WEATHER = Layout("date", cluster_by=("location_id",), columns=schemas.WEATHER)
 REJECTED_WEATHER = Layout(
     "load_date",
@@ -15,6 +20,10 @@ REJECTED_WEATHER = Layout(
 # Accounts are opened over many years and few on any one day, so a folder holds a month of them.
 DIM_CUSTOMERS = Layout("valid_from_month", "trunc(valid_from, 'month')", ("valid_from",))
 
-FACT_DELIVERIES = Layout("created_date", cluster_by=("service_type", "origin_state", "destination_state"))
-FACT_TRACKING_EVENTS = Layout("event_date", cluster_by=("event_type", "package_id"))
+STAGED_EVENTS = Layout(compression=_DENSE)
+
+FACT_DELIVERIES = Layout(
+    "created_date", cluster_by=("service_type", "origin_state", "destination_state"), compression=_DENSE
+)
+FACT_TRACKING_EVENTS = Layout("event_date", cluster_by=("event_type", "package_id"), compression=_DENSE)
 DELIVERY_PREDICTIONS = Layout("created_date", cluster_by=("package_id",))

@@ -64,12 +64,19 @@ class Layout:
     day_from: SQL that derives that date, for rows that do not carry it.
     cluster_by: the order within a file, which lets filters on these columns skip row groups.
     columns: the declared schema, which lets a table that was never written read as empty.
+    compression: the Parquet codec, if it is not to be the session's.
     """
 
     day: str | None = None
     day_from: str | None = None
     cluster_by: tuple[str, ...] = ()
     columns: Columns | None = None
+    compression: str | None = None
+
+    def grouped(self, rows: DataFrame) -> DataFrame:
+        """Bring the rows of each day together. A quiet day gets one task, and a busy day as many as it needs."""
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        return rows.hint("rebalance", *([_DAY_PARTITIONS, self.day] if adaptive else [self.day]))
 
 
 @dataclass(frozen=True)
@@ -177,10 +184,10 @@ class Table:
         """Whether a row belongs to one of the days."""
         return F.coalesce(self.day().cast("string"), F.lit(_NULL_DAY)).isin(list(days))
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
-        """Make the rows the table's whole content."""
+    def replace(self, rows: DataFrame, marks: Marks | None = None, grouped: bool = False) -> "Table":
+        """Make the rows the table's whole content. Rows that come `grouped` by day are not shuffled again."""
         base = self.version()
-        return self._publish(base.followed_by(dict(rows.dtypes), self._write(rows), marks))
+        return self._publish(base.followed_by(dict(rows.dtypes), self._write(rows, grouped), marks))
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> "Table":
         """Add the rows, unless the marks show that an earlier attempt already did."""
@@ -228,18 +235,17 @@ class Table:
             beyond *= 2
         return bisect_left(range(1, beyond), True, key=lambda number: not self._has_version(number))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, grouped: bool = False) -> list[str]:
         """Write the rows where no reader looks yet, and return their folders."""
         name = f"write=w{uuid4().hex}"
         path, day, cluster_by = f"{self.path}/data/{name}", self.layout.day, self.layout.cluster_by
         if day is None:
-            (rows.sortWithinPartitions(*cluster_by) if cluster_by else rows).write.parquet(path)
+            arranged = rows.sortWithinPartitions(*cluster_by) if cluster_by else rows
+            arranged.write.parquet(path, compression=self.layout.compression)
             return [name]
-        # Rebalancing gives a quiet day one file, and spreads a busy day over as many tasks as it needs.
-        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        by_day = rows.withColumn(day, self.day()).hint("rebalance", *([_DAY_PARTITIONS, day] if adaptive else [day]))
-        arranged = by_day.sortWithinPartitions(day, *cluster_by)
-        arranged.write.partitionBy(day).parquet(path)
+        dated = rows.withColumn(day, self.day())
+        arranged = (dated if grouped else self.layout.grouped(dated)).sortWithinPartitions(day, *cluster_by)
+        arranged.write.partitionBy(day).parquet(path, compression=self.layout.compression)
         return [f"{name}/{partition}" for partition in Folder(self.spark, path).names()]
 
     def _publish(self, version: Version) -> "Table":
