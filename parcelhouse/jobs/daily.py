@@ -12,7 +12,7 @@ from parcelhouse.jobs.ingest import ingest_events, ingest_packages
 from parcelhouse.jobs.models import PUBLISHED_MODELS, layer_of
 from parcelhouse.jobs.quality import check_staging, run_name
 from parcelhouse.jobs.warehouse import build_models, model_table
-from parcelhouse.session import run_together
+from parcelhouse.session import run_together, small_splits
 from parcelhouse.sources import layouts
 from parcelhouse.sources.files import Folder
 from parcelhouse.sources.raw import RawTables
@@ -58,7 +58,8 @@ def run_day(sources: RawTables, package_landing: str, event_landing: str, root:
     progress = Folder(spark, f"{root}/runs/{run_name('daily', run_time)}")
     unfinished = [name for name in stages if name not in progress.names()]
     for name in unfinished:
-        stages[name]()
+        with small_splits(spark):
+            stages[name]()
         progress.publish_text(name, "finished")
     return unfinished
 

@@ -37,12 +37,14 @@ class Model:
     """`plan` takes one DataFrame per name in `inputs`, each an earlier model or a raw table.
 
     `increment` is the key and the time column by which a fact table can grow without a rebuild.
+    `grouped` says that the plan itself groups its rows by the layout's day.
     """
 
     plan: Callable[..., DataFrame]
     inputs: tuple[str, ...] = ()
     layout: Layout = Layout()
     increment: tuple[str, str] | None = None
+    grouped: bool = False
 
 
 def layer_of(name: str) -> str:
@@ -52,8 +54,8 @@ def layer_of(name: str) -> str:
 def warehouse_models(spark: SparkSession, as_of: datetime) -> dict[str, Model]:
     """All models, each after those that it reads. Staging is stored so that raw data is deduplicated once."""
     return {
-        "stg_packages": Model(partial(staging.stage_packages, as_of=as_of), ("packages",)),
-        "stg_tracking_events": Model(staging.stage_tracking_events, ("tracking_events",)),
+        "stg_packages": Model(partial(staging.stage_packages, as_of=as_of, sift=True), ("packages",)),
+        "stg_tracking_events": Model(staging.stage_tracking_events, ("tracking_events",), layouts.STAGED_EVENTS),
         "stg_customers": Model(staging.stage_customers, ("customers",)),
         "stg_locations": Model(staging.stage_locations, ("locations",)),
         "stg_drivers": Model(staging.stage_fleet, ("drivers",)),
@@ -64,16 +66,18 @@ def warehouse_models(spark: SparkSession, as_of: datetime) -> dict[str, Model]:
         "dim_drivers": Model(dimensions.driver_dimension, ("drivers",)),
         "dim_date": Model(partial(dimensions.date_dimension, spark)),
         "fact_deliveries": Model(
-            partial(facts.delivery_facts, as_of=as_of),
+            partial(facts.delivery_facts, as_of=as_of, grouped=True),
             ("stg_packages", "stg_tracking_events", "dim_customers", "dim_locations", "dim_drivers"),
             layouts.FACT_DELIVERIES,
             increment=("package_id", "created_at"),
+            grouped=True,
         ),
         "fact_tracking_events": Model(
             partial(facts.event_facts, as_of=as_of),
             ("stg_tracking_events", "dim_locations", "dim_drivers"),
             layouts.FACT_TRACKING_EVENTS,
             increment=("event_id", "event_timestamp"),
+            grouped=True,
         ),
         # Stored, its size is known, so it is broadcast and the facts are never shuffled by route.
         "int_route_history": Model(partial(route_history, as_of=as_of), ("fact_deliveries",)),

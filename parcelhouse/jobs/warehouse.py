@@ -13,7 +13,7 @@ from parcelhouse.jobs.quality import CheckRun, record_checks
 from parcelhouse.jobs.staging import transformed_at
 from parcelhouse.operators.joins import stacked
 from parcelhouse.quality import suites
-from parcelhouse.session import background
+from parcelhouse.session import background, small_splits
 from parcelhouse.sources.raw import RawTables
 from parcelhouse.sources.scratch import scratch_path
 from parcelhouse.sources.tables import Layout, Table, run_mark
@@ -56,10 +56,10 @@ def build_models(
                 key, time_column = model.increment
                 add_newer_rows(table, rows, key, time_column, high_water_mark(table, time_column), marks)
             else:
-                table.replace(rows, marks)
+                table.replace(rows, marks, model.grouped)
         return table.read()
 
-    with background(spark) as start:
+    with small_splits(spark), background(spark) as start:
         for name in with_upstream(models, selection or models):
             builds[name] = start(build, name)
     return {name: finished.result() for name, finished in builds.items()}

@@ -52,6 +52,17 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def small_splits(spark: SparkSession) -> Iterator[None]:
+    """Read files in small parts for the length of a block, unless the session has chosen a size.
+
+    Scans take ten times their stored size in memory, so a task that sorts Spark's default of 128 MB spills.
+    """
+    key = "spark.sql.files.maxPartitionBytes"
+    with settings(spark, {} if spark.conf.get(key, None) else {key: "16m"}):
+        yield
+
+
 @contextmanager
 def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
     """Yield a function that starts a Spark action on its own thread. Leaving the block waits for them all."""

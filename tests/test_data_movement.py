@@ -6,15 +6,18 @@ from contextlib import contextmanager
 from unittest.mock import patch
 from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from parcelhouse.jobs.incremental import narrowed_to
+from parcelhouse.jobs.ingest import ingest_events
+from parcelhouse.jobs.warehouse import build_models
 from parcelhouse.operators.current import current_rows
-from parcelhouse.plans.queries import stg_tracking_events
+from parcelhouse.plans.queries import fact_tracking_events, stg_tracking_events
 from parcelhouse.session import settings
-from parcelhouse.sources.raw import RawTables
+from parcelhouse.sources.raw import SNAPSHOT_TIME, RawTables
 from parcelhouse.sources.scratch import materialize
 from tests.support import Snapshot, assert_same_rows, package, scan
 
@@ -83,3 +86,14 @@ def test_an_overfull_sieve_changes_no_row(spark, network):
 
 def test_gaps_are_carried_over_stretches_of_time(spark, network):
     assert_same_rows(stg_tracking_events(spark, network.path), network.expected("stg_tracking_events"))
+
+
+def test_loaded_scans_are_shuffled_once_more_and_stored_densely_at_every_step(spark, network, tmp_path):
+    raw = RawTables(spark, network.path)
+    loaded = ingest_events(spark, f"{tmp_path}/none", f"{tmp_path}/raw_events", SNAPSHOT_TIME, raw["tracking_events"])
+    with shuffled(spark) as total:
+        raw = raw.replacing(tracking_events=loaded.read())
+        build_models(raw, str(tmp_path), SNAPSHOT_TIME, ["fact_tracking_events"])
+    assert total["rows"] // SCANS == ONCE_WHOLE_AND_ONCE_AS_FINGERPRINT
+    files = [pq.read_metadata(path) for path in tmp_path.glob("**/*_events/**/*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
