@@ -12,6 +12,7 @@ from parcelhouse.jobs.models import PUBLISHED_MODELS, layer_of, warehouse_models
 from parcelhouse.jobs.quality import CheckRun, record_checks
 from parcelhouse.jobs.staging import transformed_at
 from parcelhouse.operators.joins import stacked
+from parcelhouse.operators.sieve import with_repeat_flag
 from parcelhouse.quality import suites
 from parcelhouse.session import background, small_splits
 from parcelhouse.sources.raw import RawTables
@@ -88,11 +89,14 @@ def table_inventory(built: dict[str, DataFrame]) -> DataFrame:
         key = rows.columns[0]
         # Counted apart, because a second distinct count would multiply the rows that the first one shuffles.
         stored_days = rows.agg(F.count_distinct(day)).scalar() if day else F.lit(None).cast("bigint")
-        return rows.agg(
+        # The tables that are stored by day are the large ones. Of their keys, only those that may repeat are shuffled.
+        flagged = with_repeat_flag(rows, key, "_repeats") if day else rows.withColumn("_repeats", F.lit(True))
+        single, doubtful = (F.when(part, F.col(key)) for part in (~F.col("_repeats"), F.col("_repeats")))
+        return flagged.agg(
             F.lit(name).alias("table_name"),
             F.lit(layer_of(name)).alias("layer"),
             F.count("*").alias("row_count"),
-            F.count_distinct(key).alias("distinct_keys"),
+            (F.count(single) + F.count_distinct(doubtful)).alias("distinct_keys"),
             F.count_if(F.isnull(key)).alias("null_keys"),
         ).withColumn("stored_days", stored_days)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parcelhouse.jobs.incremental import narrowed_to
 from parcelhouse.jobs.ingest import ingest_events
-from parcelhouse.jobs.warehouse import build_models
+from parcelhouse.jobs.warehouse import build_models, table_inventory
 from parcelhouse.operators.current import current_rows
 from parcelhouse.plans.queries import fact_tracking_events, stg_tracking_events
 from parcelhouse.session import settings
@@ -97,3 +97,10 @@ def test_loaded_scans_are_shuffled_once_more_and_stored_densely_at_every_step(sp
     assert total["rows"] // SCANS == ONCE_WHOLE_AND_ONCE_AS_FINGERPRINT
     files = [pq.read_metadata(path) for path in tmp_path.glob("**/*_events/**/*.parquet")]
     assert {file.row_group(0).column(0).compression for file in files if file.num_rows} == {"ZSTD"}
+
+
+def test_the_inventory_counts_long_keys_exactly_without_shuffling_them(spark, keyed_facts):
+    with shuffled(spark) as total:
+        (row,) = table_inventory({"fact_tracking_events": keyed_facts}).collect()
+    assert (row.row_count, row.distinct_keys, row.null_keys, row.stored_days) == (50_000, 49_996, 2, 1)
+    assert 0 < total["bytes"] < 16 * row.row_count
