@@ -13,16 +13,22 @@ from pyspark.sql import functions as F
 
 from parcelhouse.functions.measures import first_match, or_zero
 from parcelhouse.operators.joins import look_up, stacked
+from parcelhouse.operators.sieve import with_repeat_flag
 
 
 @dataclass(frozen=True)
 class Check:
-    """What must hold of a column or table. A check with the severity 'warn' never fails a run."""
+    """What must hold of a column or table. A check with the severity 'warn' never fails a run.
+
+    A uniqueness check with `sift` first finds the values that may repeat, in a scan of its own, and shuffles
+    only those. That pays for long keys of large stored tables.
+    """
 
     test: str
     column: str = "*"
     arguments: tuple = ()
     severity: str = "fail"
+    sift: bool = False
 
 
 Suites = Mapping[str, Sequence[Check]]
@@ -38,9 +44,9 @@ def row_count(least: int, most: int) -> Check:
     return Check("row_count", arguments=(least, most))
 
 
-def unique(column: str) -> Check:
+def unique(column: str, sift: bool = False) -> Check:
     """No value occurs twice."""
-    return Check("unique", column)
+    return Check("unique", column, sift=sift)
 
 
 def not_null(*columns: str) -> list[Check]:
@@ -48,9 +54,9 @@ def not_null(*columns: str) -> list[Check]:
     return [Check("not_null", column) for column in columns]
 
 
-def key(*columns: str) -> list[Check]:
+def key(*columns: str, sift: bool = False) -> list[Check]:
     """Each of the columns identifies a row on its own."""
-    return [*map(unique, columns), *not_null(*columns)]
+    return [*(unique(column, sift) for column in columns), *not_null(*columns)]
 
 
 def accepted_values(column: str, values: Sequence[str]) -> Check:
@@ -117,8 +123,10 @@ def _run_pass(model: str, checks: Sequence[Check], tables: Mapping[str, DataFram
             parent_table, parent_column = check.arguments
             parents = tables[parent_table].select(F.col(parent_column).alias(check.column)).distinct()
             rows = look_up(rows, parents.withColumn(_parent_flag(check), F.lit(True)), check.column)
+        elif check.sift:
+            rows = with_repeat_flag(rows, check.column, "_repeats")
 
-    groups = rows.groupBy(*(check.column for check in checks if check.test == "unique")).agg(
+    groups = rows.groupBy(*(_checked_value(check) for check in checks if check.test == "unique")).agg(
         F.count("*").alias("size"), *(_offending_rows(check).alias(f"_{index}") for index, check in enumerate(checks))
     )
     sums = (f"struct(sum(_{index}) AS rows, count_if(_{index} > 0) AS groups)" for index in range(len(checks)))
@@ -126,9 +134,14 @@ def _run_pass(model: str, checks: Sequence[Check], tables: Mapping[str, DataFram
     return totals.withColumn("check", _described(model, checks, missing))
 
 
+def _checked_value(check: Check) -> Column:
+    """The checked column. A value that sifting has shown to occur once reads as null, which offends nothing."""
+    return F.when(F.col("_repeats"), F.col(check.column)) if check.sift else F.col(check.column)
+
+
 def _offending_rows(check: Check) -> Column:
     """Aggregate: the rows of a group that offend the check. For `unique`, a group is a value of the column."""
-    value = F.col(check.column)
+    value = _checked_value(check)
     match check.test:
         case "unique":
             return F.nullif(F.count(value), F.lit(1))

@@ -66,7 +66,7 @@ WAREHOUSE_TESTS = {
         *key("package_id", "package_key"),
         relationships("sender_customer_key", "dim_customers", "customer_key", severity="warn"),
     ],
-    "fact_tracking_events": [*key("event_key"), *not_null("package_id")],
+    "fact_tracking_events": [*key("event_key", sift=True), *not_null("package_id")],
     "ftr_delivery_predictions": key("package_id"),
     "ftr_customer_segments": key("customer_id"),
     "ftr_route_performance": key("route_key"),

@@ -16,10 +16,12 @@ from parcelhouse.jobs.ingest import ingest_events
 from parcelhouse.jobs.warehouse import build_models, table_inventory
 from parcelhouse.operators.current import current_rows
 from parcelhouse.plans.queries import fact_tracking_events, stg_tracking_events
+from parcelhouse.quality.checks import run_checks
+from parcelhouse.quality.suites import WAREHOUSE_TESTS
 from parcelhouse.session import settings
 from parcelhouse.sources.raw import SNAPSHOT_TIME, RawTables
 from parcelhouse.sources.scratch import materialize
-from tests.support import Snapshot, assert_same_rows, package, scan
+from tests.support import Snapshot, assert_same_rows, by_key, package, scan
 
 SCANS = 12_000
 ONCE_WHOLE_AND_ONCE_AS_FINGERPRINT = 2
@@ -104,3 +106,15 @@ def test_the_inventory_counts_long_keys_exactly_without_shuffling_them(spark, ke
         (row,) = table_inventory({"fact_tracking_events": keyed_facts}).collect()
     assert (row.row_count, row.distinct_keys, row.null_keys, row.stored_days) == (50_000, 49_996, 2, 1)
     assert 0 < total["bytes"] < 16 * row.row_count
+
+
+def test_repeats_of_long_keys_are_found_without_shuffling_them(spark, keyed_facts):
+    name = "fact_tracking_events"
+    with shuffled(spark) as total:
+        results = by_key(run_checks({name: WAREHOUSE_TESTS[name]}, {name: keyed_facts}), "column_name", "test")
+    assert {check: (row["failures"], row["offending_rows"], row["total_rows"]) for check, row in results.items()} == {
+        ("event_key", "unique"): (1, 3, 50_000),
+        ("event_key", "not_null"): (2, 2, 50_000),
+        ("package_id", "not_null"): (0, 0, 50_000),
+    }
+    assert 0 < total["bytes"] < 16 * 50_000
