@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from parcelhouse.codes import ROUTE
 from parcelhouse.functions.measures import or_zero
 from parcelhouse.jobs.warehouse import model_table
-from parcelhouse.operators.joins import having_match, look_up, look_up_sparse, renamed
+from parcelhouse.operators.joins import look_up, look_up_sparse, renamed
+from parcelhouse.operators.sieve import sifted_match
 from parcelhouse.plans.staging import SCAN_ORDER
 from parcelhouse.sources.scratch import materialize
 
@@ -25,8 +26,8 @@ def stored_model(spark: SparkSession, warehouse_dir: str, name: str) -> DataFram
 def answer_requests(warehouse_dir: str, requests: DataFrame) -> DataFrame:
     """For each distinct `package_id` requested: its delivery, its latest scan, and its and its sender's features.
 
-    What the warehouse does not know is null. The ids are stored first, so that Spark knows how many there
-    are: a short list is broadcast, and the large tables are then filtered where they lie.
+    What the warehouse does not know is null. The large tables are sifted where they lie, so that even for a
+    list too long to broadcast, little more than the requested rows is shuffled.
     """
     spark, ids = requests.sparkSession, materialize(requests.select("package_id").dropna().distinct())
 
@@ -34,7 +35,7 @@ def answer_requests(warehouse_dir: str, requests: DataFrame) -> DataFrame:
         return stored_model(spark, warehouse_dir, name).select(*columns)
 
     def requested(name: str, *columns: str) -> DataFrame:
-        return having_match(model(name, "package_id", *columns), ids, "package_id")
+        return sifted_match(model(name, "package_id", *columns), ids, "package_id")
 
     latest = F.max(F.struct(*SCAN_ORDER, "event_type", "location_id"))
     scans = requested("fact_tracking_events", *SCAN_ORDER, "event_type", "location_id").groupBy("package_id")

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from parcelhouse.jobs.incremental import narrowed_to
 from parcelhouse.jobs.ingest import ingest_events
-from parcelhouse.jobs.warehouse import build_models, table_inventory
+from parcelhouse.jobs.models import PUBLISHED_MODELS
+from parcelhouse.jobs.warehouse import build_models, model_table, table_inventory
 from parcelhouse.operators.current import current_rows
 from parcelhouse.plans.queries import fact_tracking_events, stg_tracking_events
 from parcelhouse.quality.checks import run_checks
 from parcelhouse.quality.suites import WAREHOUSE_TESTS
+from parcelhouse.serving.stored import answer_requests
 from parcelhouse.session import settings
 from parcelhouse.sources.raw import SNAPSHOT_TIME, RawTables
 from parcelhouse.sources.scratch import materialize
@@ -118,3 +120,12 @@ def test_repeats_of_long_keys_are_found_without_shuffling_them(spark, keyed_fact
         ("package_id", "not_null"): (0, 0, 50_000),
     }
     assert 0 < total["bytes"] < 16 * 50_000
+
+
+def test_serving_leaves_the_scans_of_other_packages_in_place(spark, network, tmp_path):
+    build_models(RawTables(spark, network.path), str(tmp_path), SNAPSHOT_TIME, PUBLISHED_MODELS)
+    assert model_table(spark, str(tmp_path), "fact_tracking_events").read().count() == SCANS
+    with shuffled(spark) as total:
+        (answer,) = answer_requests(str(tmp_path), spark.sql("SELECT 'P1' AS package_id")).collect()
+    assert (answer.delivery_found, answer.total_events) == (True, 140)
+    assert 0 < total["rows"] < SCANS / 10
