@@ -59,10 +59,10 @@ class SlicedOrder:
 
         The rows should be cheap to scan, and need only resemble those that will be ordered: a raw table
         serves for its deduplicated form. Without a group, there are two slices for each of `tasks`, by default
-        the shuffle partitions, and more if those would not fit in memory.
+        the shuffle partitions, and more if those would not fit in memory. Given `tasks`, few rows stay uncut.
         """
         total = rows.count()
-        if total == 0 or (group and total < 2 * min_slice_rows):
+        if total == 0 or ((group or tasks) and total < 2 * min_slice_rows):
             return cls(tuple(order), group)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         wanted = partitions * SLICES_PER_PARTITION if group else 2 * max(tasks or partitions, total // TASK_ROWS)

@@ -86,8 +86,8 @@ def fact_deliveries(
     spark: SparkSession, data_dir: str, as_of: datetime = SNAPSHOT_TIME, target_dir: str | None = None
 ) -> DataFrame:
     """The delivery facts, one row per package, stored by the day of creation."""
-    facts = Views.over(spark, data_dir, as_of).delivery_facts
-    return published(facts, "fact_deliveries", target_dir, layouts.FACT_DELIVERIES)
+    facts = Views.over(spark, data_dir, as_of).plan_delivery_facts(grouped=True)
+    return published(facts, "fact_deliveries", target_dir, layouts.FACT_DELIVERIES, grouped=True)
 
 
 def fact_tracking_events(
@@ -95,4 +95,4 @@ def fact_tracking_events(
 ) -> DataFrame:
     """The scan facts, one row per event, stored by the day of the scan."""
     facts = Views.over(spark, data_dir, as_of).event_facts
-    return published(facts, "fact_tracking_events", target_dir, layouts.FACT_TRACKING_EVENTS)
+    return published(facts, "fact_tracking_events", target_dir, layouts.FACT_TRACKING_EVENTS, grouped=True)

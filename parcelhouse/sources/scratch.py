@@ -30,11 +30,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
-def published(rows: DataFrame, name: str, target_dir: str | None, layout: Layout = Layout()) -> DataFrame:
+def published(
+    rows: DataFrame, name: str, target_dir: str | None, layout: Layout = Layout(), grouped: bool = False
+) -> DataFrame:
     """Replace the table `name` in `target_dir`, or make a scratch table without one, and read it back."""
     spark = rows.sparkSession
     path = f"{target_dir}/{name}" if target_dir else scratch_path(spark, name)
-    return Table(spark, path, layout).replace(rows).read()
+    return Table(spark, path, layout).replace(rows, grouped=grouped).read()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

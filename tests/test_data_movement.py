@@ -129,3 +129,12 @@ def test_serving_leaves_the_scans_of_other_packages_in_place(spark, network, tmp
         (answer,) = answer_requests(str(tmp_path), spark.sql("SELECT 'P1' AS package_id")).collect()
     assert (answer.delivery_found, answer.total_events) == (True, 140)
     assert 0 < total["rows"] < SCANS / 10
+
+
+@pytest.mark.parametrize("broadcast_rows", [2, 1_000])
+def test_scan_facts_are_stored_after_about_one_shuffle_however_many_locations(spark, network, broadcast_rows):
+    with patch("parcelhouse.plans.facts.BROADCAST_ROWS", broadcast_rows), shuffled(spark) as total:
+        facts = fact_tracking_events(spark, network.path)
+    assert_same_rows(facts, network.expected("fact_tracking_events"))
+    assert total["rows"] // SCANS == ONCE_WHOLE_AND_ONCE_AS_FINGERPRINT
+    assert len(facts.inputFiles()) <= 3 * facts.select("event_date").distinct().count()
